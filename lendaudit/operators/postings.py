@@ -104,19 +104,20 @@ def posting_rejections_summary(postings: DataFrame, loans: DataFrame, companies:
 
 
 def accepted_ledger_rows(checked: DataFrame, start_id: int | Column, run_ts: str,
-                         buckets: int | None = None) -> DataFrame:
+                         keep: list[str] | None = None) -> DataFrame:
     """Ledger rows for the accepted postings, with new ids increasing with ``seq``.
 
     The rows keep ``seq`` beside the ledger columns.  Ids run from
     ``start_id + 1`` in ``seq`` order.
     """
     ok = checked.filter(F.col("reason").isNull())
+    extra = keep or []
     rows = ok.select(
-        "seq", "loan_id", "txn_date", F.col("_type").alias("txn_type"),
+        "seq", *extra, "loan_id", "txn_date", F.col("_type").alias("txn_type"),
         "from_company_id", "to_company_id", F.col("amount_2dp").cast(MONEY).alias("amount"),
         "external_ref", "notes", timestamp_lit(run_ts).alias("created_at"))
     # Groups are fixed-width ranges of seq numbered in one bucket each, so
     # ids follow seq order across groups and within them.
     numbered = assign_ids(rows, "txn_id", start_id, order_by=["seq"],
                           group_by=F.floor(F.col("seq") / F.lit(SEQ_RANGE)), buckets=1)
-    return numbered.select("seq", *[f.name for f in LOAN_TRANSACTIONS.fields])
+    return numbered.select("seq", *extra, *[f.name for f in LOAN_TRANSACTIONS.fields])
