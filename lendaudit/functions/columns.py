@@ -99,3 +99,15 @@ def day_shift(c: str | Column, days: int | Column) -> Column:
 
 def typed_null(data_type: T.DataType) -> Column:
     return F.lit(None).cast(data_type)
+
+
+def interest_sql(balance: str, rate: str) -> str:
+    """SQL (DuckDB) for ``round(balance * rate / 12, 2)`` half away from zero, in exact integers.
+
+    Reference SQL engines that divide decimals into floating point would be a
+    cent off now and then, so the reference queries compute in cents and
+    basis points: ``(|cents * bp| + 60000) div 120000`` with the sign put back.
+    """
+    prod = f"(CAST(round({balance} * 100) AS HUGEINT) * CAST(round({rate} * 10000) AS HUGEINT))"
+    return (f"CAST(CAST(sign({prod}) * ((abs({prod}) + 60000) // 120000) AS DECIMAL(38,0)) * 0.01 "
+            f"AS DECIMAL(14,2))")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lendaudit.functions import (
     date_lit, money, month_start, monthly_interest, wide_money, zero_money,
 )
+from lendaudit.functions.columns import interest_sql
 from lendaudit.operators.ids import assign_ids
 from lendaudit.operators.ledger import active_loans
 
@@ -191,3 +192,123 @@ def interest_income_by_lender_month(loans: DataFrame, accruals: DataFrame) -> Da
             .agg(wide_money(F.sum("interest_accrued")).alias("interest"),
                  wide_money(F.sum("penalty_accrued")).alias("penalty"),
                  F.count(F.lit(1)).alias("row_count")))
+
+
+# ---- reference SQL (DuckDB) for the default dates --------------------------
+
+SCHEDULE_INTEREST_SQL = f"""
+WITH s AS (
+  SELECT s.*, l.principal_amount, l.interest_rate_annual,
+         CAST(l.principal_amount - coalesce(sum(s.expected_principal_due) OVER (
+           PARTITION BY s.loan_id ORDER BY s.due_date, s.schedule_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS DECIMAL(24,2)) AS balance
+  FROM loan_schedule s JOIN loans l ON l.loan_id = s.loan_id),
+c AS (SELECT *, CAST({interest_sql("balance", "interest_rate_annual")} AS DECIMAL(24,2)) AS computed FROM s)
+SELECT schedule_id, loan_id, due_date, balance, computed AS computed_interest,
+       expected_interest_due AS stored_interest,
+       CAST(expected_interest_due - computed AS DECIMAL(24,2)) AS difference
+FROM c"""
+
+
+def accrue_month_sql(month: str) -> str:
+    """Reference SQL of ``accrue_month`` for the month starting on ``month`` (yyyy-MM-01)."""
+    return f"""
+WITH prev AS (
+  SELECT loan_id, closing_principal AS prev_closing FROM accruals_monthly
+  WHERE accrual_month = DATE '{month}' - INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY accrual_id DESC) = 1),
+due AS (
+  SELECT loan_id, expected_principal_due AS due FROM loan_schedule
+  WHERE due_date >= DATE '{month}' AND due_date < DATE '{month}' + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY due_date DESC, schedule_id DESC) = 1),
+b AS (
+  SELECT l.loan_id, l.interest_rate_annual, coalesce(p.prev_closing, l.principal_amount) AS opening,
+         coalesce(d.due, 0) AS due
+  FROM loans l LEFT JOIN prev p ON p.loan_id = l.loan_id LEFT JOIN due d ON d.loan_id = l.loan_id
+  WHERE upper(trim(l.status)) = 'ACTIVE')
+SELECT loan_id, DATE '{month}' AS accrual_month, CAST(opening AS DECIMAL(14,2)) AS opening_principal,
+       {interest_sql("opening", "interest_rate_annual")} AS interest_accrued,
+       CAST(0 AS DECIMAL(14,2)) AS penalty_accrued,
+       CAST(greatest(opening - due, 0) AS DECIMAL(14,2)) AS closing_principal
+FROM b"""
+
+
+ACCRUE_MONTH_SQL = accrue_month_sql("2026-06-01")
+
+
+def upsert_accruals_sql(fresh_sql: str) -> str:
+    """Reference SQL of ``upsert_accruals`` for the fresh rows a query gives."""
+    return f"""
+WITH fresh AS ({fresh_sql}),
+ids AS (SELECT loan_id, accrual_month, min(accrual_id) AS accrual_id FROM accruals_monthly GROUP BY 1, 2),
+kept AS (SELECT a.* FROM accruals_monthly a
+         WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.loan_id = a.loan_id AND f.accrual_month = a.accrual_month)),
+upd AS (SELECT i.accrual_id, f.* FROM fresh f JOIN ids i USING (loan_id, accrual_month)),
+new AS (SELECT (SELECT coalesce(max(accrual_id), 0) FROM accruals_monthly)
+               + row_number() OVER (ORDER BY f.loan_id, f.accrual_month) AS accrual_id, f.*
+        FROM fresh f WHERE NOT EXISTS (SELECT 1 FROM ids i WHERE i.loan_id = f.loan_id
+                                       AND i.accrual_month = f.accrual_month))
+SELECT accrual_id, loan_id, accrual_month, opening_principal, interest_accrued, penalty_accrued,
+       closing_principal FROM kept
+UNION ALL SELECT accrual_id, loan_id, accrual_month, opening_principal, interest_accrued, penalty_accrued,
+       closing_principal FROM upd
+UNION ALL SELECT accrual_id, loan_id, accrual_month, opening_principal, interest_accrued, penalty_accrued,
+       closing_principal FROM new"""
+
+
+UPSERT_ACCRUALS_SQL = upsert_accruals_sql(ACCRUE_MONTH_SQL)
+
+# The month-by-month recurrence, stated directly as a recursive query.
+ACCRUE_RANGE_SQL = f"""
+WITH RECURSIVE
+prev AS (
+  SELECT loan_id, closing_principal AS prev_closing FROM accruals_monthly
+  WHERE accrual_month = DATE '2025-12-01'
+  QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY accrual_id DESC) = 1),
+due AS (
+  SELECT loan_id, CAST(date_trunc('month', due_date) AS DATE) AS m, expected_principal_due AS due
+  FROM loan_schedule WHERE due_date >= DATE '2026-01-01' AND due_date < DATE '2027-01-01'
+  QUALIFY row_number() OVER (PARTITION BY loan_id, date_trunc('month', due_date)
+                             ORDER BY due_date DESC, schedule_id DESC) = 1),
+base AS (
+  SELECT l.loan_id, l.interest_rate_annual, CAST(coalesce(p.prev_closing, l.principal_amount) AS DECIMAL(14,2)) AS opening
+  FROM loans l LEFT JOIN prev p ON p.loan_id = l.loan_id WHERE upper(trim(l.status)) = 'ACTIVE'),
+r(loan_id, rate, m, opening, closing) AS (
+  SELECT b.loan_id, b.interest_rate_annual, DATE '2026-01-01', b.opening,
+         CAST(greatest(b.opening - coalesce(d.due, 0), 0) AS DECIMAL(14,2))
+  FROM base b LEFT JOIN due d ON d.loan_id = b.loan_id AND d.m = DATE '2026-01-01'
+  UNION ALL
+  SELECT r.loan_id, r.rate, CAST(r.m + INTERVAL 1 MONTH AS DATE), r.closing,
+         CAST(greatest(r.closing - coalesce(d.due, 0), 0) AS DECIMAL(14,2))
+  FROM r LEFT JOIN due d ON d.loan_id = r.loan_id AND d.m = CAST(r.m + INTERVAL 1 MONTH AS DATE)
+  WHERE r.m < DATE '2026-12-01')
+SELECT loan_id, m AS accrual_month, opening AS opening_principal,
+       {interest_sql("opening", "rate")} AS interest_accrued,
+       CAST(0 AS DECIMAL(14,2)) AS penalty_accrued, closing AS closing_principal
+FROM r"""
+
+ACCRUAL_GAPS_SQL = """
+WITH m AS (SELECT DISTINCT loan_id, accrual_month AS m FROM accruals_monthly),
+n AS (SELECT loan_id, m, lead(m) OVER (PARTITION BY loan_id ORDER BY m) AS next_m FROM m)
+SELECT loan_id, CAST(g AS DATE) AS missing_month
+FROM n, generate_series(m + INTERVAL 1 MONTH, next_m - INTERVAL 1 MONTH, INTERVAL 1 MONTH) AS t(g)
+WHERE next_m > m + INTERVAL 1 MONTH"""
+
+ACCRUAL_BALANCE_DRIFT_SQL = """
+WITH paid AS (
+  SELECT a.accrual_id, coalesce(sum(s.expected_principal_due), 0) AS scheduled_paid
+  FROM accruals_monthly a LEFT JOIN loan_schedule s ON s.loan_id = a.loan_id AND s.due_date < a.accrual_month
+  GROUP BY a.accrual_id),
+r AS (
+  SELECT a.accrual_id, a.loan_id, a.accrual_month, a.opening_principal,
+         CAST(greatest(l.principal_amount - p.scheduled_paid, 0) AS DECIMAL(24,2)) AS scheduled_balance
+  FROM accruals_monthly a JOIN loans l ON l.loan_id = a.loan_id JOIN paid p ON p.accrual_id = a.accrual_id)
+SELECT accrual_id, loan_id, accrual_month, opening_principal, scheduled_balance,
+       CAST(opening_principal - scheduled_balance AS DECIMAL(24,2)) AS drift
+FROM r WHERE opening_principal <> scheduled_balance"""
+
+INTEREST_INCOME_BY_LENDER_MONTH_SQL = """
+SELECT l.lender_company_id, a.accrual_month, CAST(sum(a.interest_accrued) AS DECIMAL(24,2)) AS interest,
+       CAST(sum(a.penalty_accrued) AS DECIMAL(24,2)) AS penalty, count(*) AS row_count
+FROM accruals_monthly a JOIN loans l ON l.loan_id = a.loan_id
+GROUP BY l.lender_company_id, a.accrual_month"""

@@ -2,11 +2,11 @@
 
 A global ``row_number`` runs in one task, and ``monotonically_increasing_id``
 depends on the partitioning, so neither suits a large table.  ``assign_ids``
-numbers rows within hash buckets, counts each bucket (a small table of
-``groups x buckets`` rows), turns the counts into offsets, and adds them.
-The ids are dense, ``start + 1`` to ``start + n``, and deterministic for given
-input rows: identical rows get distinct ids, but which of them gets which is
-immaterial.
+cuts the rows into ranges of their leading sort key, numbers each range in its
+own task, counts the ranges (a small table of ``groups x buckets`` rows),
+turns the counts into offsets and adds them.  The result equals
+``start + row_number() OVER (ORDER BY group, order_by...)``: dense, in order,
+and deterministic up to the order of identical rows.
 """
 
 from __future__ import annotations
@@ -21,25 +21,28 @@ def _default_buckets(df: DataFrame) -> int:
 
 def assign_ids(df: DataFrame, id_col: str, start: int | Column, order_by: list[str],
                group_by: Column | None = None, buckets: int | None = None) -> DataFrame:
-    """Add ``id_col`` numbering the rows ``start + 1`` onwards.
+    """Add ``id_col`` numbering the rows from ``start + 1`` in ``(group_by, order_by)`` order.
 
     Rows of a smaller ``group_by`` value get smaller ids than every row of a
     larger one (for example, one rule's findings before the next rule's).
-    ``order_by`` fixes the order inside a bucket; it need not be unique.
+    The first ``order_by`` column must be numeric; its range is cut into
+    ``buckets`` equal parts.
     """
     nb = buckets or _default_buckets(df)
-    group = group_by if group_by is not None else F.lit(0)
-    cols = [F.col(c) for c in df.columns]
-    keyed = (df.withColumn("_grp", group)
-             .withColumn("_bkt", F.pmod(F.xxhash64(*cols), F.lit(nb)).cast("int")))
-    w = Window.partitionBy("_grp", "_bkt").orderBy(*[F.col(c) for c in order_by], *cols)
+    lead = F.col(order_by[0])
+    bounds = df.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi"))
+    lo = bounds.select("lo").scalar()
+    width = bounds.select(F.greatest(F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(nb)), F.lit(1))).scalar()
+    keyed = (df.withColumn("_grp", group_by if group_by is not None else F.lit(0))
+             .withColumn("_bkt", F.coalesce(F.floor((lead - lo) / width), F.lit(-1)).cast("bigint")))
+    w = Window.partitionBy("_grp", "_bkt").orderBy(*[F.col(c) for c in order_by])
     numbered = keyed.withColumn("_rn", F.row_number().over(w))
     counts = keyed.groupBy("_grp", "_bkt").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per (group, bucket): small and bounded, so one ordered window and a broadcast suit it.
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_grp", "_bkt")
                                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    # The offsets table has one row per (group, bucket): small and bounded.
     out = numbered.join(F.broadcast(offsets.select("_grp", "_bkt", "_off")), ["_grp", "_bkt"])
     return (out.withColumn(id_col, (start_col + F.col("_off") + F.col("_rn")).cast("bigint"))
             .drop("_grp", "_bkt", "_rn", "_off"))

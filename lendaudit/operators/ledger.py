@@ -14,6 +14,16 @@ from lendaudit.functions import canon
 from lendaudit.sources.schemas import LOAN_TRANSACTIONS, LOANS
 
 LEDGER_COLUMNS = [f.name for f in LOAN_TRANSACTIONS.fields]
+
+# Reference SQL: the ledger once per transaction id with canonical type text.
+DISTINCT_LEDGER_SQL = """(SELECT DISTINCT txn_id, loan_id, txn_date, upper(trim(txn_type)) AS txn_type,
+    from_company_id, to_company_id, amount, external_ref, notes, created_at FROM loan_transactions)"""
+
+CONFORM_TRANSACTIONS_SQL = f"SELECT * FROM {DISTINCT_LEDGER_SQL}"
+
+CONFORM_LOANS_SQL = """SELECT DISTINCT loan_id, lender_company_id, borrower_company_id, intermediary_company_id,
+    principal_amount, interest_rate_annual, start_date, term_months,
+    coalesce(upper(trim(status)), 'ACTIVE') AS status, external_ref FROM loans"""
 LOAN_COLUMNS = [f.name for f in LOANS.fields]
 
 

@@ -25,7 +25,6 @@ REASON_MISSING = "Missing required value"
 REASON_COMPANY = "Invalid company_id"
 REASON_DUPLICATE = "Duplicate external_ref"
 
-SEQ_RANGE = 65536  # postings numbered together when ids must follow seq
 MAX_MONEY = Decimal("1000000000000")  # 10^12: the first magnitude decimal(14,2) cannot hold
 
 
@@ -116,8 +115,5 @@ def accepted_ledger_rows(checked: DataFrame, start_id: int | Column, run_ts: str
         "seq", *extra, "loan_id", "txn_date", F.col("_type").alias("txn_type"),
         "from_company_id", "to_company_id", F.col("amount_2dp").cast(MONEY).alias("amount"),
         "external_ref", "notes", timestamp_lit(run_ts).alias("created_at"))
-    # Groups are fixed-width ranges of seq numbered in one bucket each, so
-    # ids follow seq order across groups and within them.
-    numbered = assign_ids(rows, "txn_id", start_id, order_by=["seq"],
-                          group_by=F.floor(F.col("seq") / F.lit(SEQ_RANGE)), buckets=1)
+    numbered = assign_ids(rows, "txn_id", start_id, order_by=["seq"])
     return numbered.select("seq", *extra, *[f.name for f in LOAN_TRANSACTIONS.fields])

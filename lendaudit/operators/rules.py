@@ -18,7 +18,8 @@ from lendaudit.functions import (
     canon, date_lit, date_text, money, money_text, month_start, monthly_interest,
     typed_null, zero_money,
 )
-from lendaudit.operators.ledger import distinct_ledger, of_type
+from lendaudit.functions.columns import interest_sql
+from lendaudit.operators.ledger import DISTINCT_LEDGER_SQL, distinct_ledger, of_type
 from lendaudit.sources.schemas import MONEY
 
 FINDING_COLUMNS = ["loan_id", "rule_code", "severity", "expected_value", "actual_value",
@@ -207,3 +208,83 @@ def all_rules(loans: DataFrame, schedule: DataFrame, txns: DataFrame, accruals:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---- reference SQL (DuckDB) over the default window ------------------------
+
+_W = "DATE '2025-10-01' AND DATE '2026-01-31'"
+
+R001_PASS_THROUGH_SHORTFALL_SQL = f"""
+WITH s AS (
+  SELECT loan_id,
+         sum(CASE WHEN txn_type = 'DISBURSEMENT' THEN amount END) AS disbursed,
+         coalesce(sum(CASE WHEN txn_type = 'PASS_THROUGH' THEN amount END), 0) AS passed
+  FROM {DISTINCT_LEDGER_SQL} l
+  WHERE txn_date BETWEEN {_W}
+  GROUP BY loan_id)
+SELECT loan_id, 'R001' AS rule_code, 'HIGH' AS severity,
+       CAST(disbursed AS DECIMAL(14,2)) AS expected_value, CAST(passed AS DECIMAL(14,2)) AS actual_value,
+       CAST(disbursed - passed AS DECIMAL(14,2)) AS delta_value,
+       'Pass-through shortfall. Disbursed=' || CAST(CAST(disbursed AS DECIMAL(14,2)) AS VARCHAR)
+         || ', Passed=' || CAST(CAST(passed AS DECIMAL(14,2)) AS VARCHAR) AS details
+FROM s WHERE disbursed IS NOT NULL AND passed < disbursed"""
+
+R002_REPAYMENT_SHORTFALL_SQL = f"""
+WITH paid AS (
+  SELECT loan_id, txn_date, sum(amount) AS paid FROM {DISTINCT_LEDGER_SQL} l
+  WHERE txn_type = 'REPAYMENT' AND txn_date BETWEEN {_W} GROUP BY loan_id, txn_date),
+r AS (
+  SELECT s.loan_id, s.due_date, s.expected_principal_due + s.expected_interest_due AS expected,
+         coalesce(p.paid, 0) AS paid
+  FROM loan_schedule s LEFT JOIN paid p ON p.loan_id = s.loan_id AND p.txn_date = s.due_date
+  WHERE s.due_date BETWEEN {_W})
+SELECT loan_id, 'R002' AS rule_code, 'HIGH' AS severity, CAST(expected AS DECIMAL(14,2)) AS expected_value,
+       CAST(paid AS DECIMAL(14,2)) AS actual_value, CAST(expected - paid AS DECIMAL(14,2)) AS delta_value,
+       'Repayment shortfall on ' || strftime(due_date, '%Y-%m-%d') || '. Expected='
+         || CAST(CAST(expected AS DECIMAL(14,2)) AS VARCHAR) || ', Paid='
+         || CAST(CAST(paid AS DECIMAL(14,2)) AS VARCHAR) AS details
+FROM r WHERE paid + 0.01 < expected"""
+
+LATE_PAIRS_SQL = """
+WITH t AS (SELECT DISTINCT loan_id, txn_date, upper(trim(txn_type)) AS txn_type FROM loan_transactions),
+days AS (SELECT DISTINCT loan_id, txn_date AS d FROM t WHERE txn_type = 'REPAYMENT' {day_filter}),
+pairs AS (
+  SELECT r.loan_id, r.d, s.schedule_id, s.due_date, s.grace_days FROM days r JOIN loan_schedule s
+    ON s.loan_id = r.loan_id AND s.due_date BETWEEN r.d - INTERVAL 45 DAY AND r.d
+  WHERE r.d > s.due_date + s.grace_days * INTERVAL 1 DAY)
+SELECT p.*, EXISTS (SELECT 1 FROM t WHERE t.loan_id = p.loan_id AND t.txn_type = 'PENALTY'
+                    AND t.txn_date BETWEEN p.d AND p.d + INTERVAL 3 DAY) AS covered
+FROM pairs p"""
+
+R003_LATE_WITHOUT_PENALTY_SQL = f"""
+SELECT loan_id, 'R003' AS rule_code, 'MEDIUM' AS severity, CAST(NULL AS DECIMAL(14,2)) AS expected_value,
+       CAST(NULL AS DECIMAL(14,2)) AS actual_value, CAST(NULL AS DECIMAL(14,2)) AS delta_value,
+       'Late repayment on ' || strftime(d, '%Y-%m-%d') || ' for due ' || strftime(due_date, '%Y-%m-%d')
+         || ' (grace ' || CAST(grace_days AS VARCHAR) || 'd) but no penalty posted near repayment.' AS details
+FROM ({LATE_PAIRS_SQL.format(day_filter=f"AND txn_date BETWEEN {_W}")}) x WHERE NOT covered"""
+
+R004_DUPLICATE_REPAYMENTS_SQL = f"""
+SELECT loan_id, 'R004' AS rule_code, 'MEDIUM' AS severity, CAST(NULL AS DECIMAL(14,2)) AS expected_value,
+       CAST(NULL AS DECIMAL(14,2)) AS actual_value, CAST(NULL AS DECIMAL(14,2)) AS delta_value,
+       'Duplicate repayment detected on ' || strftime(txn_date, '%Y-%m-%d') || ' amount='
+         || CAST(amount AS VARCHAR) || ' count=' || CAST(count(*) AS VARCHAR) AS details
+FROM {DISTINCT_LEDGER_SQL} l
+WHERE txn_type = 'REPAYMENT' AND txn_date BETWEEN {_W}
+GROUP BY loan_id, txn_date, amount HAVING count(*) > 1"""
+
+R005_ACCRUAL_MISMATCH_SQL = f"""
+WITH a AS (
+  SELECT am.loan_id, am.accrual_month, am.interest_accrued,
+         {interest_sql("am.opening_principal", "l.interest_rate_annual")} AS expected
+  FROM accruals_monthly am JOIN loans l ON l.loan_id = am.loan_id
+  WHERE am.accrual_month BETWEEN DATE '2025-10-01' AND DATE '2026-01-01')
+SELECT loan_id, 'R005' AS rule_code, 'LOW' AS severity, expected AS expected_value,
+       interest_accrued AS actual_value, CAST(expected - interest_accrued AS DECIMAL(14,2)) AS delta_value,
+       'Interest accrual mismatch for ' || strftime(accrual_month, '%Y-%m-%d') || '. Expected='
+         || CAST(expected AS VARCHAR) || ', Actual=' || CAST(interest_accrued AS VARCHAR) AS details
+FROM a WHERE abs(expected - interest_accrued) > 0.50"""
+
+ALL_RULES_SQL = "\nUNION ALL\n".join(
+    f"({q})" for q in [R001_PASS_THROUGH_SHORTFALL_SQL, R002_REPAYMENT_SHORTFALL_SQL,
+                       R003_LATE_WITHOUT_PENALTY_SQL, R004_DUPLICATE_REPAYMENTS_SQL,
+                       R005_ACCRUAL_MISMATCH_SQL])

@@ -1,3 +1,30 @@
-"""Reference SQL of the queries whose result SQL can state, keyed by query name."""
+"""Reference SQL (DuckDB) of the queries whose result SQL can state, keyed by query name.
 
-ORACLE_SQL: dict[str, str] = {}
+Each statement reads the raw tables, registered as views under their own
+names, with the default parameters of ``lendaudit.plans.defaults``.  The
+statements live beside the operators they describe; this module only
+collects them.
+"""
+
+from lendaudit.operators import accrual, ledger, reports, rules
+
+ORACLE_SQL: dict[str, str] = {
+    "r001_pass_through_shortfall": rules.R001_PASS_THROUGH_SHORTFALL_SQL,
+    "r002_repayment_shortfall": rules.R002_REPAYMENT_SHORTFALL_SQL,
+    "r003_late_without_penalty": rules.R003_LATE_WITHOUT_PENALTY_SQL,
+    "r004_duplicate_repayments": rules.R004_DUPLICATE_REPAYMENTS_SQL,
+    "r005_accrual_mismatch": rules.R005_ACCRUAL_MISMATCH_SQL,
+    "conform_transactions": ledger.CONFORM_TRANSACTIONS_SQL,
+    "conform_loans": ledger.CONFORM_LOANS_SQL,
+    "cashflow_summary": reports.CASHFLOW_SUMMARY_SQL,
+    "schedule_vs_paid": reports.SCHEDULE_VS_PAID_SQL,
+    "late_repayments": reports.LATE_REPAYMENTS_SQL,
+    "findings_report": reports.FINDINGS_REPORT_SQL,
+    "schedule_interest": accrual.SCHEDULE_INTEREST_SQL,
+    "accrue_month": accrual.ACCRUE_MONTH_SQL,
+    "upsert_accruals": accrual.UPSERT_ACCRUALS_SQL,
+    "accrue_range": accrual.ACCRUE_RANGE_SQL,
+    "accrual_gaps": accrual.ACCRUAL_GAPS_SQL,
+    "accrual_balance_drift": accrual.ACCRUAL_BALANCE_DRIFT_SQL,
+    "interest_income_by_lender_month": accrual.INTEREST_INCOME_BY_LENDER_MONTH_SQL,
+}
