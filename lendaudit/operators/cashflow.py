@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendaudit.functions import CENT, canon, date_lit, month_start, utc_date, wide_money, zero_money
-from lendaudit.operators.ledger import active_loans, distinct_ledger, of_type
-from lendaudit.operators.reports import loan_cash_totals, schedule_vs_paid
+from lendaudit.operators.ledger import DISTINCT_LEDGER_SQL, active_loans, distinct_ledger, of_type
+from lendaudit.operators.reports import SCHEDULE_VS_PAID_SQL, loan_cash_totals, schedule_vs_paid
 from lendaudit.operators.skew import balanced_join
 
 Day = str | dt.date
@@ -200,3 +200,110 @@ def loan_investigation_summary(loans: DataFrame, schedule: DataFrame, txns: Data
         F.coalesce(F.col("instalments_short"), F.lit(0)).cast("bigint").alias("instalments_short"),
         "last_repayment",
         F.coalesce(F.col("findings"), F.lit(0)).cast("bigint").alias("findings"))
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+
+_L = DISTINCT_LEDGER_SQL
+
+LOAN_CASH_TIMELINE_SQL = f"""
+WITH d AS (
+  SELECT loan_id, txn_date,
+         CAST(coalesce(sum(CASE WHEN txn_type = 'DISBURSEMENT' THEN amount END), 0) AS DECIMAL(24,2)) AS disbursed,
+         CAST(coalesce(sum(CASE WHEN txn_type = 'PASS_THROUGH' THEN amount END), 0) AS DECIMAL(24,2)) AS passed,
+         CAST(coalesce(sum(CASE WHEN txn_type = 'REPAYMENT' THEN amount END), 0) AS DECIMAL(24,2)) AS repaid,
+         CAST(coalesce(sum(CASE WHEN txn_type = 'PENALTY' THEN amount END), 0) AS DECIMAL(24,2)) AS penalties
+  FROM {_L} l GROUP BY loan_id, txn_date)
+SELECT *, CAST(sum(repaid) OVER (PARTITION BY loan_id ORDER BY txn_date) AS DECIMAL(24,2)) AS repaid_to_date FROM d"""
+
+MONTHLY_CASHFLOW_BY_TYPE_SQL = f"""
+SELECT CAST(date_trunc('month', txn_date) AS DATE) AS month, txn_type, count(*) AS row_count,
+       CAST(sum(amount) AS DECIMAL(24,2)) AS amount
+FROM {_L} l GROUP BY 1, 2"""
+
+COUNTERPARTY_FLOW_TOTALS_SQL = f"""
+SELECT from_company_id, to_company_id, txn_type, count(*) AS row_count, CAST(sum(amount) AS DECIMAL(24,2)) AS amount
+FROM {_L} l GROUP BY 1, 2, 3"""
+
+COMPANY_NET_POSITION_SQL = f"""
+WITH i AS (SELECT to_company_id AS company_id, sum(amount) AS inflow FROM {_L} l GROUP BY 1),
+o AS (SELECT from_company_id AS company_id, sum(amount) AS outflow FROM {_L} l GROUP BY 1)
+SELECT c.company_id, c.role, CAST(coalesce(i.inflow, 0) AS DECIMAL(24,2)) AS inflow,
+       CAST(coalesce(o.outflow, 0) AS DECIMAL(24,2)) AS outflow,
+       CAST(coalesce(i.inflow, 0) - coalesce(o.outflow, 0) AS DECIMAL(25,2)) AS net
+FROM companies c LEFT JOIN i ON i.company_id = c.company_id LEFT JOIN o ON o.company_id = c.company_id"""
+
+POSTING_LAG_BY_MONTH_SQL = f"""
+WITH r AS (SELECT txn_date, CAST(CAST(created_at AT TIME ZONE 'UTC' AS DATE) - txn_date AS INTEGER) AS lag FROM {_L} l)
+SELECT CAST(date_trunc('month', txn_date) AS DATE) AS month, count(*) AS row_count,
+       count(*) FILTER (WHERE lag > 3) AS late_rows, count(*) FILTER (WHERE lag < 0) AS early_rows,
+       max(lag) AS max_lag
+FROM r GROUP BY 1"""
+
+_PT = f"""
+WITH t AS (SELECT loan_id, sum(CASE WHEN txn_type = 'DISBURSEMENT' THEN amount END) AS d,
+                  sum(CASE WHEN txn_type = 'PASS_THROUGH' THEN amount END) AS p FROM {_L} l GROUP BY loan_id),
+x AS (SELECT l.loan_id, l.external_ref, CAST(coalesce(t.d, 0) AS DECIMAL(24,2)) AS disbursed,
+             CAST(coalesce(t.p, 0) AS DECIMAL(24,2)) AS passed
+      FROM loans l LEFT JOIN t ON t.loan_id = l.loan_id)"""
+
+PASS_THROUGH_RECONCILIATION_SQL = _PT + """
+SELECT loan_id, disbursed, passed, CAST(disbursed - passed AS DECIMAL(25,2)) AS gap,
+       CASE WHEN disbursed = 0 AND passed = 0 THEN 'NONE' WHEN disbursed = 0 THEN 'NO_DISBURSEMENT'
+            WHEN passed = 0 THEN 'MISSING' WHEN passed < disbursed THEN 'SHORT'
+            WHEN passed > disbursed THEN 'OVER' ELSE 'MATCHED' END AS state
+FROM x"""
+
+TOP_SHORTFALL_LOANS_SQL = _PT + """
+SELECT CAST(row_number() OVER (ORDER BY disbursed - passed DESC, loan_id) AS INTEGER) AS rank_no, loan_id,
+       external_ref, disbursed, passed, CAST(disbursed - passed AS DECIMAL(25,2)) AS shortfall
+FROM x WHERE disbursed - passed > 0
+ORDER BY rank_no LIMIT 100"""
+
+INTERMEDIARY_PASS_THROUGH_RATE_SQL = f"""
+WITH t AS (SELECT loan_id, sum(CASE WHEN txn_type = 'DISBURSEMENT' THEN amount END) AS d,
+                  sum(CASE WHEN txn_type = 'PASS_THROUGH' THEN amount END) AS p FROM {_L} l GROUP BY loan_id),
+a AS (SELECT l.intermediary_company_id, count(*) AS loans, CAST(coalesce(sum(t.d), 0) AS DECIMAL(24,2)) AS disbursed,
+             CAST(coalesce(sum(t.p), 0) AS DECIMAL(24,2)) AS passed
+      FROM loans l LEFT JOIN t ON t.loan_id = l.loan_id GROUP BY 1)
+SELECT *, CASE WHEN disbursed = 0 THEN NULL ELSE CAST(passed AS DOUBLE) / CAST(disbursed AS DOUBLE) END AS pass_ratio
+FROM a"""
+
+LENDER_EXPOSURE_SQL = """
+SELECT lender_company_id, upper(trim(status)) AS status, count(*) AS loans,
+       CAST(sum(principal_amount) AS DECIMAL(24,2)) AS principal
+FROM loans GROUP BY 1, 2"""
+
+UPCOMING_DUES_BY_LENDER_SQL = """
+SELECT l.lender_company_id, CAST(date_trunc('week', s.due_date) AS DATE) AS week, count(*) AS instalments,
+       CAST(sum(s.expected_principal_due) AS DECIMAL(24,2)) AS principal,
+       CAST(sum(s.expected_interest_due) AS DECIMAL(24,2)) AS interest
+FROM loan_schedule s JOIN loans l ON l.loan_id = s.loan_id
+WHERE s.due_date BETWEEN DATE '2026-07-01' AND DATE '2026-09-30' AND upper(trim(l.status)) = 'ACTIVE'
+GROUP BY 1, 2"""
+
+FLOW_DIRECTION_CHECK_SQL = f"""
+WITH x AS (
+  SELECT t.txn_id, t.loan_id, t.txn_type, t.from_company_id, t.to_company_id,
+         CASE t.txn_type WHEN 'DISBURSEMENT' THEN l.lender_company_id WHEN 'PASS_THROUGH' THEN l.borrower_company_id
+              ELSE l.intermediary_company_id END AS expected_from,
+         CASE t.txn_type WHEN 'DISBURSEMENT' THEN l.borrower_company_id WHEN 'PASS_THROUGH'
+              THEN l.intermediary_company_id ELSE l.lender_company_id END AS expected_to
+  FROM {_L} t JOIN loans l ON l.loan_id = t.loan_id
+  WHERE t.txn_type IN ('DISBURSEMENT', 'PASS_THROUGH', 'REPAYMENT', 'PENALTY'))
+SELECT * FROM x WHERE from_company_id IS DISTINCT FROM expected_from OR to_company_id IS DISTINCT FROM expected_to"""
+
+LOAN_INVESTIGATION_SUMMARY_SQL = f"""
+WITH t AS (SELECT loan_id, sum(CASE WHEN txn_type = 'DISBURSEMENT' THEN amount END) AS d,
+                  sum(CASE WHEN txn_type = 'REPAYMENT' THEN amount END) AS r,
+                  max(CASE WHEN txn_type = 'REPAYMENT' THEN txn_date END) AS last_repayment
+           FROM {_L} l GROUP BY loan_id),
+svp AS ({SCHEDULE_VS_PAID_SQL}),
+s AS (SELECT loan_id, count(*) AS due, count(*) FILTER (WHERE actual_paid + 0.01 < expected_due) AS short
+      FROM svp WHERE due_date <= DATE '2026-06-30' GROUP BY loan_id),
+f AS (SELECT loan_id, count(*) AS n FROM audit_findings GROUP BY loan_id)
+SELECT l.loan_id, l.external_ref, l.status, CAST(coalesce(t.d, 0) AS DECIMAL(24,2)) AS total_disbursed,
+       CAST(coalesce(t.r, 0) AS DECIMAL(24,2)) AS total_repaid, coalesce(s.due, 0) AS instalments_due,
+       coalesce(s.short, 0) AS instalments_short, t.last_repayment, coalesce(f.n, 0) AS findings
+FROM loans l LEFT JOIN t ON t.loan_id = l.loan_id LEFT JOIN s ON s.loan_id = l.loan_id
+LEFT JOIN f ON f.loan_id = l.loan_id"""

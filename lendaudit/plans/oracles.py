@@ -6,7 +6,7 @@ statements live beside the operators they describe; this module only
 collects them.
 """
 
-from lendaudit.operators import accrual, ledger, reports, rules
+from lendaudit.operators import accrual, cashflow, ledger, reports, rules
 
 ORACLE_SQL: dict[str, str] = {
     "r001_pass_through_shortfall": rules.R001_PASS_THROUGH_SHORTFALL_SQL,
@@ -27,4 +27,16 @@ ORACLE_SQL: dict[str, str] = {
     "accrual_gaps": accrual.ACCRUAL_GAPS_SQL,
     "accrual_balance_drift": accrual.ACCRUAL_BALANCE_DRIFT_SQL,
     "interest_income_by_lender_month": accrual.INTEREST_INCOME_BY_LENDER_MONTH_SQL,
+    "loan_cash_timeline": cashflow.LOAN_CASH_TIMELINE_SQL,
+    "monthly_cashflow_by_type": cashflow.MONTHLY_CASHFLOW_BY_TYPE_SQL,
+    "counterparty_flow_totals": cashflow.COUNTERPARTY_FLOW_TOTALS_SQL,
+    "company_net_position": cashflow.COMPANY_NET_POSITION_SQL,
+    "posting_lag_by_month": cashflow.POSTING_LAG_BY_MONTH_SQL,
+    "pass_through_reconciliation": cashflow.PASS_THROUGH_RECONCILIATION_SQL,
+    "top_shortfall_loans": cashflow.TOP_SHORTFALL_LOANS_SQL,
+    "intermediary_pass_through_rate": cashflow.INTERMEDIARY_PASS_THROUGH_RATE_SQL,
+    "lender_exposure": cashflow.LENDER_EXPOSURE_SQL,
+    "upcoming_dues_by_lender": cashflow.UPCOMING_DUES_BY_LENDER_SQL,
+    "flow_direction_check": cashflow.FLOW_DIRECTION_CHECK_SQL,
+    "loan_investigation_summary": cashflow.LOAN_INVESTIGATION_SUMMARY_SQL,
 }
