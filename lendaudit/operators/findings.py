@@ -88,3 +88,43 @@ def findings_review_sample(findings: DataFrame, per_rule: int, seed: int, bucket
     w2 = Window.partitionBy("rule_code").orderBy("_k", "finding_id")
     return (first.withColumn("_r", F.row_number().over(w2)).filter(F.col("_r") <= per_rule)
             .select("finding_id", "rule_code"))
+
+
+# ---- reference SQL (DuckDB) for the default parameters ---------------------
+
+PURGE_RECENT_FINDINGS_SQL = """
+SELECT * FROM audit_findings WHERE created_at < TIMESTAMPTZ '2026-06-30 00:00:00+00'"""
+
+_UTC_DAY = "CAST(created_at AT TIME ZONE 'UTC' AS DATE)"
+
+FINDINGS_BY_RULE_MONTH_SQL = f"""
+SELECT upper(trim(rule_code)) AS rule_code, upper(trim(severity)) AS severity,
+       CAST(date_trunc('month', {_UTC_DAY}) AS DATE) AS month, count(*) AS findings,
+       CAST(sum(delta_value) AS DECIMAL(24,2)) AS delta_total
+FROM audit_findings GROUP BY 1, 2, 3"""
+
+LOAN_FINDINGS_PROFILE_SQL = f"""
+SELECT loan_id,
+       count(*) FILTER (WHERE upper(trim(rule_code)) = 'R001') AS r001,
+       count(*) FILTER (WHERE upper(trim(rule_code)) = 'R002') AS r002,
+       count(*) FILTER (WHERE upper(trim(rule_code)) = 'R003') AS r003,
+       count(*) FILTER (WHERE upper(trim(rule_code)) = 'R004') AS r004,
+       count(*) FILTER (WHERE upper(trim(rule_code)) = 'R005') AS r005,
+       count(DISTINCT {_UTC_DAY}) AS run_days, min(created_at) AS first_seen, max(created_at) AS last_seen
+FROM audit_findings GROUP BY loan_id"""
+
+FINDINGS_RUN_DIFF_SQL = f"""
+WITH p AS (SELECT DISTINCT loan_id, rule_code, details FROM audit_findings WHERE {_UTC_DAY} = DATE '2026-06-22'),
+c AS (SELECT DISTINCT loan_id, rule_code, details FROM audit_findings WHERE {_UTC_DAY} = DATE '2026-06-29')
+SELECT coalesce(c.loan_id, p.loan_id) AS loan_id, coalesce(c.rule_code, p.rule_code) AS rule_code,
+       coalesce(c.details, p.details) AS details,
+       CASE WHEN p.loan_id IS NULL THEN 'NEW' WHEN c.loan_id IS NULL THEN 'RESOLVED' ELSE 'PERSISTING' END AS change
+FROM c FULL OUTER JOIN p ON c.loan_id = p.loan_id AND c.rule_code = p.rule_code AND c.details = p.details"""
+
+
+def numbered_findings_sql(new_sql: str) -> str:
+    """Reference SQL numbering new findings after the table's largest id, rule by rule."""
+    return f"""
+SELECT (SELECT coalesce(max(finding_id), 0) FROM audit_findings)
+       + row_number() OVER (ORDER BY rule_code, loan_id, details) AS finding_id, n.*
+FROM ({new_sql}) n"""

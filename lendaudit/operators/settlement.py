@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendaudit.functions import canon, date_lit, month_start, wide_money, zero_money
-from lendaudit.operators.ledger import distinct_ledger, of_type
-from lendaudit.operators.rules import daily_repayments, late_repayment_pairs
+from lendaudit.operators.ledger import DISTINCT_LEDGER_SQL, distinct_ledger, of_type
+from lendaudit.operators.rules import LATE_PAIRS_SQL, daily_repayments, late_repayment_pairs
 
 Day = str | dt.date
 
@@ -176,3 +176,84 @@ def top_late_intermediaries(loans: DataFrame, schedule: DataFrame, txns: DataFra
     return best.select(F.row_number().over(w).cast("int").alias("rank_no"), "intermediary_company_id",
                        "late", "repayments",
                        (F.col("late").cast("double") / F.col("repayments").cast("double")).alias("late_share"))
+
+
+# ---- reference SQL (DuckDB) for the default parameters ---------------------
+
+_CUM_SCHEDULE = """
+  SELECT s.schedule_id, s.loan_id, s.due_date,
+         CAST(sum(s.expected_principal_due + s.expected_interest_due) OVER (
+           PARTITION BY s.loan_id ORDER BY s.due_date, s.schedule_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(25,2)) AS cumulative_due
+  FROM loan_schedule s WHERE s.loan_id IN (SELECT loan_id FROM loans)"""
+
+_CUM_PAID = f"""
+  SELECT loan_id, txn_date, sum(sum(amount)) OVER (PARTITION BY loan_id ORDER BY txn_date) AS cum_paid
+  FROM {DISTINCT_LEDGER_SQL} l WHERE txn_type = 'REPAYMENT' GROUP BY loan_id, txn_date"""
+
+INSTALMENT_SETTLEMENT_SQL = f"""
+WITH s AS ({_CUM_SCHEDULE}), c AS ({_CUM_PAID}),
+h AS (SELECT s.schedule_id, s.loan_id, s.due_date, s.cumulative_due, min(c.txn_date) AS settled_date
+      FROM s LEFT JOIN c ON c.loan_id = s.loan_id AND c.cum_paid >= s.cumulative_due
+      GROUP BY 1, 2, 3, 4)
+SELECT *, CAST(settled_date - due_date AS INTEGER) AS days_late FROM h"""
+
+
+def aging_sql(as_of_dates: list[str]) -> str:
+    """Reference SQL of ``aging_at`` over a list of reporting dates."""
+    dates = ", ".join(f"DATE '{d}'" for d in as_of_dates)
+    return f"""
+WITH s AS ({_CUM_SCHEDULE}), c AS ({_CUM_PAID}),
+e AS (SELECT DISTINCT s.loan_id, unnest([{dates}]) AS as_of FROM s),
+p AS (SELECT e.loan_id, e.as_of, max(c.cum_paid) AS best_paid, arg_max(c.cum_paid, c.txn_date) AS paid_to_date
+      FROM e LEFT JOIN c ON c.loan_id = e.loan_id AND c.txn_date <= e.as_of GROUP BY 1, 2),
+i AS (SELECT e.loan_id, e.as_of,
+             min(CASE WHEN p.best_paid IS NULL OR s.cumulative_due > p.best_paid THEN s.due_date END) AS oldest,
+             arg_max(s.cumulative_due, (s.due_date, s.schedule_id)) AS due_to_date, any_value(p.paid_to_date) AS paid
+      FROM e JOIN s ON s.loan_id = e.loan_id AND s.due_date <= e.as_of
+      JOIN p ON p.loan_id = e.loan_id AND p.as_of = e.as_of GROUP BY 1, 2),
+d AS (SELECT *, CAST(coalesce(as_of - oldest, 0) AS INTEGER) AS days FROM i)
+SELECT loan_id, as_of, days AS days_past_due,
+       CASE WHEN days <= 0 THEN 'CURRENT' WHEN days <= 30 THEN '1-30' WHEN days <= 60 THEN '31-60'
+            WHEN days <= 90 THEN '61-90' ELSE '90+' END AS bucket,
+       CAST(greatest(due_to_date - coalesce(paid, 0), 0) AS DECIMAL(25,2)) AS amount_past_due
+FROM d"""
+
+
+DELINQUENCY_AGING_SQL = f"""
+SELECT loan_id, days_past_due, bucket, amount_past_due FROM ({aging_sql(['2026-06-30'])}) a"""
+
+ROLL_RATE_MATRIX_SQL = f"""
+WITH a AS ({aging_sql([d.isoformat() for d in month_ends(dt.date(2025, 1, 31), dt.date(2026, 6, 30))])}),
+m AS (SELECT loan_id, as_of, bucket, lag(as_of) OVER (PARTITION BY loan_id ORDER BY as_of) AS prev_as_of,
+             lag(bucket) OVER (PARTITION BY loan_id ORDER BY as_of) AS from_bucket FROM a)
+SELECT as_of AS month_end, from_bucket, bucket AS to_bucket, count(*) AS loans
+FROM m WHERE prev_as_of = CAST(last_day(as_of - INTERVAL 1 MONTH) AS DATE) GROUP BY 1, 2, 3"""
+
+CLOSED_LOAN_UNDERPAYMENT_SQL = f"""
+WITH d AS (SELECT loan_id, sum(expected_principal_due + expected_interest_due) AS total_due
+           FROM loan_schedule GROUP BY loan_id),
+r AS (SELECT loan_id, sum(amount) AS total_repaid FROM {DISTINCT_LEDGER_SQL} l
+      WHERE txn_type = 'REPAYMENT' GROUP BY loan_id),
+x AS (SELECT l.loan_id, CAST(d.total_due AS DECIMAL(25,2)) AS total_due,
+             CAST(coalesce(r.total_repaid, 0) AS DECIMAL(24,2)) AS total_repaid
+      FROM loans l JOIN d ON d.loan_id = l.loan_id LEFT JOIN r ON r.loan_id = l.loan_id
+      WHERE upper(trim(l.status)) = 'CLOSED')
+SELECT *, CAST(total_due - total_repaid AS DECIMAL(26,2)) AS gap FROM x WHERE total_repaid < total_due"""
+
+PENALTY_COVERAGE_BY_MONTH_SQL = f"""
+WITH p AS ({LATE_PAIRS_SQL.format(day_filter="")})
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, count(*) AS late_pairs, count(*) FILTER (WHERE covered) AS covered,
+       CAST(count(*) FILTER (WHERE covered) AS DOUBLE) / count(*) AS coverage
+FROM p GROUP BY 1"""
+
+TOP_LATE_INTERMEDIARIES_SQL = f"""
+WITH r AS (SELECT t.txn_id, t.loan_id, l.intermediary_company_id,
+                  EXISTS (SELECT 1 FROM loan_schedule s WHERE s.loan_id = t.loan_id AND s.due_date <= t.txn_date
+                          AND t.txn_date > s.due_date + s.grace_days) AS late
+           FROM {DISTINCT_LEDGER_SQL} t JOIN loans l ON l.loan_id = t.loan_id WHERE t.txn_type = 'REPAYMENT'),
+a AS (SELECT intermediary_company_id, count(*) FILTER (WHERE late) AS late, count(*) AS repayments
+      FROM r GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY late DESC, intermediary_company_id) AS INTEGER) AS rank_no,
+       intermediary_company_id, late, repayments, CAST(late AS DOUBLE) / repayments AS late_share
+FROM a ORDER BY rank_no LIMIT 20"""

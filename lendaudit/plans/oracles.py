@@ -6,7 +6,7 @@ statements live beside the operators they describe; this module only
 collects them.
 """
 
-from lendaudit.operators import accrual, cashflow, ledger, reports, rules
+from lendaudit.operators import accrual, cashflow, findings, ledger, reports, rules, settlement
 
 ORACLE_SQL: dict[str, str] = {
     "r001_pass_through_shortfall": rules.R001_PASS_THROUGH_SHORTFALL_SQL,
@@ -39,4 +39,16 @@ ORACLE_SQL: dict[str, str] = {
     "upcoming_dues_by_lender": cashflow.UPCOMING_DUES_BY_LENDER_SQL,
     "flow_direction_check": cashflow.FLOW_DIRECTION_CHECK_SQL,
     "loan_investigation_summary": cashflow.LOAN_INVESTIGATION_SUMMARY_SQL,
+    "purge_recent_findings": findings.PURGE_RECENT_FINDINGS_SQL,
+    "findings_by_rule_month": findings.FINDINGS_BY_RULE_MONTH_SQL,
+    "loan_findings_profile": findings.LOAN_FINDINGS_PROFILE_SQL,
+    "findings_run_diff": findings.FINDINGS_RUN_DIFF_SQL,
+    "assign_finding_ids": "SELECT finding_id, loan_id, rule_code, details FROM ("
+                          + findings.numbered_findings_sql(rules.ALL_RULES_SQL) + ") x",
+    "instalment_settlement": settlement.INSTALMENT_SETTLEMENT_SQL,
+    "delinquency_aging": settlement.DELINQUENCY_AGING_SQL,
+    "roll_rate_matrix": settlement.ROLL_RATE_MATRIX_SQL,
+    "closed_loan_underpayment": settlement.CLOSED_LOAN_UNDERPAYMENT_SQL,
+    "penalty_coverage_by_month": settlement.PENALTY_COVERAGE_BY_MONTH_SQL,
+    "top_late_intermediaries": settlement.TOP_LATE_INTERMEDIARIES_SQL,
 }
