@@ -52,3 +52,15 @@ def counterparty_groups(txns: DataFrame, checkpoint: bool = True, max_rounds: in
         if changed == 0:
             break
     return labels
+
+
+# Reference SQL (DuckDB): the same components by a recursive walk over the links.
+COUNTERPARTY_GROUPS_SQL = """
+WITH RECURSIVE
+e AS (SELECT DISTINCT from_company_id AS a, to_company_id AS b FROM loan_transactions
+      WHERE from_company_id IS NOT NULL AND to_company_id IS NOT NULL),
+links AS (SELECT a AS src, b AS dst FROM e UNION SELECT b, a FROM e),
+nodes AS (SELECT src AS n FROM links UNION SELECT a FROM e UNION SELECT b FROM e),
+walk(n, g) AS (SELECT n, n FROM nodes
+               UNION SELECT l.dst, w.g FROM walk w JOIN links l ON l.src = w.n)
+SELECT n AS company_id, min(g) AS group_id FROM walk GROUP BY n"""

@@ -80,9 +80,11 @@ def check_postings(postings: DataFrame, loans: DataFrame, companies: DataFrame,
               .when(F.col("_from_ok").isNull() | F.col("_to_ok").isNull(), F.lit(REASON_COMPANY))
               .when(F.col("_ref").isNotNull() & F.col("_seen").isNotNull(), F.lit(REASON_DUPLICATE)))
     p = p.withColumn("reason", reason)
-    # Among the rest, a repeated key in the feed itself: the lowest seq wins.
-    w = Window.partitionBy(*keyed).orderBy("seq")
-    first = F.when(F.col("reason").isNull() & F.col("_ref").isNotNull(), F.row_number().over(w))
+    # Among the postings that pass every other check, a key repeated in the
+    # feed itself: the lowest seq wins.
+    passed = F.col("reason").isNull()
+    w = Window.partitionBy(*keyed, passed).orderBy("seq")
+    first = F.when(passed & F.col("_ref").isNotNull(), F.row_number().over(w))
     p = p.withColumn("reason", F.when(first > 1, F.lit(REASON_DUPLICATE)).otherwise(F.col("reason")))
     return p.drop("_loan_ok", "_from_ok", "_to_ok", "_seen", "_ref")
 
@@ -117,3 +119,44 @@ def accepted_ledger_rows(checked: DataFrame, start_id: int | Column, run_ts: str
         "external_ref", "notes", timestamp_lit(run_ts).alias("created_at"))
     numbered = assign_ids(rows, "txn_id", start_id, order_by=["seq"])
     return numbered.select("seq", *extra, *[f.name for f in LOAN_TRANSACTIONS.fields])
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+
+_CHECKED_POSTINGS = """
+WITH p AS (SELECT DISTINCT * FROM postings),
+keys AS (SELECT DISTINCT loan_id, upper(trim(txn_type)) AS t, lower(external_ref) AS r
+         FROM loan_transactions WHERE external_ref IS NOT NULL),
+c AS (
+  SELECT p.*, round(p.amount, 2) AS a2, upper(trim(p.txn_type)) AS t, lower(p.external_ref) AS r,
+    CASE
+      WHEN abs(round(p.amount, 2)) >= 1000000000000 OR length(trim(p.txn_type)) > 20
+           OR length(p.external_ref) > 80 OR length(p.notes) > 255 THEN 'Invalid value'
+      WHEN round(p.amount, 2) <= 0 THEN 'Amount must be > 0'
+      WHEN upper(trim(p.txn_type)) NOT IN ('DISBURSEMENT', 'PASS_THROUGH', 'REPAYMENT', 'PENALTY', 'ADJUSTMENT')
+        THEN 'Invalid txn_type'
+      WHEN p.loan_id IS NULL OR p.loan_id NOT IN (SELECT loan_id FROM loans) THEN 'Invalid loan_id'
+      WHEN p.txn_date IS NULL OR p.txn_type IS NULL OR p.from_company_id IS NULL OR p.to_company_id IS NULL
+           OR p.amount IS NULL THEN 'Missing required value'
+      WHEN p.from_company_id NOT IN (SELECT company_id FROM companies)
+           OR p.to_company_id NOT IN (SELECT company_id FROM companies) THEN 'Invalid company_id'
+      WHEN p.external_ref IS NOT NULL AND EXISTS (SELECT 1 FROM keys k WHERE k.loan_id = p.loan_id
+           AND k.t = upper(trim(p.txn_type)) AND k.r = lower(p.external_ref)) THEN 'Duplicate external_ref'
+    END AS reason0
+  FROM p),
+checked AS (
+  SELECT *, CASE WHEN reason0 IS NULL AND r IS NOT NULL
+                  AND row_number() OVER (PARTITION BY loan_id, t, r, reason0 IS NULL ORDER BY seq) > 1
+                 THEN 'Duplicate external_ref' ELSE reason0 END AS reason
+  FROM c)"""
+
+VALIDATE_POSTINGS_SQL = _CHECKED_POSTINGS + "\nSELECT seq, reason FROM checked"
+
+POSTING_REJECTIONS_SUMMARY_SQL = _CHECKED_POSTINGS + """
+SELECT batch_id, coalesce(reason, 'ACCEPTED') AS reason, count(*) AS postings FROM checked GROUP BY 1, 2"""
+
+POSTING_BATCH_LOAD_SQL = _CHECKED_POSTINGS + """
+SELECT seq, CASE WHEN reason IS NULL THEN 'ACCEPTED' ELSE 'REJECTED' END AS outcome, reason,
+       CASE WHEN reason IS NULL THEN (SELECT max(txn_id) FROM loan_transactions)
+            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY seq) END AS txn_id
+FROM checked"""

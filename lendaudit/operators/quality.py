@@ -138,3 +138,87 @@ def check_references(tables: dict[str, DataFrame]) -> DataFrame:
         part = reference_violations(tables[child], child, column, tables[parent], key)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---- reference SQL (DuckDB), stated from the same declarations --------------
+
+def _domain_sql() -> str:
+    parts = []
+    for table in STORED_TABLES:
+        rid = first_column(table)
+        for field in TABLES[table].fields:
+            if field.name not in NULLABLE[table]:
+                parts.append(f"SELECT '{table}', {rid}, '{field.name}', 'NULL' FROM {table} "
+                             f"WHERE {field.name} IS NULL")
+        for column, allowed in ENUM_COLUMNS.get(table, {}).items():
+            values = ", ".join(f"'{v}'" for v in allowed)
+            parts.append(f"SELECT '{table}', {rid}, '{column}', 'ENUM' FROM {table} "
+                         f"WHERE {column} IS NOT NULL AND upper(trim({column})) NOT IN ({values})")
+        for column, limit in LENGTH_LIMITS.get(table, {}).items():
+            parts.append(f"SELECT '{table}', {rid}, '{column}', 'LENGTH' FROM {table} "
+                         f"WHERE length({column}) > {limit}")
+    body = "\nUNION\n".join(parts)
+    return f"SELECT DISTINCT * FROM ({body}) AS v(table_name, row_id, column_name, problem)"
+
+
+def _key_sql(table: str, columns: list[str]) -> str:
+    texts = []
+    for c in columns:
+        kind = TABLES[table][c].dataType.typeName()
+        texts.append(f"lower(trim({c}))" if kind == "string" else
+                     f"strftime({c}, '%Y-%m-%d')" if kind == "date" else f"CAST({c} AS VARCHAR)")
+    return " || '|' || ".join(texts)
+
+
+def _unique_sql() -> str:
+    parts = []
+    for table in STORED_TABLES:
+        for columns in UNIQUE_KEYS[table]:
+            not_null = " AND ".join(f"{c} IS NOT NULL" for c in columns)
+            parts.append(f"SELECT '{table}' AS table_name, '{','.join(columns)}' AS key_name, "
+                         f"{_key_sql(table, columns)} AS key_value, count(*) AS copies "
+                         f"FROM (SELECT DISTINCT * FROM {table}) d WHERE {not_null} GROUP BY 3 HAVING count(*) > 1")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _references_sql() -> str:
+    parts = []
+    for child, column, parent, key in FOREIGN_KEYS:
+        rid = first_column(child)
+        parts.append(f"SELECT DISTINCT '{child}' AS table_name, c.{rid} AS row_id, '{column}' AS column_name, "
+                     f"c.{column} AS missing_id FROM {child} c WHERE c.{column} IS NOT NULL AND NOT EXISTS "
+                     f"(SELECT 1 FROM {parent} p WHERE p.{key} = c.{column})")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_DOMAINS_SQL = _domain_sql()
+CHECK_UNIQUE_KEYS_SQL = _unique_sql()
+CHECK_REFERENCES_SQL = _references_sql()
+
+
+def _violations_sql() -> str:
+    rows = []
+    for table in STORED_TABLES:
+        rid = first_column(table)
+        for columns in UNIQUE_KEYS[table]:
+            not_null = " AND ".join(f"{c} IS NOT NULL" for c in columns)
+            rows.append(f"SELECT '{table}', {rid}, 'UNIQUE' FROM {table} WHERE {not_null} AND {_key_sql(table, columns)} IN "
+                        f"(SELECT key_value FROM ({CHECK_UNIQUE_KEYS_SQL}) u WHERE u.table_name = '{table}' "
+                        f"AND u.key_name = '{','.join(columns)}')")
+    return ("SELECT table_name, row_id, 'DOMAIN' FROM (" + CHECK_DOMAINS_SQL + ") d UNION "
+            "SELECT table_name, row_id, 'REFERENCE' FROM (" + CHECK_REFERENCES_SQL + ") r UNION "
+            + " UNION ".join(rows))
+
+
+def raw_extract_load_sql() -> str:
+    """Reference SQL of the load's counts: rows read, rows after exact copies, violations."""
+    counts = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_read, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS rows_written" for t in STORED_TABLES)
+    return (f"WITH c AS ({counts}), v AS (SELECT table_name, count(*) AS violations FROM ("
+            f"{_violations_sql()}) x(table_name, row_id, kind) GROUP BY 1) "
+            "SELECT c.table_name, c.rows_read, c.rows_written, coalesce(v.violations, 0) AS violations "
+            "FROM c LEFT JOIN v ON v.table_name = c.table_name")
+
+
+RAW_EXTRACT_LOAD_SQL = raw_extract_load_sql()

@@ -336,3 +336,25 @@ def ledger_month_partitions(spark: SparkSession, txns: DataFrame, table_path: st
     """Write the ledger partitioned by month, without exact copies, and report rows per month."""
     write_ledger_months(txns, table_path)
     return month_partition_report(spark, table_path)
+
+
+# ---- reference SQL (DuckDB) for the default parameters ---------------------
+
+AUDIT_RUN_SQL = f"""
+SELECT * FROM audit_findings WHERE created_at < TIMESTAMPTZ '2026-06-30 00:00:00+00'
+UNION ALL
+SELECT finding_id, loan_id, rule_code, severity, expected_value, actual_value, delta_value, details,
+       TIMESTAMPTZ '2026-07-01 00:00:00+00' AS created_at
+FROM ({findings.numbered_findings_sql(rules.ALL_RULES_SQL)}) n"""
+
+MONTHLY_ACCRUAL_CLOSE_SQL = accrual.UPSERT_ACCRUALS_SQL
+ACCRUAL_BACKFILL_SQL = accrual.upsert_accruals_sql(accrual.ACCRUE_RANGE_SQL)
+
+INCREMENTAL_AUDIT_SQL = f"""
+SELECT * FROM ({rules.ALL_RULES_SQL}) f
+WHERE loan_id IN (SELECT loan_id FROM loan_transactions WHERE created_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00')"""
+
+LEDGER_MONTH_PARTITIONS_SQL = """
+SELECT CAST(date_trunc('month', txn_date) AS DATE) AS month, count(*) AS row_count,
+       CAST(sum(amount) AS DECIMAL(24,2)) AS amount_total
+FROM (SELECT DISTINCT * FROM loan_transactions) l GROUP BY 1"""

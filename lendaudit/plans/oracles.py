@@ -6,7 +6,11 @@ statements live beside the operators they describe; this module only
 collects them.
 """
 
-from lendaudit.operators import accrual, cashflow, findings, ledger, reports, rules, settlement
+from lendaudit.operators import (
+    accrual, cashflow, findings, graph, ledger, postings, quality, reports, rules, settlement,
+)
+from lendaudit.plans import jobs
+from lendaudit.streaming import ledger_streams
 
 ORACLE_SQL: dict[str, str] = {
     "r001_pass_through_shortfall": rules.R001_PASS_THROUGH_SHORTFALL_SQL,
@@ -51,4 +55,22 @@ ORACLE_SQL: dict[str, str] = {
     "closed_loan_underpayment": settlement.CLOSED_LOAN_UNDERPAYMENT_SQL,
     "penalty_coverage_by_month": settlement.PENALTY_COVERAGE_BY_MONTH_SQL,
     "top_late_intermediaries": settlement.TOP_LATE_INTERMEDIARIES_SQL,
+    "check_domains": quality.CHECK_DOMAINS_SQL,
+    "check_unique_keys": quality.CHECK_UNIQUE_KEYS_SQL,
+    "check_references": quality.CHECK_REFERENCES_SQL,
+    "raw_extract_load": quality.RAW_EXTRACT_LOAD_SQL,
+    "validate_postings": postings.VALIDATE_POSTINGS_SQL,
+    "posting_rejections_summary": postings.POSTING_REJECTIONS_SUMMARY_SQL,
+    "posting_batch_load": postings.POSTING_BATCH_LOAD_SQL,
+    "posting_stream": postings.POSTING_BATCH_LOAD_SQL,
+    "audit_run": jobs.AUDIT_RUN_SQL,
+    "incremental_audit": jobs.INCREMENTAL_AUDIT_SQL,
+    "monthly_accrual_close": jobs.MONTHLY_ACCRUAL_CLOSE_SQL,
+    "accrual_backfill": jobs.ACCRUAL_BACKFILL_SQL,
+    "ledger_month_partitions": jobs.LEDGER_MONTH_PARTITIONS_SQL,
+    "stream_cashflow_totals": ledger_streams.STREAM_CASHFLOW_TOTALS_SQL,
+    "stream_duplicate_repayment_alerts": ledger_streams.STREAM_DUPLICATE_REPAYMENT_ALERTS_SQL,
+    "stream_intermediary_daily_inflow": ledger_streams.STREAM_INTERMEDIARY_DAILY_INFLOW_SQL,
+    "stream_late_penalty_watch": ledger_streams.STREAM_LATE_PENALTY_WATCH_SQL,
+    "counterparty_groups": graph.COUNTERPARTY_GROUPS_SQL,
 }

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendaudit.functions import canon, wide_money, zero_money
-from lendaudit.operators.rules import penalty_cover_days
+from lendaudit.operators.rules import LATE_PAIRS_SQL, penalty_cover_days
 from lendaudit.streaming import changelog
 
 ARRIVAL_SLACK = "7 days"
@@ -104,3 +104,29 @@ def late_penalty_watch(spark: SparkSession, stream: DataFrame, schedule: DataFra
     covers = rows.filter(F.col("kind") == "cover").select("loan_id", "repayment_date").distinct()
     return (pairs.join(covers, ["loan_id", "repayment_date"], "left_anti")
             .select("loan_id", "repayment_date", "due_date", "grace_days"))
+
+
+# ---- reference SQL (DuckDB): the final figures once the ledger has arrived --
+
+STREAM_CASHFLOW_TOTALS_SQL = """
+WITH l AS (SELECT DISTINCT txn_id, loan_id, upper(trim(txn_type)) AS t, amount FROM loan_transactions)
+SELECT loan_id,
+       CAST(coalesce(sum(CASE WHEN t = 'DISBURSEMENT' THEN amount END), 0) AS DECIMAL(24,2)) AS total_disbursed,
+       CAST(coalesce(sum(CASE WHEN t = 'PASS_THROUGH' THEN amount END), 0) AS DECIMAL(24,2)) AS total_passed_through,
+       CAST(coalesce(sum(CASE WHEN t = 'REPAYMENT' THEN amount END), 0) AS DECIMAL(24,2)) AS total_repaid,
+       CAST(coalesce(sum(CASE WHEN t = 'PENALTY' THEN amount END), 0) AS DECIMAL(24,2)) AS total_penalties
+FROM l GROUP BY loan_id"""
+
+STREAM_DUPLICATE_REPAYMENT_ALERTS_SQL = """
+SELECT loan_id, txn_date, amount, count(DISTINCT txn_id) AS copies FROM loan_transactions
+WHERE upper(trim(txn_type)) = 'REPAYMENT' GROUP BY 1, 2, 3 HAVING count(DISTINCT txn_id) >= 2"""
+
+STREAM_INTERMEDIARY_DAILY_INFLOW_SQL = """
+WITH l AS (SELECT DISTINCT txn_id, to_company_id, txn_date, amount FROM loan_transactions
+           WHERE upper(trim(txn_type)) = 'PASS_THROUGH')
+SELECT to_company_id, txn_date, count(*) AS row_count, CAST(sum(amount) AS DECIMAL(24,2)) AS amount
+FROM l GROUP BY 1, 2"""
+
+STREAM_LATE_PENALTY_WATCH_SQL = f"""
+SELECT loan_id, d AS repayment_date, due_date, grace_days
+FROM ({LATE_PAIRS_SQL.format(day_filter="")}) p WHERE NOT covered"""
