@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendaudit.functions import CENT, canon, date_lit, month_start, utc_date, wide_money, zero_money
-from lendaudit.operators.ledger import DISTINCT_LEDGER_SQL, active_loans, distinct_ledger, of_type
+from lendaudit.operators.ledger import DISTINCT_LEDGER_SQL, active_loans, distinct_ledger
 from lendaudit.operators.reports import SCHEDULE_VS_PAID_SQL, loan_cash_totals, schedule_vs_paid
 from lendaudit.operators.skew import balanced_join
 
@@ -162,7 +162,7 @@ def flow_direction_check(loans: DataFrame, txns: DataFrame, target_tasks: int |
     The per-row join to ``loans`` is balanced, so a loan with a large share of
     the ledger is spread over several tasks.
     """
-    rows = distinct_ledger(txns).filter(F.col("txn_type").isin(*DIRECTIONS)).select(
+    rows = distinct_ledger(txns, types=list(DIRECTIONS)).select(
         "txn_id", "loan_id", "txn_type", "from_company_id", "to_company_id")
     parties = loans.select("loan_id", "lender_company_id", "borrower_company_id", "intermediary_company_id")
     joined = balanced_join(rows, parties, ["loan_id"], spread=F.xxhash64("txn_id"), target_tasks=target_tasks)
@@ -181,7 +181,7 @@ def loan_investigation_summary(loans: DataFrame, schedule: DataFrame, txns: Data
     Each part is aggregated to one row per loan before the joins.
     """
     totals = loan_cash_totals(txns)
-    last_rep = (of_type(distinct_ledger(txns), "REPAYMENT").groupBy("loan_id")
+    last_rep = (distinct_ledger(txns, types=["REPAYMENT"]).groupBy("loan_id")
                 .agg(F.max("txn_date").alias("last_repayment")))
     svp = schedule_vs_paid(schedule, loans, txns).filter(F.col("due_date") <= date_lit(as_of))
     sched = svp.groupBy("loan_id").agg(

@@ -7,7 +7,7 @@ and compares its type in canonical form, so they all start here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendaudit.functions import canon
@@ -27,16 +27,25 @@ CONFORM_LOANS_SQL = """SELECT DISTINCT loan_id, lender_company_id, borrower_comp
 LOAN_COLUMNS = [f.name for f in LOANS.fields]
 
 
-def distinct_ledger(txns: DataFrame) -> DataFrame:
+def distinct_ledger(txns: DataFrame, where: Column | None = None,
+                    types: list[str] | None = None) -> DataFrame:
     """One row per ``txn_id`` with ``txn_type`` trimmed and upper-cased.
 
-    Rows sharing a ``txn_id`` are exact copies, so keeping any one is exact.
-    The de-duplication shuffles on ``txn_id``, which spreads evenly even when
-    one loan holds a large share of the rows; later aggregations by loan then
-    combine map-side before their own, much smaller, shuffle.
+    Rows sharing a ``txn_id`` are exact copies, so keeping any one is exact,
+    and a filter gives the same rows before or after the de-duplication.
+    ``where`` (on the ledger's columns) and ``types`` (canonical type names)
+    are therefore applied first, where they reach the Parquet scan and shrink
+    the shuffle.  The de-duplication shuffles on ``txn_id``, which spreads
+    evenly even when one loan holds a large share of the rows; later
+    aggregations by loan then combine map-side before their own, much
+    smaller, shuffle.
     """
-    return (txns.dropDuplicates(["txn_id"])
-            .withColumn("txn_type", canon("txn_type")))
+    rows = txns.withColumn("txn_type", canon("txn_type"))
+    if where is not None:
+        rows = rows.filter(where)
+    if types is not None:
+        rows = rows.filter(F.col("txn_type").isin(*types))
+    return rows.dropDuplicates(["txn_id"])
 
 
 def conform_transactions(txns: DataFrame) -> DataFrame:

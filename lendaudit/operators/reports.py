@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendaudit.functions import canon, wide_money, zero_money
-from lendaudit.operators.ledger import DISTINCT_LEDGER_SQL, distinct_ledger, of_type
+from lendaudit.operators.ledger import DISTINCT_LEDGER_SQL, distinct_ledger
 from lendaudit.operators.rules import daily_repayments
 from lendaudit.operators.skew import balanced_join
 
@@ -51,7 +51,7 @@ def schedule_vs_paid(schedule: DataFrame, loans: DataFrame, txns: DataFrame) ->
     Repayments are summed per day before the join, and each schedule row in a
     group adds that day's sum once, so two identical schedule rows double it.
     """
-    paid = daily_repayments(distinct_ledger(txns)).withColumnRenamed("txn_date", "due_date")
+    paid = daily_repayments(txns).withColumnRenamed("txn_date", "due_date")
     rows = (schedule.join(loans.select("loan_id", "external_ref"), "loan_id")
             .withColumn("expected_due", F.col("expected_principal_due") + F.col("expected_interest_due"))
             .join(paid, ["loan_id", "due_date"], "left"))
@@ -69,7 +69,7 @@ def late_repayments(txns: DataFrame, loans: DataFrame, schedule: DataFrame,
     ``balanced_join`` so that a loan holding many repayments is spread over
     several tasks rather than one.
     """
-    rep = of_type(distinct_ledger(txns), "REPAYMENT").select("txn_id", "loan_id", "txn_date", "amount")
+    rep = distinct_ledger(txns, types=["REPAYMENT"]).select("txn_id", "loan_id", "txn_date", "amount")
     sched = (schedule.select("loan_id", "due_date", "grace_days")
              .join(loans.select("loan_id", "external_ref"), "loan_id"))
     pairs = balanced_join(

@@ -47,12 +47,11 @@ def _finding(df: DataFrame, rule: str, severity: str, expected, actual, delta, d
 def daily_repayments(ledger: DataFrame, start: Day | None = None, end: Day | None = None) -> DataFrame:
     """Sum of REPAYMENT amounts per loan and day (``loan_id, txn_date, paid``).
 
-    ``ledger`` is a distinct ledger.  Aggregating to days first bounds every
+    ``ledger`` is the raw ledger; each transaction counts once.  Aggregating to days first bounds every
     loan's rows by the calendar, however many repayments it has.
     """
-    rep = of_type(ledger, "REPAYMENT")
-    if start is not None:
-        rep = rep.filter(F.col("txn_date").between(date_lit(start), date_lit(end)))
+    where = F.col("txn_date").between(date_lit(start), date_lit(end)) if start is not None else None
+    rep = distinct_ledger(ledger, where, ["REPAYMENT"])
     return rep.groupBy("loan_id", "txn_date").agg(F.sum("amount").alias("paid"))
 
 
@@ -63,9 +62,8 @@ def r001_pass_through_shortfall(txns: DataFrame, start: Day, end: Day) -> DataFr
     for a loan with no disbursement, which drops it.  There is no tolerance,
     and a pass-through just after the window counts as missing.
     """
-    ledger = distinct_ledger(txns).filter(
-        F.col("txn_date").between(date_lit(start), date_lit(end))
-        & F.col("txn_type").isin("DISBURSEMENT", "PASS_THROUGH"))
+    ledger = distinct_ledger(txns, F.col("txn_date").between(date_lit(start), date_lit(end)),
+                             ["DISBURSEMENT", "PASS_THROUGH"])
     sums = ledger.groupBy("loan_id").agg(
         F.sum(F.when(F.col("txn_type") == "DISBURSEMENT", F.col("amount"))).alias("disbursed"),
         F.coalesce(F.sum(F.when(F.col("txn_type") == "PASS_THROUGH", F.col("amount"))),
@@ -85,7 +83,7 @@ def r002_repayment_shortfall(schedule: DataFrame, txns: DataFrame, start: Day, e
     late payments count as zero.  A gap of ``tolerance`` passes.
     """
     due = schedule.filter(F.col("due_date").between(date_lit(start), date_lit(end)))
-    paid = daily_repayments(distinct_ledger(txns), start, end).withColumnRenamed("txn_date", "due_date")
+    paid = daily_repayments(txns, start, end).withColumnRenamed("txn_date", "due_date")
     joined = (due.join(paid, ["loan_id", "due_date"], "left")
               .withColumn("expected", F.col("expected_principal_due") + F.col("expected_interest_due"))
               .withColumn("paid", F.coalesce(F.col("paid"), zero_money())))
@@ -162,8 +160,7 @@ def r003_late_without_penalty(schedule: DataFrame, txns: DataFrame, start: Day,
 
 def r004_duplicate_repayments(txns: DataFrame, start: Day, end: Day) -> DataFrame:
     """Repayments posted more than once for the same loan, day and amount in the window."""
-    rep = of_type(distinct_ledger(txns), "REPAYMENT").filter(
-        F.col("txn_date").between(date_lit(start), date_lit(end)))
+    rep = distinct_ledger(txns, F.col("txn_date").between(date_lit(start), date_lit(end)), ["REPAYMENT"])
     groups = (rep.groupBy("loan_id", "txn_date", "amount").agg(F.count(F.lit(1)).alias("n"))
               .filter(F.col("n") > 1))
     null = typed_null(MONEY)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendaudit.functions import canon, date_lit, month_start, wide_money, zero_money
-from lendaudit.operators.ledger import DISTINCT_LEDGER_SQL, distinct_ledger, of_type
+from lendaudit.operators.ledger import DISTINCT_LEDGER_SQL, distinct_ledger
 from lendaudit.operators.rules import LATE_PAIRS_SQL, daily_repayments, late_repayment_pairs
 
 Day = str | dt.date
@@ -33,7 +33,7 @@ def cumulative_schedule(loans: DataFrame, schedule: DataFrame) -> DataFrame:
 
 def cumulative_repayments(txns: DataFrame) -> DataFrame:
     """Per loan and repayment day: ``cum_paid``, the loan's repayments dated on or before it."""
-    daily = daily_repayments(distinct_ledger(txns))
+    daily = daily_repayments(txns)
     w = Window.partitionBy("loan_id").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("cum_paid", F.sum("paid").over(w)).drop("paid")
 
@@ -133,7 +133,7 @@ def closed_loan_underpayment(loans: DataFrame, schedule: DataFrame, txns: DataFr
     closed = loans.filter(canon("status") == "CLOSED").select("loan_id")
     due = (schedule.groupBy("loan_id")
            .agg(F.sum(F.col("expected_principal_due") + F.col("expected_interest_due")).alias("total_due")))
-    repaid = (of_type(distinct_ledger(txns), "REPAYMENT").groupBy("loan_id")
+    repaid = (distinct_ledger(txns, types=["REPAYMENT"]).groupBy("loan_id")
               .agg(F.sum("amount").alias("total_repaid")))
     rows = closed.join(due, "loan_id").join(repaid, "loan_id", "left")
     rows = rows.select("loan_id", wide_money("total_due", 25).alias("total_due"),
@@ -163,7 +163,7 @@ def top_late_intermediaries(loans: DataFrame, schedule: DataFrame, txns: DataFra
     first_late = (schedule.groupBy("loan_id")
                   .agg(F.min(F.date_add("due_date", F.greatest(F.col("grace_days") + 1, F.lit(0))))
                        .alias("first_late")))
-    per_day = (of_type(distinct_ledger(txns), "REPAYMENT").groupBy("loan_id", "txn_date")
+    per_day = (distinct_ledger(txns, types=["REPAYMENT"]).groupBy("loan_id", "txn_date")
                .agg(F.count(F.lit(1)).alias("n")))
     rows = (per_day.join(loans.select("loan_id", "intermediary_company_id"), "loan_id")
             .join(first_late, "loan_id", "left"))
