@@ -160,7 +160,8 @@ def accrual_backfill(spark: SparkSession, loans: DataFrame, schedule: DataFrame,
 # ---- posting ---------------------------------------------------------------
 
 OUTCOME_COLUMNS = ["seq", "outcome", "reason", "txn_id"]
-LOG_PREFIX = "batch-"
+LOG_PREFIX = "load-"
+BATCH_DIR = "batch="  # batch folders are partitions of the posting log
 
 
 def posting_log(spark: SparkSession, state_root: str) -> DataFrame | None:
@@ -169,7 +170,7 @@ def posting_log(spark: SparkSession, state_root: str) -> DataFrame | None:
              if storage.is_complete(spark, f"{state_root}/log/{n}")]
     if not paths:
         return None
-    return spark.read.option("basePath", f"{state_root}/log").parquet(*paths)
+    return spark.read.option("basePath", f"{state_root}/log").parquet(*paths).drop("batch")
 
 
 def ledger_table(spark: SparkSession, extract_ledger: DataFrame, state_root: str) -> DataFrame:
@@ -192,7 +193,7 @@ def committed_batch(spark: SparkSession, state_root: str, batch_name: str) -> bo
     root = f"{state_root}/log"
     return any(storage.is_complete(spark, f"{root}/{n}")
                for n in storage.child_folders(spark, root)
-               if n == batch_name or n.startswith(batch_name + "-a"))
+               if n.startswith(f"{BATCH_DIR}{batch_name}-a"))
 
 
 def post_batch(spark: SparkSession, feed: DataFrame, loans: DataFrame, companies: DataFrame,
@@ -234,8 +235,8 @@ def post_batch(spark: SparkSession, feed: DataFrame, loans: DataFrame, companies
     out_rej = checked.filter(F.col("reason").isNotNull()).select(
         "seq", F.lit("REJECTED").alias("outcome"), "reason", *given, *rej_cols)
     root = f"{state_root}/log"
-    attempts = [n for n in storage.child_folders(spark, root) if n.startswith(batch_name + "-a")]
-    target = f"{root}/{batch_name}-a{len(attempts) + 1:03d}"
+    attempts = [n for n in storage.child_folders(spark, root) if n.startswith(f"{BATCH_DIR}{batch_name}-a")]
+    target = f"{root}/{BATCH_DIR}{batch_name}-a{len(attempts) + 1:03d}"
     out_acc.unionByName(out_rej).write.mode("errorifexists").partitionBy("outcome").parquet(target)
 
 
@@ -249,8 +250,9 @@ def posting_outcomes(spark: SparkSession, feed: DataFrame, state_root: str) -> D
 def posting_batch_load(spark: SparkSession, feed: DataFrame, loans: DataFrame, companies: DataFrame,
                        extract_ledger: DataFrame, state_root: str, run_ts: str) -> DataFrame:
     """Validate a posting feed, append the accepted ones to the ledger, quarantine the rest."""
-    used = [int(n[len(LOG_PREFIX):len(LOG_PREFIX) + 6]) for n in storage.child_folders(spark, f"{state_root}/log")
-            if n.startswith(LOG_PREFIX) and n[len(LOG_PREFIX):len(LOG_PREFIX) + 6].isdigit()]
+    prefix = BATCH_DIR + LOG_PREFIX
+    used = [int(n[len(prefix):len(prefix) + 6]) for n in storage.child_folders(spark, f"{state_root}/log")
+            if n.startswith(prefix) and n[len(prefix):len(prefix) + 6].isdigit()]
     batch = f"{LOG_PREFIX}{(max(used) if used else 0) + 1:06d}"
     post_batch(spark, feed, loans, companies, extract_ledger, state_root, run_ts, batch)
     return posting_outcomes(spark, feed, state_root)

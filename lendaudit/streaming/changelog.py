@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lendaudit.plans import storage
 
 EPOCH = "_epoch"
+BATCH_DIR = "batch="  # batch folders are partitions of the changelog
 
 
 def batch_name(epoch_id: int) -> str:
@@ -22,7 +23,7 @@ def batch_name(epoch_id: int) -> str:
 
 def committed(spark: SparkSession, root: str, name: str) -> bool:
     return any(storage.is_complete(spark, f"{root}/{n}") for n in storage.child_folders(spark, root)
-               if n.startswith(name + "-a"))
+               if n.startswith(f"{BATCH_DIR}{name}-a"))
 
 
 def write_batch(df: DataFrame, epoch_id: int, root: str, partition_by: list[str] | None = None) -> None:
@@ -31,11 +32,11 @@ def write_batch(df: DataFrame, epoch_id: int, root: str, partition_by: list[str]
     name = batch_name(epoch_id)
     if committed(spark, root, name):
         return
-    attempts = [n for n in storage.child_folders(spark, root) if n.startswith(name + "-a")]
+    attempts = [n for n in storage.child_folders(spark, root) if n.startswith(f"{BATCH_DIR}{name}-a")]
     writer = df.withColumn(EPOCH, F.lit(int(epoch_id)).cast("bigint")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root}/{name}-a{len(attempts) + 1:03d}")
+    writer.parquet(f"{root}/{BATCH_DIR}{name}-a{len(attempts) + 1:03d}")
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
@@ -43,7 +44,7 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
     paths = [f"{root}/{n}" for n in storage.child_folders(spark, root) if storage.is_complete(spark, f"{root}/{n}")]
     if not paths:
         return None
-    return spark.read.option("basePath", root).parquet(*paths)
+    return spark.read.option("basePath", root).parquet(*paths).drop("batch")
 
 
 def latest_per_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
