@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lendaudit.functions import CENT, canon, date_lit, month_start, utc_date, wide_money, zero_money
 from lendaudit.operators.ledger import DISTINCT_LEDGER_SQL, active_loans, distinct_ledger
 from lendaudit.operators.reports import SCHEDULE_VS_PAID_SQL, loan_cash_totals, schedule_vs_paid
-from lendaudit.operators.skew import balanced_join
+from lendaudit.operators.skew import balanced_join, hot_keys
 
 Day = str | dt.date
 
@@ -165,7 +165,8 @@ def flow_direction_check(loans: DataFrame, txns: DataFrame, target_tasks: int |
     rows = distinct_ledger(txns, types=list(DIRECTIONS)).select(
         "txn_id", "loan_id", "txn_type", "from_company_id", "to_company_id")
     parties = loans.select("loan_id", "lender_company_id", "borrower_company_id", "intermediary_company_id")
-    joined = balanced_join(rows, parties, ["loan_id"], spread=F.xxhash64("txn_id"), target_tasks=target_tasks)
+    hot = hot_keys(txns.select("loan_id"), ["loan_id"], target_tasks)
+    joined = balanced_join(rows, parties, ["loan_id"], spread=F.xxhash64("txn_id"), hot=hot)
     exp_from = F.coalesce(*[F.when(F.col("txn_type") == t, F.col(a)) for t, (a, _) in DIRECTIONS.items()])
     exp_to = F.coalesce(*[F.when(F.col("txn_type") == t, F.col(b)) for t, (_, b) in DIRECTIONS.items()])
     out = joined.select("txn_id", "loan_id", "txn_type", "from_company_id", "to_company_id",

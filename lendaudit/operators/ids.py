@@ -20,19 +20,25 @@ def _default_buckets(df: DataFrame) -> int:
 
 
 def assign_ids(df: DataFrame, id_col: str, start: int | Column, order_by: list[str],
-               group_by: Column | None = None, buckets: int | None = None) -> DataFrame:
+               group_by: Column | None = None, buckets: int | None = None,
+               materialize: bool = True) -> DataFrame:
     """Add ``id_col`` numbering the rows from ``start + 1`` in ``(group_by, order_by)`` order.
 
     Rows of a smaller ``group_by`` value get smaller ids than every row of a
     larger one (for example, one rule's findings before the next rule's).
     The first ``order_by`` column must be numeric; its range is cut into
-    ``buckets`` equal parts.
+    ``buckets`` equal parts.  The rows are read three times (range bounds,
+    range counts, numbering), so by default they are first written to the
+    checkpoint storage once; pass ``materialize=False`` when ``df`` is
+    already stored.
     """
     nb = buckets or _default_buckets(df)
+    if materialize:
+        df = df.checkpoint()
     lead = F.col(order_by[0])
-    bounds = df.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    width = bounds.select(F.greatest(F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(nb)), F.lit(1))).scalar()
+    bounds = df.agg(F.struct(F.min(lead).alias("lo"), F.max(lead).alias("hi")).alias("b")).scalar()
+    lo = bounds.getField("lo")
+    width = F.greatest(F.ceil((bounds.getField("hi") - lo + 1) / F.lit(nb)), F.lit(1))
     keyed = (df.withColumn("_grp", group_by if group_by is not None else F.lit(0))
              .withColumn("_bkt", F.coalesce(F.floor((lead - lo) / width), F.lit(-1)).cast("bigint")))
     w = Window.partitionBy("_grp", "_bkt").orderBy(*[F.col(c) for c in order_by])

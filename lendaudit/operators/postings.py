@@ -32,21 +32,16 @@ def _ref_key(c: str | Column) -> Column:
     return F.lower(F.col(c) if isinstance(c, str) else c)
 
 
-def ledger_reference_keys(ledger: DataFrame) -> DataFrame:
-    """Distinct ``(loan_id, _type, _ref)`` of ledger rows with a reference."""
-    return (ledger.filter(F.col("external_ref").isNotNull())
-            .select("loan_id", canon("txn_type").alias("_type"), _ref_key("external_ref").alias("_ref"))
-            .distinct())
-
-
 def check_postings(postings: DataFrame, loans: DataFrame, companies: DataFrame,
-                   ledger_keys: DataFrame) -> DataFrame:
+                   ledger: DataFrame) -> DataFrame:
     """The feed, one row per ``seq``, with ``reason`` and the cleaned posting columns.
 
-    ``ledger_keys`` holds the ``(loan_id, _type, _ref)`` references already
-    posted (see ``ledger_reference_keys``).  Added columns: ``amount_2dp``
+    ``ledger`` holds the rows already posted.  Added columns: ``amount_2dp``
     (rounded half away from zero), ``_type`` (trimmed, upper-cased) and
-    ``reason``.
+    ``reason``.  The ledger is first cut to the references the feed carries
+    (a semi-join whose small side, the feed's keys, adaptive execution can
+    broadcast) and only then de-duplicated, so a batch never shuffles the
+    whole ledger.
     """
     p = (postings.dropDuplicates(["seq"])
          .withColumn("amount_2dp", F.round(F.col("amount"), 2))
@@ -58,8 +53,9 @@ def check_postings(postings: DataFrame, loans: DataFrame, companies: DataFrame,
     to_ok = comp.select(F.col("company_id").alias("to_company_id"), F.lit(True).alias("_to_ok"))
     keyed = ["loan_id", "_type", "_ref"]
     feed_keys = p.filter(F.col("_ref").isNotNull()).select(*keyed).distinct()
-    # Only ledger keys that some posting carries; the feed side is the small one.
-    seen = (ledger_keys.join(feed_keys, keyed, "left_semi")
+    ledger_keys = (ledger.filter(F.col("external_ref").isNotNull())
+                   .select("loan_id", canon("txn_type").alias("_type"), _ref_key("external_ref").alias("_ref")))
+    seen = (ledger_keys.join(feed_keys, keyed, "left_semi").distinct()
             .withColumn("_seen", F.lit(True)))
     p = (p.join(loan_ids, "loan_id", "left")
          .join(from_ok, "from_company_id", "left")
@@ -92,14 +88,14 @@ def check_postings(postings: DataFrame, loans: DataFrame, companies: DataFrame,
 def validate_postings(postings: DataFrame, loans: DataFrame, companies: DataFrame,
                       ledger: DataFrame) -> DataFrame:
     """Each incoming posting's first rejection reason, or null: ``seq, reason``."""
-    checked = check_postings(postings, loans, companies, ledger_reference_keys(ledger))
+    checked = check_postings(postings, loans, companies, ledger)
     return checked.select("seq", "reason")
 
 
 def posting_rejections_summary(postings: DataFrame, loans: DataFrame, companies: DataFrame,
                                ledger: DataFrame) -> DataFrame:
     """Accepted and rejected postings per batch and reason (``ACCEPTED`` for none)."""
-    checked = check_postings(postings, loans, companies, ledger_reference_keys(ledger))
+    checked = check_postings(postings, loans, companies, ledger)
     return (checked.groupBy("batch_id", F.coalesce(F.col("reason"), F.lit("ACCEPTED")).alias("reason"))
             .agg(F.count(F.lit(1)).alias("postings")))
 

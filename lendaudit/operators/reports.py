@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendaudit.functions import canon, wide_money, zero_money
 from lendaudit.operators.ledger import DISTINCT_LEDGER_SQL, distinct_ledger
 from lendaudit.operators.rules import daily_repayments
-from lendaudit.operators.skew import balanced_join
+from lendaudit.operators.skew import balanced_join, hot_keys
 
 CASH_KINDS = [("DISBURSEMENT", "total_disbursed"), ("PASS_THROUGH", "total_passed_through"),
               ("REPAYMENT", "total_repaid"), ("PENALTY", "total_penalties")]
@@ -72,8 +72,10 @@ def late_repayments(txns: DataFrame, loans: DataFrame, schedule: DataFrame,
     rep = distinct_ledger(txns, types=["REPAYMENT"]).select("txn_id", "loan_id", "txn_date", "amount")
     sched = (schedule.select("loan_id", "due_date", "grace_days")
              .join(loans.select("loan_id", "external_ref"), "loan_id"))
+    # Hot loans are counted on the raw rows, which needs no de-duplication shuffle.
+    hot = hot_keys(txns.filter(canon("txn_type") == "REPAYMENT").select("loan_id"), ["loan_id"], target_tasks)
     pairs = balanced_join(
-        rep, sched, ["loan_id"],
+        rep, sched, ["loan_id"], hot=hot,
         condition=lambda l, r: (r("due_date") <= l("txn_date"))
         & (l("txn_date") > F.date_add(r("due_date"), r("grace_days"))),
         spread=F.xxhash64("txn_id"), target_tasks=target_tasks)

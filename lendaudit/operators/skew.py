@@ -67,13 +67,16 @@ def balanced_join(large: DataFrame, small: DataFrame, keys: list[str], how: str
     and ``right(name)`` give the two sides' columns.  ``spread`` is a column
     that varies within a key, such as a row id; it defaults to a hash of all
     large-side columns.  ``hot`` may pass keys from an earlier ``hot_keys``
-    call when the same large side is joined repeatedly.  The result has the
+    call, for instance counted on the raw rows before a de-duplication, or
+    when the same large side is joined repeatedly.  The result has the
     large side's columns, then the small side's non-key columns.
     """
     if spread is None:
         spread = F.xxhash64(*[F.col(c) for c in large.columns])
     if hot is None:
         hot = hot_keys(large, keys, target_tasks)
+    # Computed once and kept on the checkpoint storage: both sides read it.
+    hot = hot.checkpoint()
     left = salt_large_side(large, keys, hot, spread).alias("_l")
     right = replicate_small_side(small, keys, hot).alias("_r")
 

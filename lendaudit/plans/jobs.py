@@ -215,7 +215,7 @@ def post_batch(spark: SparkSession, feed: DataFrame, loans: DataFrame, companies
     if log is not None:
         feed = feed.join(log.select("seq").distinct(), "seq", "left_anti")
     ledger = ledger_table(spark, extract_ledger, state_root)
-    checked = postings.check_postings(feed, loans, companies, postings.ledger_reference_keys(ledger))
+    checked = postings.check_postings(feed, loans, companies, ledger)
     start_id = ledger.agg(F.coalesce(F.max("txn_id"), F.lit(0))).scalar()
     given = [F.col("batch_id"), F.col("received_at"), F.col("txn_type").alias("given_txn_type"),
              F.col("amount").alias("given_amount")]
