@@ -79,7 +79,11 @@ def check_postings(postings: DataFrame, loans: DataFrame, companies: DataFrame,
     # Among the postings that pass every other check, a key repeated in the
     # feed itself: the lowest seq wins.
     passed = F.col("reason").isNull()
-    w = Window.partitionBy(*keyed, passed).orderBy("seq")
+    # Postings without a reference need no ranking; giving each its own
+    # partition key keeps a loan's many unreferenced postings from meeting
+    # in one task.
+    spread = F.when(F.col("_ref").isNull(), F.col("seq"))
+    w = Window.partitionBy(*keyed, passed, spread).orderBy("seq")
     first = F.when(passed & F.col("_ref").isNotNull(), F.row_number().over(w))
     p = p.withColumn("reason", F.when(first > 1, F.lit(REASON_DUPLICATE)).otherwise(F.col("reason")))
     return p.drop("_loan_ok", "_from_ok", "_to_ok", "_seen", "_ref")

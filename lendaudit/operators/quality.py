@@ -17,13 +17,8 @@ from lendaudit.sources.schemas import (
 )
 
 
-def domain_violations(df: DataFrame, table: str) -> DataFrame:
-    """NULL, ENUM and LENGTH violations of one table: ``table_name, row_id, column_name, problem``.
-
-    Each row's failed checks are gathered into an array and exploded, so the
-    table is scanned once whatever the number of checks; the final distinct
-    makes exact copies of a row count once.
-    """
+def _domain_problems(df: DataFrame, table: str) -> DataFrame:
+    """Rows of one table with a failed check, one output row per failure (copies not yet merged)."""
     checks: list[Column] = []
     schema = TABLES[table]
     for field in schema.fields:
@@ -42,17 +37,30 @@ def domain_violations(df: DataFrame, table: str) -> DataFrame:
                .filter(F.size("_p") > 0))
     return (flagged.select(F.lit(table).alias("table_name"), "row_id", F.explode("_p").alias("_x"))
             .select("table_name", "row_id", F.col("_x.c").alias("column_name"),
-                    F.col("_x.p").alias("problem"))
-            .distinct())
+                    F.col("_x.p").alias("problem")))
+
+
+def domain_violations(df: DataFrame, table: str) -> DataFrame:
+    """NULL, ENUM and LENGTH violations of one table: ``table_name, row_id, column_name, problem``.
+
+    Each row's failed checks are gathered into an array and exploded, so the
+    table is scanned once whatever the number of checks; the final distinct
+    makes exact copies of a row count once.
+    """
+    return _domain_problems(df, table).distinct()
 
 
 def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every null, ENUM and length violation in the six stored tables."""
+    """Every null, ENUM and length violation in the six stored tables.
+
+    The failures of all tables are stacked first, so one distinct (one
+    shuffle of the few failing rows) serves them all.
+    """
     out = None
     for table in STORED_TABLES:
-        part = domain_violations(tables[table], table)
+        part = _domain_problems(tables[table], table)
         out = part if out is None else out.unionByName(part)
-    return out
+    return out.distinct()
 
 
 def key_text(df: DataFrame, columns: list[str]) -> Column:
@@ -76,27 +84,40 @@ def _key_filter(columns: list[str]) -> Column:
     return cond
 
 
+def _key_values(df: DataFrame, table: str, keys: list[list[str]]) -> DataFrame:
+    """``key_name, key_value`` of every key without a null part, one row per distinct row and key."""
+    entries = [F.when(_key_filter(columns), F.struct(F.lit(",".join(columns)).alias("key_name"),
+                                                    key_text(df, columns).alias("key_value")))
+               for columns in keys]
+    return (df.distinct()
+            .select(F.explode(F.array_compact(F.array(*entries))).alias("_k"))
+            .select(F.lit(table).alias("table_name"), "_k.key_name", "_k.key_value"))
+
+
+def _repeated(values: DataFrame) -> DataFrame:
+    return (values.groupBy("table_name", "key_name", "key_value")
+            .agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1))
+
+
 def duplicate_key_values(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     """Values of one key held by two or more distinct rows of a table.
 
     Exact copies are dropped first; a key with a null part never conflicts.
     """
-    rows = df.distinct().filter(_key_filter(columns))
-    return (rows.groupBy(key_text(df, columns).alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("copies"))
-            .filter(F.col("copies") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit(",".join(columns)).alias("key_name"),
-                    "key_value", "copies"))
+    return _repeated(_key_values(df, table, [columns]))
 
 
 def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Values of primary and unique keys that more than one distinct row holds."""
+    """Values of primary and unique keys that more than one distinct row holds.
+
+    Each table is de-duplicated once and emits all its keys' values from that
+    pass; the values of all tables are then counted in one aggregation.
+    """
     out = None
     for table in STORED_TABLES:
-        for columns in UNIQUE_KEYS[table]:
-            part = duplicate_key_values(tables[table], table, columns)
-            out = part if out is None else out.unionByName(part)
-    return out
+        part = _key_values(tables[table], table, UNIQUE_KEYS[table])
+        out = part if out is None else out.unionByName(part)
+    return _repeated(out)
 
 
 def unique_violation_rows(df: DataFrame, table: str) -> DataFrame:

@@ -51,7 +51,8 @@ def default_risk_features(loans: DataFrame, schedule: DataFrame, txns: DataFrame
                   F.count(F.when(F.coalesce(F.col("paid"), F.lit(0)) + F.lit(0.01)
                                  < F.col("expected_principal_due") + F.col("expected_interest_due"), True))
                   .alias("short_instalments")))
-    late = (sched.join(ledger.filter(F.col("txn_type") == "REPAYMENT").select("loan_id", "txn_date"), "loan_id", "left")
+    # Repayment days, not rows, meet the (at most ``early``) instalments of each loan.
+    late = (sched.join(daily.select("loan_id", "txn_date"), "loan_id", "left")
             .groupBy("loan_id", "schedule_id", "due_date", "grace_days")
             .agg(F.min(F.when(F.col("txn_date") >= F.col("due_date"), F.col("txn_date"))).alias("first_pay"))
             .groupBy("loan_id").agg(F.count(F.when(
@@ -178,7 +179,9 @@ def transaction_anomaly_scores(loans: DataFrame, txns: DataFrame, target_tasks:
                                        "amount", "lag"),
                            stats.join(parties, "loan_id", "left"), key, how="left",
                            spread=F.xxhash64("txn_id"), target_tasks=target_tasks)
-    joined = joined.join(pairs, key + ["from_company_id", "to_company_id"], "left")
+    pair_key = key + ["from_company_id", "to_company_id"]
+    joined = balanced_join(joined, pairs, pair_key, how="left", spread=F.xxhash64("txn_id"),
+                           target_tasks=target_tasks)
     exp_from = F.coalesce(*[F.when(F.col("txn_type") == t, F.col(a)) for t, (a, _) in DIRECTIONS.items()])
     exp_to = F.coalesce(*[F.when(F.col("txn_type") == t, F.col(b)) for t, (_, b) in DIRECTIONS.items()])
 
