@@ -34,8 +34,6 @@ def counterparty_groups(txns: DataFrame, checkpoint: bool = True, max_rounds: in
              .unionByName(txns.select(F.col("to_company_id").alias("company_id")))
              .filter(F.col("company_id").isNotNull()).distinct())
     hot = hot_keys(links, ["src"])
-    if checkpoint:
-        hot = hot.checkpoint()
     labels = nodes.withColumn("group_id", F.col("company_id"))
     if checkpoint:
         labels = labels.checkpoint()

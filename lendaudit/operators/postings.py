@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lendaudit.functions import canon, timestamp_lit
 from lendaudit.operators.ids import assign_ids
+from lendaudit.operators.skew import balanced_join, hot_values_by_column
 from lendaudit.sources.schemas import LOAN_TRANSACTIONS, MONEY, TXN_TYPES
 
 REASON_INVALID_VALUE = "Invalid value"
@@ -57,10 +58,15 @@ def check_postings(postings: DataFrame, loans: DataFrame, companies: DataFrame,
                    .select("loan_id", canon("txn_type").alias("_type"), _ref_key("external_ref").alias("_ref")))
     seen = (ledger_keys.join(feed_keys, keyed, "left_semi").distinct()
             .withColumn("_seen", F.lit(True)))
-    p = (p.join(loan_ids, "loan_id", "left")
-         .join(from_ok, "from_company_id", "left")
-         .join(to_ok, "to_company_id", "left")
-         .join(seen, keyed, "left"))
+    # One loan and one lender carry a large share of the feed, so the
+    # look-ups to loans and companies are balanced joins.
+    hot = hot_values_by_column(postings, ["loan_id", "from_company_id", "to_company_id"])
+    p = balanced_join(p, loan_ids, ["loan_id"], how="left", spread=F.xxhash64("seq"), hot=hot["loan_id"])
+    p = balanced_join(p, from_ok, ["from_company_id"], how="left", spread=F.xxhash64("seq"),
+                      hot=hot["from_company_id"])
+    p = balanced_join(p, to_ok, ["to_company_id"], how="left", spread=F.xxhash64("seq"),
+                      hot=hot["to_company_id"])
+    p = p.join(seen, keyed, "left")
     invalid_value = ((F.abs(F.col("amount_2dp")) >= F.lit(MAX_MONEY))
                      | (F.char_length(F.trim(F.col("txn_type"))) > 20)
                      | (F.char_length(F.col("external_ref")) > 80)

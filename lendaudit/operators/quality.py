@@ -138,14 +138,17 @@ def reference_violations(child: DataFrame, child_table: str, column: str,
     """Child rows whose non-null ``column`` matches no parent key.
 
     Distinct child values are checked against distinct parent keys first, a
-    join of two small key sets, and only the missing values are joined back to
-    the child rows.
+    join of two key sets far smaller than the rows, and only the missing
+    values are joined back to the child rows.
     """
     rid = first_column(child_table)
     values = child.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
     keys = parent.select(F.col(parent_key).alias("_v")).distinct()
     missing = values.join(keys, "_v", "left_anti")
     rows = child.select(F.col(rid).cast("bigint").alias("row_id"), F.col(column).alias("_v"))
+    # The missing values are usually few: adaptive execution measures them at
+    # run time and broadcasts them when small, so the child is not shuffled;
+    # beyond that size it is a sort-merge semi-join with skewed parts split.
     return (rows.join(missing, "_v", "left_semi")
             .select(F.lit(child_table).alias("table_name"), "row_id",
                     F.lit(column).alias("column_name"), F.col("_v").cast("bigint").alias("missing_id"))

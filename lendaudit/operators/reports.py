@@ -94,7 +94,8 @@ def severity_rank(c: str | Column) -> Column:
 
 def findings_report(findings: DataFrame, loans: DataFrame) -> DataFrame:
     """Findings of known loans with the loan reference, newest and most severe first."""
-    joined = findings.join(loans.select("loan_id", "external_ref"), "loan_id")
+    joined = balanced_join(findings, loans.select("loan_id", "external_ref"), ["loan_id"],
+                           spread=F.xxhash64("finding_id"))
     return (joined.orderBy(F.col("created_at").desc(), severity_rank("severity").desc(),
                            F.col("finding_id").asc())
             .select("finding_id", "external_ref", "loan_id", "rule_code", "severity",

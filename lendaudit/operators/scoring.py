@@ -42,7 +42,11 @@ def default_risk_features(loans: DataFrame, schedule: DataFrame, txns: DataFrame
     cut = ranked.filter(F.col("_n") == early).select("loan_id", F.col("due_date").alias("cut_date"))
     base = loans.select("loan_id", "principal_amount", "interest_rate_annual", "term_months", "status").join(cut, "loan_id")
     sched = schedule.join(cut, "loan_id").filter(F.col("due_date") <= F.col("cut_date"))
-    ledger = distinct_ledger(txns).join(cut, "loan_id").filter(F.col("txn_date") <= F.col("cut_date"))
+    # The ledger is summed per loan, day and type before it meets the cut
+    # dates, so a loan with many rows brings at most a few rows per day.
+    per_day = (distinct_ledger(txns).groupBy("loan_id", "txn_date", "txn_type")
+               .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")))
+    ledger = per_day.join(cut, "loan_id").filter(F.col("txn_date") <= F.col("cut_date"))
     daily = (ledger.filter(F.col("txn_type") == "REPAYMENT").groupBy("loan_id", "txn_date")
              .agg(F.sum("amount").alias("paid")))
     on_due = (sched.join(daily.withColumnRenamed("txn_date", "due_date"), ["loan_id", "due_date"], "left")
@@ -60,8 +64,8 @@ def default_risk_features(loans: DataFrame, schedule: DataFrame, txns: DataFrame
                 True)).alias("late_instalments")))
     flows = ledger.groupBy("loan_id").agg(
         F.sum(F.when(F.col("txn_type") == "REPAYMENT", F.col("amount"))).alias("repaid"),
-        F.count(F.when(F.col("txn_type") == "REPAYMENT", True)).alias("n_repayments"),
-        F.count(F.when(F.col("txn_type") == "PENALTY", True)).alias("n_penalties"),
+        F.sum(F.when(F.col("txn_type") == "REPAYMENT", F.col("n")).otherwise(0)).alias("n_repayments"),
+        F.sum(F.when(F.col("txn_type") == "PENALTY", F.col("n")).otherwise(0)).alias("n_penalties"),
         F.sum(F.when(F.col("txn_type") == "DISBURSEMENT", F.col("amount"))).alias("disbursed"),
         F.sum(F.when(F.col("txn_type") == "PASS_THROUGH", F.col("amount"))).alias("passed"),
         F.max(F.when(F.col("txn_type") == "REPAYMENT", F.col("txn_date"))).alias("last_repayment"))

@@ -9,7 +9,8 @@ single salt, so nothing is copied for them.
 
 The hot-key table is bounded: a key is hot only when it holds more than
 ``total / target_tasks`` rows, so at most ``target_tasks`` keys qualify, and
-broadcasting it is safe at any data size.
+broadcasting it is safe at any data size.  When no key is hot, the join is a
+plain equi-join and adaptive execution plans it.
 """
 
 from __future__ import annotations
@@ -30,14 +31,39 @@ def hot_keys(df: DataFrame, keys: list[str], target_tasks: int | None = None) ->
     """Keys holding more than ``1 / target_tasks`` of ``df``'s rows, with salt counts.
 
     The result has the key columns and ``_salts``, the number of parts a hot
-    key's rows are split into (about one task's share each).  It holds at most
-    ``target_tasks`` rows.
+    key's rows are split into (about one task's share each).  At most
+    ``target_tasks`` keys can qualify, so the list is brought to the driver
+    (two small jobs: the total, then the keys) and returned as a local
+    DataFrame that both sides of a join can broadcast without recomputing.
     """
     tasks = target_tasks or _target_tasks(df)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     per_task = counts.agg(F.greatest(F.sum("_rows") / F.lit(tasks), F.lit(1.0))).scalar()
-    return (counts.filter(F.col("_rows") > per_task)
-            .select(*keys, F.ceil(F.col("_rows") / per_task).cast("int").alias(SALTS)))
+    hot = (counts.filter(F.col("_rows") > per_task)
+           .select(*keys, F.ceil(F.col("_rows") / per_task).cast("int").alias(SALTS)))
+    return df.sparkSession.createDataFrame(hot.collect(), hot.schema)
+
+
+def hot_values_by_column(df: DataFrame, columns: list[str],
+                         target_tasks: int | None = None) -> dict[str, DataFrame]:
+    """``hot_keys`` for several single key columns of one table, in one pass.
+
+    The columns' values are stacked and counted together, and the threshold
+    is one task's share of the table's rows, as in ``hot_keys``.
+    """
+    tasks = target_tasks or _target_tasks(df)
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_col"), F.col(c).cast("bigint").alias("_val")) for c in columns])).alias("_s"))
+    counts = stacked.groupBy("_s._col", "_s._val").agg(F.count(F.lit(1)).alias("_rows"))
+    per_task = df.agg(F.greatest(F.count(F.lit(1)) / F.lit(tasks), F.lit(1.0))).scalar()
+    rows = (counts.filter(F.col("_rows") > per_task)
+            .select("_col", "_val", F.ceil(F.col("_rows") / per_task).cast("int").alias(SALTS)).collect())
+    spark = df.sparkSession
+    out = {}
+    for c in columns:
+        schema = f"{c} bigint, {SALTS} int"
+        out[c] = spark.createDataFrame([(r["_val"], r[SALTS]) for r in rows if r["_col"] == c], schema)
+    return out
 
 
 def salt_large_side(df: DataFrame, keys: list[str], hot: DataFrame, spread: Column) -> DataFrame:
@@ -55,6 +81,27 @@ def replicate_small_side(df: DataFrame, keys: list[str], hot: DataFrame) -> Data
             .drop(SALTS))
 
 
+def _plain_join(large: DataFrame, small: DataFrame, keys: list[str], how: str, condition) -> DataFrame:
+    left, right = large.alias("_l"), small.alias("_r")
+
+    def lcol(name: str) -> Column:
+        return F.col(f"_l.{name}")
+
+    def rcol(name: str) -> Column:
+        return F.col(f"_r.{name}")
+
+    on = None
+    for k in keys:
+        term = lcol(k) == rcol(k)
+        on = term if on is None else on & term
+    if condition is not None:
+        on = on & condition(lcol, rcol)
+    joined = left.join(right, on, how)
+    if how in ("left_semi", "left_anti"):
+        return joined.select(*[lcol(c) for c in large.columns])
+    return joined.select(*[lcol(c) for c in large.columns], *[rcol(c) for c in small.columns if c not in keys])
+
+
 def balanced_join(large: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
                   condition=None, spread: Column | None = None,
                   target_tasks: int | None = None, hot: DataFrame | None = None) -> DataFrame:
@@ -75,8 +122,8 @@ def balanced_join(large: DataFrame, small: DataFrame, keys: list[str], how: str
         spread = F.xxhash64(*[F.col(c) for c in large.columns])
     if hot is None:
         hot = hot_keys(large, keys, target_tasks)
-    # Computed once and kept on the checkpoint storage: both sides read it.
-    hot = hot.checkpoint()
+    if hot.isEmpty():
+        return _plain_join(large, small, keys, how, condition)
     left = salt_large_side(large, keys, hot, spread).alias("_l")
     right = replicate_small_side(small, keys, hot).alias("_r")
 
