@@ -1,10 +1,13 @@
 """Surrogate ids for new rows without a single-task global numbering.
 
 A global ``row_number`` runs in one task, and ``monotonically_increasing_id``
-depends on the partitioning, so neither suits a large table.  ``assign_ids``
-cuts the rows into ranges of their leading sort key, numbers each range in its
-own task, counts the ranges (a small table of ``groups x buckets`` rows),
-turns the counts into offsets and adds them.  The result equals
+depends on the partitioning, so neither suits a large table on its own.
+``assign_ids`` range-partitions the rows on their whole sort key (group first,
+then every order column), so the ranges are balanced by Spark's sampled bounds
+even when one leading value, such as a single loan, holds a large share of
+the rows.  Each range is sorted in its own task and its rows are numbered by
+position; the ranges are counted (one small row per range), the counts turned
+into offsets and added.  The result equals
 ``start + row_number() OVER (ORDER BY group, order_by...)``: dense, in order,
 and deterministic up to the order of identical rows.
 """
@@ -26,29 +29,29 @@ def assign_ids(df: DataFrame, id_col: str, start: int | Column, order_by: list[s
 
     Rows of a smaller ``group_by`` value get smaller ids than every row of a
     larger one (for example, one rule's findings before the next rule's).
-    The first ``order_by`` column must be numeric; its range is cut into
-    ``buckets`` equal parts.  The rows are read three times (range bounds,
-    range counts, numbering), so by default they are first written to the
-    checkpoint storage once; pass ``materialize=False`` when ``df`` is
-    already stored.
+    The rows are read more than once (range sampling, then the ranged
+    shuffle, which the counts and the numbering share), so by default they
+    are first written to the checkpoint storage; pass ``materialize=False``
+    when ``df`` is already stored.
     """
     nb = buckets or _default_buckets(df)
     if materialize:
         df = df.checkpoint()
-    lead = F.col(order_by[0])
-    bounds = df.agg(F.struct(F.min(lead).alias("lo"), F.max(lead).alias("hi")).alias("b")).scalar()
-    lo = bounds.getField("lo")
-    width = F.greatest(F.ceil((bounds.getField("hi") - lo + 1) / F.lit(nb)), F.lit(1))
-    keyed = (df.withColumn("_grp", group_by if group_by is not None else F.lit(0))
-             .withColumn("_bkt", F.coalesce(F.floor((lead - lo) / width), F.lit(-1)).cast("bigint")))
-    w = Window.partitionBy("_grp", "_bkt").orderBy(*[F.col(c) for c in order_by])
-    numbered = keyed.withColumn("_rn", F.row_number().over(w))
-    counts = keyed.groupBy("_grp", "_bkt").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per (group, bucket): small and bounded, so one ordered window and a broadcast suit it.
+    sort_key = [F.col("_grp").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order_by]
+    keyed = df.withColumn("_grp", group_by if group_by is not None else F.lit(0))
+    # The partition count is given explicitly, so adaptive execution keeps
+    # the ranges as they are and a partition's id is its range's rank.
+    ranged = (keyed.repartitionByRange(nb, *sort_key).sortWithinPartitions(*sort_key)
+              .withColumn("_bkt", F.spark_partition_id().cast("bigint")))
+    # Within a sorted partition the documented lower 33 bits of
+    # monotonically_increasing_id are the row's position.
+    numbered = ranged.withColumn("_rn", F.monotonically_increasing_id() - F.shiftleft(F.col("_bkt"), 33) + 1)
+    counts = ranged.groupBy("_bkt").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per range: small and bounded, so one ordered window and a broadcast suit it.
     offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_grp", "_bkt")
+        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_bkt")
                                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    out = numbered.join(F.broadcast(offsets.select("_grp", "_bkt", "_off")), ["_grp", "_bkt"])
+    out = numbered.join(F.broadcast(offsets.select("_bkt", "_off")), "_bkt")
     return (out.withColumn(id_col, (start_col + F.col("_off") + F.col("_rn")).cast("bigint"))
             .drop("_grp", "_bkt", "_rn", "_off"))

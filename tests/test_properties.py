@@ -36,6 +36,17 @@ def test_ids_are_dense_and_follow_the_order(spark, small_folder):
     assert keys == sorted(keys)
 
 
+def test_ids_follow_the_order_when_one_leading_value_holds_most_rows(spark):
+    # Made-up rows: loan 7 holds 900 of 1000 rows, with nulls and ties in the second key.
+    rows = [(7, i % 450 if i % 50 else None) for i in range(900)] + [(i, i) for i in range(100)]
+    df = spark.createDataFrame(rows, "loan_id bigint, detail bigint")
+    numbered = assign_ids(df, "new_id", 0, order_by=["loan_id", "detail"], buckets=8)
+    got = numbered.orderBy("new_id").collect()
+    assert [r.new_id for r in got] == list(range(1, 1001))
+    keys = [(r.loan_id, -1 if r.detail is None else r.detail) for r in got]
+    assert keys == sorted(keys)
+
+
 def test_range_equals_month_by_month(spark):
     folder = os.path.join(data_root(), "sf0.001")
     loans, sched, acc = (read_table(spark, folder, n) for n in ["loans", "loan_schedule", "accruals_monthly"])
