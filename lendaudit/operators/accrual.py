@@ -168,16 +168,27 @@ def accrual_balance_drift(loans: DataFrame, schedule: DataFrame, accruals: DataF
     """Stored accrual rows whose opening differs from the balance the schedule implies.
 
     The implied balance is the principal less the principal of every
-    instalment due before the accrual month, not below zero.  The band join
-    pairs each accrual row only with its own loan's instalments.
+    instalment due before the accrual month, not below zero.  A loan's
+    instalments and accrual rows are sorted together by date, an accrual row
+    ahead of an instalment due on its first day, and a running sum of
+    instalment principal gives each accrual row what was due before it; no
+    accrual row is paired with the loan's instalments.
     """
-    acc = accruals.select("accrual_id", "loan_id", "accrual_month", "opening_principal")
-    s = schedule.select("loan_id", "due_date", "expected_principal_due")
-    paid_down = (acc.join(s, (acc.loan_id == s.loan_id) & (s.due_date < acc.accrual_month), "left")
-                 .groupBy(acc.accrual_id)
-                 .agg(F.coalesce(F.sum(s.expected_principal_due), zero_money()).alias("scheduled_paid")))
-    rows = (acc.join(loans.select("loan_id", "principal_amount"), "loan_id")
-            .join(paid_down, "accrual_id"))
+    money = schedule.schema["expected_principal_due"].dataType
+    marks = accruals.select("loan_id", "accrual_id", "accrual_month", "opening_principal",
+                            F.col("accrual_month").alias("_d"), F.lit(0).alias("_kind"),
+                            F.lit(None).cast(money).alias("_p"))
+    due = schedule.select("loan_id", F.lit(None).cast("bigint").alias("accrual_id"),
+                          F.lit(None).cast("date").alias("accrual_month"),
+                          F.lit(None).cast(accruals.schema["opening_principal"].dataType).alias("opening_principal"),
+                          F.col("due_date").alias("_d"), F.lit(1).alias("_kind"),
+                          F.col("expected_principal_due").alias("_p"))
+    w = (Window.partitionBy("loan_id").orderBy("_d", "_kind", "accrual_id")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    paid_down = (marks.unionByName(due)
+                 .withColumn("scheduled_paid", F.coalesce(F.sum("_p").over(w), zero_money()))
+                 .filter(F.col("_kind") == 0).drop("_d", "_kind", "_p"))
+    rows = paid_down.join(loans.select("loan_id", "principal_amount"), "loan_id")
     rows = rows.withColumn("scheduled_balance", wide_money(
         F.greatest(F.col("principal_amount") - F.col("scheduled_paid"), zero_money())))
     rows = rows.withColumn("drift", wide_money(F.col("opening_principal") - F.col("scheduled_balance")))

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendaudit.functions import canon, date_lit, month_start, wide_money, zero_money
 from lendaudit.operators.ledger import DISTINCT_LEDGER_SQL, distinct_ledger
@@ -23,31 +24,58 @@ BUCKETS = ["CURRENT", "1-30", "31-60", "61-90", "90+"]
 
 
 def cumulative_schedule(loans: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Schedule rows of known loans with ``cumulative_due`` (principal plus interest, running)."""
-    w = (Window.partitionBy("loan_id").orderBy("due_date", "schedule_id")
-         .rowsBetween(Window.unboundedPreceding, 0))
+    """Schedule rows of known loans with ``cumulative_due`` (principal plus interest, running)
+    and ``next_due``, the due date of the loan's next instalment."""
+    order = Window.partitionBy("loan_id").orderBy("due_date", "schedule_id")
     rows = schedule.join(loans.select("loan_id"), "loan_id", "left_semi")
-    return rows.withColumn("cumulative_due", wide_money(
-        F.sum(F.col("expected_principal_due") + F.col("expected_interest_due")).over(w), 25))
+    return (rows.withColumn("cumulative_due", wide_money(
+        F.sum(F.col("expected_principal_due") + F.col("expected_interest_due"))
+        .over(order.rowsBetween(Window.unboundedPreceding, 0)), 25))
+        .withColumn("next_due", F.lead("due_date").over(order)))
 
 
 def cumulative_repayments(txns: DataFrame) -> DataFrame:
-    """Per loan and repayment day: ``cum_paid``, the loan's repayments dated on or before it."""
+    """Per loan and repayment day: ``cum_paid``, the loan's repayments dated on or before it,
+    and ``next_day``, the loan's next repayment day."""
     daily = daily_repayments(txns)
-    w = Window.partitionBy("loan_id").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.withColumn("cum_paid", F.sum("paid").over(w)).drop("paid")
+    order = Window.partitionBy("loan_id").orderBy("txn_date")
+    return (daily.withColumn("cum_paid", F.sum("paid").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("next_day", F.lead("txn_date").over(order)).drop("paid"))
+
+
+def _loan_events(sched: DataFrame, cum: DataFrame) -> DataFrame:
+    """A loan's instalments (``_kind`` 1) and repayment days (``_kind`` 0) in one table, with
+    ``settled_date`` on the instalments: the first repayment day whose ``cum_paid`` reaches
+    their ``cumulative_due``.
+
+    The rows of a loan are sorted by amount, largest first, a repayment day
+    ahead of an instalment of the same amount; the earliest repayment day met
+    so far is then the settlement date.  This is one sorted pass per loan over
+    at most one row per instalment and calendar day, instead of pairing every
+    instalment with every repayment day.
+    """
+    amount = T.DecimalType(38, 2)
+    due_type = sched.schema["cumulative_due"].dataType
+    paid_type = cum.schema["cum_paid"].dataType
+    inst = sched.select("loan_id", "schedule_id", "due_date", "cumulative_due", "next_due",
+                        F.lit(None).cast("date").alias("txn_date"), F.lit(None).cast(paid_type).alias("cum_paid"),
+                        F.lit(None).cast("date").alias("next_day"),
+                        F.col("cumulative_due").cast(amount).alias("_v"), F.lit(1).alias("_kind"))
+    days = cum.select("loan_id", F.lit(None).cast("bigint").alias("schedule_id"),
+                      F.lit(None).cast("date").alias("due_date"), F.lit(None).cast(due_type).alias("cumulative_due"),
+                      F.lit(None).cast("date").alias("next_due"), "txn_date", "cum_paid", "next_day",
+                      F.col("cum_paid").cast(amount).alias("_v"), F.lit(0).alias("_kind"))
+    w = (Window.partitionBy("loan_id").orderBy(F.col("_v").desc_nulls_last(), "_kind")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    return inst.unionByName(days).withColumn("settled_date", F.min("txn_date").over(w))
 
 
 def instalment_settlement(loans: DataFrame, schedule: DataFrame, txns: DataFrame) -> DataFrame:
     """Each instalment's settlement date and days late (negative when early, null if never)."""
-    sched = cumulative_schedule(loans, schedule)
-    cum = cumulative_repayments(txns)
-    s = sched.select("schedule_id", "loan_id", "due_date", "cumulative_due")
-    hits = (s.join(cum, (s.loan_id == cum.loan_id) & (cum.cum_paid >= s.cumulative_due), "left")
-            .groupBy(s.schedule_id, s.loan_id, s.due_date, s.cumulative_due)
-            .agg(F.min(cum.txn_date).alias("settled_date")))
-    return hits.select("schedule_id", "loan_id", "due_date", "cumulative_due", "settled_date",
-                       F.datediff("settled_date", "due_date").cast("int").alias("days_late"))
+    events = _loan_events(cumulative_schedule(loans, schedule), cumulative_repayments(txns))
+    return events.filter(F.col("_kind") == 1).select(
+        "schedule_id", "loan_id", "due_date", "cumulative_due", "settled_date",
+        F.datediff("settled_date", "due_date").cast("int").alias("days_late"))
 
 
 def _bucket(days):
@@ -55,33 +83,47 @@ def _bucket(days):
             .when(days <= 90, "61-90").otherwise("90+"))
 
 
+def _dates_within(dates: Column, start: Column, end: Column) -> Column:
+    """The reporting dates on or after ``start`` and, when ``end`` is not null, before it."""
+    return F.filter(dates, lambda d: (d >= start) & (end.isNull() | (d < end)))
+
+
 def aging_at(loans: DataFrame, schedule: DataFrame, txns: DataFrame, as_of_dates: list[dt.date]) -> DataFrame:
     """Arrears of every loan at each reporting date: ``loan_id, as_of, days_past_due, bucket, amount_past_due``.
 
     Only repayments dated on or before the reporting date count.  A loan
     appears at a date once it has an instalment due by then.  The reporting
-    dates are a short parameter list, attached to each loan by ``explode``.
+    dates are a short parameter list.  Each instalment and repayment day is
+    sent only to the reporting dates it decides: an instalment is the latest
+    due one for the dates from its due date to the next instalment's, and
+    unsettled for those from its due date to its settlement date; a
+    repayment day gives the paid-to-date total for the dates up to the next
+    repayment day.  One aggregation per loan and date then gathers them, so
+    no rows of a loan are paired with each other.
     """
-    sched = cumulative_schedule(loans, schedule).select("loan_id", "schedule_id", "due_date", "cumulative_due")
-    cum = cumulative_repayments(txns)
-    dates = F.array(*[date_lit(d) for d in as_of_dates])
-    ends = sched.select("loan_id").distinct().withColumn("as_of", F.explode(dates)).alias("e")
-    c = cum.alias("c")
-    paid = (ends.join(c, (F.col("e.loan_id") == F.col("c.loan_id")) & (F.col("c.txn_date") <= F.col("e.as_of")),
-                      "left")
-            .groupBy(F.col("e.loan_id").alias("loan_id"), F.col("e.as_of").alias("as_of"))
-            .agg(F.max("c.cum_paid").alias("best_paid"),
-                 F.max_by("c.cum_paid", "c.txn_date").alias("paid_to_date")))
-    s = sched.alias("s")
-    inst = (ends.join(s, (F.col("e.loan_id") == F.col("s.loan_id")) & (F.col("s.due_date") <= F.col("e.as_of")))
-            .select(F.col("e.loan_id").alias("loan_id"), F.col("e.as_of").alias("as_of"),
-                    "s.schedule_id", "s.due_date", "s.cumulative_due")
-            .join(paid, ["loan_id", "as_of"]))
-    unsettled = F.col("best_paid").isNull() | (F.col("cumulative_due") > F.col("best_paid"))
-    agg = inst.groupBy("loan_id", "as_of").agg(
-        F.min(F.when(unsettled, F.col("due_date"))).alias("oldest_unsettled"),
-        F.max_by("cumulative_due", F.struct("due_date", "schedule_id")).alias("due_to_date"),
-        F.first("paid_to_date").alias("paid_to_date"))
+    dates = F.array(*[date_lit(d) for d in sorted(set(as_of_dates))])
+    events = _loan_events(cumulative_schedule(loans, schedule), cumulative_repayments(txns))
+    due_type = events.schema["cumulative_due"].dataType
+    paid_type = events.schema["cum_paid"].dataType
+
+    def entry(as_of, due_to_date, unsettled, paid_to_date):
+        return F.struct(as_of.alias("as_of"), due_to_date.cast(due_type).alias("due_to_date"),
+                        unsettled.cast("date").alias("unsettled"), paid_to_date.cast(paid_type).alias("paid_to_date"))
+
+    none = F.lit(None)
+    instalment = F.concat(
+        F.transform(_dates_within(dates, F.col("due_date"), F.col("next_due")),
+                    lambda d: entry(d, F.col("cumulative_due"), none, none)),
+        F.transform(_dates_within(dates, F.col("due_date"), F.col("settled_date")),
+                    lambda d: entry(d, none, F.col("due_date"), none)))
+    repayment = F.transform(_dates_within(dates, F.col("txn_date"), F.col("next_day")),
+                            lambda d: entry(d, none, none, F.col("cum_paid")))
+    entries = events.select("loan_id", F.explode(F.when(F.col("_kind") == 1, instalment).otherwise(repayment))
+                            .alias("_e"))
+    agg = (entries.groupBy("loan_id", F.col("_e.as_of").alias("as_of"))
+           .agg(F.max("_e.due_to_date").alias("due_to_date"), F.count("_e.due_to_date").alias("_present"),
+                F.min("_e.unsettled").alias("oldest_unsettled"), F.max("_e.paid_to_date").alias("paid_to_date"))
+           .filter(F.col("_present") > 0))
     days = F.coalesce(F.datediff("as_of", "oldest_unsettled"), F.lit(0)).cast("int")
     return agg.select(
         "loan_id", "as_of", days.alias("days_past_due"), _bucket(days).alias("bucket"),
