@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendaudit.functions import (
@@ -112,6 +112,31 @@ def penalty_cover_days(ledger: DataFrame, lookahead: int = 3,
             .distinct())
 
 
+def late_pairs(days: DataFrame, schedule: DataFrame, lookback: int) -> DataFrame:
+    """Repayment days (``loan_id, repayment_date``) paired with the instalments they are late for.
+
+    An instalment pairs with a day when it falls due from ``lookback`` days
+    before the day to the day itself and the day is past its grace.  Dates
+    are cut into periods of ``lookback + 1`` days: an instalment lies in one
+    period, and the due dates a day can pair with lie in the day's own period
+    or the one before, so the join matches on loan and period and compares
+    only rows at most two periods apart, not every day of a loan with every
+    instalment.  Columns: ``loan_id, repayment_date, schedule_id, due_date, grace_days``.
+    """
+    width = lookback + 1
+
+    def period(c: Column) -> Column:
+        return F.floor(F.unix_date(c) / F.lit(width))
+
+    d = days.select("loan_id", "repayment_date", F.explode(F.array_distinct(F.array(
+        period(F.date_sub("repayment_date", lookback)), period(F.col("repayment_date"))))).alias("_period"))
+    s = schedule.select("loan_id", "schedule_id", "due_date", "grace_days", period(F.col("due_date")).alias("_period"))
+    return d.join(s, (d.loan_id == s.loan_id) & (d._period == s._period)
+                  & s.due_date.between(F.date_sub(d.repayment_date, lookback), d.repayment_date)
+                  & (d.repayment_date > F.date_add(s.due_date, s.grace_days))
+                  ).select(d.loan_id, d.repayment_date, s.schedule_id, s.due_date, s.grace_days)
+
+
 def late_repayment_pairs(schedule: DataFrame, txns: DataFrame, start: Day | None = None,
                          end: Day | None = None, lookback: int = 45, lookahead: int = 3) -> DataFrame:
     """Repayment days past an instalment's grace, each flagged ``covered`` by a penalty.
@@ -130,11 +155,7 @@ def late_repayment_pairs(schedule: DataFrame, txns: DataFrame, start: Day | None
         rep = rep.filter(F.col("txn_date").between(date_lit(start), date_lit(end)))
         sched = sched.filter(F.col("due_date").between(F.date_sub(date_lit(start), lookback), date_lit(end)))
     days = rep.select("loan_id", F.col("txn_date").alias("repayment_date")).distinct()
-    s = sched.select("loan_id", "schedule_id", "due_date", "grace_days")
-    pairs = days.join(s, (days.loan_id == s.loan_id)
-                      & s.due_date.between(F.date_sub(days.repayment_date, lookback), days.repayment_date)
-                      & (days.repayment_date > F.date_add(s.due_date, s.grace_days))
-                      ).select(days.loan_id, days.repayment_date, s.schedule_id, s.due_date, s.grace_days)
+    pairs = late_pairs(days, sched, lookback)
     cover = penalty_cover_days(ledger, lookahead, start, end).withColumn("covered", F.lit(True))
     return (pairs.join(cover, ["loan_id", "repayment_date"], "left")
             .withColumn("covered", F.coalesce(F.col("covered"), F.lit(False))))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendaudit.functions import canon, wide_money, zero_money
-from lendaudit.operators.rules import LATE_PAIRS_SQL, penalty_cover_days
+from lendaudit.operators.rules import LATE_PAIRS_SQL, late_pairs, penalty_cover_days
 from lendaudit.streaming import changelog
 
 ARRIVAL_SLACK = "7 days"
@@ -84,11 +84,8 @@ def late_penalty_watch(spark: SparkSession, stream: DataFrame, schedule: DataFra
         rows = batch.dropDuplicates(["txn_id"]).withColumn("txn_type", canon("txn_type"))
         days = (rows.filter(F.col("txn_type") == "REPAYMENT")
                 .select("loan_id", F.col("txn_date").alias("repayment_date")).distinct())
-        pairs = days.join(sched, (days.loan_id == sched.loan_id)
-                          & sched.due_date.between(F.date_sub(days.repayment_date, lookback), days.repayment_date)
-                          & (days.repayment_date > F.date_add(sched.due_date, sched.grace_days))).select(
-            F.lit("pair").alias("kind"), days.loan_id, days.repayment_date, sched.schedule_id,
-            sched.due_date, sched.grace_days)
+        pairs = late_pairs(days, sched, lookback).select(
+            F.lit("pair").alias("kind"), "loan_id", "repayment_date", "schedule_id", "due_date", "grace_days")
         covers = penalty_cover_days(rows, lookahead).select(
             F.lit("cover").alias("kind"), "loan_id", "repayment_date",
             F.lit(None).cast("bigint").alias("schedule_id"), F.lit(None).cast("date").alias("due_date"),

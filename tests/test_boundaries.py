@@ -188,3 +188,19 @@ def test_flow_direction_flags_swapped_parties(spark):
     t = seed.tables(spark, loan_transactions=rows)
     out = cashflow.flow_direction_check(t["loans"], t["loan_transactions"]).collect()
     assert [(r.txn_id, r.expected_from, r.expected_to) for r in out] == [(2, 2, 3)]
+
+
+def test_late_pairs_match_every_pair_checked_by_hand(spark):
+    # Made-up days and instalments around period edges, with negative and null grace.
+    base = dt.date(2025, 1, 1)
+    days = [(1, base + dt.timedelta(days=k)) for k in range(0, 200, 3)] + [(2, base + dt.timedelta(days=50))]
+    sched = [(1, 10 + k, base + dt.timedelta(days=7 * k), g)
+             for k, g in enumerate([0, 5, -2, 45, None, 1, 30, 0, 3, 44, 46, 2] * 2)]
+    sched.append((2, 99, base + dt.timedelta(days=5), 0))
+    d = spark.createDataFrame(days, "loan_id bigint, repayment_date date")
+    s = spark.createDataFrame(sched, "loan_id bigint, schedule_id bigint, due_date date, grace_days int")
+    got = sorted(tuple(r) for r in rules.late_pairs(d, s, 45).collect())
+    want = sorted((loan, day, sid, due, g) for loan, day in days for sl, sid, due, g in sched
+                  if sl == loan and g is not None and day - dt.timedelta(days=45) <= due <= day
+                  and day > due + dt.timedelta(days=g))
+    assert got == want and want
