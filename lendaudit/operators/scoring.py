@@ -55,10 +55,18 @@ def default_risk_features(loans: DataFrame, schedule: DataFrame, txns: DataFrame
                   F.count(F.when(F.coalesce(F.col("paid"), F.lit(0)) + F.lit(0.01)
                                  < F.col("expected_principal_due") + F.col("expected_interest_due"), True))
                   .alias("short_instalments")))
-    # Repayment days, not rows, meet the (at most ``early``) instalments of each loan.
-    late = (sched.join(daily.select("loan_id", "txn_date"), "loan_id", "left")
-            .groupBy("loan_id", "schedule_id", "due_date", "grace_days")
-            .agg(F.min(F.when(F.col("txn_date") >= F.col("due_date"), F.col("txn_date"))).alias("first_pay"))
+    # Each instalment's first repayment day on or after its due date: a
+    # loan's instalments and repayment days are sorted by date together, an
+    # instalment ahead of a repayment on its due date, and the earliest
+    # repayment day at or after each instalment is read off in one pass.
+    nodate = F.lit(None).cast("date")
+    marks = sched.select("loan_id", F.col("due_date").alias("_d"), F.lit(0).alias("_kind"), "due_date",
+                         "grace_days", nodate.alias("txn_date"))
+    days = daily.select("loan_id", F.col("txn_date").alias("_d"), F.lit(1).alias("_kind"), nodate.alias("due_date"),
+                        F.lit(None).cast(sched.schema["grace_days"].dataType).alias("grace_days"), "txn_date")
+    ahead = Window.partitionBy("loan_id").orderBy("_d", "_kind").rowsBetween(0, Window.unboundedFollowing)
+    late = (marks.unionByName(days).withColumn("first_pay", F.min("txn_date").over(ahead))
+            .filter(F.col("_kind") == 0)
             .groupBy("loan_id").agg(F.count(F.when(
                 F.col("first_pay").isNull() | (F.col("first_pay") > F.date_add("due_date", F.col("grace_days"))),
                 True)).alias("late_instalments")))
