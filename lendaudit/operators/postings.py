@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendaudit.functions import canon, timestamp_lit
@@ -83,15 +83,16 @@ def check_postings(postings: DataFrame, loans: DataFrame, companies: DataFrame,
               .when(F.col("_ref").isNotNull() & F.col("_seen").isNotNull(), F.lit(REASON_DUPLICATE)))
     p = p.withColumn("reason", reason)
     # Among the postings that pass every other check, a key repeated in the
-    # feed itself: the lowest seq wins.
-    passed = F.col("reason").isNull()
-    # Postings without a reference need no ranking; giving each its own
-    # partition key keeps a loan's many unreferenced postings from meeting
-    # in one task.
-    spread = F.when(F.col("_ref").isNull(), F.col("seq"))
-    w = Window.partitionBy(*keyed, passed, spread).orderBy("seq")
-    first = F.when(passed & F.col("_ref").isNotNull(), F.row_number().over(w))
-    p = p.withColumn("reason", F.when(first > 1, F.lit(REASON_DUPLICATE)).otherwise(F.col("reason")))
+    # feed itself: the lowest seq wins.  The lowest seq per key is an
+    # aggregation, combined map-side, so a reference re-sent many times is
+    # not gathered into one task; joining it back is an equi-join whose
+    # skewed parts adaptive execution splits.
+    candidate = F.col("reason").isNull() & F.col("_ref").isNotNull()
+    firsts = p.filter(candidate).groupBy(*keyed).agg(F.min("seq").alias("_first"))
+    p = (p.join(firsts, keyed, "left")
+         .withColumn("reason", F.when(candidate & (F.col("seq") > F.col("_first")), F.lit(REASON_DUPLICATE))
+                     .otherwise(F.col("reason")))
+         .drop("_first"))
     return p.drop("_loan_ok", "_from_ok", "_to_ok", "_seen", "_ref")
 
 
