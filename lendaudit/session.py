@@ -1,4 +1,12 @@
-"""Spark session settings the jobs are designed for."""
+"""Spark session settings the jobs are designed for.
+
+Sizing on a cluster: set ``spark.sql.shuffle.partitions`` to about the
+largest shuffle's bytes over 128 MB (for a ledger of 100 TB, tens of
+thousands); adaptive execution then merges the partitions of the smaller
+shuffles.  The same number is the target task count of the hot-key splits,
+so a key is split once it holds more than one task's share of the rows.
+``spark.checkpoint.dir`` must name storage every node can reach.
+"""
 
 from __future__ import annotations
 
