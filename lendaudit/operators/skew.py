@@ -38,7 +38,8 @@ def hot_keys(df: DataFrame, keys: list[str], target_tasks: int | None = None) ->
     """
     tasks = target_tasks or _target_tasks(df)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    per_task = counts.agg(F.greatest(F.sum("_rows") / F.lit(tasks), F.lit(1.0))).scalar()
+    # The total is a plain count of ``df`` (no shuffle); only the key counts are shuffled.
+    per_task = df.agg(F.greatest(F.count(F.lit(1)) / F.lit(tasks), F.lit(1.0))).scalar()
     hot = (counts.filter(F.col("_rows") > per_task)
            .select(*keys, F.ceil(F.col("_rows") / per_task).cast("int").alias(SALTS)))
     return df.sparkSession.createDataFrame(hot.collect(), hot.schema)
