@@ -121,16 +121,22 @@ def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def unique_violation_rows(df: DataFrame, table: str) -> DataFrame:
-    """Row ids of ``table`` that hold a key value two or more distinct rows hold."""
-    out = None
+    """Row ids of ``table`` that hold a key value two or more distinct rows hold.
+
+    All the table's keys are checked from one de-duplication: the repeated
+    values of every key are found together, and each row's key values are
+    then matched against them in one semi-join.
+    """
+    keys = UNIQUE_KEYS[table]
+    dup = _repeated(_key_values(df, table, keys)).select("key_name", "key_value")
     rid = first_column(table)
-    for columns in UNIQUE_KEYS[table]:
-        dup = duplicate_key_values(df, table, columns).select("key_value")
-        rows = (df.filter(_key_filter(columns))
-                .select(F.col(rid).cast("bigint").alias("row_id"), key_text(df, columns).alias("key_value"))
-                .join(dup, "key_value", "left_semi").select("row_id"))
-        out = rows if out is None else out.unionByName(rows)
-    return out.distinct()
+    entries = [F.when(_key_filter(columns), F.struct(F.lit(",".join(columns)).alias("key_name"),
+                                                    key_text(df, columns).alias("key_value")))
+               for columns in keys]
+    rows = (df.select(F.col(rid).cast("bigint").alias("row_id"),
+                      F.explode(F.array_compact(F.array(*entries))).alias("_k"))
+            .select("row_id", "_k.key_name", "_k.key_value"))
+    return rows.join(dup, ["key_name", "key_value"], "left_semi").select("row_id").distinct()
 
 
 def reference_violations(child: DataFrame, child_table: str, column: str,
