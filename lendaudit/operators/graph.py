@@ -17,7 +17,7 @@ def company_links(txns: DataFrame) -> DataFrame:
     return both.filter(F.col("src") != F.col("dst")).distinct()
 
 
-def counterparty_groups(txns: DataFrame, checkpoint: bool = True, max_rounds: int = 1000) -> DataFrame:
+def counterparty_groups(txns: DataFrame) -> DataFrame:
     """Connected components of the payer-payee graph, labelled by their smallest company id.
 
     Minimum-label propagation: every round, each company takes the smallest
@@ -25,26 +25,27 @@ def counterparty_groups(txns: DataFrame, checkpoint: bool = True, max_rounds: in
     map-side combined minimum; the link join is balanced because one lender
     can be linked to a quarter of all borrowers.  Rounds stop when no label
     changes (the driver reads one count per round, never the data), and each
-    round's labels are checkpointed to cut the lineage.
+    round's labels are checkpointed to cut the lineage.  A label only ever
+    falls to another id of the same group, so the rounds end after at most
+    the longest shortest path between two companies of a group; there is
+    no round limit that could cut a group short.
     """
-    links = company_links(txns)
-    if checkpoint:
-        links = links.checkpoint()
+    links = company_links(txns).checkpoint()
     nodes = (txns.select(F.col("from_company_id").alias("company_id"))
              .unionByName(txns.select(F.col("to_company_id").alias("company_id")))
              .filter(F.col("company_id").isNotNull()).distinct())
     hot = hot_keys(links, ["src"])
-    labels = nodes.withColumn("group_id", F.col("company_id"))
-    if checkpoint:
-        labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    labels = nodes.withColumn("group_id", F.col("company_id")).checkpoint()
+    while True:
         offers = balanced_join(links, labels.withColumnRenamed("company_id", "src"), ["src"],
                                spread=F.xxhash64("dst"), hot=hot)
         best = offers.groupBy(F.col("dst").alias("company_id")).agg(F.min("group_id").alias("offer"))
         new = (labels.join(best, "company_id", "left")
                .select("company_id", F.least("group_id", F.coalesce("offer", "group_id")).alias("group_id"),
                        (F.col("offer") < F.col("group_id")).alias("_changed")))
-        new = new.checkpoint() if checkpoint else new.cache()
+        # The checkpoint keeps each round's plan short: a cached round would
+        # still carry every earlier round in its plan.
+        new = new.checkpoint()
         changed = new.filter(F.col("_changed")).count()
         labels = new.drop("_changed")
         if changed == 0:

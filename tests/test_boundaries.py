@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
-from lendaudit.operators import accrual, cashflow, postings, reports, rules
+from lendaudit.operators import accrual, cashflow, graph, postings, reports, rules
 from lendaudit.operators.findings import purge_recent_findings
 from tests import seed
 from tests.helpers import spark_frame
@@ -204,3 +204,11 @@ def test_late_pairs_match_every_pair_checked_by_hand(spark):
                   if sl == loan and g is not None and day - dt.timedelta(days=45) <= due <= day
                   and day > due + dt.timedelta(days=g))
     assert got == want and want
+
+
+def test_counterparty_groups_follow_a_long_chain(spark):
+    # Made-up payments: a chain 20 - 19 - ... - 1 (one group) and a separate pair 30 - 31.
+    rows = [(k + 1, k) for k in range(1, 20)] + [(31, 30), (30, 31), (5, None)]
+    txns = spark.createDataFrame(rows, "from_company_id bigint, to_company_id bigint")
+    got = {r.company_id: r.group_id for r in graph.counterparty_groups(txns).collect()}
+    assert got == {**{k: 1 for k in range(1, 21)}, 30: 30, 31: 30}
