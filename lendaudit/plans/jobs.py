@@ -317,13 +317,16 @@ def write_ledger_months(txns: DataFrame, table_path: str, months: list[Day] | No
     """Write the ledger partitioned by month; with ``months``, replace only those partitions.
 
     Partition overwrite is dynamic, so a rewrite of some months leaves every
-    other month's files untouched.
+    other month's files untouched.  The rows are rebalanced by month rather
+    than hash-partitioned on it: adaptive execution splits a large month over
+    several tasks of about the advisory size and merges small ones, so no
+    single task writes a whole month.
     """
     df = ledger_by_month(txns)
     if months is not None:
         from lendaudit.functions import date_lit
         df = df.filter(F.col("txn_month").isin(*[month_start(date_lit(m)) for m in months]))
-    (df.repartition("txn_month").write.mode("overwrite")
+    (df.hint("rebalance", "txn_month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("txn_month").parquet(table_path))
 
 
