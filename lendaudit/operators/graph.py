@@ -1,56 +1,50 @@
-"""Groups of companies linked, directly or through others, by money moved between them."""
+"""Connected components of large graphs, and groups of companies linked by money moved between them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendaudit.operators.skew import balanced_join, hot_keys
 
+def connected_components(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node`` and ``component``, the smallest node reachable from it, for every node with a link.
 
-def company_links(txns: DataFrame) -> DataFrame:
-    """Distinct undirected links ``src, dst`` between payer and payee, both directions."""
-    pairs = txns.select(F.col("from_company_id").alias("a"), F.col("to_company_id").alias("b")).filter(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = (pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-            .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
-    return both.filter(F.col("src") != F.col("dst")).distinct()
+    Each round does two steps.  First every node points its larger neighbours
+    at the smallest node it knows, then its smaller ones, until each
+    component is a star around its smallest node.  The rounds grow with the logarithm of the
+    longest path, not with the path.  Minima are combined before the shuffle
+    and joined back, so a node with very many neighbours is never gathered
+    in one place.  Rows with a null end are no links.
+    """
+    def fingerprint(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(u, v))")).first())
+
+    # Every link points from its larger node u to its smaller node v.
+    edges = (links.where(F.col(src) != F.col(dst))
+             .select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).distinct().checkpoint())
+    before = None
+    while (now := fingerprint(edges)) != before:
+        before = now
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(least.where("m < u").select("u", F.col("m").alias("v"))).distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        edges = (large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(least.select("u", F.col("m").alias("v"))).distinct().checkpoint())
+    roots = edges.select(F.col("v").alias("node")).distinct()
+    return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            .unionByName(roots.select("node", F.col("node").alias("component"))))
 
 
 def counterparty_groups(txns: DataFrame) -> DataFrame:
-    """Connected components of the payer-payee graph, labelled by their smallest company id.
-
-    Minimum-label propagation: every round, each company takes the smallest
-    label among itself and its neighbours.  A round is two joins and a
-    map-side combined minimum; the link join is balanced because one lender
-    can be linked to a quarter of all borrowers.  Rounds stop when no label
-    changes (the driver reads one count per round, never the data), and each
-    round's labels are checkpointed to cut the lineage.  A label only ever
-    falls to another id of the same group, so the rounds end after at most
-    the longest shortest path between two companies of a group; there is
-    no round limit that could cut a group short.
-    """
-    links = company_links(txns).checkpoint()
-    nodes = (txns.select(F.col("from_company_id").alias("company_id"))
-             .unionByName(txns.select(F.col("to_company_id").alias("company_id")))
-             .filter(F.col("company_id").isNotNull()).distinct())
-    hot = hot_keys(links, ["src"])
-    labels = nodes.withColumn("group_id", F.col("company_id")).checkpoint()
-    while True:
-        offers = balanced_join(links, labels.withColumnRenamed("company_id", "src"), ["src"],
-                               spread=F.xxhash64("dst"), hot=hot)
-        best = offers.groupBy(F.col("dst").alias("company_id")).agg(F.min("group_id").alias("offer"))
-        new = (labels.join(best, "company_id", "left")
-               .select("company_id", F.least("group_id", F.coalesce("offer", "group_id")).alias("group_id"),
-                       (F.col("offer") < F.col("group_id")).alias("_changed")))
-        # The checkpoint keeps each round's plan short: a cached round would
-        # still carry every earlier round in its plan.
-        new = new.checkpoint()
-        changed = new.filter(F.col("_changed")).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+    """Groups of companies that moved money between them, labelled by their smallest company id."""
+    pairs = txns.select(F.col("from_company_id").alias("src"), F.col("to_company_id").alias("dst"))
+    groups = connected_components(pairs.distinct())
+    alone = (pairs.select(F.explode(F.array("src", "dst")).alias("node")).where("node IS NOT NULL").distinct()
+             .join(groups.select("node"), "node", "left_anti"))
+    return (groups.unionByName(alone.select("node", F.col("node").alias("component")))
+            .select(F.col("node").alias("company_id"), F.col("component").alias("group_id")))
 
 
 # Reference SQL (DuckDB): the same components by a recursive walk over the links.
