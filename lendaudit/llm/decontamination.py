@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from lendaudit.llm.text import TextBlock, blocks, shingles
 
@@ -181,7 +182,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
                         best[t, i] = max(best.get((t, i), (0.0, 0)), (like, -first))
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array([a + t for t, _ in best], pa.int64())),
-                         pa.array([shared.value.ids[i] for _, i in best]).cast(_arrow(item_kind)),
+                         pa.array([shared.value.ids[i] for _, i in best]).cast(to_arrow_type(item_kind)),
                          pa.array([-f for _, f in best.values()], pa.int64()),
                          pa.array([s for s, _ in best.values()], pa.float64())], names=names)
 
@@ -189,12 +190,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     return found
 
 
-def _arrow(kind) -> pa.DataType:
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    return to_arrow_type(kind)
-
-
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id") -> DataFrame:
     """The rows of ``docs`` without any benchmark passage, with their columns unchanged."""
     position = docs.columns.index(text)

@@ -10,7 +10,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendaudit.llm import codes, decontamination, line_templates, near_duplicates, packing, quality
+from lendaudit.llm import (
+    codes, decontamination, language_model, licenses, line_templates, near_duplicates, packing, personal_data, quality, sharding,
+)
 from lendaudit.llm.tokens import read_tokenizer
 from lendaudit.session import checkpoint_root
 
@@ -29,6 +31,27 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, percent=85)
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every known license that a document declares."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a model of the corpus."""
+    return language_model.score(_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return personal_data.find_personal_data(_table(spark, folder, "documents"))
+
+
+def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard, of 64, of every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "n_chars")
+    return sharding.place(docs, ["doc_id"], [f"shard-{i:02d}" for i in range(64)])
+
+
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document."""
     return decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
