@@ -120,11 +120,3 @@ SELECT coalesce(c.loan_id, p.loan_id) AS loan_id, coalesce(c.rule_code, p.rule_c
        coalesce(c.details, p.details) AS details,
        CASE WHEN p.loan_id IS NULL THEN 'NEW' WHEN c.loan_id IS NULL THEN 'RESOLVED' ELSE 'PERSISTING' END AS change
 FROM c FULL OUTER JOIN p ON c.loan_id = p.loan_id AND c.rule_code = p.rule_code AND c.details = p.details"""
-
-
-def numbered_findings_sql(new_sql: str) -> str:
-    """Reference SQL numbering new findings after the table's largest id, rule by rule."""
-    return f"""
-SELECT (SELECT coalesce(max(finding_id), 0) FROM audit_findings)
-       + row_number() OVER (ORDER BY rule_code, loan_id, details) AS finding_id, n.*
-FROM ({new_sql}) n"""

@@ -6,7 +6,7 @@ depends on the partitioning, so neither suits a large table on its own.
 then every order column), so the ranges are balanced by Spark's sampled bounds
 even when one leading value, such as a single loan, holds a large share of
 the rows.  Each range is sorted in its own task and its rows are numbered by
-position; the ranges are counted (one small row per range), the counts turned
+position, and the numbered rows are stored; the ranges are counted (one small row per range), the counts turned
 into offsets and added.  The result equals
 ``start + row_number() OVER (ORDER BY group, order_by...)``: dense, in order,
 and deterministic up to the order of identical rows.
@@ -29,10 +29,11 @@ def assign_ids(df: DataFrame, id_col: str, start: int | Column, order_by: list[s
 
     Rows of a smaller ``group_by`` value get smaller ids than every row of a
     larger one (for example, one rule's findings before the next rule's).
-    The rows are read more than once (range sampling, then the ranged
-    shuffle, which the counts and the numbering share), so by default they
-    are first written to the checkpoint storage; pass ``materialize=False``
-    when ``df`` is already stored.
+    The rows are read twice (range sampling, then the shuffle), so by default
+    they are first written to the checkpoint storage; pass
+    ``materialize=False`` when ``df`` is already stored.  The ranges' bounds
+    come from a sample that differs from run to run, so the ranged rows are
+    stored as well: the counts and the ids are then taken from the same ranges.
     """
     nb = buckets or _default_buckets(df)
     if materialize:
@@ -45,8 +46,8 @@ def assign_ids(df: DataFrame, id_col: str, start: int | Column, order_by: list[s
               .withColumn("_bkt", F.spark_partition_id().cast("bigint")))
     # Within a sorted partition the documented lower 33 bits of
     # monotonically_increasing_id are the row's position.
-    numbered = ranged.withColumn("_rn", F.monotonically_increasing_id() - F.shiftleft(F.col("_bkt"), 33) + 1)
-    counts = ranged.groupBy("_bkt").agg(F.count(F.lit(1)).alias("_n"))
+    numbered = ranged.withColumn("_rn", F.monotonically_increasing_id() - F.shiftleft(F.col("_bkt"), 33) + 1).checkpoint()
+    counts = numbered.groupBy("_bkt").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range: small and bounded, so one ordered window and a broadcast suit it.
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_bkt")

@@ -66,7 +66,10 @@ def check_postings(postings: DataFrame, loans: DataFrame, companies: DataFrame,
                       hot=hot["from_company_id"])
     p = balanced_join(p, to_ok, ["to_company_id"], how="left", spread=F.xxhash64("seq"),
                       hot=hot["to_company_id"])
-    p = p.join(seen, keyed, "left")
+    # Only postings with a reference can repeat one.  The others, of which a
+    # single loan may have very many, skip the key look-up and the ranking.
+    with_ref = p.filter(F.col("_ref").isNotNull()).join(seen, keyed, "left")
+    without_ref = p.filter(F.col("_ref").isNull()).withColumn("_seen", F.lit(None).cast("boolean"))
     invalid_value = ((F.abs(F.col("amount_2dp")) >= F.lit(MAX_MONEY))
                      | (F.char_length(F.trim(F.col("txn_type"))) > 20)
                      | (F.char_length(F.col("external_ref")) > 80)
@@ -80,26 +83,33 @@ def check_postings(postings: DataFrame, loans: DataFrame, companies: DataFrame,
               .when(F.col("loan_id").isNull() | F.col("_loan_ok").isNull(), F.lit(REASON_LOAN))
               .when(missing, F.lit(REASON_MISSING))
               .when(F.col("_from_ok").isNull() | F.col("_to_ok").isNull(), F.lit(REASON_COMPANY))
-              .when(F.col("_ref").isNotNull() & F.col("_seen").isNotNull(), F.lit(REASON_DUPLICATE)))
-    p = p.withColumn("reason", reason)
+              .when(F.col("_seen").isNotNull(), F.lit(REASON_DUPLICATE)))
+    with_ref, without_ref = with_ref.withColumn("reason", reason), without_ref.withColumn("reason", reason)
     # Among the postings that pass every other check, a key repeated in the
     # feed itself: the lowest seq wins.
     passed = F.col("reason").isNull()
-    # Postings without a reference need no ranking; giving each its own
-    # partition key keeps a loan's many unreferenced postings from meeting
-    # in one task.
-    spread = F.when(F.col("_ref").isNull(), F.col("seq"))
-    w = Window.partitionBy(*keyed, passed, spread).orderBy("seq")
-    first = F.when(passed & F.col("_ref").isNotNull(), F.row_number().over(w))
-    p = p.withColumn("reason", F.when(first > 1, F.lit(REASON_DUPLICATE)).otherwise(F.col("reason")))
-    return p.drop("_loan_ok", "_from_ok", "_to_ok", "_seen", "_ref")
+    w = Window.partitionBy(*keyed, passed).orderBy("seq")
+    first = F.when(passed, F.row_number().over(w))
+    with_ref = with_ref.withColumn("reason", F.when(first > 1, F.lit(REASON_DUPLICATE)).otherwise(F.col("reason")))
+    return with_ref.unionByName(without_ref).drop("_loan_ok", "_from_ok", "_to_ok", "_seen", "_ref")
+
+
+class BadPosting(ValueError):
+    """A posting was refused in strict mode."""
 
 
 def validate_postings(postings: DataFrame, loans: DataFrame, companies: DataFrame,
-                      ledger: DataFrame) -> DataFrame:
-    """Each incoming posting's first rejection reason, or null: ``seq, reason``."""
-    checked = check_postings(postings, loans, companies, ledger)
-    return checked.select("seq", "reason")
+                      ledger: DataFrame, strict: bool = False) -> DataFrame:
+    """Each incoming posting's first rejection reason, or null: ``seq, reason``.
+
+    With ``strict``, the first bad posting raises ``BadPosting`` with its reason.
+    """
+    checked = check_postings(postings, loans, companies, ledger).select("seq", "reason")
+    if strict:
+        bad = checked.filter(F.col("reason").isNotNull()).orderBy("seq").first()
+        if bad:
+            raise BadPosting(f"posting {bad.seq}: {bad.reason}")
+    return checked
 
 
 def posting_rejections_summary(postings: DataFrame, loans: DataFrame, companies: DataFrame,

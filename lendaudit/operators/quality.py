@@ -121,7 +121,7 @@ def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def unique_violation_rows(df: DataFrame, table: str) -> DataFrame:
-    """Row ids of ``table`` that hold a key value two or more distinct rows hold.
+    """``row_id, key_name`` of rows of ``table`` whose value of that key two or more distinct rows hold.
 
     All the table's keys are checked from one de-duplication: the repeated
     values of every key are found together, and each row's key values are
@@ -136,7 +136,7 @@ def unique_violation_rows(df: DataFrame, table: str) -> DataFrame:
     rows = (df.select(F.col(rid).cast("bigint").alias("row_id"),
                       F.explode(F.array_compact(F.array(*entries))).alias("_k"))
             .select("row_id", "_k.key_name", "_k.key_value"))
-    return rows.join(dup, ["key_name", "key_value"], "left_semi").select("row_id").distinct()
+    return rows.join(dup, ["key_name", "key_value"], "left_semi").select("row_id", "key_name").distinct()
 
 
 def reference_violations(child: DataFrame, child_table: str, column: str,

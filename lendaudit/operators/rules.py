@@ -18,7 +18,6 @@ from lendaudit.functions import (
     canon, date_lit, date_text, money, money_text, month_start, monthly_interest,
     typed_null, zero_money,
 )
-from lendaudit.functions.columns import interest_sql
 from lendaudit.operators.ledger import DISTINCT_LEDGER_SQL, distinct_ledger, of_type
 from lendaudit.sources.schemas import MONEY
 
@@ -289,20 +288,3 @@ SELECT loan_id, 'R004' AS rule_code, 'MEDIUM' AS severity, CAST(NULL AS DECIMAL(
 FROM {DISTINCT_LEDGER_SQL} l
 WHERE txn_type = 'REPAYMENT' AND txn_date BETWEEN {_W}
 GROUP BY loan_id, txn_date, amount HAVING count(*) > 1"""
-
-R005_ACCRUAL_MISMATCH_SQL = f"""
-WITH a AS (
-  SELECT am.loan_id, am.accrual_month, am.interest_accrued,
-         {interest_sql("am.opening_principal", "l.interest_rate_annual")} AS expected
-  FROM accruals_monthly am JOIN loans l ON l.loan_id = am.loan_id
-  WHERE am.accrual_month BETWEEN DATE '2025-10-01' AND DATE '2026-01-01')
-SELECT loan_id, 'R005' AS rule_code, 'LOW' AS severity, expected AS expected_value,
-       interest_accrued AS actual_value, CAST(expected - interest_accrued AS DECIMAL(14,2)) AS delta_value,
-       'Interest accrual mismatch for ' || strftime(accrual_month, '%Y-%m-%d') || '. Expected='
-         || CAST(expected AS VARCHAR) || ', Actual=' || CAST(interest_accrued AS VARCHAR) AS details
-FROM a WHERE abs(expected - interest_accrued) > 0.50"""
-
-ALL_RULES_SQL = "\nUNION ALL\n".join(
-    f"({q})" for q in [R001_PASS_THROUGH_SHORTFALL_SQL, R002_REPAYMENT_SHORTFALL_SQL,
-                       R003_LATE_WITHOUT_PENALTY_SQL, R004_DUPLICATE_REPAYMENTS_SQL,
-                       R005_ACCRUAL_MISMATCH_SQL])

@@ -5,34 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendaudit.operators.skew import balanced_join
 
+def approx_distinct_borrowers_per_lender(loans: DataFrame) -> DataFrame:
+    """Per lender: its loans, and its distinct borrowers.
 
-def approx_distinct_borrowers_per_lender(loans: DataFrame, exact_below: int = 1000,
-                                         rsd: float = 0.01) -> DataFrame:
-    """Per lender: its loans, and an estimate of its distinct borrowers.
-
-    A HyperLogLog++ sketch per lender (merged map-side, so the hot lender
-    costs one sketch per task) estimates large counts within about ``rsd``.
-    A sketch is not exact for small counts, so lenders whose estimate is
-    below ``exact_below`` are counted exactly, on their distinct
-    ``(lender, borrower)`` pairs only; the large lenders' rows never enter
-    that shuffle.
+    The loans are first counted per (lender, borrower) pair, so a lender with
+    a large share of all loans is spread over its borrowers, and the second
+    count reads one row per pair.  That is exact for every lender.
     """
-    est = loans.groupBy("lender_company_id").agg(
-        F.count(F.lit(1)).alias("loans"),
-        F.approx_count_distinct("borrower_company_id", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select("lender_company_id")
-    rows = (loans.select("lender_company_id", "borrower_company_id")
-            .filter(F.col("borrower_company_id").isNotNull()))
-    # Balanced, since the hot lender's rows would otherwise meet in one task
-    # on their way to being discarded.
-    pairs = balanced_join(rows, small, ["lender_company_id"], how="left_semi",
-                          spread=F.xxhash64("borrower_company_id")).distinct()
-    exact = pairs.groupBy("lender_company_id").agg(F.count(F.lit(1)).alias("_exact"))
-    out = est.join(exact, "lender_company_id", "left")
-    borrowers = F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est"))
-    return out.select("lender_company_id", "loans", borrowers.cast("bigint").alias("borrowers"))
+    pairs = loans.groupBy("lender_company_id", "borrower_company_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("lender_company_id").agg(
+        F.sum("n").alias("loans"), F.count("borrower_company_id").alias("borrowers"))
 
 
 def approx_heavy_loans(txns: DataFrame, share: float = 0.01, rsd: float = 0.01) -> DataFrame:

@@ -19,7 +19,7 @@ from lendaudit.operators.ledger import LEDGER_COLUMNS, distinct_ledger
 from lendaudit.operators.skew import balanced_join
 from lendaudit.plans import storage
 from lendaudit.sources.schemas import (
-    ENUM_COLUMNS, STORED_TABLES, TABLES, first_column,
+    ENUM_COLUMNS, STORED_TABLES, TABLES,
 )
 
 Day = str | dt.date
@@ -167,7 +167,7 @@ BATCH_DIR = "batch="  # batch folders are partitions of the posting log
 def posting_log(spark: SparkSession, state_root: str) -> DataFrame | None:
     """Every committed posting batch: outcome per seq, with the ledger columns of accepted ones."""
     paths = [f"{state_root}/log/{n}" for n in storage.child_folders(spark, f"{state_root}/log")
-             if storage.is_complete(spark, f"{state_root}/log/{n}")]
+             if storage.holds_rows(spark, f"{state_root}/log/{n}")]
     if not paths:
         return None
     return spark.read.option("basePath", f"{state_root}/log").parquet(*paths).drop("batch")
@@ -243,6 +243,8 @@ def post_batch(spark: SparkSession, feed: DataFrame, loans: DataFrame, companies
 def posting_outcomes(spark: SparkSession, feed: DataFrame, state_root: str) -> DataFrame:
     """Outcome, reason and ledger id of every distinct seq of ``feed``."""
     log = posting_log(spark, state_root)
+    if log is None:  # nothing has been posted yet
+        return spark.createDataFrame([], "seq bigint, outcome string, reason string, txn_id bigint")
     seqs = feed.select("seq").distinct()
     return seqs.join(log.select(*OUTCOME_COLUMNS), "seq").select(*OUTCOME_COLUMNS)
 
@@ -268,7 +270,7 @@ def violation_rows(tables: dict[str, DataFrame]) -> DataFrame:
     keys = None
     for table in STORED_TABLES:
         rows = quality.unique_violation_rows(tables[table], table).select(
-            F.lit(table).alias("table_name"), "row_id", F.lit(first_column(table)).alias("column_name"),
+            F.lit(table).alias("table_name"), "row_id", F.col("key_name").alias("column_name"),
             F.lit("UNIQUE").alias("problem"))
         keys = rows if keys is None else keys.unionByName(rows)
     return dom.unionByName(refs).unionByName(keys)
@@ -345,20 +347,9 @@ def ledger_month_partitions(spark: SparkSession, txns: DataFrame, table_path: st
 
 # ---- reference SQL (DuckDB) for the default parameters ---------------------
 
-AUDIT_RUN_SQL = f"""
-SELECT * FROM audit_findings WHERE created_at < TIMESTAMPTZ '2026-06-30 00:00:00+00'
-UNION ALL
-SELECT finding_id, loan_id, rule_code, severity, expected_value, actual_value, delta_value, details,
-       TIMESTAMPTZ '2026-07-01 00:00:00+00' AS created_at
-FROM ({findings.numbered_findings_sql(rules.ALL_RULES_SQL)}) n"""
-
 MONTHLY_ACCRUAL_CLOSE_SQL = accrual.UPSERT_ACCRUALS_SQL
 ACCRUAL_BACKFILL_SQL = accrual.upsert_accruals_sql(accrual.ACCRUE_RANGE_SQL)
 
-INCREMENTAL_AUDIT_SQL = f"""
-SELECT * FROM ({rules.ALL_RULES_SQL}) f
-WHERE loan_id IN (SELECT loan_id FROM loan_transactions WHERE created_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00')"""
-
 LEDGER_MONTH_PARTITIONS_SQL = """
 SELECT CAST(date_trunc('month', txn_date) AS DATE) AS month, count(*) AS row_count,
        CAST(sum(amount) AS DECIMAL(24,2)) AS amount_total

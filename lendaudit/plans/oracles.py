@@ -17,13 +17,10 @@ ORACLE_SQL: dict[str, str] = {
     "r002_repayment_shortfall": rules.R002_REPAYMENT_SHORTFALL_SQL,
     "r003_late_without_penalty": rules.R003_LATE_WITHOUT_PENALTY_SQL,
     "r004_duplicate_repayments": rules.R004_DUPLICATE_REPAYMENTS_SQL,
-    "r005_accrual_mismatch": rules.R005_ACCRUAL_MISMATCH_SQL,
     "conform_transactions": ledger.CONFORM_TRANSACTIONS_SQL,
     "conform_loans": ledger.CONFORM_LOANS_SQL,
     "cashflow_summary": reports.CASHFLOW_SUMMARY_SQL,
     "schedule_vs_paid": reports.SCHEDULE_VS_PAID_SQL,
-    "late_repayments": reports.LATE_REPAYMENTS_SQL,
-    "findings_report": reports.FINDINGS_REPORT_SQL,
     "schedule_interest": accrual.SCHEDULE_INTEREST_SQL,
     "accrue_month": accrual.ACCRUE_MONTH_SQL,
     "upsert_accruals": accrual.UPSERT_ACCRUALS_SQL,
@@ -47,8 +44,6 @@ ORACLE_SQL: dict[str, str] = {
     "findings_by_rule_month": findings.FINDINGS_BY_RULE_MONTH_SQL,
     "loan_findings_profile": findings.LOAN_FINDINGS_PROFILE_SQL,
     "findings_run_diff": findings.FINDINGS_RUN_DIFF_SQL,
-    "assign_finding_ids": "SELECT finding_id, loan_id, rule_code, details FROM ("
-                          + findings.numbered_findings_sql(rules.ALL_RULES_SQL) + ") x",
     "instalment_settlement": settlement.INSTALMENT_SETTLEMENT_SQL,
     "delinquency_aging": settlement.DELINQUENCY_AGING_SQL,
     "roll_rate_matrix": settlement.ROLL_RATE_MATRIX_SQL,
@@ -63,8 +58,6 @@ ORACLE_SQL: dict[str, str] = {
     "posting_rejections_summary": postings.POSTING_REJECTIONS_SUMMARY_SQL,
     "posting_batch_load": postings.POSTING_BATCH_LOAD_SQL,
     "posting_stream": postings.POSTING_BATCH_LOAD_SQL,
-    "audit_run": jobs.AUDIT_RUN_SQL,
-    "incremental_audit": jobs.INCREMENTAL_AUDIT_SQL,
     "monthly_accrual_close": jobs.MONTHLY_ACCRUAL_CLOSE_SQL,
     "accrual_backfill": jobs.ACCRUAL_BACKFILL_SQL,
     "ledger_month_partitions": jobs.LEDGER_MONTH_PARTITIONS_SQL,

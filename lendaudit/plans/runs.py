@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lendaudit.plans import defaults as D
-from lendaudit.plans import jobs
+from lendaudit.plans import jobs, storage
 from lendaudit.session import checkpoint_root
 from lendaudit.sources import read_table
 from lendaudit.sources.schemas import LOAN_TRANSACTIONS, POSTINGS
@@ -79,10 +79,13 @@ def ledger_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.ledger_month_partitions(spark, txns, f"{root}/loan_transactions")
 
 
-def _table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int = 1) -> DataFrame:
-    """A table file of ``folder`` read as a file stream, one file per micro-batch."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files).parquet(folder))
+def _table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int = 200) -> DataFrame:
+    """A table of ``folder``, one file or a folder of files, read as a file stream."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    path = f"{folder}/{name}.parquet"
+    if storage.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def posting_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,24 +96,22 @@ def posting_stream(spark: SparkSession, folder: str) -> DataFrame:
     return posting.stream_outcomes(spark, feed, root)
 
 
-def stream_cashflow_totals(spark: SparkSession, folder: str) -> DataFrame:
+def _running(spark: SparkSession, folder: str, figure: ledger_streams.RunningFigure, job: str) -> DataFrame:
     stream = _table_stream(spark, folder, "loan_transactions", LOAN_TRANSACTIONS)
-    return ledger_streams.run_aggregate(ledger_streams.cashflow_totals_stream(stream), ["loan_id"],
-                                        work_folder(spark, "stream_cashflow_totals"))
+    return ledger_streams.run_figure(stream, figure, work_folder(spark, job))
+
+
+def stream_cashflow_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return _running(spark, folder, ledger_streams.CASHFLOW_TOTALS, "stream_cashflow_totals")
 
 
 def stream_duplicate_repayment_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    stream = _table_stream(spark, folder, "loan_transactions", LOAN_TRANSACTIONS)
-    return ledger_streams.run_aggregate(ledger_streams.duplicate_repayment_alerts_stream(stream),
-                                        ["loan_id", "txn_date", "amount"],
-                                        work_folder(spark, "stream_duplicate_repayment_alerts"))
+    return _running(spark, folder, ledger_streams.DUPLICATE_REPAYMENTS, "stream_duplicate_repayment_alerts")
 
 
 def stream_intermediary_daily_inflow(spark: SparkSession, folder: str) -> DataFrame:
-    stream = _table_stream(spark, folder, "loan_transactions", LOAN_TRANSACTIONS)
-    return ledger_streams.run_aggregate(ledger_streams.intermediary_daily_inflow_stream(stream),
-                                        ["to_company_id", "txn_date"],
-                                        work_folder(spark, "stream_intermediary_daily_inflow"))
+    found = _running(spark, folder, ledger_streams.INTERMEDIARY_DAILY_INFLOW, "stream_intermediary_daily_inflow")
+    return found.withColumnRenamed("total", "amount")
 
 
 def stream_late_penalty_watch(spark: SparkSession, folder: str) -> DataFrame:

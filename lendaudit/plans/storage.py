@@ -26,10 +26,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def holds_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a complete write left any data files; a partitioned write of no rows leaves none."""
+    fs, p = _fs(spark, path)
+    return is_complete(spark, path) and any(st.getPath().getName()[0] not in "_." for st in fs.listStatus(p))
+
+
 def child_folders(spark: SparkSession, root: str) -> list[str]:
     """Names of the folders directly under ``root`` (none when it does not exist)."""
     fs, p = _fs(spark, root)

@@ -40,23 +40,13 @@ def write_batch(df: DataFrame, epoch_id: int, root: str, partition_by: list[str]
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    """All committed micro-batches' rows, or None before the first commit."""
-    paths = [f"{root}/{n}" for n in storage.child_folders(spark, root) if storage.is_complete(spark, f"{root}/{n}")]
+    """All committed micro-batches' rows, or None when there are none."""
+    paths = [f"{root}/{n}" for n in storage.child_folders(spark, root) if storage.holds_rows(spark, f"{root}/{n}")]
     if not paths:
         return None
     return spark.read.option("basePath", root).parquet(*paths).drop("batch")
 
 
-def latest_per_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
-    """The last emitted row of every key of an update-mode changelog."""
-    rows = read_batches(spark, root)
-    if rows is None:
-        return None
-    values = [c for c in rows.columns if c not in keys and c != EPOCH]
-    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_v"))
-    return last.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 def run_until_drained(stream: DataFrame, handler, checkpoint: str, output_mode: str = "update") -> None:
     """Run ``stream`` into ``handler`` (a ``foreachBatch`` function) over all data available now.
 

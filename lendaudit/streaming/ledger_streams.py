@@ -1,71 +1,100 @@
 """Running figures kept up to date as ledger rows arrive.
 
-The ledger arrives as a stream in ``created_at`` order.  Exact copies of a
-row (same ``txn_id``) are dropped with state bounded by a watermark on
-``created_at``: a copy carries the same ``created_at`` as its original, so the
-watermark only has to cover how far arrival order may stray from
-``created_at``.  Rows are never dropped for being recorded long after their
-transaction date; that lateness is business data, not arrival order.
-Aggregates are kept per key in the state store and emitted in update mode to
-an idempotent changelog, whose last row per key is the current figure.
+Ledger rows may arrive in any order and at any delay, and a row may be sent
+again in a later micro-batch.  A batch's new rows are those whose ``txn_id`` no
+earlier batch has committed; a re-sent row has its original's ``created_at``,
+so only committed rows of the batch's ``created_at`` range are read for this.
+Each batch commits the ids and the partial figures of its new rows in one
+write, so a replay neither loses nor repeats rows, no row is ever too late, and
+no state is held in memory.  The current figures are the sums of the partial ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendaudit.functions import canon, wide_money, zero_money
 from lendaudit.operators.rules import LATE_PAIRS_SQL, late_pairs, penalty_cover_days
+from lendaudit.sources.schemas import LOAN_TRANSACTIONS
 from lendaudit.streaming import changelog
 
-ARRIVAL_SLACK = "7 days"
 
+@dataclass(frozen=True)
+class RunningFigure:
+    """Sums per key over distinct ledger rows.
+
+    ``measures`` gives the columns to sum from rows with canonical
+    ``txn_type``; ``types`` limits the rows to some types; ``having`` filters
+    the current figures.
+    """
+
+    keys: list[str]
+    measures: Callable[[], dict]
+    types: list[str] | None = None
+    having: str = "true"
 
-def distinct_arrivals(stream: DataFrame, slack: str = ARRIVAL_SLACK) -> DataFrame:
-    """Ledger stream rows once per ``txn_id``, with canonical ``txn_type``."""
-    return (stream.withWatermark("created_at", slack)
-            .dropDuplicatesWithinWatermark(["txn_id"])
-            .withColumn("txn_type", canon("txn_type")))
+    def partial(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("txn_type", canon("txn_type"))
+        if self.types:
+            rows = rows.filter(F.col("txn_type").isin(self.types))
+        return self._sums(rows.select(*self.keys, *[c.alias(n) for n, c in self.measures().items()]))
 
+    def _sums(self, rows: DataFrame) -> DataFrame:
+        types = dict(rows.dtypes)
+        return rows.groupBy(*self.keys).agg(*[
+            (F.sum(n) if types[n] in ("int", "bigint") else wide_money(F.sum(n))).alias(n) for n in self.measures()])
 
-def _sum_of(txn_type: str):
-    return F.sum(F.when(F.col("txn_type") == txn_type, F.col("amount")).otherwise(zero_money()))
+    def current(self, partials: DataFrame) -> DataFrame:
+        return self._sums(partials).filter(self.having)
 
 
-def cashflow_totals_stream(stream: DataFrame) -> DataFrame:
-    """Per loan: running DISBURSEMENT, PASS_THROUGH, REPAYMENT and PENALTY totals."""
-    return distinct_arrivals(stream).groupBy("loan_id").agg(
-        wide_money(_sum_of("DISBURSEMENT")).alias("total_disbursed"),
-        wide_money(_sum_of("PASS_THROUGH")).alias("total_passed_through"),
-        wide_money(_sum_of("REPAYMENT")).alias("total_repaid"),
-        wide_money(_sum_of("PENALTY")).alias("total_penalties"))
+def _of(txn_type: str):
+    return F.when(F.col("txn_type") == txn_type, F.col("amount")).otherwise(zero_money())
 
 
-def duplicate_repayment_alerts_stream(stream: DataFrame) -> DataFrame:
-    """Groups of REPAYMENT rows with one loan, day and amount once they hold two or more rows."""
-    rep = distinct_arrivals(stream).filter(F.col("txn_type") == "REPAYMENT")
-    counts = rep.groupBy("loan_id", "txn_date", "amount").agg(F.count(F.lit(1)).alias("copies"))
-    return counts.filter(F.col("copies") >= 2)
+CASHFLOW_TOTALS = RunningFigure(["loan_id"], lambda: {
+    "total_disbursed": _of("DISBURSEMENT"), "total_passed_through": _of("PASS_THROUGH"),
+    "total_repaid": _of("REPAYMENT"), "total_penalties": _of("PENALTY")})
 
+DUPLICATE_REPAYMENTS = RunningFigure(
+    ["loan_id", "txn_date", "amount"], lambda: {"copies": F.lit(1).cast("bigint")}, ["REPAYMENT"], "copies >= 2")
 
-def intermediary_daily_inflow_stream(stream: DataFrame) -> DataFrame:
-    """Per payee and day: count and total of PASS_THROUGH rows received."""
-    rows = distinct_arrivals(stream).filter(F.col("txn_type") == "PASS_THROUGH")
-    return rows.groupBy("to_company_id", "txn_date").agg(
-        F.count(F.lit(1)).alias("row_count"), wide_money(F.sum("amount")).alias("amount"))
+INTERMEDIARY_DAILY_INFLOW = RunningFigure(
+    ["to_company_id", "txn_date"], lambda: {"row_count": F.lit(1).cast("bigint"), "total": F.col("amount")}, ["PASS_THROUGH"])
 
 
-def run_aggregate(stream_agg: DataFrame, keys: list[str], state_root: str) -> DataFrame:
-    """Drain an update-mode aggregate into its changelog; return the current figure per key."""
-    spark = stream_agg.sparkSession
+def new_rows(batch: DataFrame, epoch_id: int, sink: str) -> DataFrame:
+    """The rows of ``batch``, once each, whose ``txn_id`` no earlier batch has committed to ``sink``."""
+    rows = batch.dropDuplicates(["txn_id"])
+    log = changelog.read_batches(batch.sparkSession, sink)
+    if log is None:
+        return rows
+    low, high = batch.agg(F.min("created_at"), F.max("created_at")).first()
+    seen = log.filter((F.col("kind") == "id") & (F.col(changelog.EPOCH) < epoch_id)
+                      & F.col("created_at").between(F.lit(low), F.lit(high))).select("txn_id")
+    return rows.join(seen, "txn_id", "left_anti")
+
+
+def run_figure(stream: DataFrame, figure: RunningFigure, state_root: str) -> DataFrame:
+    """Drain a stream of ledger rows into the figure's changelog; return the current figures."""
+    spark = stream.sparkSession
     sink = f"{state_root}/changelog"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        changelog.write_batch(batch, epoch_id, sink)
+        rows = new_rows(batch, epoch_id, sink)
+        ids = rows.select(F.lit("id").alias("kind"), "txn_id", "created_at")
+        sums = figure.partial(rows).withColumn("kind", F.lit("sum"))
+        changelog.write_batch(ids.unionByName(sums, allowMissingColumns=True), epoch_id, sink, partition_by=["kind"])
 
-    changelog.run_until_drained(stream_agg, handle, f"{state_root}/checkpoint")
-    return changelog.latest_per_key(spark, sink, keys)
+    changelog.run_until_drained(stream, handle, f"{state_root}/checkpoint", output_mode="append")
+    log = changelog.read_batches(spark, sink)
+    if log is None:
+        return figure.current(figure.partial(spark.createDataFrame([], LOAN_TRANSACTIONS)))
+    return figure.current(log.filter(F.col("kind") == "sum").select(*figure.keys, *figure.measures()))
 
 
 def late_penalty_watch(spark: SparkSession, stream: DataFrame, schedule: DataFrame, state_root: str,

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
+
 from lendaudit.operators import accrual, cashflow, graph, postings, reports, rules
 from lendaudit.operators.findings import purge_recent_findings
 from tests import seed
@@ -93,17 +95,17 @@ def test_r004_three_equal_repayments(spark):
 
 def test_r005_tolerance_and_mid_month_window(spark):
     def acc(interest):
-        return [seed._acc(1, 1, "2025-10-01", "100000.00", interest, "80000.00")]
-    assert run_rule(spark, "r005", [], accruals=acc("1000.50")) == []
-    assert len(run_rule(spark, "r005", [], accruals=acc("1000.51"))) == 1
-    assert len(run_rule(spark, "r005", [], accruals=acc("999.49"))) == 1
-    t = seed.tables(spark, accruals_monthly=acc("1000.51"))
+        return [seed._acc(1, 1, "2025-10-01", "40000.00", interest, "38000.00")]
+    assert run_rule(spark, "r005", [], accruals=acc("300.50")) == []
+    assert len(run_rule(spark, "r005", [], accruals=acc("300.51"))) == 1
+    assert len(run_rule(spark, "r005", [], accruals=acc("299.49"))) == 1
+    t = seed.tables(spark, accruals_monthly=acc("300.51"))
     mid = rules.r005_accrual_mismatch(t["accruals_monthly"], t["loans"], "2025-10-20", "2025-10-25").collect()
     assert len(mid) == 1
 
 
 def test_interest_rounds_half_away_from_zero(spark):
-    loans = [dict(seed.LOANS[0], principal_amount=D("100.50"))]
+    loans = [dict(seed.LOANS[0], principal_amount=D("134.00"))]
     t = seed.tables(spark, loans=loans, accruals_monthly=[], loan_schedule=one_loan_schedule(principal="500.00"))
     row = accrual.accrue_month(t["loans"], t["loan_schedule"], t["accruals_monthly"], "2025-11-01").collect()[0]
     assert (row.interest_accrued, row.closing_principal) == (D("1.01"), D("0.00"))
@@ -118,7 +120,7 @@ def test_upsert_keeps_inactive_rows_and_resets_penalty(spark):
     fresh = accrual.accrue_month(t["loans"], t["loan_schedule"], t["accruals_monthly"], "2025-11-01")
     merged = {r.accrual_id: r for r in accrual.upsert_accruals(t["accruals_monthly"], fresh).collect()}
     assert set(merged) == {1, 2}
-    assert merged[1].penalty_accrued == D("0.00") and merged[1].opening_principal == D("100000.00")
+    assert merged[1].penalty_accrued == D("0.00") and merged[1].opening_principal == D("24000.00")
     assert merged[2].opening_principal == D("1.00")
     again = accrual.upsert_accruals(accrual.upsert_accruals(t["accruals_monthly"], fresh), fresh)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.values()))
@@ -162,7 +164,7 @@ def test_posting_reasons(spark):
         _posting(4, amount=D("-5"), txn_type="FEE", loan_id=99),
         _posting(5, txn_type=" repayment "), _posting(20, txn_type="FEE"), _posting(6, loan_id=None), _posting(7, loan_id=2),
         _posting(8, txn_date=None), _posting(9, from_company_id=77),
-        _posting(10, external_ref="TXN-R-1002-11", loan_id=2), _posting(11, external_ref="txn-r-1002-11", loan_id=2),
+        _posting(10, external_ref="back 2a", loan_id=2), _posting(11, external_ref="BACK 2A", loan_id=2),
         _posting(12, external_ref="NEW-1"), _posting(13, external_ref="new-1"),
         _posting(14, external_ref=None), _posting(15, external_ref=None),
         _posting(16, amount=D("1000000000000.0000")), _posting(17, notes="n" * 256),
@@ -172,6 +174,8 @@ def test_posting_reasons(spark):
     p = spark_frame(spark, feed + [feed[0]], "postings")
     got = {r.seq: r.reason for r in postings.validate_postings(p, t["loans"], t["companies"],
                                                                 t["loan_transactions"]).collect()}
+    with pytest.raises(postings.BadPosting, match="posting 1: Amount must be > 0"):
+        postings.validate_postings(p, t["loans"], t["companies"], t["loan_transactions"], strict=True)
     assert got == {
         1: "Amount must be > 0", 2: "Amount must be > 0", 3: "Amount must be > 0", 4: "Amount must be > 0",
         5: None, 6: "Invalid loan_id", 7: None, 8: "Missing required value", 9: "Invalid company_id",

@@ -6,8 +6,10 @@ import csv
 import glob
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lendaudit.operators.ids import assign_ids
 from lendaudit.plans import defaults as D
 from lendaudit.plans import jobs, storage
 from lendaudit.sources import read_table
@@ -62,7 +64,7 @@ def test_export_reports(spark, scratch_dir):
                                        t["accruals_monthly"], t["audit_findings"], f"{scratch_dir}/f", out,
                                        "2025-10-01", "2026-01-31", "2026-07-01 00:00:00")
     assert {r.report: r.row_count for r in counts.collect()} == {
-        "audit_findings": 13, "cashflow_summary": 3, "schedule_vs_paid": 9, "late_repayments": 1}
+        "audit_findings": 9, "cashflow_summary": 3, "schedule_vs_paid": 6, "late_repayments": 6}
     run = sorted(glob.glob(f"{out}/run-*"))[-1]
     lines = []
     for part in sorted(glob.glob(f"{run}/audit_findings.csv/part-*.csv")):
@@ -71,13 +73,13 @@ def test_export_reports(spark, scratch_dir):
     header = open(sorted(glob.glob(f"{run}/audit_findings.csv/part-*.csv"))[0], encoding="utf-8").readline()
     assert header.strip() == ("finding_id,external_ref,loan_id,rule_code,severity,expected_value,actual_value,"
                               "delta_value,details,created_at")
-    assert [r[4] for r in lines] == ["HIGH"] * 10 + ["MEDIUM"] * 2 + ["LOW"]
-    assert lines[0][8] == "Pass-through shortfall. Disbursed=50000.00, Passed=0.00"
+    assert [r[4] for r in lines] == ["HIGH"] * 5 + ["MEDIUM"] * 3 + ["LOW"]
+    assert lines[0][8] == "Pass-through shortfall. Disbursed=36000.00, Passed=35500.00"
     assert lines[0][9] == "2026-07-01 00:00:00"
     r003 = [r for r in lines if r[3] == "R003"][0]
     assert r003[5:8] == ["", "", ""]
     raw = open(sorted(glob.glob(f"{run}/audit_findings.csv/part-*.csv"))[0], encoding="utf-8").read()
-    assert '"Pass-through shortfall. Disbursed=50000.00, Passed=0.00"' in raw
+    assert '"Pass-through shortfall. Disbursed=36000.00, Passed=35500.00"' in raw
 
 
 def test_empty_report_is_a_header(spark, scratch_dir):
@@ -117,3 +119,18 @@ def test_raw_load_reruns_to_the_same_tables(spark, small_folder, scratch_dir):
     statuses = {r.status for r in spark.read.parquet(storage.current_snapshot(spark, f"{scratch_dir}/loans"))
                 .select("status").distinct().collect()}
     assert statuses <= {"ACTIVE", "CLOSED", "DEFAULT"}
+
+
+def test_repeated_name_is_reported_under_its_column(spark):
+    rows = [dict(seed.COMPANIES[0]), dict(seed.COMPANIES[0], company_id=9)]
+    found = jobs.violation_rows(seed.tables(spark, companies=rows)).filter("problem = 'UNIQUE'").collect()
+    assert sorted(tuple(r) for r in found) == [("companies", 1, "name", "UNIQUE"), ("companies", 9, "name", "UNIQUE")]
+
+
+def test_ids_of_a_large_table_are_distinct_and_in_order(spark):
+    rows = spark.range(0, 120_000, 1, 7).select(F.pmod(F.xxhash64("id"), F.lit(1_000_003)).alias("k"), "id",
+                                               F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    got = assign_ids(rows, "new_id", 500, order_by=["k", "id"], buckets=16)
+    want = F.row_number().over(Window.orderBy("k", "id")) + 500
+    assert got.withColumn("want", want).filter("want != new_id").count() == 0
+    assert got.count() == 120_000

@@ -78,11 +78,11 @@ def test_merge_is_idempotent(spark, small_folder):
 def test_negative_scheduled_principal_follows_the_recurrence(spark):
     from decimal import Decimal as D
     from tests import seed
-    dues = ["30000.00", "80000.00", "-50000.00", "10000.00"]
+    dues = ["9000.00", "20000.00", "-7500.00", "1000.00"]
     sched = [{"schedule_id": k + 1, "loan_id": 1, "due_date": dt.date(2026, k + 1, 5),
               "expected_principal_due": D(v), "expected_interest_due": D("0.00"), "grace_days": 5}
              for k, v in enumerate(dues)]
     t = seed.tables(spark, loan_schedule=sched, accruals_monthly=[])
     rows = accrual.accrue_range(t["loans"], t["loan_schedule"], t["accruals_monthly"], "2026-01-01", "2026-04-01")
     closing = [str(r.closing_principal) for r in rows.filter("loan_id = 1").orderBy("accrual_month").collect()]
-    assert closing == ["70000.00", "0.00", "50000.00", "40000.00"]
+    assert closing == ["15000.00", "0.00", "7500.00", "6500.00"]

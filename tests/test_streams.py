@@ -8,11 +8,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lendaudit.operators import reports
-from lendaudit.plans import jobs
+from lendaudit.plans import jobs, runs
+from lendaudit.plans.oracles import ORACLE_SQL
 from lendaudit.sources import read_table
 from lendaudit.sources.schemas import LOAN_TRANSACTIONS, POSTINGS
 from lendaudit.streaming import ledger_streams, posting_stream
-from tests.helpers import rows_of
+from tests.helpers import duckdb_rows, rows_of
 
 RUN_TS = "2026-07-15 00:00:00"
 
@@ -64,17 +65,27 @@ def test_posting_batch_rerun_never_posts_twice(spark, small_folder, scratch_dir)
     assert min(ids) > txns.agg(F.max("txn_id")).first()[0]
 
 
-def test_cash_totals_stream_counts_each_transaction_once(spark, small_folder, scratch_dir):
+def test_streams_equal_batch_results_on_unsorted_files(spark, small_folder, scratch_dir):
     txns = read_table(spark, small_folder, "loan_transactions")
-    landing = f"{scratch_dir}/ledger"
-    copies = txns.orderBy("created_at").limit(40)
-    split_into_files(txns.unionByName(copies), landing, 5, "created_at")
-    stream = file_stream(spark, landing, LOAN_TRANSACTIONS)
-    got = ledger_streams.run_aggregate(ledger_streams.cashflow_totals_stream(stream), ["loan_id"],
-                                       f"{scratch_dir}/state")
+    # Files in no order of time, with copies of many rows again in later ones.
+    mixed = txns.withColumn("mix", F.xxhash64("txn_id"))
+    landing = f"{scratch_dir}/in/loan_transactions.parquet"
+    mixed.repartition(3, "mix").drop("mix").write.parquet(landing)
+    mixed.where("pmod(mix, 5) = 0").drop("mix").coalesce(2).write.mode("append").parquet(landing)
+    stream = (spark.readStream.schema(LOAN_TRANSACTIONS).option("maxFilesPerTrigger", 1).parquet(landing))
+    got = ledger_streams.run_figure(stream, ledger_streams.CASHFLOW_TOTALS, f"{scratch_dir}/state")
     loans_seen = txns.select("loan_id").distinct()
     batch = reports.cashflow_summary(loans_seen.withColumn("external_ref", F.lit(None).cast("string")), txns)
     assert rows_of(got) == rows_of(batch.drop("external_ref"))
+    for name in ["stream_cashflow_totals", "stream_duplicate_repayment_alerts", "stream_intermediary_daily_inflow"]:
+        assert rows_of(getattr(runs, name)(spark, f"{scratch_dir}/in")) == duckdb_rows(small_folder, ORACLE_SQL[name])
+
+
+def test_streams_without_rows_give_typed_results(spark, scratch_dir):
+    path = f"{scratch_dir}/in/loan_transactions.parquet"
+    spark.createDataFrame([], LOAN_TRANSACTIONS).write.parquet(path)
+    assert runs.stream_cashflow_totals(spark, f"{scratch_dir}/in").count() == 0
+    assert runs.stream_intermediary_daily_inflow(spark, f"{scratch_dir}/in").columns == ["to_company_id", "txn_date", "row_count", "amount"]
 
 
 def test_late_penalty_watch_clears_pairs_with_later_penalties(spark, small_folder, scratch_dir):
