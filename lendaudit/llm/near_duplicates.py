@@ -123,6 +123,23 @@ def _pairs_of_short_lists(postings: DataFrame, classes: DataFrame, matches: int,
             .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).distinct())
 
 
+def _with_central_pivots(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Replace each group's pivot by the member nearest to what most of its members hold.
+
+    A pivot with changes of its own differs in them from everyone, and these
+    common differences would make long lists.
+    """
+    rows = members.join(sets, "id")
+    half = members.groupBy("pivot").agg((F.count(F.lit(1)) / 2).alias("half"))
+    # Fewer than twice the elements of a mean member are held by most.
+    core = (rows.select("pivot", F.explode("set").alias("e")).groupBy("pivot", "e").agg(F.count(F.lit(1)).alias("f"))
+            .join(half, "pivot").where("f > half").groupBy("pivot").agg(F.collect_list("e").alias("core")))
+    apart = F.size("set") + F.size("core") - 2 * F.size(F.array_intersect("set", "core"))
+    best = rows.join(core, "pivot").groupBy("pivot").agg(F.min(F.struct(apart.alias("apart"), "id")).alias("best"))
+    return (members.join(best, "pivot", "left")
+            .select("id", F.coalesce("best.id", "pivot").alias("pivot")).distinct())
+
+
 def _by_difference(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Links of each member with its pivot, and candidate pairs among the members of a pivot.
 
@@ -136,6 +153,7 @@ def _by_difference(members: DataFrame, sets: DataFrame, percent: int) -> tuple[D
     between take part in both.
     """
     slack = (100 - percent) / (100 + percent)
+    members = _with_central_pivots(members, sets)
     pivot = sets.select(F.col("id").alias("pivot"), F.col("set").alias("core"))
     rows = (members.join(sets, "id").join(pivot, "pivot")
             .select("pivot", "id", F.size("set").alias("n"), F.size("core").alias("m"), "set",
@@ -144,22 +162,27 @@ def _by_difference(members: DataFrame, sets: DataFrame, percent: int) -> tuple[D
     links = rows.where("linked AND id != pivot").select(F.col("id").alias("src"), F.col("pivot").alias("dst"))
     reach = F.lit((100 - percent) / percent) * F.greatest("n", "m")
     near = rows.where(F.size("d") <= 0.5 * F.col("m") + reach + 1).select(
-        "pivot", F.lit(True).alias("near"), "id", "linked", F.col("d").alias("e"),
+        "pivot", F.lit(True).alias("near"), "id", "linked", "n", F.col("d").alias("e"),
         (F.size("d") - F.floor((F.size("d") + slack * (F.col("m") - F.col("n"))) / 2 - 1e-9)).alias("prefix"))
     far = rows.where(F.size("d") > 0.5 * F.col("m")).select(
-        "pivot", F.lit(False).alias("near"), "id", "linked", F.col("set").alias("e"),
+        "pivot", F.lit(False).alias("near"), "id", "linked", "n", F.col("set").alias("e"),
         (F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-9) + 1).alias("prefix"))
-    every = near.unionByName(far).select("pivot", "near", "id", "linked", "prefix", F.size("e").alias("size"), F.explode("e").alias("e"))
+    every = near.unionByName(far).withColumn("size", F.size("e")).withColumn("e", F.explode("e"))
     group = ["pivot", "near", "e"]
     # Only elements that a member not linked with the pivot has too can make a pair.
     shared = every.groupBy(*group).agg(F.count(F.lit(1)).alias("f"), F.min("linked").alias("_l")).where("f > 1 AND NOT _l").drop("_l")
-    alone = F.col("prefix") - (F.col("size") - F.size("es"))
-    probes = (every.join(shared, group).groupBy("pivot", "near", "id", "prefix", "size")
+    # Each member's elements from the rarest on; ``rest`` is how many it has from this one on.
+    ranked = (every.join(shared, group).groupBy("pivot", "near", "id", "linked", "n", "size", "prefix")
               .agg(F.sort_array(F.collect_list(F.struct("f", "e"))).alias("es"))
-              .where(alone > 0).select("pivot", "near", F.col("id").alias("src"), F.explode(F.slice("es", F.lit(1), alone.cast("int"))).alias("x"))
-              .select("pivot", "near", "src", F.col("x.e").alias("e")))
-    held = every.where("NOT linked").join(shared, group).select(*group, F.col("id").alias("dst"))
-    pairs = probes.join(held, group).where("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+              .select("pivot", "near", "id", "linked", "n", "size", "prefix", F.size("es").alias("held"), F.posexplode("es").alias("at", "x"))
+              .select("pivot", "near", F.col("x.e").alias("e"), "id", "linked", "n", "size", "prefix", (F.col("held") - F.col("at")).alias("rest")))
+    x, y = ranked.where("size - rest < prefix").alias("x"), ranked.where("NOT linked").alias("y")
+    lengths = F.col("x.n") + F.col("y.n")
+    needed = F.when(F.col("x.near"), (F.col("x.size") + F.col("y.size") - slack * lengths) / 2).otherwise(lengths * (percent / (100 + percent)))
+    # The rarest element that a similar pair shares has enough others after it on both sides.
+    pairs = (x.join(y, [F.col(f"x.{c}") == F.col(f"y.{c}") for c in group]
+                    + [F.col("x.id") != F.col("y.id"), F.least("x.rest", "y.rest") >= needed - 1e-9])
+             .select(F.least("x.id", "y.id").alias("src"), F.greatest("x.id", "y.id").alias("dst")))
     return links, pairs.distinct()
 
 
