@@ -10,7 +10,10 @@ coordinates, but for a chance of one in a million.  Hence:
   ``min_matches - 1`` values, its longest lists, are skipped and only compared later;
 * short lists give pairs, whose matching coordinates are counted and which are
   kept above the threshold;
-* a long list gives no pairs of its own.  Its members are compared with one
+* a long list gives no pairs of its own.  Its members are posted once more, under
+  keys of ``KEY_MINIMA`` further minima each, which parts those that only share
+  a passage.  Short lists of keys give pairs again;
+* members that are still in a long list are near copies of many others.  They are compared with one
   central member, the pivot, and then with each other by their differences from
   the pivot.  Two similar sets must share differences, and those are rare even in a large
   group of near copies, so the lists of differences are short (see ``_by_difference``).
@@ -24,7 +27,7 @@ rows, if any.  Other columns are never read.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +39,9 @@ from lendaudit.operators.graph import connected_components
 
 COORDINATES = 24
 MISS = 1e-6
-#: Longer posting lists are joined by differences from a pivot.
+#: Longer posting lists are split by keys of several minima, and then joined by differences from a pivot.
 SHORT_LIST = 32
+KEY_MINIMA = 5
 
 _U = np.uint64
 
@@ -97,6 +101,27 @@ def shingle_sets(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     return docs.select(key, text).mapInArrow(rows, f"id {kind}, set array<long>")
 
 
+def _keys(sets: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``at``: so many keys for each set that similar ones share a key, but for a chance of ``MISS``."""
+    kind = sets.schema["id"].dataType.simpleString()
+    n = ceil(log(MISS) / log(1 - (percent / 100) ** KEY_MINIMA)) if percent < 100 else 1
+    turns, factors = random_words(n * KEY_MINIMA, 21), random_words(n * KEY_MINIMA, 22) | _U(1)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            at = batch.column(1).offsets.to_numpy()
+            values = batch.column(1).values.to_numpy()[at[0]:at[-1]].view(_U)
+            keys = np.tile(np.arange(n, dtype=_U), (len(batch), 1))
+            for i in range(n * KEY_MINIMA):
+                keys[:, i // KEY_MINIMA] = mix(keys[:, i // KEY_MINIMA] + np.minimum.reduceat((values ^ turns[i]) * factors[i], at[:-1] - at[0]))
+            own = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * n, pa.int32()), pa.array(keys.view(np.int64).ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), own], names=["id", "keys"])
+
+    return sets.where(F.size("set") > 0).select("id", "set").mapInArrow(rows, f"id {kind}, keys array<long>").select("id", F.explode("keys").alias("at"))
+
+
 def _similar(common: Column, a: Column, b: Column, percent: int) -> Column:
     return 100 * common >= percent * (a + b - common)
 
@@ -158,7 +183,10 @@ def _by_difference(members: DataFrame, sets: DataFrame, percent: int) -> tuple[D
     rows = (members.join(sets, "id").join(pivot, "pivot")
             .select("pivot", "id", F.size("set").alias("n"), F.size("core").alias("m"), "set",
                     F.concat(F.array_except("set", "core"), F.array_except("core", "set")).alias("d"))
-            .withColumn("linked", F.size("d") <= F.lit(slack) * (F.col("n") + F.col("m")) + 1e-9).checkpoint())
+            .withColumn("linked", F.size("d") <= F.lit(slack) * (F.col("n") + F.col("m")) + 1e-9)
+            .withColumn("set", F.when(F.size("d") > 0.5 * F.col("m"), F.col("set")))
+            # A large group arrives in one place; its members are spread before their elements are listed.
+            .repartition("id", "pivot").checkpoint())
     links = rows.where("linked AND id != pivot").select(F.col("id").alias("src"), F.col("pivot").alias("dst"))
     reach = F.lit((100 - percent) / percent) * F.greatest("n", "m")
     near = rows.where(F.size("d") <= 0.5 * F.col("m") + reach + 1).select(
@@ -172,9 +200,12 @@ def _by_difference(members: DataFrame, sets: DataFrame, percent: int) -> tuple[D
     # Only elements that a member not linked with the pivot has too can make a pair.
     shared = every.groupBy(*group).agg(F.count(F.lit(1)).alias("f"), F.min("linked").alias("_l")).where("f > 1 AND NOT _l").drop("_l")
     # Each member's elements from the rarest on; ``rest`` is how many it has from this one on.
+    # Linked members look for others only from their prefix, and nobody looks for them.
     ranked = (every.join(shared, group).groupBy("pivot", "near", "id", "linked", "n", "size", "prefix")
-              .agg(F.sort_array(F.collect_list(F.struct("f", "e"))).alias("es"))
-              .select("pivot", "near", "id", "linked", "n", "size", "prefix", F.size("es").alias("held"), F.posexplode("es").alias("at", "x"))
+              .agg(F.sort_array(F.collect_list(F.struct("f", "e"))).alias("es")).withColumn("held", F.size("es"))
+              .withColumn("es", F.when(F.col("linked"), F.slice("es", F.lit(1), F.greatest(F.lit(0), (F.col("prefix") - F.col("size") + F.col("held")).cast("int"))))
+                          .otherwise(F.col("es")))
+              .select("pivot", "near", "id", "linked", "n", "size", "prefix", "held", F.posexplode("es").alias("at", "x"))
               .select("pivot", "near", F.col("x.e").alias("e"), "id", "linked", "n", "size", "prefix", (F.col("held") - F.col("at")).alias("rest")))
     x, y = ranked.where("size - rest < prefix").alias("x"), ranked.where("NOT linked").alias("y")
     lengths = F.col("x.n") + F.col("y.n")
@@ -197,7 +228,11 @@ def links(docs: DataFrame, classes: DataFrame, key: str, text: str, size: int, p
     wanted = pairs.select(F.explode(F.array("src", "dst")).alias("id")).unionByName(members.select("id")).distinct()
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
     sets = shingle_sets(texts, "id", "text", size).checkpoint()
-    starred, more = _by_difference(members, sets, percent)
+    keys = _keys(sets.join(members.select("id").distinct(), "id", "left_semi"), percent).checkpoint()
+    keys = keys.join(keys.groupBy("at").agg(F.count(F.lit(1)).alias("f")).where("f > 1"), "at").checkpoint()
+    pairs = pairs.unionByName(_pairs_of_short_lists(keys, classes, matches, percent))
+    crowded = members.join(keys.where(F.col("f") > SHORT_LIST).select("id").distinct(), "id", "left_semi").checkpoint()
+    starred, more = _by_difference(crowded, sets, percent)
     a, b = sets.toDF("src", "a"), sets.toDF("dst", "b")
     common = F.size(F.array_intersect("a", "b"))
     confirmed = (pairs.unionByName(more).distinct().join(a, "src").join(b, "dst")
