@@ -13,9 +13,9 @@ coordinates, but for a chance of one in a million.  Hence:
 * a long list gives no pairs of its own.  Its members are posted once more, under
   keys of ``KEY_MINIMA`` further minima each, which parts those that only share
   a passage.  Short lists of keys give pairs again;
-* members that are still in a long list are near copies of many others.  They are compared with one
-  central member, the pivot, and then with each other by their differences from
-  the pivot.  Two similar sets must share differences, and those are rare even in a large
+* members of a long list of a key are near copies of many others.  They are compared with the
+  list's pivot, the member that shares its keys with most others, and then with each other by their
+  differences from the pivot.  Two similar sets must share differences, and those are rare even in a large
   group of near copies, so the lists of differences are short (see ``_by_difference``).
 
 Every pair is confirmed on the full sets.  Texts without words are linked with
@@ -134,9 +134,8 @@ def _postings(classes: DataFrame, matches: int) -> DataFrame:
     # A class with too few shared values has no partner; the others skip their longest lists.
     lists = (every.join(shared, "at").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("f", "at"))).alias("lists"))
              .where(F.size("lists") >= matches)
-             .select("id", F.expr("aggregate(lists, 0L, (s, x) -> s + x.f)").alias("central"),
-                     F.explode(F.slice("lists", F.lit(1), F.size("lists") - (matches - 1))).alias("l")))
-    return lists.select("id", "central", "l.at", "l.f")
+             .select("id", F.explode(F.slice("lists", F.lit(1), F.size("lists") - (matches - 1))).alias("l")))
+    return lists.select("id", "l.at", "l.f")
 
 
 def _pairs_of_short_lists(postings: DataFrame, classes: DataFrame, matches: int, percent: int) -> DataFrame:
@@ -148,21 +147,22 @@ def _pairs_of_short_lists(postings: DataFrame, classes: DataFrame, matches: int,
             .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).distinct())
 
 
-def _with_central_pivots(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Replace each group's pivot by the member nearest to what most of its members hold.
+def _with_pivots(keys: DataFrame) -> DataFrame:
+    """``id`` and ``pivot`` of every member of a long list.
 
     A pivot with changes of its own differs in them from everyone, and these
-    common differences would make long lists.
+    common differences would make long lists.  It also has rarer keys, so the
+    member whose keys are the most common is taken.  The lists of one group of
+    near copies have several pivots; each gives way to the most central
+    one that it meets, so that a member is compared once and not under every list.
     """
-    rows = members.join(sets, "id")
-    half = members.groupBy("pivot").agg((F.count(F.lit(1)) / 2).alias("half"))
-    # Fewer than twice the elements of a mean member are held by most.
-    core = (rows.select("pivot", F.explode("set").alias("e")).groupBy("pivot", "e").agg(F.count(F.lit(1)).alias("f"))
-            .join(half, "pivot").where("f > half").groupBy("pivot").agg(F.collect_list("e").alias("core")))
-    apart = F.size("set") + F.size("core") - 2 * F.size(F.array_intersect("set", "core"))
-    best = rows.join(core, "pivot").groupBy("pivot").agg(F.min(F.struct(apart.alias("apart"), "id")).alias("best"))
-    return (members.join(best, "pivot", "left")
-            .select("id", F.coalesce("best.id", "pivot").alias("pivot")).distinct())
+    central = keys.groupBy("id").agg(F.sum("f").alias("central"))
+    long = keys.where(F.col("f") > SHORT_LIST).select("at", "id")
+    pivots = long.join(central, "id").groupBy("at").agg(F.max(F.struct("central", "id")).alias("p"))
+    members = long.join(pivots, "at").select("id", "p").distinct().checkpoint()
+    met = members.groupBy("id").agg(F.max("p").alias("better"))
+    return (members.select("id", F.col("p.id").alias("pivot")).join(met.select(F.col("id").alias("pivot"), "better"), "pivot")
+            .select("id", F.col("better.id").alias("pivot")).distinct().checkpoint())
 
 
 def _by_difference(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -178,7 +178,6 @@ def _by_difference(members: DataFrame, sets: DataFrame, percent: int) -> tuple[D
     between take part in both.
     """
     slack = (100 - percent) / (100 + percent)
-    members = _with_central_pivots(members, sets)
     pivot = sets.select(F.col("id").alias("pivot"), F.col("set").alias("core"))
     rows = (members.join(sets, "id").join(pivot, "pivot")
             .select("pivot", "id", F.size("set").alias("n"), F.size("core").alias("m"), "set",
@@ -222,17 +221,14 @@ def links(docs: DataFrame, classes: DataFrame, key: str, text: str, size: int, p
     matches = min_matches(percent)
     postings = _postings(classes, matches).checkpoint()
     pairs = _pairs_of_short_lists(postings, classes, matches, percent).checkpoint()
-    long = postings.where(F.col("f") > SHORT_LIST)
-    pivots = long.groupBy("at").agg(F.max(F.struct("central", "id")).alias("p")).select("at", F.col("p.id").alias("pivot"))
-    members = long.select("at", "id").join(pivots, "at").select("id", "pivot").distinct().checkpoint()
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("id")).unionByName(members.select("id")).distinct()
+    members = postings.where(F.col("f") > SHORT_LIST).select("id").distinct().checkpoint()
+    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("id")).unionByName(members).distinct()
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
     sets = shingle_sets(texts, "id", "text", size).checkpoint()
-    keys = _keys(sets.join(members.select("id").distinct(), "id", "left_semi"), percent).checkpoint()
+    keys = _keys(sets.join(members, "id", "left_semi"), percent).checkpoint()
     keys = keys.join(keys.groupBy("at").agg(F.count(F.lit(1)).alias("f")).where("f > 1"), "at").checkpoint()
     pairs = pairs.unionByName(_pairs_of_short_lists(keys, classes, matches, percent))
-    crowded = members.join(keys.where(F.col("f") > SHORT_LIST).select("id").distinct(), "id", "left_semi").checkpoint()
-    starred, more = _by_difference(crowded, sets, percent)
+    starred, more = _by_difference(_with_pivots(keys), sets, percent)
     a, b = sets.toDF("src", "a"), sets.toDF("dst", "b")
     common = F.size(F.array_intersect("a", "b"))
     confirmed = (pairs.unionByName(more).distinct().join(a, "src").join(b, "dst")
