@@ -200,12 +200,13 @@ def _by_difference(members: DataFrame, sets: DataFrame, percent: int) -> tuple[D
     shared = every.groupBy(*group).agg(F.count(F.lit(1)).alias("f"), F.min("linked").alias("_l")).where("f > 1 AND NOT _l").drop("_l")
     # Each member's elements from the rarest on; ``rest`` is how many it has from this one on.
     # Linked members look for others only from their prefix, and nobody looks for them.
+    # Both sides of the join below read this, so it is stored once.
     ranked = (every.join(shared, group).groupBy("pivot", "near", "id", "linked", "n", "size", "prefix")
               .agg(F.sort_array(F.collect_list(F.struct("f", "e"))).alias("es")).withColumn("held", F.size("es"))
               .withColumn("es", F.when(F.col("linked"), F.slice("es", F.lit(1), F.greatest(F.lit(0), (F.col("prefix") - F.col("size") + F.col("held")).cast("int"))))
                           .otherwise(F.col("es")))
               .select("pivot", "near", "id", "linked", "n", "size", "prefix", "held", F.posexplode("es").alias("at", "x"))
-              .select("pivot", "near", F.col("x.e").alias("e"), "id", "linked", "n", "size", "prefix", (F.col("held") - F.col("at")).alias("rest")))
+              .select("pivot", "near", F.col("x.e").alias("e"), "id", "linked", "n", "size", "prefix", (F.col("held") - F.col("at")).alias("rest")).checkpoint())
     x, y = ranked.where("size - rest < prefix").alias("x"), ranked.where("NOT linked").alias("y")
     lengths = F.col("x.n") + F.col("y.n")
     needed = F.when(F.col("x.near"), (F.col("x.size") + F.col("y.size") - slack * lengths) / 2).otherwise(lengths * (percent / (100 + percent)))
