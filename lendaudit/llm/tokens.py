@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -25,7 +24,9 @@ GROUP_CHARS = 1 << 20
 JOINED_PIECES = 2000
 
 # Blanks other than single spaces and single line ends, which need the tokenizer's own rules.
-_UNUSUAL_BLANKS = re.compile(r"\s\s|[^\S \n]")
+_UNUSUAL_BLANKS = ["  ", " \n", "\n ", "\n\n", *[c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]]
+#: After a letter or digit, one of these is a piece of its own at a word's end.
+_ENDINGS = frozenset(".,;:!?")
 
 _loaded: dict[str, TokenIds] = {}
 
@@ -39,7 +40,10 @@ class TokenIds:
 
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
-        self.blanks = _role_of_blanks(json.loads(content))
+        config = json.loads(content)
+        self.blanks = _role_of_blanks(config)
+        self.marks = _word_marks(self.tokenizer.get_vocab(), self.blanks, config)
+        self.endings = dict(zip(_ENDINGS, self._encode_whole(list(_ENDINGS))))
         self.inner: dict[str, bytes] = {}  # words after a space
         self.first: dict[str, bytes] = {}  # words at the start of a line, with the line end itself
 
@@ -57,7 +61,7 @@ class TokenIds:
         return out + self._encode_group(group)
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_group(self, texts: list[str]) -> list[bytes]:
         if self.blanks == "unknown":
@@ -65,7 +69,7 @@ class TokenIds:
         if len(self.inner) + len(self.first) > CACHED_PIECES:
             self.inner.clear()
             self.first.clear()
-        unusual = [bool(_UNUSUAL_BLANKS.search(t)) for t in texts]
+        unusual = [any(blank in t for blank in _UNUSUAL_BLANKS) for t in texts]
         usual = [t for t, other in zip(texts, unusual) if not other]
         done = iter(self._without_blanks(usual) if self.blanks == "dropped" else self._with_blanks(usual))
         rest = iter(self._encode_whole([t for t, other in zip(texts, unusual) if other]))
@@ -86,21 +90,39 @@ class TokenIds:
         return [end.join([start[line[0]] + b"".join(map(find, line[1:])) for line in text]) for text in lines]
 
     def _learn(self, words: set[str]) -> None:
-        """Encode words, each after a space, many in one text; the tokens' places tell whose they are."""
+        """Encode unseen words, each as it is after a space."""
         if "" in words:
             self.inner[""] = self._encode_whole([" "])[0]
-        unseen = list(words - {""})
+        ended = [w for w in words if w[-1:] in _ENDINGS and w[-2:-1].lower().isalnum()]
+        unseen = list((words.difference(ended, [""]) | {w[:-1] for w in ended}) - self.inner.keys())
+        if self.blanks == "dropped":  # only words of letters are sure to be one piece, with one mark
+            others = [w for w in unseen if not w.isalpha()]
+            self.inner.update(zip(others, self._encode_whole(others)))
+            unseen = [w for w in unseen if w.isalpha()]
         for i in range(0, len(unseen), JOINED_PIECES):
             part = unseen[i:i + JOINED_PIECES]
-            found = self.tokenizer.encode(" " + " ".join(part), add_special_tokens=False)
-            ids = np.array(found.ids, "<u4")
-            starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(ids))
-            ends = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)) + 1)
-            cuts = np.searchsorted(starts, ends) * 4
-            data, at = ids.tobytes(), 0
-            for word, cut in zip(part, cuts.tolist()):
-                self.inner[word] = data[at:cut]
-                at = cut
+            self.inner.update(zip(part, self._encode_joined(part)))
+        self.inner.update([(w, self.inner[w[:-1]] + self.endings[w[-1]]) for w in ended])
+
+    def _encode_joined(self, words: list[str]) -> list[bytes]:
+        """The ids of each word after a space, from one text of them all; marked ids tell the words apart."""
+        data = self._encode_whole([" " + " ".join(words)])[0]
+        at = np.flatnonzero(self.marks[np.frombuffer(data, "<u4")])
+        if len(at) != len(words):
+            return self._encode_whole([" " + w for w in words])
+        cuts = [*(4 * at).tolist(), len(data)] if self.blanks == "kept" else [0, *(4 * at + 4).tolist()]
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def _word_marks(vocabulary: dict[str, int], blanks: str, config: dict) -> np.ndarray:
+    """Which ids begin a word with its space, where spaces are kept, or else end a word."""
+    marks = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+    suffix = config["model"].get("end_of_word_suffix")
+    if blanks == "kept":
+        marks[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level tokens write a space
+    elif suffix:
+        marks[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+    return marks
 
 
 def _role_of_blanks(config: dict) -> str:
