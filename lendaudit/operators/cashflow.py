@@ -57,14 +57,12 @@ def counterparty_flow_totals(txns: DataFrame) -> DataFrame:
 def company_net_position(companies: DataFrame, txns: DataFrame) -> DataFrame:
     """Each company's money received, paid out and net over the whole ledger.
 
-    Every row contributes an inflow to its payee and an outflow to its payer;
-    the two are stacked and summed in one aggregation.
+    Every row of the ledger gives two moves, an inflow of its payee and an
+    outflow of its payer, which are summed in one aggregation.
     """
-    ledger = distinct_ledger(txns)
-    moves = (ledger.select(F.col("to_company_id").alias("company_id"), F.col("amount").alias("inflow"),
-                           zero_money().alias("outflow"))
-             .unionByName(ledger.select(F.col("from_company_id").alias("company_id"),
-                                        zero_money().alias("inflow"), F.col("amount").alias("outflow"))))
+    moves = distinct_ledger(txns).select(F.inline(F.array(
+        F.struct(F.col("to_company_id").alias("company_id"), F.col("amount").alias("inflow"), zero_money().alias("outflow")),
+        F.struct(F.col("from_company_id").alias("company_id"), zero_money().alias("inflow"), F.col("amount").alias("outflow")))))
     sums = moves.groupBy("company_id").agg(F.sum("inflow").alias("inflow"), F.sum("outflow").alias("outflow"))
     out = companies.select("company_id", "role").join(sums, "company_id", "left")
     out = out.select("company_id", "role", _zero_if_null("inflow").alias("inflow"),
@@ -84,7 +82,7 @@ def posting_lag_by_month(txns: DataFrame, late_after_days: int = 3) -> DataFrame
 
 def pass_through_totals(loans: DataFrame, txns: DataFrame) -> DataFrame:
     """Per loan in ``loans``: disbursed and passed over all dates, 0.00 when none."""
-    totals = loan_cash_totals(txns)
+    totals = loan_cash_totals(txns, types=["DISBURSEMENT", "PASS_THROUGH"])
     out = loans.select("loan_id", "external_ref").join(totals, "loan_id", "left")
     return out.select("loan_id", "external_ref",
                       _zero_if_null("total_disbursed").alias("disbursed"),
@@ -116,7 +114,7 @@ def top_shortfall_loans(loans: DataFrame, txns: DataFrame, top: int = 100) -> Da
 
 def intermediary_pass_through_rate(loans: DataFrame, txns: DataFrame) -> DataFrame:
     """Per intermediary: money disbursed on its loans against money passed through to it."""
-    totals = loan_cash_totals(txns)
+    totals = loan_cash_totals(txns, types=["DISBURSEMENT", "PASS_THROUGH"])
     rows = loans.select("loan_id", "intermediary_company_id").join(totals, "loan_id", "left")
     agg = rows.groupBy("intermediary_company_id").agg(
         F.count(F.lit(1)).alias("loans"),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendaudit.functions import canon, date_lit, month_start, timestamp_lit, utc_date, wide_money
+from lendaudit.functions import canon, date_lit, month_start, parse_utc, timestamp_lit, utc_date, wide_money
 from lendaudit.operators.ids import assign_ids
 from lendaudit.operators.rules import RULES
 from lendaudit.sources.schemas import AUDIT_FINDINGS
@@ -61,7 +61,11 @@ def findings_run_diff(findings: DataFrame, previous_day: Day, current_day: Day)
     instead of a full outer join.
     """
     day = utc_date("created_at")
-    rows = (findings.filter(day.isin(date_lit(previous_day), date_lit(current_day)))
+    wanted = F.lit(False)
+    for d in (previous_day, current_day):  # ranges of the stored column, which reach the scan
+        start = parse_utc(str(d))
+        wanted = wanted | F.col("created_at").between(timestamp_lit(start), timestamp_lit(start + dt.timedelta(days=1)))
+    rows = (findings.filter(wanted & day.isin(date_lit(previous_day), date_lit(current_day)))
             .select("loan_id", "rule_code", "details", (day == date_lit(current_day)).alias("_cur")))
     agg = rows.groupBy("loan_id", "rule_code", "details").agg(
         F.max(F.col("_cur").cast("int")).alias("_on_cur"), F.min(F.col("_cur").cast("int")).alias("_on_prev_only"))

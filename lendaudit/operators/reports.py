@@ -21,14 +21,15 @@ def _typed_sum(txn_type: str) -> Column:
     return F.sum(F.when(F.col("txn_type") == txn_type, F.col("amount")))
 
 
-def loan_cash_totals(txns: DataFrame) -> DataFrame:
-    """Per loan of the ledger: the four totals by type (null when a type has no rows).
+def loan_cash_totals(txns: DataFrame, types: list[str] | None = None) -> DataFrame:
+    """Per loan of the ledger: the totals by type (null when a type has no rows), of all four or of ``types``.
 
     One aggregation with conditional sums; it combines map-side, so a loan
     with many rows costs one row per task in the shuffle.
     """
-    ledger = distinct_ledger(txns)
-    return ledger.groupBy("loan_id").agg(*[_typed_sum(t).alias(name) for t, name in CASH_KINDS])
+    kinds = [(t, name) for t, name in CASH_KINDS if types is None or t in types]
+    ledger = distinct_ledger(txns, types=[t for t, _ in kinds])
+    return ledger.groupBy("loan_id").agg(*[_typed_sum(t).alias(name) for t, name in kinds])
 
 
 def cashflow_summary(loans: DataFrame, txns: DataFrame) -> DataFrame:

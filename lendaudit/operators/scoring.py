@@ -20,7 +20,7 @@ from lendaudit.functions import canon, date_lit, utc_date
 from lendaudit.operators.cashflow import DIRECTIONS
 from lendaudit.operators.ledger import distinct_ledger
 from lendaudit.operators.settlement import instalment_settlement
-from lendaudit.operators.skew import balanced_join
+from lendaudit.operators.skew import balanced_join, hot_keys
 
 RISK_FEATURES = ["log_principal", "rate", "term", "paid_ratio", "n_repayments", "n_penalties",
                  "short_instalments", "days_since_last_repayment", "pass_ratio", "late_instalments"]
@@ -103,7 +103,7 @@ def default_risk_scores(loans: DataFrame, schedule: DataFrame, txns: DataFrame,
     ``holdout_mod``; the multiples are held out for evaluation.  Returns
     ``loan_id, score`` with the predicted probability of default.
     """
-    feats = default_risk_features(loans, schedule, txns)
+    feats = default_risk_features(loans, schedule, txns).checkpoint()  # read to fit and again to score
     train = feats.filter(F.col("label").isNotNull() & (F.col("loan_id") % holdout_mod != 0))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw"),
@@ -116,49 +116,64 @@ def default_risk_scores(loans: DataFrame, schedule: DataFrame, txns: DataFrame,
 
 
 DELAY_FEATURES = ["grace", "rate", "log_principal", "term", "instalment_no", "history_mean", "history_max",
-                  "history_n", "last_days_late"]
+                  "unsettled", "last_days_late"]
 
 
 def delay_features(loans: DataFrame, schedule: DataFrame, txns: DataFrame, as_of: dt.date) -> DataFrame:
     """Per instalment: its terms and the loan's settlement history known before it.
 
-    History counts only instalments settled on or before ``as_of`` and, for a
-    past instalment, only those ordered before it, so training rows see no
-    more than a forecast would.  Adds ``days_late`` (the target) and
-    ``upcoming`` (due after ``as_of``).
+    History counts only instalments due and settled before the row's own due
+    date, and settled on or before ``as_of``, so training rows see no more
+    than a forecast would.  ``unsettled`` counts the earlier instalments that
+    were due by then and still open.  Adds ``days_late`` (the target) and ``upcoming``
+    (due after ``as_of``).
+
+    Each instalment gives two marks on its loan's time line: one at its due
+    date, and one from which on its outcome is known.  A sorted pass per loan
+    then reads the history off at every due date.
     """
     s = instalment_settlement(loans, schedule, txns)
     known = F.when(F.col("settled_date") <= date_lit(as_of), F.col("days_late").cast("double"))
     w = Window.partitionBy("loan_id").orderBy("due_date", "schedule_id")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("loan_id").orderBy("_day", "_told", "schedule_id").rowsBetween(Window.unboundedPreceding, -1)
+    due = F.struct(F.col("due_date").alias("_day"), F.lit(False).alias("_told"), F.lit(None).cast("double").alias("_past"))
+    told = F.struct(F.greatest("due_date", "settled_date").alias("_day"), F.lit(True).alias("_told"), F.col("_known").alias("_past"))
     rows = (s.join(schedule.select("schedule_id", "grace_days"), "schedule_id")
             .join(loans.select("loan_id", "principal_amount", "interest_rate_annual", "term_months"), "loan_id")
             .withColumn("_known", known)
             .withColumn("instalment_no", F.row_number().over(w).cast("double"))
-            .withColumn("history_mean", F.coalesce(F.avg("_known").over(before), F.lit(0.0)))
-            .withColumn("history_max", F.coalesce(F.max("_known").over(before), F.lit(0.0)))
-            .withColumn("history_n", F.count("_known").over(before).cast("double"))
-            .withColumn("last_days_late", F.coalesce(F.last("_known", ignorenulls=True).over(before), F.lit(0.0))))
+            .select("*", F.inline(F.when(F.col("_known").isNull(), F.array(due)).otherwise(F.array(due, told))))
+            .withColumn("history_mean", F.coalesce(F.avg("_past").over(before), F.lit(0.0)))
+            .withColumn("history_max", F.coalesce(F.max("_past").over(before), F.lit(0.0)))
+            .withColumn("history_n", F.count("_past").over(before).cast("double"))
+            .withColumn("last_days_late", F.coalesce(F.last("_past", ignorenulls=True).over(before), F.lit(0.0)))
+            .withColumn("unsettled", F.count(F.when(~F.col("_told") & (F.col("due_date") <= date_lit(as_of)), True)).over(before)
+                        - F.col("history_n"))
+            .where(~F.col("_told")))
     return rows.select(
         "schedule_id", "loan_id", "due_date",
         F.col("grace_days").cast("double").alias("grace"),
         F.col("interest_rate_annual").cast("double").alias("rate"),
         F.log1p(F.col("principal_amount").cast("double")).alias("log_principal"),
         F.col("term_months").cast("double").alias("term"),
-        "instalment_no", "history_mean", "history_max", "history_n", "last_days_late",
+        "instalment_no", "history_mean", "history_max", "history_n", "unsettled", "last_days_late",
         F.col("_known").alias("days_late"),
         (F.col("due_date") > date_lit(as_of)).alias("upcoming"))
 
 
-def repayment_delay_forecast(loans: DataFrame, schedule: DataFrame, txns: DataFrame, as_of: dt.date) -> DataFrame:
+def repayment_delay_forecast(loans: DataFrame, schedule: DataFrame, txns: DataFrame, as_of: dt.date,
+                             settling_days: int = 60) -> DataFrame:
     """Days after its due date each upcoming instalment is expected to be paid.
 
     Gradient-boosted trees learn days late from instalments settled by
-    ``as_of``; every instalment due after ``as_of`` is then forecast.
+    ``as_of``; every instalment due after ``as_of`` is then forecast.  Of the
+    instalments due in the last ``settling_days`` only the early payers are
+    settled yet, so these don't train the model.
     Returns ``schedule_id, loan_id, due_date, predicted_days_late``.
     """
-    feats = delay_features(loans, schedule, txns, as_of)
-    train = feats.filter(~F.col("upcoming") & F.col("days_late").isNotNull())
+    feats = delay_features(loans, schedule, txns, as_of).checkpoint()  # read to fit and again to forecast
+    settled = F.col("days_late").isNotNull() & (F.col("due_date") <= date_lit(as_of - dt.timedelta(days=settling_days)))
+    train = feats.filter(settled)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=DELAY_FEATURES, outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="days_late", maxIter=30, maxDepth=4, seed=7),
@@ -168,16 +183,21 @@ def repayment_delay_forecast(loans: DataFrame, schedule: DataFrame, txns: DataFr
             .select("schedule_id", "loan_id", "due_date", F.col("prediction").alias("predicted_days_late")))
 
 
-def transaction_anomaly_scores(loans: DataFrame, txns: DataFrame, target_tasks: int | None = None) -> DataFrame:
-    """How unusual each ledger row is against its own loan's rows of the same type.
+def transaction_anomaly_scores(loans: DataFrame, schedule: DataFrame, txns: DataFrame,
+                               target_tasks: int | None = None) -> DataFrame:
+    """How unusual each ledger row is against its loan's terms and its rows of the same type.
 
     ``amount_z`` and ``lag_z`` are absolute z-scores of the amount and of the
     recording delay (days from transaction date to recording) among the
     loan's rows of that type; ``party_mismatch`` is 1 when payer or payee is
     not the loan's party for the type; ``pair_share`` is the share of those
-    rows with the same payer and payee.  ``score`` grows from 0 towards 1 with
-    all four.  Statistics are aggregated per (loan, type) and joined back to
-    the rows with a balanced join.
+    rows with the same payer and payee.  ``amount_off`` compares the amount
+    with what the loan's terms ask for: the principal for disbursements and
+    pass-throughs, the largest instalment for repayments.  It is the
+    natural logarithm of their ratio, and 0 for smaller amounts, since money
+    often moves in parts, or where there is nothing to compare.
+    ``score`` grows from 0 towards 1 with all five.  Statistics are aggregated
+    per (loan, type) and joined back to the rows with a balanced join.
     """
     rows = distinct_ledger(txns).withColumn("lag", F.datediff(utc_date("created_at"), F.col("txn_date")).cast("double"))
     key = ["loan_id", "txn_type"]
@@ -186,14 +206,19 @@ def transaction_anomaly_scores(loans: DataFrame, txns: DataFrame, target_tasks:
         F.stddev_pop(F.col("amount").cast("double")).alias("amount_sd"),
         F.avg("lag").alias("lag_mean"), F.stddev_pop("lag").alias("lag_sd"))
     pairs = rows.groupBy(*key, "from_company_id", "to_company_id").agg(F.count(F.lit(1)).alias("pair_n"))
-    parties = loans.select("loan_id", "lender_company_id", "borrower_company_id", "intermediary_company_id")
+    instalments = schedule.groupBy("loan_id").agg(
+        F.max(F.col("expected_principal_due") + F.col("expected_interest_due")).alias("instalment"))
+    terms = loans.select("loan_id", "lender_company_id", "borrower_company_id", "intermediary_company_id",
+                         "principal_amount").join(instalments, "loan_id", "left")
+    pair_key = key + ["from_company_id", "to_company_id"]
+    # Copies of a row hardly change which keys are hot, so these are counted on the ledger as stored.
+    stored = txns.select("loan_id", canon("txn_type").alias("txn_type"), "from_company_id", "to_company_id")
     joined = balanced_join(rows.select("txn_id", "loan_id", "txn_type", "from_company_id", "to_company_id",
                                        "amount", "lag"),
-                           stats.join(parties, "loan_id", "left"), key, how="left",
-                           spread=F.xxhash64("txn_id"), target_tasks=target_tasks)
-    pair_key = key + ["from_company_id", "to_company_id"]
+                           stats.join(terms, "loan_id", "left"), key, how="left",
+                           spread=F.xxhash64("txn_id"), hot=hot_keys(stored, key, target_tasks))
     joined = balanced_join(joined, pairs, pair_key, how="left", spread=F.xxhash64("txn_id"),
-                           target_tasks=target_tasks)
+                           hot=hot_keys(stored, pair_key, target_tasks))
     exp_from = F.coalesce(*[F.when(F.col("txn_type") == t, F.col(a)) for t, (a, _) in DIRECTIONS.items()])
     exp_to = F.coalesce(*[F.when(F.col("txn_type") == t, F.col(b)) for t, (_, b) in DIRECTIONS.items()])
 
@@ -202,10 +227,13 @@ def transaction_anomaly_scores(loans: DataFrame, txns: DataFrame, target_tasks:
 
     mismatch = F.when(exp_from.isNotNull() & (~F.col("from_company_id").eqNullSafe(exp_from)
                                               | ~F.col("to_company_id").eqNullSafe(exp_to)), 1).otherwise(0)
-    out = joined.select("txn_id", "loan_id", "txn_type",
+    asked = F.when(F.col("txn_type").isin("DISBURSEMENT", "PASS_THROUGH"), F.col("principal_amount")).when(
+        F.col("txn_type") == "REPAYMENT", F.col("instalment")).cast("double")
+    off = F.when((asked > 0) & (F.col("amount") > 0), F.greatest(F.log(F.col("amount").cast("double") / asked), F.lit(0.0))).otherwise(0.0)
+    out = joined.select("txn_id", "loan_id", "txn_type", off.alias("amount_off"),
                         z("amount", "amount_mean", "amount_sd").alias("amount_z"),
                         z("lag", "lag_mean", "lag_sd").alias("lag_z"),
                         mismatch.alias("party_mismatch"),
                         (F.col("pair_n") / F.col("n")).alias("pair_share"))
-    weight = F.col("amount_z") + F.col("lag_z") + 3 * F.col("party_mismatch") + 2 * (1 - F.col("pair_share"))
+    weight = 4 * F.col("amount_off") + F.col("amount_z") + F.col("lag_z") + 3 * F.col("party_mismatch") + 2 * (1 - F.col("pair_share"))
     return out.withColumn("score", 1 - 1 / (1 + weight / 3))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendaudit.functions import canon, month_start, timestamp_lit, wide_money
+from lendaudit.functions import canon, date_lit, month_start, timestamp_lit, wide_money
 from lendaudit.operators import accrual, findings, postings, quality, reports, rules
 from lendaudit.operators.ledger import LEDGER_COLUMNS, distinct_ledger
 from lendaudit.operators.skew import balanced_join
@@ -324,11 +324,13 @@ def write_ledger_months(txns: DataFrame, table_path: str, months: list[Day] | No
     several tasks of about the advisory size and merges small ones, so no
     single task writes a whole month.
     """
-    df = ledger_by_month(txns)
-    if months is not None:
-        from lendaudit.functions import date_lit
-        df = df.filter(F.col("txn_month").isin(*[month_start(date_lit(m)) for m in months]))
-    (df.hint("rebalance", "txn_month").write.mode("overwrite")
+    if months is not None:  # date ranges reach the scan, so only these months' rows are read and de-duplicated
+        wanted = F.lit(False)
+        for m in months:
+            first = month_start(date_lit(m))
+            wanted = wanted | ((F.col("txn_date") >= first) & (F.col("txn_date") < F.add_months(first, 1)))
+        txns = txns.filter(wanted)
+    (ledger_by_month(txns).hint("rebalance", "txn_month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("txn_month").parquet(table_path))
 
 

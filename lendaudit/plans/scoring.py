@@ -24,5 +24,5 @@ def repayment_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    loans, txns = _t(spark, folder, "loans", "loan_transactions")
-    return scoring.transaction_anomaly_scores(loans, txns)
+    loans, sched, txns = _t(spark, folder, "loans", "loan_schedule", "loan_transactions")
+    return scoring.transaction_anomaly_scores(loans, sched, txns)
