@@ -8,12 +8,14 @@ template that leaves that part open.  Two lines of one node with all their
 differences in one part thus share a template, whatever order they come in.
 
 A template that stands in at least ``min_docs`` documents is boilerplate,
-and its lines are dropped.  A document made mostly of such lines is a copy
-of others rather than a carrier of boilerplate; it keeps all its lines, for
-near-duplicate removal to judge.  Lines of fewer than ``MIN_TOKENS`` tokens recur by chance and stay.
-
-Null texts stay null and empty ones empty.  Repeated rows count as documents of
-their own.  Other columns are kept as they are.
+and its lines are dropped.  Near copies of one document count once, so what only they share
+stays, for near-duplicate removal to judge.  They are told by sketches of their
+shingles, each text being compared with the first and last of those that share a line with it.
+A text that stands nearly whole in another one keeps its lines too, so that they do
+not vanish from both.  Lines of fewer than ``MIN_TOKENS`` tokens recur by chance and stay.
+
+Null texts stay null and empty ones empty.  Repeated rows are copies like any others.
+Other columns are kept as they are.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendaudit.llm.text import TextBlock, blocks, mix
+from lendaudit.llm.text import TextBlock, blocks, mix, shingles, text_of
+from lendaudit.operators.graph import connected_components
+from lendaudit.operators.skew import balanced_join
 
 MIN_TOKENS = 4
 LEADING = 2
@@ -33,7 +37,12 @@ STRETCHES = 2
 MIN_DOCS = 5
 #: Lines shorter than this have no room for an open stretch beside their leading tokens.
 OPEN_FROM = 10
-MOSTLY = 0.7
+#: Near copies share 80 percent of their five-word shingles; sketches tell this to within a few percent.
+SHINGLE_WORDS = 5
+SKETCH = 256
+ALIKE = 0.75
+#: A text stands nearly whole in another one that has this share of its words in common lines.
+WHOLE = 0.9
 
 _U = np.uint64
 _DIGITS = np.zeros(256, bool)
@@ -94,14 +103,55 @@ def line_templates(docs: DataFrame, text: str = "text") -> DataFrame:
             .mapInArrow(rows, "hash long, line int, n_words int, text_words long, template long, first int"))
 
 
+def sketches(column: pa.Array) -> np.ndarray:
+    """Per text, the least shingle hash of each of ``SKETCH`` classes in 16 bits, or 0 for an empty class."""
+    out = np.zeros((len(column), SKETCH), np.uint16)
+    for a, b in blocks(column):
+        values, at = shingles(*TextBlock(column.slice(a, b - a), lower=True).words(), SHINGLE_WORDS)
+        place = (text_of(at) + a) * SKETCH + (values >> _U(56)).astype(np.int64)
+        least = np.full(len(column) * SKETCH, ~_U(0)) if len(values) else np.zeros(0, _U)
+        np.minimum.at(least, place, values & _U((1 << 56) - 1))
+        found = np.unique(place)
+        out.ravel()[found] = np.maximum(mix(least[found]) >> _U(48), _U(1))
+    return out
+
+
+def near_copies(docs: DataFrame, pairs: DataFrame, text: str) -> DataFrame:
+    """Texts (``node``) that are near copies of others by the given ``pairs`` of hashes, and their ``component``."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [row.tobytes() for row in sketches(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["hash", "sketch"])
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, SKETCH) for i in (2, 3))
+            same = ((a == b) & (a > 0)).sum(1) >= ALIKE * ((a > 0) | (b > 0)).sum(1)
+            yield batch.filter(pa.array(same)).select(["hash", "other"])
+
+    known = (docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("hash"), text).mapInArrow(sketch, "hash long, sketch binary")
+             .groupBy("hash").agg(F.min("sketch").alias("sketch")).join(pairs.select("hash").distinct(), "hash", "left_semi").checkpoint())
+    both = balanced_join(pairs.join(known, "hash"), known.select(F.col("hash").alias("other"), F.col("sketch").alias("others")), ["other"])
+    links = both.select("hash", "other", "sketch", "others").mapInArrow(alike, "hash long, other long").checkpoint()
+    return connected_components(links, "hash", "other")
+
+
 def recurring_lines(docs: DataFrame, text: str = "text", min_docs: int = MIN_DOCS) -> DataFrame:
     """Per text that carries boilerplate: ``hash`` of the text and the sorted numbers of its ``lines`` to drop."""
     lines = line_templates(docs, text)
-    common = lines.groupBy("template").agg(F.sum("first").alias("_docs")).where(F.col("_docs") >= min_docs).select("template")
-    return (lines.select("hash", "line", "n_words", "text_words", "template").join(common, "template")
-            .groupBy("hash", "line").agg(F.max("n_words").alias("n"), F.max("text_words").alias("all"))
-            .groupBy("hash").agg(F.sort_array(F.collect_list("line")).alias("lines"), F.sum("n").alias("n"), F.max("all").alias("all"))
-            .where(F.col("n") <= MOSTLY * F.col("all")).select("hash", "lines"))
+    enough = F.col("docs") >= min_docs
+    common = (lines.groupBy("template").agg(F.sum("first").alias("docs"), F.max("n_words").alias("n"), F.min("hash").alias("a"), F.max("hash").alias("b"))
+              .where((F.col("a") < F.col("b")) & enough).select("template", "a", "b"))
+    shared = (lines.select("hash", "line", F.col("n_words").alias("n"), F.col("text_words").alias("all"), "template")
+              .join(common, "template").distinct().checkpoint())
+    partners = shared.withColumn("other", F.explode(F.array("a", "b"))).where("other != hash")
+    copies = near_copies(docs, partners.select("hash", "other").distinct(), text).withColumnRenamed("node", "hash")
+    recurring = (shared.join(copies, "hash", "left").select("template", "n", F.coalesce("component", "hash").alias("document")).distinct()
+                 .groupBy("template").agg(F.count("document").alias("docs"), F.max("n").alias("n")).where(enough).select("template").checkpoint())
+    whole = (partners.join(recurring, "template").select("hash", "other", "line", "n", "all").distinct()
+             .groupBy("hash", "other").agg(F.sum("n").alias("n"), F.max("all").alias("all")).where(F.col("n") >= WHOLE * F.col("all")))
+    return (shared.join(recurring, "template").join(whole, "hash", "left_anti")
+            .groupBy("hash").agg(F.sort_array(F.collect_set("line")).alias("lines")))
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", min_docs: int = MIN_DOCS) -> DataFrame:

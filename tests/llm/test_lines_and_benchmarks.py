@@ -27,6 +27,21 @@ def test_recurring_lines_go_and_the_rest_stays(spark):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def one_line(n, seed):
+    return words(n, seed).replace("\n", " ")
+
+
+def test_a_shared_passage_goes_though_it_is_most_of_each_text(spark):
+    passage = one_line(60, 900)
+    own = [one_line(20, 910 + i) for i in range(7)]
+    near = [one_line(30, 930 + i) for i in range(8)]
+    copies = ["\n".join([*near, one_line(12, 950 + i)]) for i in range(6)]
+    docs = table(spark, [f"{passage}\n{o}" for o in own] + copies)
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert [got[i + 1] for i in range(7)] == own
+    assert [got[i + 8] for i in range(6)] == copies
+
+
 def test_passages_are_found_wherever_they_start(spark):
     items = [words(n, 7000 + n) for n in range(8, 60)] + [words(400, 7999)]
     benchmark = spark.createDataFrame([*enumerate(items), (900, None), (901, ""), (902, "of the"), (903, items[5])], "item_id long, text string")
