@@ -7,8 +7,8 @@ of the line is cut into ``STRETCHES`` parts, and for each part there is a
 template that leaves that part open.  Two lines of one node with all their
 differences in one part thus share a template, whatever order they come in.
 
-A template that stands in at least ``min_docs`` documents is boilerplate,
-and its lines are dropped.  Near copies of one document count once, so what only they share
+A template that stands in at least ``min_docs`` documents is boilerplate, as is one of
+``LONG`` tokens or more in two documents, and its lines are dropped.  Near copies of one document count once, so what only they share
 stays, for near-duplicate removal to judge.  They are told by sketches of their
 shingles, each text being compared with the first and last of those that share a line with it.
 A text that stands nearly whole in another one keeps its lines too, so that they do
@@ -35,6 +35,8 @@ MIN_TOKENS = 4
 LEADING = 2
 STRETCHES = 2
 MIN_DOCS = 5
+#: Lines from this many tokens on cannot recur by chance, and are boilerplate from the second document on.
+LONG = 20
 #: Lines shorter than this have no room for an open stretch beside their leading tokens.
 OPEN_FROM = 10
 #: Near copies share 80 percent of their five-word shingles; sketches tell this to within a few percent.
@@ -139,7 +141,7 @@ def near_copies(docs: DataFrame, pairs: DataFrame, text: str) -> DataFrame:
 def recurring_lines(docs: DataFrame, text: str = "text", min_docs: int = MIN_DOCS) -> DataFrame:
     """Per text that carries boilerplate: ``hash`` of the text and the sorted numbers of its ``lines`` to drop."""
     lines = line_templates(docs, text)
-    enough = F.col("docs") >= min_docs
+    enough = F.col("docs") >= F.when(F.col("n") >= LONG, 2).otherwise(min_docs)
     common = (lines.groupBy("template").agg(F.sum("first").alias("docs"), F.max("n_words").alias("n"), F.min("hash").alias("a"), F.max("hash").alias("b"))
               .where((F.col("a") < F.col("b")) & enough).select("template", "a", "b"))
     shared = (lines.select("hash", "line", F.col("n_words").alias("n"), F.col("text_words").alias("all"), "template")

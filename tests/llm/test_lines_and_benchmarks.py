@@ -42,6 +42,17 @@ def test_a_shared_passage_goes_though_it_is_most_of_each_text(spark):
     assert [got[i + 8] for i in range(6)] == copies
 
 
+def test_a_long_line_recurs_from_the_second_document_on(spark):
+    passage, short = one_line(55, 800), one_line(12, 801)
+    own = [one_line(200, 810 + i) for i in range(2)]
+    near = [one_line(40, 830 + i) for i in range(8)]
+    copies = ["\n".join([*near, one_line(12, 850 + i)]) for i in range(2)]
+    docs = table(spark, [f"{o}\n{passage}\n{short}" for o in own] + copies + [passage])
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert [got[i + 1] for i in range(2)] == [f"{o}\n{short}" for o in own]
+    assert [got[i + 3] for i in range(2)] == copies and got[5] == passage
+
+
 def test_passages_are_found_wherever_they_start(spark):
     items = [words(n, 7000 + n) for n in range(8, 60)] + [words(400, 7999)]
     benchmark = spark.createDataFrame([*enumerate(items), (900, None), (901, ""), (902, "of the"), (903, items[5])], "item_id long, text string")
