@@ -9,7 +9,8 @@ least ``MIN_CONTAINED`` of the notice's shingles.
 
 A window can only agree with a notice in a band if it holds the shingle that is
 the notice's minimum there, so texts that hold none of these few shingles are never cut into
-windows.  Words are runs of a-z and 0-9 in lower case.  Null and empty texts match nothing.
+windows.  License tags (SPDX-License-Identifier) are read as they stand, with every license
+of their expression.  Words are runs of a-z and 0-9 in lower case.  Null and empty texts match nothing.
 Rows that repeat an id are reported together.  Only built-in functions are used.
 """
 
@@ -38,7 +39,40 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "Licensed under CC0 1.0 Universal"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", "for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED AS IS"),
+    ("EPL-1.0", "are made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "are made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "are made available under the terms of the Eclipse Public License v. 2.0"),
+    ("EPL-2.0", "are made available under the terms of the Eclipse Public License v2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("Zlib", "In no event will the authors be held liable for any damages arising from the use of this software"),
+    # The titles that head the full texts.
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED"),
 ]
+# The part of the GNU headers that tells the licenses and their versions apart.
+NOTICES += [(f"{short}-{version if '.' in version else version + '.0'}",
+             f"terms of the GNU {name} Public License as published by the Free Software Foundation, either version {version} of the License")
+            for short, name, versions in [("GPL", "General", "23"), ("LGPL", "Lesser General", ["2.1", "3"]), ("AGPL", "Affero General", "3")]
+            for version in versions]
+NOTICES += [(f"CC-{short}-{version[:3]}", f"licensed under {article} Creative Commons {name} {version} License")
+            for short, name in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                                ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                                ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
+            for version in ["4.0 International", "3.0 Unported"] for article in ["a", "the"]]
+
+_TAG = r"(?i)\bSPDX-License-Identifier:"
+_EXPRESSION = r"^[ \t]*(\(*[A-Za-z0-9.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9.+-]+\)*)*)"
 
 
 def _shingles(text: Column) -> Column:
@@ -67,6 +101,20 @@ def _windows(size: int) -> Column:
         F.slice("all", F.greatest(i - step, F.lit(1)), size + 2 * step).alias("near")))
 
 
+def _tags(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Every license of every license tag, with the place of the tag's first word."""
+    def n_words(part: Column, i: Column) -> Column:
+        # A later part follows a colon; the split leaves an empty string at each end that is not a word's.
+        return F.size(F.split(F.lower(F.when(i == 0, part).otherwise(F.concat(F.lit(":"), part))), "[^a-z0-9]+")) - F.when(i == 0, 1).otherwise(2)
+
+    names = F.split(F.regexp_replace(F.regexp_extract("part", _EXPRESSION, 1), r"[ \t]WITH[ \t]+[^ \t)]+", ""), r"[() \t]+(?:(?:AND|OR)[() \t]+)?")
+    before = F.aggregate(F.slice("sizes", 1, F.col("i")), F.lit(0), lambda a, n: a + n) + 3 * (F.col("i") - 1)
+    return (docs.where(F.col(text).rlike(_TAG)).select(F.col(key).alias("id"), F.split(text, _TAG).alias("parts"))
+            .select("id", F.transform("parts", n_words).alias("sizes"), F.posexplode("parts").alias("i", "part")).where("i > 0")
+            .select("id", F.explode(names).alias("license"), (before + 1).alias("at"))
+            .withColumn("license", F.regexp_replace("license", r"\.+$", "")).where("license != ''"))
+
+
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document and license: ``key``, ``license``, the ``first_word`` of its best notice and how much is ``contained``."""
     spark = docs.sparkSession
@@ -91,6 +139,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, key
     contained = F.size(F.array_intersect("own", "near")) / F.size(F.array_distinct("own"))
     return (windows.select("size", "id", "at", "near", F.posexplode(_minima(F.col("window"))).alias("band", "low"))
             .join(F.broadcast(bands), ["size", "band", "low"]).withColumn("contained", contained)
-            .where(F.col("contained") >= MIN_CONTAINED)
+            .where(F.col("contained") >= MIN_CONTAINED).select("id", "license", "at", "contained")
+            .unionByName(_tags(docs, key, text).withColumn("contained", F.lit(1.0)))
             .groupBy("id", "license").agg(F.max(F.struct("contained", (-F.col("at")).alias("at"))).alias("best"))
             .select(F.col("id").alias(key), "license", (-F.col("best.at") - 1).alias("first_word"), F.col("best.contained").alias("contained")))

@@ -40,3 +40,28 @@ def test_notices_are_found_in_long_texts(spark):
     assert exact == {(i + 1, name) for i, (name, _) in enumerate(NOTICES)}
     assert {r.doc_id for r in found} <= set(range(1, len(NOTICES) + 1))
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_official_wordings_and_tags(spark):
+    def gnu(name, version):
+        return ("This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU " + name + " Public License as "
+                "published by\n * the Free Software Foundation, either version " + version + " of the License, or\n * (at your option) any later version.")
+
+    wanted = [
+        (gnu("General", "3"), {"GPL-3.0"}), (gnu("General", "2"), {"GPL-2.0"}), (gnu("Lesser General", "2.1"), {"LGPL-2.1"}),
+        (gnu("Lesser General", "3"), {"LGPL-3.0"}), (gnu("Affero General", "3"), {"AGPL-3.0"}),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", {"CC-BY-4.0"}),
+        ("This work is licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License.", {"CC-BY-SA-3.0"}),
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that "
+         "the above copyright notice and this permission notice appear in all copies.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\"", {"ISC"}),
+        ("This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0 which is "
+         "available at http://www.eclipse.org/legal/epl-2.0.", {"EPL-2.0"}),
+        ("This is free and unencumbered software released into the public domain.", {"Unlicense"}),
+        ("// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT\nint x;\n# SPDX-License-Identifier: Apache-2.0\n",
+         {"GPL-2.0-only", "MIT", "Apache-2.0"}),
+    ]
+    found = find_licenses(table(spark, [f"{words(30, i)}\n{text}\n{words(30, 60 + i)}" for i, (text, _) in enumerate(wanted)]
+                                + ["one two SPDX-License-Identifier: MIT\nthree SPDX-License-Identifier: ISC"])).collect()
+    for i, (_, names) in enumerate(wanted):
+        assert {r.license for r in found if r.doc_id == i + 1} == names
+    assert {(r.license, r.first_word) for r in found if r.doc_id == len(wanted) + 1} == {("MIT", 2), ("ISC", 7)}
