@@ -4,14 +4,14 @@ Texts are cut into windows about as long as the items.  A window's fingerprint
 has one bit for each majority among its words' hash bits.  Fingerprints are
 split into three blocks; two fingerprints that differ in at most five bits
 differ in at most one bit of some block, so looking up each block with every
-single bit flipped finds all items within that radius.  The words around each hit are then
-compared with the item exactly, as weighted sets of five-word shingles.
+single bit flipped finds all items within that radius.  A changed word can flip more bits than that, so
+the five-word shingles of every item are looked up too; a passage that is similar enough holds
+most of them.  The words around each hit are then compared with the item exactly, as weighted sets of these shingles.
 
 Windows start every few words of a document, and items hold a fingerprint for every
 place at which such a window can fall, so a passage is found wherever it
-starts.  Null and empty texts match nothing; items of fewer than
-``MIN_ITEM_WORDS`` words are common phrases, and match nothing either.  Repeated
-rows are judged one by one.
+starts.  Items of fewer than ``MIN_ITEM_WORDS`` words are found where they stand word for word.
+Null and empty texts match nothing.  Repeated rows are judged one by one.
 """
 
 from __future__ import annotations
@@ -64,6 +64,27 @@ def _bit_sums(words: np.ndarray) -> np.ndarray:
     return sums
 
 
+class Lookup:
+    """Hashes of word runs, with the item and the place in it that each stands for."""
+
+    def __init__(self, value: np.ndarray, item: np.ndarray, place: np.ndarray):
+        order = np.argsort(value, kind="stable")
+        self.value, self.item, self.place = value[order], item[order], place[order]
+
+    @cached_property
+    def some(self) -> np.ndarray:
+        out = np.zeros(1 << 24, bool)
+        out[self.value >> _U(40)] = True
+        return out
+
+    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every match, as a place in ``values`` and one in this table."""
+        hit = np.flatnonzero(self.some[values >> _U(40)])
+        left, right = np.searchsorted(self.value, values[hit]), np.searchsorted(self.value, values[hit], "right")
+        times = right - left
+        return np.repeat(hit, times), np.arange(times.sum()) - np.repeat(np.cumsum(times) - times - left, times)
+
+
 class BenchmarkIndex:
     """Fingerprints of one pass of benchmark items and their exact shingle weights."""
 
@@ -74,9 +95,12 @@ class BenchmarkIndex:
         self.shingles: list[Counter] = []
         self.lengths: list[int] = []
         sizes = window_sizes(int(np.diff(at).max(initial=0)))
+        short: dict[int, list] = {}
         for i, item in enumerate(ids):
             own = words[at[i]:at[i + 1]]
             if len(own) < MIN_ITEM_WORDS:
+                if len(own):
+                    short.setdefault(len(own), []).append((item, _runs(own, len(own))[0]))
                 continue
             number = len(self.ids)
             self.ids.append(item)
@@ -88,6 +112,20 @@ class BenchmarkIndex:
         known = Counter(s for c in self.shingles for s in c)
         self.weight = {s: float(np.log1p(len(self.ids) / n)) for s, n in known.items()}
         self.most = float(np.log1p(max(len(self.ids), 1)))
+        self.total = np.array([self._weigh(c) for c in self.shingles])
+        # Every item's distinct shingles, each with the first place where it stands.
+        places = []
+        for i, item in enumerate(ids):
+            own = words[at[i]:at[i + 1]]
+            if len(own) >= MIN_ITEM_WORDS:
+                places.append(np.unique(_runs(own, SHINGLE_WORDS), return_index=True))
+        number = np.repeat(np.arange(len(places)), [len(v) for v, _ in places])
+        value, place = (np.concatenate([p[i] for p in places] or [np.zeros(0, t)]) for i, t in ((0, _U), (1, np.int64)))
+        self.exact = Lookup(value, number, place)
+        self.short = {}
+        for size, found in short.items():
+            self.short[size] = Lookup(np.array([v for _, v in found], _U), len(self.ids) + np.arange(len(found)), np.zeros(len(found), np.int64))
+            self.ids += [item for item, _ in found]
 
     @cached_property
     def tables(self) -> list:
@@ -113,6 +151,10 @@ class BenchmarkIndex:
     def find(self, words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """(text number, item number, first word, similarity) of every passage that is similar enough."""
         seen = set()
+        yield from self._phrases(words, at)
+        for key in self._aligned(words, at):
+            seen.add(key)
+            yield from self._compared(words, at, key)
         longest = max((t[0] for t in self.tables), default=0)
         for base in range(0, len(words), _STEP):
             sums = _bit_sums(words[base:base + _STEP + longest])
@@ -136,10 +178,37 @@ class BenchmarkIndex:
                         key = (int(text[r]), int(item[o]), int(starts[r] - place[o]))
                         if key not in seen:
                             seen.add(key)
-                            first = max(key[2], at[key[0]])
-                            like = self.similarity(words[first:min(key[2] + self.lengths[key[1]], at[key[0] + 1])], key[1])
-                            if like >= MIN_SIMILARITY:
-                                yield key[0], key[1], int(first - at[key[0]]), like
+                            yield from self._compared(words, at, key)
+
+    def _compared(self, words: np.ndarray, at: np.ndarray, key: tuple[int, int, int]) -> Iterator[tuple[int, int, int, float]]:
+        """The passage of a text, an item and the place where the item would start, if it is similar enough."""
+        first = max(key[2], at[key[0]])
+        like = self.similarity(words[first:min(key[2] + self.lengths[key[1]], at[key[0] + 1])], key[1])
+        if like >= MIN_SIMILARITY:
+            yield key[0], key[1], int(first - at[key[0]]), like
+
+    def _phrases(self, words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """Short items, each at its first place in a text."""
+        for size, known in self.short.items():
+            values, offsets = shingles(words, at, size)
+            run, entry = known.find(values)
+            text = np.searchsorted(offsets, run, "right") - 1
+            _, first = np.unique(text * len(self.ids) + known.item[entry], return_index=True)
+            for i in first.tolist():
+                yield int(text[i]), int(known.item[entry[i]]), int(run[i] - offsets[text[i]]), 1.0
+
+    def _aligned(self, words: np.ndarray, at: np.ndarray) -> list[tuple[int, int, int]]:
+        """Texts, items and possible starts, where the text holds enough of the item's shingles to be similar."""
+        values, offsets = shingles(words, at, SHINGLE_WORDS)
+        run, entry = self.exact.find(values)
+        if not len(run):
+            return []
+        text, item = np.searchsorted(offsets, run, "right") - 1, self.exact.item[entry]
+        weight = np.array([self.weight[s] for s in values[run].tolist()])
+        _, pair = np.unique(text * len(self.ids) + item, return_inverse=True)
+        enough = np.bincount(pair, weight)[pair] >= MIN_SIMILARITY * self.total[item] - 1e-9
+        start = run - offsets[text] + at[text] - self.exact.place[entry]
+        return [tuple(row) for row in np.unique(np.stack([text, item, start], 1)[enough], axis=0).tolist()]
 
     def similarity(self, words: np.ndarray, item: int) -> float:
         """Weighted Jaccard similarity of shingle counts; shingles that few items share weigh more."""
@@ -150,8 +219,12 @@ class BenchmarkIndex:
         return sum(n * self.weight.get(s, self.most) for s, n in found.items())
 
 
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    return shingles(words, np.array([0, len(words)]), size)[0]
+
+
 def _count(words: np.ndarray) -> Counter:
-    return Counter(shingles(words, np.array([0, len(words)]), SHINGLE_WORDS)[0].tolist())
+    return Counter(_runs(words, SHINGLE_WORDS).tolist())
 
 
 def indexes(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> Iterator[BenchmarkIndex]:

@@ -73,3 +73,16 @@ def test_passages_are_found_wherever_they_start(spark):
     assert clean.columns == docs.columns
     assert {r.doc_id for r in clean.collect()} == {r.doc_id for r in docs.collect()} - {d for d, _ in wanted}
     assert find_passages(docs, benchmark.limit(0)).count() == 0 and drop_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_changed_passages_and_short_items_are_found(spark):
+    items = [words(50, 6000 + n) for n in range(120)] + ["who wrote zanzibar", "name seven unlikely rivers of qatar"]
+    texts = []
+    for i, item in enumerate(items[:120]):
+        own = item.split()
+        own[2 + i % 46] = "changed"
+        texts.append(f"{words(40, i)} {' '.join(own)} {words(40, 200 + i)}")
+    texts += [f"{words(9, 1)} Who wrote Zanzibar {words(9, 2)}", f"{words(30, 3)} name seven unlikely rivers of qatar", "who wrote", "who wrote other zanzibar"]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = find_passages(table(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i + 1, i) for i in range(122)}
