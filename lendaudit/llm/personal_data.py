@@ -5,7 +5,8 @@ E-mail addresses, IP addresses, card and phone numbers are found by patterns and
 pattern fits, such as a phone number without its plus sign.  So every token with a
 digit or an at sign becomes a node of a random field with a label for its kind.
 Neighbouring tokens share a potential, and so do distant tokens with the same digits or
-letters (the skip edges).  Loopy message passing makes their labels consistent.
+letters (the skip edges).  Numbers written in groups are joined first, and linked to the card or phone number
+whose last digits they share.  Loopy message passing makes their labels consistent.
 A token that no pattern covers is reported when its label is sure and a linked
 token elsewhere in the document is covered by a pattern of that kind.
 
@@ -34,6 +35,7 @@ SURE = 0.8
 ROUNDS = 10
 #: Shorter digit strings and words repeat by chance and make no skip edge.
 LINK_CHARS = 7
+MOST_DIGITS = 19
 
 _SOME = re.compile("[0-9@]")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -44,6 +46,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TOKEN = re.compile(r"(?<![^\x20\x09-\x0D])[^0-9@\x20\x09-\x0D]*+[0-9@][^\x20\x09-\x0D]*")
 _NOT_DIGITS = re.compile("[^0-9]+")
+#: A group of a number's digits, and what may stand between two groups.
+_GROUP = re.compile(r"[^\w@]*[0-9][^A-Za-z@]*")
+_GAP = re.compile(r"[ \t./-]{1,3}")
 
 
 def _luhn(digits: str) -> bool:
@@ -101,8 +106,38 @@ class Graph:
                 if key in last:
                     links.append((last[key], i))
                 last[key] = i
+        self.joined = np.zeros(len(tokens), bool)
+        links += self._grouped(text, spans, words)
         self.skip = np.array(links, np.int64).reshape(-1, 2)
 
+    def _grouped(self, text: str, spans: list[tuple[int, int, int]], words: list[str]) -> list[tuple[int, int]]:
+        """Links from the tokens of card and phone numbers to those that repeat their last digits, however grouped."""
+        begins, known, links = self.places[:, 0], {}, []
+        for start, kind, end in spans:
+            if KINDS[kind] in ("card", "phone"):
+                at = [i for i in range(start, end) if "0" <= text[i] <= "9"]
+                number = "".join(text[i] for i in at)
+                known[number[-LINK_CHARS:]] = number, (np.searchsorted(begins, at, "right") - 1).tolist()
+        run: list[tuple[str, int]] = []
+        for i, word in enumerate(words if known else ()):
+            if i and (self.labels[i - 1] or _GAP.fullmatch(text, self.places[i - 1, 1], begins[i]) is None):
+                run = []
+            if self.labels[i] or not _GROUP.fullmatch(word):
+                run = []
+                continue
+            run = (run + [(d, i) for d in _NOT_DIGITS.sub("", word)])[-2 * MOST_DIGITS:]
+            number, owner = known.get("".join(d for d, _ in run[-LINK_CHARS:]), ("", []))
+            same = 0
+            while same < min(len(number), len(run)) and run[-1 - same][0] == number[-1 - same]:
+                same += 1
+            # A group belongs to the number if all its digits do, but for zeros before them.
+            cut = {t for d, t in run[:len(run) - same] if d != "0"}
+            groups = {t for _, t in run[len(run) - same:]} - cut
+            # The number agrees as a whole, so each of its digits is a link for every group.
+            links += [(o, t) for t in sorted(groups) for o in owner[len(owner) - same:]]
+            self.joined[[t for t in groups if t - 1 in groups]] = True
+        return links
+
 
 def _shape(word: str, digits: str) -> list[bool]:
     n = len(digits)
@@ -139,6 +174,10 @@ class Field:
         both = np.full((size, size), 0.1) + np.eye(size)
         for g in graphs:
             a, b = getattr(g, edges).T
+            if edges == "skip":
+                # A repeat that no pattern covers does not tell that the two differ in kind.
+                sure = (g.labels[a] > 0) == (g.labels[b] > 0)
+                a, b = a[sure], b[sure]
             np.add.at(both, (g.labels[a], g.labels[b]), 1)
         both = (both + both.T) / both.sum() / 2
         return np.log(both / both.sum(0) / both.sum(1)[:, None])
@@ -177,7 +216,7 @@ class Field:
         for a, b in np.concatenate([g.skip, g.skip[::-1, ::-1]]):
             given[b, g.labels[a]] = True
             given[b] |= given[a]
-        joined = np.zeros(len(label), bool)
+        joined = g.joined.copy()
         joined[g.chain[:, 1]] = True
         out, i = [], 0
         while i < len(label):

@@ -53,3 +53,18 @@ def test_repeats_without_a_pattern_are_found(spark):
     start = texts[120].rindex("(202)")
     assert got[121].spans.split(",")[1:] == [f"phone:{start}:{start + 14}"]
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_numbers_in_groups_are_linked_however_they_are_written(spark):
+    told = [("+44 20 7946 0958", ["44 20 7946 0958", "020 7946 0958", "20.7946.0958", "20  7946  0958"]),
+            ("4111 1111 1111 1111", ["4111.1111.1111.1111", "4111  1111  1111  1111"])]
+    texts, wanted = [], []
+    for number, others in told:
+        for other in others:
+            texts.append(f"Use {number} now. {words(20, len(texts))} or {other} again")
+            kind, start = "card" if number[0] == "4" else "phone", texts[-1].rindex(other)
+            wanted.append(f"{kind}:4:{4 + len(number)},{kind}:{start}:{start + len(other)}")
+    texts += [f"{words(30, i)} +1 (202) 555-{1000 + i} {words(9, i)} 4111 1111 1111 1111 {words(20, i + 500)} v{i}.5 {i} of 1200" for i in range(120)]
+    got = {r.doc_id: r.spans for r in find_personal_data(table(spark, texts)).collect()}
+    assert [got[i + 1] for i in range(len(wanted))] == wanted
+    assert all(got[i + 1] == written(plain_spans(texts[i])) for i in range(len(wanted), len(texts)))
