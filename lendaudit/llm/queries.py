@@ -47,9 +47,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard, of 64, of every document."""
-    docs = _table(spark, folder, "documents").select("doc_id", "source", "n_chars")
-    return sharding.place(docs, ["doc_id"], [f"shard-{i:02d}" for i in range(64)])
+    """All documents, each with its shard of 64."""
+    return sharding.place(_table(spark, folder, "documents"), ["doc_id"], [f"shard-{i:02d}" for i in range(64)])
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from lendaudit.llm.licenses import NOTICES, find_licenses
+from lendaudit.llm.queries import shard_placement
 from lendaudit.llm.sharding import lookup_table, place
 from tests.llm.cases import ODD_TEXTS, table, words
 
@@ -31,6 +32,13 @@ def test_every_row_gets_the_shard_of_its_key(spark):
     assert place(docs.limit(0), ["doc_id"], names).count() == 0
 
 
+def test_placed_documents_are_whole(spark, small_folder):
+    docs = spark.read.parquet(f"{small_folder}/documents.parquet")
+    placed = shard_placement(spark, small_folder)
+    assert placed.columns == [*docs.columns, "slot", "shard"]
+    assert sorted(placed.drop("slot", "shard").collect()) == sorted(docs.collect())
+
+
 def test_notices_are_found_in_long_texts(spark):
     texts = [f"{words(40 + i, i)}.\n{notice}.\n{words(i * 7, 50 + i)}" for i, (_, notice) in enumerate(NOTICES)]
     texts += [words(300, 70 + i) for i in range(20)] + ["the MIT building was released under new management", *ODD_TEXTS]
