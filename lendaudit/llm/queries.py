@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendaudit.llm import (
     codes, decontamination, language_model, licenses, line_templates, near_duplicates, packing, personal_data, quality, sharding,
+    web_archives,
 )
 from lendaudit.llm.tokens import read_tokenizer
 from lendaudit.session import checkpoint_root
@@ -71,3 +72,11 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/token-files-{uuid4().hex}"
     codes.write(_table(spark, folder, "documents"), read_tokenizer("byte_bpe_50k.json"), path)
     return codes.read_documents(spark, path)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all pages as web archives, make every record addressable, and read back what each page became."""
+    path = f"{checkpoint_root(spark)}/web-archives-{uuid4().hex}"
+    web_archives.write_archives(web_archives.to_records(_table(spark, folder, "pages"), "2026-07-01T00:00:00Z"), f"{path}/streams")
+    web_archives.normalize(spark, f"{path}/streams", path)
+    return web_archives.page_records(web_archives.read_records(spark, path))
