@@ -26,6 +26,9 @@ REASON_MISSING = "Missing required value"
 REASON_COMPANY = "Invalid company_id"
 REASON_DUPLICATE = "Duplicate external_ref"
 
+# What two postings share when one repeats the other's reference.
+REFERENCE_KEY = ["loan_id", "_type", "_ref"]
+
 MAX_MONEY = Decimal("1000000000000")  # 10^12: the first magnitude decimal(14,2) cannot hold
 
 
@@ -33,14 +36,15 @@ def _ref_key(c: str | Column) -> Column:
     return F.lower(F.col(c) if isinstance(c, str) else c)
 
 
-def check_postings(postings: DataFrame, loans: DataFrame, companies: DataFrame,
-                   ledger: DataFrame) -> DataFrame:
-    """The feed, one row per ``seq``, with ``reason`` and the cleaned posting columns.
+def check_each(postings: DataFrame, loans: DataFrame, companies: DataFrame,
+               ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Check every posting by itself: against loans, companies and the rows already in ``ledger``.
 
-    ``ledger`` holds the rows already posted.  Added columns: ``amount_2dp``
-    (rounded half away from zero), ``_type`` (trimmed, upper-cased) and
-    ``reason``.  The ledger is first cut to the references the feed carries
-    (a semi-join whose small side, the feed's keys, adaptive execution can
+    Returns the feed, one row per ``seq``, in two parts: the postings with a
+    reference, and those without.  Added columns: ``amount_2dp`` (rounded half
+    away from zero), ``_type`` (trimmed, upper-cased), ``_ref`` (the reference as
+    compared) and ``reason``.  The ledger is first cut to the references the feed
+    carries (a semi-join whose small side, the feed's keys, adaptive execution can
     broadcast) and only then de-duplicated, so a batch never shuffles the
     whole ledger.
     """
@@ -52,11 +56,10 @@ def check_postings(postings: DataFrame, loans: DataFrame, companies: DataFrame,
     comp = companies.select("company_id").distinct()
     from_ok = comp.select(F.col("company_id").alias("from_company_id"), F.lit(True).alias("_from_ok"))
     to_ok = comp.select(F.col("company_id").alias("to_company_id"), F.lit(True).alias("_to_ok"))
-    keyed = ["loan_id", "_type", "_ref"]
-    feed_keys = p.filter(F.col("_ref").isNotNull()).select(*keyed).distinct()
+    feed_keys = p.filter(F.col("_ref").isNotNull()).select(*REFERENCE_KEY).distinct()
     ledger_keys = (ledger.filter(F.col("external_ref").isNotNull())
                    .select("loan_id", canon("txn_type").alias("_type"), _ref_key("external_ref").alias("_ref")))
-    seen = (ledger_keys.join(feed_keys, keyed, "left_semi").distinct()
+    seen = (ledger_keys.join(feed_keys, REFERENCE_KEY, "left_semi").distinct()
             .withColumn("_seen", F.lit(True)))
     # One loan and one lender carry a large share of the feed, so the
     # look-ups to loans and companies are balanced joins.
@@ -68,7 +71,7 @@ def check_postings(postings: DataFrame, loans: DataFrame, companies: DataFrame,
                       hot=hot["to_company_id"])
     # Only postings with a reference can repeat one.  The others, of which a
     # single loan may have very many, skip the key look-up and the ranking.
-    with_ref = p.filter(F.col("_ref").isNotNull()).join(seen, keyed, "left")
+    with_ref = p.filter(F.col("_ref").isNotNull()).join(seen, REFERENCE_KEY, "left")
     without_ref = p.filter(F.col("_ref").isNull()).withColumn("_seen", F.lit(None).cast("boolean"))
     invalid_value = ((F.abs(F.col("amount_2dp")) >= F.lit(MAX_MONEY))
                      | (F.char_length(F.trim(F.col("txn_type"))) > 20)
@@ -84,14 +87,31 @@ def check_postings(postings: DataFrame, loans: DataFrame, companies: DataFrame,
               .when(missing, F.lit(REASON_MISSING))
               .when(F.col("_from_ok").isNull() | F.col("_to_ok").isNull(), F.lit(REASON_COMPANY))
               .when(F.col("_seen").isNotNull(), F.lit(REASON_DUPLICATE)))
-    with_ref, without_ref = with_ref.withColumn("reason", reason), without_ref.withColumn("reason", reason)
+    used = ["_loan_ok", "_from_ok", "_to_ok", "_seen"]
+    return with_ref.withColumn("reason", reason).drop(*used), without_ref.withColumn("reason", reason).drop(*used)
+
+
+def first_claim(*also: Column | str) -> Column:
+    """Place of a posting among those that share its reference and have passed so far, by ``seq``; null for others.
+
+    ``also`` narrows the postings that are compared, for instance to one batch.
+    """
+    passed = F.col("reason").isNull()
+    return F.when(passed, F.row_number().over(Window.partitionBy(*REFERENCE_KEY, *also, passed).orderBy("seq")))
+
+
+def check_postings(postings: DataFrame, loans: DataFrame, companies: DataFrame,
+                   ledger: DataFrame) -> DataFrame:
+    """The feed, one row per ``seq``, with ``reason`` and the cleaned posting columns.
+
+    ``ledger`` holds the rows already posted.  Added columns: ``amount_2dp``,
+    ``_type`` and ``reason``, as in ``check_each``.
+    """
+    with_ref, without_ref = check_each(postings, loans, companies, ledger)
     # Among the postings that pass every other check, a key repeated in the
     # feed itself: the lowest seq wins.
-    passed = F.col("reason").isNull()
-    w = Window.partitionBy(*keyed, passed).orderBy("seq")
-    first = F.when(passed, F.row_number().over(w))
-    with_ref = with_ref.withColumn("reason", F.when(first > 1, F.lit(REASON_DUPLICATE)).otherwise(F.col("reason")))
-    return with_ref.unionByName(without_ref).drop("_loan_ok", "_from_ok", "_to_ok", "_seen", "_ref")
+    with_ref = with_ref.withColumn("reason", F.when(first_claim() > 1, F.lit(REASON_DUPLICATE)).otherwise(F.col("reason")))
+    return with_ref.unionByName(without_ref).drop("_ref")
 
 
 class BadPosting(ValueError):

@@ -17,8 +17,8 @@ from lendaudit.sources.schemas import (
 )
 
 
-def _domain_problems(df: DataFrame, table: str) -> DataFrame:
-    """Rows of one table with a failed check, one output row per failure (copies not yet merged)."""
+def row_problems(table: str) -> Column:
+    """A row's failed checks as an array of structs: the column ``c`` and the problem ``p``."""
     checks: list[Column] = []
     schema = TABLES[table]
     for field in schema.fields:
@@ -31,9 +31,13 @@ def _domain_problems(df: DataFrame, table: str) -> DataFrame:
     for column, limit in LENGTH_LIMITS.get(table, {}).items():
         bad = F.char_length(F.col(column)) > F.lit(limit)
         checks.append(F.when(bad, F.struct(F.lit(column).alias("c"), F.lit("LENGTH").alias("p"))))
-    problems = F.array_compact(F.array(*checks))
+    return F.array_compact(F.array(*checks))
+
+
+def _domain_problems(df: DataFrame, table: str) -> DataFrame:
+    """Rows of one table with a failed check, one output row per failure (copies not yet merged)."""
     rid = first_column(table)
-    flagged = (df.select(F.col(rid).cast("bigint").alias("row_id"), problems.alias("_p"))
+    flagged = (df.select(F.col(rid).cast("bigint").alias("row_id"), row_problems(table).alias("_p"))
                .filter(F.size("_p") > 0))
     return (flagged.select(F.lit(table).alias("table_name"), "row_id", F.explode("_p").alias("_x"))
             .select("table_name", "row_id", F.col("_x.c").alias("column_name"),
@@ -84,13 +88,17 @@ def _key_filter(columns: list[str]) -> Column:
     return cond
 
 
+def key_entries(df: DataFrame, keys: list[list[str]]) -> Column:
+    """A row's keys without a null part, as an array of structs ``key_name, key_value``."""
+    return F.array_compact(F.array(*[
+        F.when(_key_filter(columns), F.struct(F.lit(",".join(columns)).alias("key_name"), key_text(df, columns).alias("key_value")))
+        for columns in keys]))
+
+
 def _key_values(df: DataFrame, table: str, keys: list[list[str]]) -> DataFrame:
     """``key_name, key_value`` of every key without a null part, one row per distinct row and key."""
-    entries = [F.when(_key_filter(columns), F.struct(F.lit(",".join(columns)).alias("key_name"),
-                                                    key_text(df, columns).alias("key_value")))
-               for columns in keys]
     return (df.distinct()
-            .select(F.explode(F.array_compact(F.array(*entries))).alias("_k"))
+            .select(F.explode(key_entries(df, keys)).alias("_k"))
             .select(F.lit(table).alias("table_name"), "_k.key_name", "_k.key_value"))
 
 
@@ -130,11 +138,7 @@ def unique_violation_rows(df: DataFrame, table: str) -> DataFrame:
     keys = UNIQUE_KEYS[table]
     dup = _repeated(_key_values(df, table, keys)).select("key_name", "key_value")
     rid = first_column(table)
-    entries = [F.when(_key_filter(columns), F.struct(F.lit(",".join(columns)).alias("key_name"),
-                                                    key_text(df, columns).alias("key_value")))
-               for columns in keys]
-    rows = (df.select(F.col(rid).cast("bigint").alias("row_id"),
-                      F.explode(F.array_compact(F.array(*entries))).alias("_k"))
+    rows = (df.select(F.col(rid).cast("bigint").alias("row_id"), F.explode(key_entries(df, keys)).alias("_k"))
             .select("row_id", "_k.key_name", "_k.key_value"))
     return rows.join(dup, ["key_name", "key_value"], "left_semi").select("row_id", "key_name").distinct()
 

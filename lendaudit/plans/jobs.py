@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendaudit.functions import canon, date_lit, month_start, timestamp_lit, wide_money
-from lendaudit.operators import accrual, findings, postings, quality, reports, rules
+from lendaudit.operators import accrual, enforcement, findings, postings, quality, reports, rules, strict_posting
 from lendaudit.operators.ledger import LEDGER_COLUMNS, distinct_ledger
 from lendaudit.operators.skew import balanced_join
 from lendaudit.plans import storage
 from lendaudit.sources.schemas import (
-    ENUM_COLUMNS, STORED_TABLES, TABLES,
+    ENUM_COLUMNS, STORED_TABLES, TABLES, first_column,
 )
 
 Day = str | dt.date
@@ -183,9 +183,9 @@ def ledger_table(spark: SparkSession, extract_ledger: DataFrame, state_root: str
 
 
 def quarantine_table(spark: SparkSession, state_root: str) -> DataFrame | None:
-    """Rejected postings with their reason."""
+    """Postings that were not posted, with their reason; in a refused batch only the bad ones have one."""
     log = posting_log(spark, state_root)
-    return None if log is None else log.filter(F.col("outcome") == "REJECTED")
+    return None if log is None else log.filter(F.col("outcome") != "ACCEPTED")
 
 
 def committed_batch(spark: SparkSession, state_root: str, batch_name: str) -> bool:
@@ -217,27 +217,40 @@ def post_batch(spark: SparkSession, feed: DataFrame, loans: DataFrame, companies
     ledger = ledger_table(spark, extract_ledger, state_root)
     checked = postings.check_postings(feed, loans, companies, ledger)
     start_id = ledger.agg(F.coalesce(F.max("txn_id"), F.lit(0))).scalar()
-    given = [F.col("batch_id"), F.col("received_at"), F.col("txn_type").alias("given_txn_type"),
-             F.col("amount").alias("given_amount")]
-    accepted = postings.accepted_ledger_rows(
-        checked.select("*", *[c for c in given]), start_id, run_ts,
-        keep=["batch_id", "received_at", "given_txn_type", "given_amount"])
-    out_acc = accepted.select("seq", F.lit("ACCEPTED").alias("outcome"),
-                              F.lit(None).cast("string").alias("reason"),
-                              "batch_id", "received_at", "given_txn_type", "given_amount", *LEDGER_COLUMNS)
-    ledger_types = {f.name: f.dataType for f in TABLES["loan_transactions"].fields}
-    rej_cols = []
-    for c in LEDGER_COLUMNS:
-        if c in ("txn_id", "created_at", "amount"):
-            rej_cols.append(F.lit(None).cast(ledger_types[c]).alias(c))
-        else:
-            rej_cols.append(F.col(c).cast(ledger_types[c]).alias(c))
-    out_rej = checked.filter(F.col("reason").isNotNull()).select(
-        "seq", F.lit("REJECTED").alias("outcome"), "reason", *given, *rej_cols)
+    accepted = accepted_entries(checked, start_id, run_ts)
+    rejected = refused_entries(checked.filter(F.col("reason").isNotNull()), "REJECTED")
+    commit_entries(accepted.unionByName(rejected), state_root, batch_name)
+
+
+_GIVEN = ["batch_id", "received_at", "given_txn_type", "given_amount"]
+
+
+def _with_given(checked: DataFrame) -> DataFrame:
+    return checked.withColumns({"given_txn_type": F.col("txn_type"), "given_amount": F.col("amount")})
+
+
+def accepted_entries(checked: DataFrame, start_id: int, run_ts: str) -> DataFrame:
+    """Posting-log entries of the postings without a reason: their new ledger rows."""
+    rows = postings.accepted_ledger_rows(_with_given(checked), start_id, run_ts, keep=_GIVEN)
+    return rows.select("seq", F.lit("ACCEPTED").alias("outcome"), F.lit(None).cast("string").alias("reason"),
+                       *_GIVEN, *LEDGER_COLUMNS)
+
+
+def refused_entries(checked: DataFrame, outcome: str) -> DataFrame:
+    """Posting-log entries of postings that are not posted, as they were given."""
+    columns = []
+    for field in TABLES["loan_transactions"].fields:
+        unset = field.name in ("txn_id", "created_at", "amount")
+        columns.append((F.lit(None) if unset else F.col(field.name)).cast(field.dataType).alias(field.name))
+    return _with_given(checked).select("seq", F.lit(outcome).alias("outcome"), "reason", *_GIVEN, *columns)
+
+
+def commit_entries(entries: DataFrame, state_root: str, batch_name: str) -> None:
+    """Add entries to the posting log in one write, beside earlier attempts that stopped."""
     root = f"{state_root}/log"
-    attempts = [n for n in storage.child_folders(spark, root) if n.startswith(f"{BATCH_DIR}{batch_name}-a")]
+    attempts = [n for n in storage.child_folders(entries.sparkSession, root) if n.startswith(f"{BATCH_DIR}{batch_name}-a")]
     target = f"{root}/{BATCH_DIR}{batch_name}-a{len(attempts) + 1:03d}"
-    out_acc.unionByName(out_rej).write.mode("errorifexists").partitionBy("outcome").parquet(target)
+    entries.write.mode("errorifexists").partitionBy("outcome").parquet(target)
 
 
 def posting_outcomes(spark: SparkSession, feed: DataFrame, state_root: str) -> DataFrame:
@@ -249,17 +262,59 @@ def posting_outcomes(spark: SparkSession, feed: DataFrame, state_root: str) -> D
     return seqs.join(log.select(*OUTCOME_COLUMNS), "seq").select(*OUTCOME_COLUMNS)
 
 
-def posting_batch_load(spark: SparkSession, feed: DataFrame, loans: DataFrame, companies: DataFrame,
-                       extract_ledger: DataFrame, state_root: str, run_ts: str) -> DataFrame:
-    """Validate a posting feed, append the accepted ones to the ledger, quarantine the rest."""
+def next_load(spark: SparkSession, state_root: str) -> str:
+    """A name for the next load in the posting log."""
     prefix = BATCH_DIR + LOG_PREFIX
     used = [int(n[len(prefix):len(prefix) + 6]) for n in storage.child_folders(spark, f"{state_root}/log")
             if n.startswith(prefix) and n[len(prefix):len(prefix) + 6].isdigit()]
-    batch = f"{LOG_PREFIX}{(max(used) if used else 0) + 1:06d}"
+    return f"{LOG_PREFIX}{(max(used) if used else 0) + 1:06d}"
+
+
+def posting_batch_load(spark: SparkSession, feed: DataFrame, loans: DataFrame, companies: DataFrame,
+                       extract_ledger: DataFrame, state_root: str, run_ts: str) -> DataFrame:
+    """Validate a posting feed, append the accepted ones to the ledger, quarantine the rest."""
+    batch = next_load(spark, state_root)
     post_batch(spark, feed, loans, companies, extract_ledger, state_root, run_ts, batch)
     return posting_outcomes(spark, feed, state_root)
 
 
+def strict_load(spark: SparkSession, feed: DataFrame, loans: DataFrame, companies: DataFrame,
+                extract_ledger: DataFrame, state_root: str, run_ts: str) -> DataFrame:
+    """Post each batch of a feed whole or not at all, and report every batch's outcome.
+
+    The ledger rows of the posted batches and all postings of the refused ones
+    (with outcome ``REFUSED``, each with its own reason, if any) go to the
+    posting log in one write.  So a stopped load has posted nothing, and a
+    repeated load skips what the log holds and reports it again.  A refused
+    batch leaves its references free; a corrected batch comes with new seqs.
+
+    Returns ``batch_id, outcome, posted_rows, first_bad_seq, reason``.
+    """
+    log = posting_log(spark, state_root)
+    fresh = feed if log is None else feed.join(log.select("seq").distinct(), "seq", "left_anti")
+    ledger = ledger_table(spark, extract_ledger, state_root)
+    judged = strict_posting.judge_batches(fresh, loans, companies, ledger)
+    start_id = ledger.agg(F.coalesce(F.max("txn_id"), F.lit(0))).scalar()
+    entries = accepted_entries(judged.filter("posted"), start_id, run_ts).unionByName(
+        refused_entries(judged.filter("not posted"), "REFUSED"))
+    commit_entries(entries, state_root, next_load(spark, state_root))
+    log = posting_log(spark, state_root)
+    if log is None:  # an empty feed
+        return strict_posting.batch_outcomes(judged)
+    seen = log.join(feed.select("seq").distinct(), "seq", "left_semi")
+    return strict_posting.batch_outcomes(seen.withColumn("posted", F.col("outcome") == "ACCEPTED"))
+
+
+def post_one_batch(spark: SparkSession, batch: DataFrame, loans: DataFrame, companies: DataFrame,
+                   extract_ledger: DataFrame, state_root: str, run_ts: str) -> None:
+    """Post a single batch, or fail with its first bad posting and leave everything as it was."""
+    judged = strict_posting.judge_batches(batch, loans, companies, ledger_table(spark, extract_ledger, state_root))
+    bad = judged.filter(F.col("reason").isNotNull()).orderBy("seq").first()
+    if bad:
+        raise postings.BadPosting(f"batch {bad.batch_id}, posting {bad.seq}: {bad.reason}")
+    strict_load(spark, batch, loans, companies, extract_ledger, state_root, run_ts)
+
+
 # ---- loading ---------------------------------------------------------------
 
 def violation_rows(tables: dict[str, DataFrame]) -> DataFrame:
@@ -309,6 +364,26 @@ def raw_extract_load(spark: SparkSession, folder: str, out_root: str) -> DataFra
                     F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")))
 
 
+def load_enforced(tables: dict[str, DataFrame], out_root: str) -> DataFrame:
+    """Write the six tables with only the rows that their declared constraints allow.
+
+    Accepted rows go to a new snapshot of ``out_root/TABLE``, refused ones in
+    full, with their reason, to one of ``out_root/refused/TABLE``.  Returns one
+    row per refused row: ``table_name, row_id, reason``.
+    """
+    def store(table: str, rows: DataFrame) -> DataFrame:
+        return rows.sparkSession.read.parquet(storage.write_snapshot(rows, f"{out_root}/judged/{table}"))
+
+    refused = None
+    for table, rows in enforcement.enforce(tables, store).items():
+        storage.write_snapshot(rows.filter("reason is null").drop("reason"), f"{out_root}/{table}")
+        path = storage.write_snapshot(rows.filter("reason is not null"), f"{out_root}/refused/{table}")
+        part = rows.sparkSession.read.parquet(path).select(
+            F.lit(table).alias("table_name"), F.col(first_column(table)).cast("bigint").alias("row_id"), "reason")
+        refused = part if refused is None else refused.unionByName(part)
+    return refused
+
+
 def ledger_by_month(txns: DataFrame) -> DataFrame:
     """The distinct ledger with its partition column ``txn_month`` (first day of the month)."""
     return (txns.dropDuplicates(["txn_id"]).select(*LEDGER_COLUMNS)

@@ -15,7 +15,7 @@ from lendaudit.plans import defaults as D
 from lendaudit.plans import jobs, storage
 from lendaudit.session import checkpoint_root
 from lendaudit.sources import read_table
-from lendaudit.sources.schemas import LOAN_TRANSACTIONS, POSTINGS
+from lendaudit.sources.schemas import LOAN_TRANSACTIONS, POSTINGS, STORED_TABLES
 from lendaudit.streaming import ledger_streams, posting_stream as posting
 
 
@@ -69,10 +69,20 @@ def posting_batch_load(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.posting_batch_load(spark, feed, loans, comp, txns, root, D.POSTING_RUN_TS)
 
 
+def posting_strict_load(spark: SparkSession, folder: str) -> DataFrame:
+    feed, loans, comp, txns = _t(spark, folder, "postings", "loans", "companies", "loan_transactions")
+    return jobs.strict_load(spark, feed, loans, comp, txns, work_folder(spark, "posting_strict_load"), D.POSTING_RUN_TS)
+
+
 def raw_extract_load(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.raw_extract_load(spark, folder, work_folder(spark, "raw_extract_load"))
 
 
+def load_enforced_tables(spark: SparkSession, folder: str) -> DataFrame:
+    tables = {name: read_table(spark, folder, name) for name in STORED_TABLES}
+    return jobs.load_enforced(tables, work_folder(spark, "load_enforced_tables"))
+
+
 def ledger_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
     (txns,) = _t(spark, folder, "loan_transactions")
     root = work_folder(spark, "ledger_month_partitions")
