@@ -13,6 +13,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendaudit.functions import (
     canon, date_lit, date_text, money, money_text, month_start, monthly_interest,
@@ -31,7 +32,14 @@ RULES = [("R001", "HIGH"), ("R002", "HIGH"), ("R003", "MEDIUM"), ("R004", "MEDIU
 Day = str | dt.date
 
 
-def _finding(df: DataFrame, rule: str, severity: str, expected, actual, delta, details) -> DataFrame:
+# What names the ledger rows behind a finding, beside its loan: their day and amount, where the rule looks at them.
+SOURCE_COLUMNS = ["source_date", "source_amount"]
+
+
+def _finding(df: DataFrame, rule: str, severity: str, expected, actual, delta, details,
+             sources: bool = False, day: str | None = None, amount: str | None = None) -> DataFrame:
+    keys = [(F.col(day) if day else typed_null(T.DateType())).alias("source_date"),
+            (money(amount) if amount else typed_null(MONEY)).alias("source_amount")] if sources else []
     return df.select(
         F.col("loan_id").cast("bigint").alias("loan_id"),
         F.lit(rule).alias("rule_code"),
@@ -40,6 +48,7 @@ def _finding(df: DataFrame, rule: str, severity: str, expected, actual, delta, d
         money(actual).alias("actual_value"),
         money(delta).alias("delta_value"),
         details.alias("details"),
+        *keys,
     )
 
 
@@ -54,7 +63,7 @@ def daily_repayments(ledger: DataFrame, start: Day | None = None, end: Day | Non
     return rep.groupBy("loan_id", "txn_date").agg(F.sum("amount").alias("paid"))
 
 
-def r001_pass_through_shortfall(txns: DataFrame, start: Day, end: Day) -> DataFrame:
+def r001_pass_through_shortfall(txns: DataFrame, start: Day, end: Day, sources: bool = False) -> DataFrame:
     """Loans whose pass-throughs in the window total less than their disbursements in it.
 
     One aggregation per loan computes both sums; the disbursed sum stays null
@@ -71,11 +80,12 @@ def r001_pass_through_shortfall(txns: DataFrame, start: Day, end: Day) -> DataFr
     return _finding(
         short, "R001", "HIGH", "disbursed", "passed", F.col("disbursed") - F.col("passed"),
         F.concat(F.lit("Pass-through shortfall. Disbursed="), money_text(money("disbursed")),
-                 F.lit(", Passed="), money_text(money("passed"))))
+                 F.lit(", Passed="), money_text(money("passed"))),
+        sources)
 
 
 def r002_repayment_shortfall(schedule: DataFrame, txns: DataFrame, start: Day, end: Day,
-                             tolerance: Decimal = Decimal("0.01")) -> DataFrame:
+                             tolerance: Decimal = Decimal("0.01"), sources: bool = False) -> DataFrame:
     """Instalments due in the window that were underpaid on the due date itself.
 
     Only repayments dated exactly on the due date count; early, in-grace and
@@ -91,7 +101,8 @@ def r002_repayment_shortfall(schedule: DataFrame, txns: DataFrame, start: Day, e
         short, "R002", "HIGH", "expected", "paid", F.col("expected") - F.col("paid"),
         F.concat(F.lit("Repayment shortfall on "), date_text("due_date"),
                  F.lit(". Expected="), money_text(money("expected")),
-                 F.lit(", Paid="), money_text(money("paid"))))
+                 F.lit(", Paid="), money_text(money("paid"))),
+        sources, day="due_date")
 
 
 def penalty_cover_days(ledger: DataFrame, lookahead: int = 3,
@@ -161,7 +172,7 @@ def late_repayment_pairs(schedule: DataFrame, txns: DataFrame, start: Day | None
 
 
 def r003_late_without_penalty(schedule: DataFrame, txns: DataFrame, start: Day, end: Day,
-                              lookback: int = 45, lookahead: int = 3) -> DataFrame:
+                              lookback: int = 45, lookahead: int = 3, sources: bool = False) -> DataFrame:
     """Repayment days past an instalment's grace with no penalty within three days.
 
     Payments are not matched to instalments, so an on-time payment is flagged
@@ -175,10 +186,11 @@ def r003_late_without_penalty(schedule: DataFrame, txns: DataFrame, start: Day,
         F.concat(F.lit("Late repayment on "), date_text("repayment_date"),
                  F.lit(" for due "), date_text("due_date"),
                  F.lit(" (grace "), F.col("grace_days").cast("string"),
-                 F.lit("d) but no penalty posted near repayment.")))
+                 F.lit("d) but no penalty posted near repayment.")),
+        sources, day="repayment_date")
 
 
-def r004_duplicate_repayments(txns: DataFrame, start: Day, end: Day) -> DataFrame:
+def r004_duplicate_repayments(txns: DataFrame, start: Day, end: Day, sources: bool = False) -> DataFrame:
     """Repayments posted more than once for the same loan, day and amount in the window."""
     rep = distinct_ledger(txns, F.col("txn_date").between(date_lit(start), date_lit(end)), ["REPAYMENT"])
     groups = (rep.groupBy("loan_id", "txn_date", "amount").agg(F.count(F.lit(1)).alias("n"))
@@ -188,11 +200,12 @@ def r004_duplicate_repayments(txns: DataFrame, start: Day, end: Day) -> DataFram
         groups, "R004", "MEDIUM", null, null, null,
         F.concat(F.lit("Duplicate repayment detected on "), date_text("txn_date"),
                  F.lit(" amount="), money_text("amount"),
-                 F.lit(" count="), F.col("n").cast("string")))
+                 F.lit(" count="), F.col("n").cast("string")),
+        sources, day="txn_date", amount="amount")
 
 
 def r005_accrual_mismatch(accruals: DataFrame, loans: DataFrame, start: Day, end: Day,
-                          tolerance: Decimal = Decimal("0.50")) -> DataFrame:
+                          tolerance: Decimal = Decimal("0.50"), sources: bool = False) -> DataFrame:
     """Stored interest more than ``tolerance`` from interest recomputed on the stored opening.
 
     Both window ends move to the first of their month.  The delta is signed.
@@ -208,23 +221,26 @@ def r005_accrual_mismatch(accruals: DataFrame, loans: DataFrame, start: Day, end
         F.col("expected") - F.col("interest_accrued"),
         F.concat(F.lit("Interest accrual mismatch for "), date_text("accrual_month"),
                  F.lit(". Expected="), money_text("expected"),
-                 F.lit(", Actual="), money_text("interest_accrued")))
+                 F.lit(", Actual="), money_text("interest_accrued")),
+        sources)
+
+
+def ledger_rules(schedule: DataFrame, txns: DataFrame, start: Day, end: Day, sources: bool = False) -> DataFrame:
+    """The union of the four rules on ledger rows, in rule order, for one window.
+
+    With ``sources``, ``SOURCE_COLUMNS`` say which ledger rows a finding rests on.
+    """
+    return (r001_pass_through_shortfall(txns, start, end, sources=sources)
+            .unionByName(r002_repayment_shortfall(schedule, txns, start, end, sources=sources))
+            .unionByName(r003_late_without_penalty(schedule, txns, start, end, sources=sources))
+            .unionByName(r004_duplicate_repayments(txns, start, end, sources=sources)))
 
 
 def all_rules(loans: DataFrame, schedule: DataFrame, txns: DataFrame, accruals: DataFrame,
-              start: Day, end: Day) -> DataFrame:
+              start: Day, end: Day, sources: bool = False) -> DataFrame:
     """The union of the five rules, in rule order, for one window."""
-    parts = [
-        r001_pass_through_shortfall(txns, start, end),
-        r002_repayment_shortfall(schedule, txns, start, end),
-        r003_late_without_penalty(schedule, txns, start, end),
-        r004_duplicate_repayments(txns, start, end),
-        r005_accrual_mismatch(accruals, loans, start, end),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return ledger_rules(schedule, txns, start, end, sources).unionByName(
+        r005_accrual_mismatch(accruals, loans, start, end, sources=sources))
 
 
 # ---- reference SQL (DuckDB) over the default window ------------------------

@@ -8,6 +8,7 @@ import datetime as dt
 
 AUDIT_START = dt.date(2025, 10, 1)
 AUDIT_END = dt.date(2026, 1, 31)
+RESTATED_AS_OF = "2026-02-05 00:00:00"
 AUDIT_RUN_TS = "2026-07-01 00:00:00"
 ACCRUAL_DATE = dt.date(2026, 6, 15)
 RANGE_FIRST = dt.date(2026, 1, 1)

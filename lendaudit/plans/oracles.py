@@ -7,7 +7,7 @@ collects them.
 """
 
 from lendaudit.operators import (
-    accrual, cashflow, findings, graph, ledger, postings, quality, reports, rules, settlement,
+    accrual, allocation, cashflow, findings, graph, ledger, postings, quality, reports, rules, settlement,
 )
 from lendaudit.plans import jobs
 from lendaudit.streaming import ledger_streams
@@ -17,6 +17,7 @@ ORACLE_SQL: dict[str, str] = {
     "r002_repayment_shortfall": rules.R002_REPAYMENT_SHORTFALL_SQL,
     "r003_late_without_penalty": rules.R003_LATE_WITHOUT_PENALTY_SQL,
     "r004_duplicate_repayments": rules.R004_DUPLICATE_REPAYMENTS_SQL,
+    "repayment_allocation": allocation.REPAYMENT_ALLOCATION_SQL,
     "conform_transactions": ledger.CONFORM_TRANSACTIONS_SQL,
     "conform_loans": ledger.CONFORM_LOANS_SQL,
     "cashflow_summary": reports.CASHFLOW_SUMMARY_SQL,

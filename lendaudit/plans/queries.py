@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendaudit.operators import (
-    accrual, cashflow, findings, graph, ledger, postings, quality, reports, rules, settlement,
+    accrual, allocation, cashflow, evidence, findings, graph, ledger, postings, quality, reports, rules, settlement,
     sketches,
 )
 from lendaudit.plans import defaults as D
@@ -293,3 +293,20 @@ def approx_heavy_loans(spark: SparkSession, folder: str) -> DataFrame:
 def counterparty_groups(spark: SparkSession, folder: str) -> DataFrame:
     (txns,) = _t(spark, folder, "loan_transactions")
     return graph.counterparty_groups(txns)
+
+
+# ---- explaining payments and findings ---------------------------------------
+
+def repayment_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    sched, txns = _t(spark, folder, "loan_schedule", "loan_transactions")
+    return allocation.repayment_allocation(sched, txns)
+
+
+def finding_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    loans, sched, txns, acc = _t(spark, folder, "loans", "loan_schedule", "loan_transactions", "accruals_monthly")
+    return evidence.finding_evidence(loans, sched, txns, acc, D.AUDIT_START, D.AUDIT_END)
+
+
+def audit_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    sched, txns = _t(spark, folder, "loan_schedule", "loan_transactions")
+    return evidence.audit_restatement(sched, txns, D.AUDIT_START, D.AUDIT_END, D.RESTATED_AS_OF)
