@@ -15,6 +15,9 @@ RANGE_FIRST = dt.date(2026, 1, 1)
 RANGE_LAST = dt.date(2026, 12, 1)
 AS_OF = dt.date(2026, 6, 30)
 POSTING_RUN_TS = "2026-07-15 00:00:00"
+CLOSE_MONTH = dt.date(2026, 7, 1)
+CLOSE_START = dt.date(2026, 7, 1)
+CLOSE_END = dt.date(2026, 7, 14)
 INCREMENTAL_SINCE = "2026-06-01 00:00:00"
 DIFF_PREVIOUS_DAY = dt.date(2026, 6, 22)
 DIFF_CURRENT_DAY = dt.date(2026, 6, 29)

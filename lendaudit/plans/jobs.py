@@ -92,15 +92,20 @@ def audit_export_reports(spark: SparkSession, loans: DataFrame, schedule: DataFr
     """
     table = audit_run(spark, loans, schedule, txns, accruals, extract_findings, findings_root,
                       start, end, run_ts)
+    return write_reports(table, loans, schedule, txns, storage.next_run_folder(spark, out_dir))
+
+
+def write_reports(findings_table: DataFrame, loans: DataFrame, schedule: DataFrame, txns: DataFrame, run_dir: str) -> DataFrame:
+    """Write the four reports as CSV folders below ``run_dir`` and return their row counts."""
+    spark = findings_table.sparkSession
     views = {
-        "audit_findings": reports.findings_report(table, loans),
+        "audit_findings": reports.findings_report(findings_table, loans),
         "cashflow_summary": reports.cashflow_summary(loans, txns).orderBy("loan_id"),
         "schedule_vs_paid": reports.schedule_vs_paid(schedule, loans, txns)
         .orderBy("loan_id", "due_date", "expected_due"),
         "late_repayments": reports.late_repayments(txns, loans, schedule)
         .orderBy("loan_id", "repayment_date", "due_date", "amount"),
     }
-    run_dir = storage.next_run_folder(spark, out_dir)
     counts = []
     for name in REPORT_ORDER:
         path = f"{run_dir}/{name}.csv"

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lendaudit.plans import defaults as D
-from lendaudit.plans import jobs, storage
+from lendaudit.plans import books, jobs, storage, views
 from lendaudit.session import checkpoint_root
 from lendaudit.sources import read_table
 from lendaudit.sources.schemas import LOAN_TRANSACTIONS, POSTINGS, STORED_TABLES
@@ -89,6 +89,23 @@ def ledger_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.ledger_month_partitions(spark, txns, f"{root}/loan_transactions")
 
 
+def investigation_views(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_folder(spark, "investigation_views")
+    names = ["loans", "loan_schedule", "loan_transactions", "accruals_monthly", "audit_findings"]
+    database = f"lendaudit_{uuid.uuid4().hex}"
+    defined = views.define_views(spark, database, f"{root}/database", {n: f"{folder}/{n}.parquet" for n in names})
+    loans, sched, txns, acc, f = _t(spark, folder, *names)
+    jobs.audit_run(spark, loans, sched, txns, acc, f, f"{root}/audit_findings", D.AUDIT_START, D.AUDIT_END, D.AUDIT_RUN_TS)
+    views.show_snapshot(spark, database, "audit_findings", storage.current_snapshot(spark, f"{root}/audit_findings"))
+    return views.view_sizes(spark, defined)
+
+
+def books_close_run(spark: SparkSession, folder: str) -> DataFrame:
+    extracts = {name: read_table(spark, folder, name) for name in STORED_TABLES}
+    opened = books.Books(spark, work_folder(spark, "books_close_run"), extracts)
+    return books.close_books(opened, read_table(spark, folder, "postings"), D.CLOSE_MONTH, D.CLOSE_START, D.CLOSE_END, D.POSTING_RUN_TS)
+
+
 def _table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int = 200) -> DataFrame:
     """A table of ``folder``, one file or a folder of files, read as a file stream."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from lendaudit.operators import quality
 from lendaudit.plans import jobs, storage
 from lendaudit.sources import read_table
@@ -43,9 +45,12 @@ def test_refusals_spread_to_dependent_rows(spark, scratch_dir):
 
 
 def test_written_tables_hold_no_violation(spark, scratch_dir):
-    for folder in ("sf0.001", "odd"):
-        raw = {t: read_table(spark, os.path.join(data_root(), folder), t) for t in STORED_TABLES}
-        root = f"{scratch_dir}/{folder}"
+    for folder in ("sf0.001", "with repeated ids"):
+        raw = {t: read_table(spark, os.path.join(data_root(), "sf0.001"), t) for t in STORED_TABLES}
+        if folder != "sf0.001":  # made up for the test: every ninth row again with the next row's id
+            raw = {t: df.unionByName(df.filter(F.col(df.columns[0]) % 9 == 0).withColumn(df.columns[0], F.col(df.columns[0]) + 1))
+                   for t, df in raw.items()}
+        root = f"{scratch_dir}/{folder.replace(' ', '-')}"
         refused = jobs.load_enforced(raw, root)
         kept = written(spark, root)
         assert quality.check_domains(kept).count() == 0
