@@ -20,6 +20,7 @@ from lendaudit.functions import (
 from lendaudit.functions.columns import interest_sql
 from lendaudit.operators.ids import assign_ids
 from lendaudit.operators.ledger import active_loans
+from lendaudit.sources.schemas import MONEY
 
 Day = str | dt.date
 
@@ -205,6 +206,25 @@ def interest_income_by_lender_month(loans: DataFrame, accruals: DataFrame) -> Da
                  F.count(F.lit(1)).alias("row_count")))
 
 
+def accrual_vs_schedule_interest(schedule: DataFrame, accruals: DataFrame) -> DataFrame:
+    """Each loan's accrued interest per month beside that of the instalment due in it.
+
+    Returns ``loan_id, month, accrued_interest, scheduled_interest, difference``
+    for every month with either.  Of several accruals in a month the one with
+    the largest id counts, of several instalments the latest due one.  Both
+    tables are stacked and aggregated once, so neither side needs a join.
+    """
+    null_money, null_date, null_id = F.lit(None).cast(MONEY), F.lit(None).cast("date"), F.lit(None).cast("bigint")
+    accrued = accruals.select("loan_id", month_start("accrual_month").alias("month"), F.col("accrual_id").alias("_a"),
+                              F.col("interest_accrued").alias("accrued"), null_date.alias("_due"), null_id.alias("_s"), null_money.alias("scheduled"))
+    due = schedule.select("loan_id", month_start("due_date").alias("month"), null_id.alias("_a"), null_money.alias("accrued"),
+                          F.col("due_date").alias("_due"), F.col("schedule_id").alias("_s"), F.col("expected_interest_due").alias("scheduled"))
+    latest = accrued.unionByName(due).groupBy("loan_id", "month").agg(
+        F.max_by("accrued", "_a").alias("accrued_interest"),
+        F.max_by("scheduled", F.when(F.col("_s").isNotNull(), F.struct("_due", "_s"))).alias("scheduled_interest"))
+    return latest.withColumn("difference", (F.col("accrued_interest") - F.col("scheduled_interest")).cast("decimal(15,2)"))
+
+
 # ---- reference SQL (DuckDB) for the default dates --------------------------
 
 SCHEDULE_INTEREST_SQL = f"""
@@ -323,3 +343,16 @@ SELECT l.lender_company_id, a.accrual_month, CAST(sum(a.interest_accrued) AS DEC
        CAST(sum(a.penalty_accrued) AS DECIMAL(24,2)) AS penalty, count(*) AS row_count
 FROM accruals_monthly a JOIN loans l ON l.loan_id = a.loan_id
 GROUP BY l.lender_company_id, a.accrual_month"""
+
+
+ACCRUAL_VS_SCHEDULE_INTEREST_SQL = """
+WITH a AS (
+  SELECT loan_id, CAST(date_trunc('month', accrual_month) AS DATE) AS month, arg_max(interest_accrued, accrual_id) AS accrued
+  FROM accruals_monthly GROUP BY ALL),
+s AS (
+  SELECT loan_id, CAST(date_trunc('month', due_date) AS DATE) AS month, expected_interest_due AS scheduled
+  FROM loan_schedule
+  QUALIFY row_number() OVER (PARTITION BY loan_id, date_trunc('month', due_date) ORDER BY due_date DESC, schedule_id DESC) = 1)
+SELECT loan_id, month, accrued AS accrued_interest, scheduled AS scheduled_interest,
+       CAST(accrued - scheduled AS DECIMAL(15,2)) AS difference
+FROM a FULL JOIN s USING (loan_id, month)"""

@@ -220,6 +220,48 @@ def top_late_intermediaries(loans: DataFrame, schedule: DataFrame, txns: DataFra
                        (F.col("late").cast("double") / F.col("repayments").cast("double")).alias("late_share"))
 
 
+def intermediary_settlement_lag(loans: DataFrame, txns: DataFrame) -> DataFrame:
+    """How long intermediaries hold money, per month in which it was passed to them.
+
+    For each pass-through: the days to the loan's next repayment, and the days
+    to the date by which its repayments have caught up with all pass-throughs so
+    far.  Returns ``intermediary_company_id, month, pass_throughs, passed,
+    avg_days_to_first, unfollowed, avg_days_to_return, unreturned``.
+
+    Movements are totalled per loan and day first.  A loan's days are then
+    sorted twice, by date and by running total, instead of pairing each
+    pass-through with every repayment.
+    """
+    kinds = distinct_ledger(txns, types=["PASS_THROUGH", "REPAYMENT"]).withColumn("_in", F.col("txn_type") == "PASS_THROUGH")
+    days = kinds.groupBy("loan_id", "txn_date", "_in").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    so_far = Window.partitionBy("loan_id", "_in").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, 0)
+    days = days.withColumn("_total", F.sum("amount").over(so_far))
+    repaid_on = F.when(~F.col("_in"), F.col("txn_date"))
+    # The next repayment day: going back in time, the last one met; on one day, repayments are met first.
+    back = Window.partitionBy("loan_id").orderBy(F.col("txn_date").desc(), "_in").rowsBetween(Window.unboundedPreceding, 0)
+    # The day of return: going down in totals, the earliest repayment day from the pass-through's own on.
+    down = Window.partitionBy("loan_id").orderBy(F.col("_total").desc(), "_in").rowsBetween(Window.unboundedPreceding, 0)
+    days = days.withColumn("_next", F.min(repaid_on).over(back)).withColumn("_caught_up", 
+        F.when(F.col("_total") <= 0, F.col("txn_date")).otherwise(F.min(repaid_on).over(down)))
+    held = days.filter("_in").select(
+        "loan_id", month_start("txn_date").alias("month"), "n", "amount", F.datediff("_next", "txn_date").alias("_first"),
+        F.datediff(F.greatest("_caught_up", "txn_date"), "txn_date").alias("_return"), F.col("_caught_up").isNull().alias("_open"))
+    held = held.withColumn("_return", F.when(~F.col("_open"), F.col("_return")))
+
+    def mean(c: str) -> Column:
+        known = F.when(F.col(c).isNotNull(), F.col("n"))
+        return (F.sum(F.col(c) * F.col("n")) / F.sum(known)).cast("double")
+
+    def without(c: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("n"))), F.lit(0)).cast("bigint")
+
+    return (held.join(loans.select("loan_id", "intermediary_company_id"), "loan_id")
+            .groupBy("intermediary_company_id", "month")
+            .agg(F.sum("n").alias("pass_throughs"), wide_money(F.sum("amount")).alias("passed"),
+                 mean("_first").alias("avg_days_to_first"), without("_first").alias("unfollowed"),
+                 mean("_return").alias("avg_days_to_return"), without("_return").alias("unreturned")))
+
+
 # ---- reference SQL (DuckDB) for the default parameters ---------------------
 
 _CUM_SCHEDULE = """

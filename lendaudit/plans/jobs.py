@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendaudit.functions import canon, date_lit, month_start, timestamp_lit, wide_money
-from lendaudit.operators import accrual, enforcement, findings, postings, quality, reports, rules, strict_posting
+from lendaudit.operators import (
+    accrual, enforcement, findings, postings, quality, reports, rules, strict_posting,
+)
+from lendaudit.operators import companies as company_merge
 from lendaudit.operators.ledger import LEDGER_COLUMNS, distinct_ledger
 from lendaudit.operators.skew import balanced_join
 from lendaudit.plans import storage
@@ -389,6 +392,19 @@ def load_enforced(tables: dict[str, DataFrame], out_root: str) -> DataFrame:
     return refused
 
 
+def merge_companies(companies: DataFrame, loans: DataFrame, txns: DataFrame, out_root: str) -> DataFrame:
+    """Merge companies of one name and write companies, loans and ledger with the ids that are kept.
+
+    Each table is a new snapshot below ``out_root``.  Returns one row per
+    removed company: ``company_id, kept_company_id, loans, ledger_rows``.
+    """
+    merged = company_merge.duplicate_companies(companies).checkpoint()
+    storage.write_snapshot(companies.join(merged, "company_id", "left_anti"), f"{out_root}/companies")
+    storage.write_snapshot(company_merge.replace_companies(loans, company_merge.LOAN_PARTIES, merged), f"{out_root}/loans")
+    storage.write_snapshot(company_merge.replace_companies(txns, company_merge.LEDGER_PARTIES, merged), f"{out_root}/loan_transactions")
+    return company_merge.merge_report(merged, loans, txns)
+
+
 def ledger_by_month(txns: DataFrame) -> DataFrame:
     """The distinct ledger with its partition column ``txn_month`` (first day of the month)."""
     return (txns.dropDuplicates(["txn_id"]).select(*LEDGER_COLUMNS)

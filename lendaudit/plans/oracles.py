@@ -26,6 +26,7 @@ ORACLE_SQL: dict[str, str] = {
     "accrue_month": accrual.ACCRUE_MONTH_SQL,
     "upsert_accruals": accrual.UPSERT_ACCRUALS_SQL,
     "accrue_range": accrual.ACCRUE_RANGE_SQL,
+    "accrual_vs_schedule_interest": accrual.ACCRUAL_VS_SCHEDULE_INTEREST_SQL,
     "accrual_gaps": accrual.ACCRUAL_GAPS_SQL,
     "accrual_balance_drift": accrual.ACCRUAL_BALANCE_DRIFT_SQL,
     "interest_income_by_lender_month": accrual.INTEREST_INCOME_BY_LENDER_MONTH_SQL,

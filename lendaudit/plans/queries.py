@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendaudit.operators import (
-    accrual, allocation, cashflow, evidence, findings, graph, ledger, postings, quality, reports, rules, settlement,
-    sketches,
+    accrual, allocation, cashflow, evidence, findings, graph, ledger, postings, quality, reports, returns, rules,
+    settlement, sketches,
 )
 from lendaudit.plans import defaults as D
 from lendaudit.sources import read_table
@@ -310,3 +310,18 @@ def finding_evidence(spark: SparkSession, folder: str) -> DataFrame:
 def audit_restatement(spark: SparkSession, folder: str) -> DataFrame:
     sched, txns = _t(spark, folder, "loan_schedule", "loan_transactions")
     return evidence.audit_restatement(sched, txns, D.AUDIT_START, D.AUDIT_END, D.RESTATED_AS_OF)
+
+
+def loan_realized_return(spark: SparkSession, folder: str) -> DataFrame:
+    loans, txns = _t(spark, folder, "loans", "loan_transactions")
+    return returns.loan_realized_return(loans, txns)
+
+
+def accrual_vs_schedule_interest(spark: SparkSession, folder: str) -> DataFrame:
+    sched, acc = _t(spark, folder, "loan_schedule", "accruals_monthly")
+    return accrual.accrual_vs_schedule_interest(sched, acc)
+
+
+def intermediary_settlement_lag(spark: SparkSession, folder: str) -> DataFrame:
+    loans, txns = _t(spark, folder, "loans", "loan_transactions")
+    return settlement.intermediary_settlement_lag(loans, txns)

@@ -89,6 +89,11 @@ def ledger_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.ledger_month_partitions(spark, txns, f"{root}/loan_transactions")
 
 
+def merge_duplicate_companies(spark: SparkSession, folder: str) -> DataFrame:
+    comp, loans, txns = _t(spark, folder, "companies", "loans", "loan_transactions")
+    return jobs.merge_companies(comp, loans, txns, work_folder(spark, "merge_duplicate_companies"))
+
+
 def investigation_views(spark: SparkSession, folder: str) -> DataFrame:
     root = work_folder(spark, "investigation_views")
     names = ["loans", "loan_schedule", "loan_transactions", "accruals_monthly", "audit_findings"]
