@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendaudit.functions import CENT, canon, date_lit, month_start, utc_date, wide_money, zero_money
@@ -201,6 +201,65 @@ def loan_investigation_summary(loans: DataFrame, schedule: DataFrame, txns: Data
         F.coalesce(F.col("findings"), F.lit(0)).cast("bigint").alias("findings"))
 
 
+def company_statements(txns: DataFrame) -> DataFrame:
+    """Every company's movements with the balance after each: an account statement per company.
+
+    A transaction appears once for its payer, with the amount taken off, and
+    once for its payee; a company that pays itself has one row with 0.00.
+    Balances follow the date, then the transaction id.
+
+    A large company takes part in a big share of all rows.  Its balance is
+    first carried from day to day, over one row per calendar day, and then
+    within each day, so no task sorts all of its rows.
+    """
+    payer, payee, amount = F.col("from_company_id"), F.col("to_company_id"), F.col("amount").cast("decimal(15,2)")
+
+    def side(company: Column, other: Column, change: Column) -> Column:
+        return F.struct(company.alias("company_id"), other.alias("other_company_id"), change.cast("decimal(15,2)").alias("change"))
+
+    sides = F.when(payer.eqNullSafe(payee), F.array(side(payer, payee, F.lit(0)))).otherwise(
+        F.array(side(payer, payee, -amount), side(payee, payer, amount)))
+    rows = (distinct_ledger(txns).select("txn_id", "txn_date", "txn_type", F.explode(sides).alias("_s"))
+            .select("txn_id", "txn_date", "txn_type", "_s.*").filter("company_id is not null"))
+    before = Window.partitionBy("company_id").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("company_id", "txn_date").agg(F.sum("change").alias("_day"))
+    days = days.select("company_id", "txn_date", F.coalesce(F.sum("_day").over(before), zero_money()).alias("_before"))
+    within = Window.partitionBy("company_id", "txn_date").orderBy("txn_id").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.join(days, ["company_id", "txn_date"]).select(
+        "company_id", "txn_id", "txn_date", "txn_type", "other_company_id", "change",
+        wide_money(F.col("_before") + F.sum("change").over(within), 25).alias("balance"))
+
+
+def vintage_repayment_curves(loans: DataFrame, schedule: DataFrame, txns: DataFrame, last_month: Day) -> DataFrame:
+    """How the loans of each starting month pay back as they age, beside what their schedules asked for.
+
+    One row per starting month and age in months, up to ``last_month``, with
+    totals to date.  Movements are summed per loan and month before they meet
+    the loans; what is carried from age to age is one row per month of each group.
+    """
+    last = month_start(date_lit(last_month))
+    started = loans.select("loan_id", month_start("start_date").alias("start_month"), "principal_amount").filter(F.col("start_month") <= last)
+    groups = started.groupBy("start_month").agg(F.count(F.lit(1)).alias("loans"), wide_money(F.sum("principal_amount")).alias("principal"))
+
+    def months(since: Column, until: Column) -> Column:
+        return ((F.year(until) - F.year(since)) * 12 + F.month(until) - F.month(since)).cast("int")
+
+    ages = groups.select("*", F.explode(F.sequence(F.lit(0), months(F.col("start_month"), last))).alias("age_months"))
+    due = (schedule.groupBy("loan_id", month_start("due_date").alias("month"))
+           .agg(F.sum(F.col("expected_principal_due") + F.col("expected_interest_due")).cast("decimal(25,2)").alias("due")))
+    repaid = (distinct_ledger(txns, types=["REPAYMENT"]).groupBy("loan_id", month_start("txn_date").alias("month"))
+              .agg(F.sum("amount").cast("decimal(24,2)").alias("repaid")))
+    moved = due.unionByName(repaid, allowMissingColumns=True).filter(F.col("month") <= last)
+    by_age = (moved.join(started.select("loan_id", "start_month"), "loan_id")
+              .groupBy("start_month", F.greatest(months(F.col("start_month"), F.col("month")), F.lit(0)).alias("age_months"))
+              .agg(F.sum("due").alias("due"), F.sum("repaid").alias("repaid")))
+    to_date = Window.partitionBy("start_month").orderBy("age_months").rowsBetween(Window.unboundedPreceding, 0)
+    return ages.join(by_age, ["start_month", "age_months"], "left").select(
+        "start_month", "age_months", "loans", "principal",
+        wide_money(F.coalesce(F.sum("due").over(to_date), zero_money()), 25).alias("due_to_date"),
+        wide_money(F.coalesce(F.sum("repaid").over(to_date), zero_money())).alias("repaid_to_date"))
+
+
 # ---- reference SQL (DuckDB) ------------------------------------------------
 
 _L = DISTINCT_LEDGER_SQL
@@ -306,3 +365,27 @@ SELECT l.loan_id, l.external_ref, l.status, CAST(coalesce(t.d, 0) AS DECIMAL(24,
        coalesce(s.short, 0) AS instalments_short, t.last_repayment, coalesce(f.n, 0) AS findings
 FROM loans l LEFT JOIN t ON t.loan_id = l.loan_id LEFT JOIN s ON s.loan_id = l.loan_id
 LEFT JOIN f ON f.loan_id = l.loan_id"""
+
+
+COMPANY_STATEMENTS_SQL = f"""
+WITH t AS (SELECT * FROM {DISTINCT_LEDGER_SQL}),
+s AS (
+  SELECT to_company_id AS company_id, txn_id, txn_date, txn_type, from_company_id AS other_company_id,
+         CASE WHEN from_company_id = to_company_id THEN 0 ELSE amount END AS change FROM t
+  UNION ALL
+  SELECT from_company_id, txn_id, txn_date, txn_type, to_company_id, -amount FROM t WHERE from_company_id <> to_company_id)
+SELECT company_id, txn_id, txn_date, txn_type, other_company_id, CAST(change AS DECIMAL(15,2)) AS change,
+       CAST(sum(change) OVER (PARTITION BY company_id ORDER BY txn_date, txn_id ROWS UNBOUNDED PRECEDING) AS DECIMAL(25,2)) AS balance
+FROM s"""
+
+VINTAGE_REPAYMENT_CURVES_SQL = f"""
+WITH g AS (SELECT loan_id, date_trunc('month', start_date) AS start_month, principal_amount FROM loans),
+a AS (
+  SELECT start_month, count(*) AS loans, sum(principal_amount) AS principal,
+         unnest(generate_series(0, datediff('month', start_month, DATE '2026-06-01'))) AS age FROM g GROUP BY start_month)
+SELECT CAST(a.start_month AS DATE) AS start_month, CAST(age AS INTEGER) AS age_months, loans, CAST(principal AS DECIMAL(24,2)) AS principal,
+  CAST(coalesce((SELECT sum(expected_principal_due + expected_interest_due) FROM loan_schedule s JOIN g USING (loan_id)
+    WHERE g.start_month = a.start_month AND s.due_date < a.start_month + to_months(CAST(age + 1 AS INTEGER))), 0) AS DECIMAL(25,2)) AS due_to_date,
+  CAST(coalesce((SELECT sum(amount) FROM {DISTINCT_LEDGER_SQL} t JOIN g USING (loan_id) WHERE txn_type = 'REPAYMENT'
+    AND g.start_month = a.start_month AND t.txn_date < a.start_month + to_months(CAST(age + 1 AS INTEGER))), 0) AS DECIMAL(24,2)) AS repaid_to_date
+FROM a"""

@@ -55,30 +55,26 @@ def _with_repeated(rows: DataFrame, table: str) -> DataFrame:
     first = (values.groupBy("key_name", "key_value").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
              .filter("_n > 1").drop("_n"))
     later = (values.join(first, ["key_name", "key_value"]).filter("_place > _first").select("_place").distinct()
-             .withColumn("_repeated", F.lit(True)))
+             .withColumn("_repeated", F.lit(True)).checkpoint())
     return rows.withColumn("_place", place).join(later, "_place", "left").drop("_place")
 
 
-def enforce(tables: dict[str, DataFrame],
-            store: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
-    """Every row of every table once, with the ``reason`` for which it is refused, or null.
+def enforce(tables: dict[str, DataFrame], store: Callable[[str, DataFrame, DataFrame], DataFrame]) -> None:
+    """Judge every row of every table once, and hand the accepted and the refused rows to ``store``.
 
-    ``store(table, rows)`` writes a table's judged rows and returns them as
-    read back, so that later tables are checked against stored rows.  The
-    reason is the first that holds: DOMAIN (a null, an unknown ENUM value or an
+    ``store(table, accepted, refused)`` writes both and returns the accepted rows
+    as read back, against which later tables are checked.  Refused rows have a
+    ``reason``, the first that holds: DOMAIN (a null, an unknown ENUM value or an
     over-long text), REFERENCE (a reference without an accepted row) or UNIQUE
     (an earlier row, not refused for the first two reasons, holds the same key).
-    ENUM text is trimmed and upper-cased; all else stays as read.
+    ENUM text is trimmed and upper-cased in accepted rows; all else stays as read.
     """
-    judged: dict[str, DataFrame] = {}
     accepted: dict[str, DataFrame] = {}
     for table in STORED_TABLES:
         names = [f.name for f in TABLES[table].fields]
         rows = _with_missing(tables[table].select(*names).distinct(), table, accepted)
         reason = F.when(F.size(row_problems(table)) > 0, "DOMAIN").when(F.col("_missing"), "REFERENCE")
         rows = _with_repeated(rows.select(*names, reason.alias("reason")).checkpoint(), table)
-        reason = F.coalesce("reason", F.when(F.col("_repeated"), "UNIQUE"))
+        rows = rows.withColumn("reason", F.coalesce("reason", F.when(F.col("_repeated"), "UNIQUE"))).drop("_repeated")
         values = [(canon(c) if c in ENUM_COLUMNS.get(table, {}) else F.col(c)).alias(c) for c in names]
-        judged[table] = store(table, rows.select(*values, reason.alias("reason")))
-        accepted[table] = judged[table].filter("reason is null").drop("reason")
-    return judged
+        accepted[table] = store(table, rows.filter("reason is null").select(*values), rows.filter("reason is not null"))

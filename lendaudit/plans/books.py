@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendaudit.functions import timestamp_lit
+from lendaudit.functions import canon, date_lit, timestamp_lit
 from lendaudit.operators.ledger import LEDGER_COLUMNS
 from lendaudit.operators.rules import FINDING_COLUMNS
 from lendaudit.plans import jobs, storage
@@ -88,3 +88,35 @@ def close_books(books: Books, feed: DataFrame, month: Day, start: Day, end: Day,
     jobs.write_reports(findings, loans, schedule, ledger, f"{run}/reports")
     books.publish({name: storage.current_snapshot(spark, f"{run}/{name}") for name in ("accruals_monthly", "audit_findings")}, added)
     return findings.filter(F.col("created_at") == timestamp_lit(run_ts)).select(*FINDING_COLUMNS)
+
+
+ARCHIVED_TABLES = {"loan_schedule": "schedule_rows", "loan_transactions": "ledger_rows", "accruals_monthly": "accrual_rows",
+                   "audit_findings": "finding_rows"}
+
+
+def archive_closed_loans(books: Books, cut: Day) -> DataFrame:
+    """Move closed loans without any movement or instalment after ``cut``, and all their rows, to archive tables.
+
+    The archive tables are named ``archived_TABLE``.  All ten tables change in
+    one release, so a failed run changes none.  Returns one row per loan
+    archived by this run, with the number of its rows in each table.
+    """
+    spark, run = books.spark, storage.next_run_folder(books.spark, f"{books.root}/runs")
+    tables = {name: books.table(name) for name in ("loans", *ARCHIVED_TABLES)}
+    moving = (tables["loan_schedule"].filter(F.col("due_date") > date_lit(cut)).select("loan_id")
+              .unionByName(tables["loan_transactions"].filter(F.col("txn_date") > date_lit(cut)).select("loan_id")).distinct())
+    quiet = (tables["loans"].filter(canon("status") == "CLOSED").select("loan_id").distinct()
+             .join(moving, "loan_id", "left_anti").checkpoint())
+    replaced, added, report = {}, {}, quiet
+    for name, rows in tables.items():
+        replaced[name], added[f"archived_{name}"] = f"{run}/{name}", f"{run}/archived_{name}"
+        rows.join(quiet, "loan_id", "left_anti").select(*rows.columns).write.parquet(replaced[name])
+        rows.join(quiet, "loan_id", "left_semi").select(*rows.columns).write.parquet(added[f"archived_{name}"])
+        if name in ARCHIVED_TABLES:
+            moved = spark.read.parquet(added[f"archived_{name}"])
+            if name == "loan_transactions":  # copies of a row count once
+                moved = moved.select("loan_id", "txn_id").distinct()
+            counts = moved.groupBy("loan_id").agg(F.count(F.lit(1)).alias(ARCHIVED_TABLES[name]))
+            report = report.join(counts, "loan_id", "left")
+    books.publish(replaced, added)
+    return report.select("loan_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ARCHIVED_TABLES.values()])

@@ -27,3 +27,5 @@ ROLL_FIRST_MONTH_END = dt.date(2025, 1, 31)
 ROLL_LAST_MONTH_END = dt.date(2026, 6, 30)
 SAMPLE_PER_RULE = 50
 SAMPLE_SEED = 20260701
+ARCHIVE_CUT = dt.date(2025, 6, 30)
+VINTAGE_LAST_MONTH = dt.date(2026, 6, 1)

@@ -9,13 +9,14 @@ written result is read back, which also cuts the lineage for what follows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendaudit.functions import canon, date_lit, month_start, timestamp_lit, wide_money
 from lendaudit.operators import (
-    accrual, enforcement, findings, postings, quality, reports, rules, strict_posting,
+    accrual, cashflow, enforcement, findings, postings, quality, reports, rules, strict_posting,
 )
 from lendaudit.operators import companies as company_merge
 from lendaudit.operators.ledger import LEDGER_COLUMNS, distinct_ledger
@@ -379,17 +380,16 @@ def load_enforced(tables: dict[str, DataFrame], out_root: str) -> DataFrame:
     full, with their reason, to one of ``out_root/refused/TABLE``.  Returns one
     row per refused row: ``table_name, row_id, reason``.
     """
-    def store(table: str, rows: DataFrame) -> DataFrame:
-        return rows.sparkSession.read.parquet(storage.write_snapshot(rows, f"{out_root}/judged/{table}"))
+    refused: list[DataFrame] = []
 
-    refused = None
-    for table, rows in enforcement.enforce(tables, store).items():
-        storage.write_snapshot(rows.filter("reason is null").drop("reason"), f"{out_root}/{table}")
-        path = storage.write_snapshot(rows.filter("reason is not null"), f"{out_root}/refused/{table}")
-        part = rows.sparkSession.read.parquet(path).select(
-            F.lit(table).alias("table_name"), F.col(first_column(table)).cast("bigint").alias("row_id"), "reason")
-        refused = part if refused is None else refused.unionByName(part)
-    return refused
+    def store(table: str, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+        read = accepted.sparkSession.read
+        listed = read.parquet(storage.write_snapshot(rejected, f"{out_root}/refused/{table}"))
+        refused.append(listed.select(F.lit(table).alias("table_name"), F.col(first_column(table)).cast("bigint").alias("row_id"), "reason"))
+        return read.parquet(storage.write_snapshot(accepted, f"{out_root}/{table}"))
+
+    enforcement.enforce(tables, store)
+    return reduce(DataFrame.unionByName, refused)
 
 
 def merge_companies(companies: DataFrame, loans: DataFrame, txns: DataFrame, out_root: str) -> DataFrame:
@@ -405,6 +405,18 @@ def merge_companies(companies: DataFrame, loans: DataFrame, txns: DataFrame, out
     return company_merge.merge_report(merged, loans, txns)
 
 
+def company_statements(txns: DataFrame, root: str) -> DataFrame:
+    """Write all companies' statements as a table in which one company's rows lie together.
+
+    Rows are dealt by ranges of company and date and sorted, so a reader of one
+    company skips the other files and row groups by their statistics, and a
+    large company's statement still spans several files.
+    """
+    order = ["company_id", "txn_date", "txn_id"]
+    rows = cashflow.company_statements(txns).checkpoint()
+    return txns.sparkSession.read.parquet(storage.write_snapshot(rows.repartitionByRange(*order).sortWithinPartitions(*order), root))
+
+
 def ledger_by_month(txns: DataFrame) -> DataFrame:
     """The distinct ledger with its partition column ``txn_month`` (first day of the month)."""
     return (txns.dropDuplicates(["txn_id"]).select(*LEDGER_COLUMNS)

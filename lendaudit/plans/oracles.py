@@ -33,6 +33,8 @@ ORACLE_SQL: dict[str, str] = {
     "loan_cash_timeline": cashflow.LOAN_CASH_TIMELINE_SQL,
     "monthly_cashflow_by_type": cashflow.MONTHLY_CASHFLOW_BY_TYPE_SQL,
     "counterparty_flow_totals": cashflow.COUNTERPARTY_FLOW_TOTALS_SQL,
+    "company_statements": cashflow.COMPANY_STATEMENTS_SQL,
+    "vintage_repayment_curves": cashflow.VINTAGE_REPAYMENT_CURVES_SQL,
     "company_net_position": cashflow.COMPANY_NET_POSITION_SQL,
     "posting_lag_by_month": cashflow.POSTING_LAG_BY_MONTH_SQL,
     "pass_through_reconciliation": cashflow.PASS_THROUGH_RECONCILIATION_SQL,

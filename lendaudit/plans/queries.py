@@ -325,3 +325,8 @@ def accrual_vs_schedule_interest(spark: SparkSession, folder: str) -> DataFrame:
 def intermediary_settlement_lag(spark: SparkSession, folder: str) -> DataFrame:
     loans, txns = _t(spark, folder, "loans", "loan_transactions")
     return settlement.intermediary_settlement_lag(loans, txns)
+
+
+def vintage_repayment_curves(spark: SparkSession, folder: str) -> DataFrame:
+    loans, sched, txns = _t(spark, folder, "loans", "loan_schedule", "loan_transactions")
+    return cashflow.vintage_repayment_curves(loans, sched, txns, D.VINTAGE_LAST_MONTH)

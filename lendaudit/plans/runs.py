@@ -111,6 +111,16 @@ def books_close_run(spark: SparkSession, folder: str) -> DataFrame:
     return books.close_books(opened, read_table(spark, folder, "postings"), D.CLOSE_MONTH, D.CLOSE_START, D.CLOSE_END, D.POSTING_RUN_TS)
 
 
+def archive_closed_loans(spark: SparkSession, folder: str) -> DataFrame:
+    extracts = {name: read_table(spark, folder, name) for name in STORED_TABLES}
+    return books.archive_closed_loans(books.Books(spark, work_folder(spark, "archive_closed_loans"), extracts), D.ARCHIVE_CUT)
+
+
+def company_statements(spark: SparkSession, folder: str) -> DataFrame:
+    (txns,) = _t(spark, folder, "loan_transactions")
+    return jobs.company_statements(txns, work_folder(spark, "company_statements"))
+
+
 def _table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int = 200) -> DataFrame:
     """A table of ``folder``, one file or a folder of files, read as a file stream."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)

@@ -55,6 +55,26 @@ def test_a_failed_stage_changes_no_table(spark, scratch_dir, monkeypatch, stage)
     assert {name: rows_of(opened.table(name)) for name in names} == before
 
 
+def test_quiet_closed_loans_are_archived_once(spark, small_folder, scratch_dir):
+    extracts = {name: read_table(spark, small_folder, name) for name in STORED_TABLES}
+    opened = books.Books(spark, scratch_dir, extracts)
+    names = ["loans", "loan_schedule", "loan_transactions", "accruals_monthly", "audit_findings"]
+    before = {name: rows_of(extracts[name]) for name in names}
+    found = {r.loan_id: r for r in books.archive_closed_loans(opened, "2025-06-30").collect()}
+    closed = {r.loan_id for r in extracts["loans"].filter("upper(trim(status)) = 'CLOSED'").collect()}
+    busy = {r.loan_id for r in extracts["loan_schedule"].filter("due_date > '2025-06-30'").collect()} | {
+        r.loan_id for r in extracts["loan_transactions"].filter("txn_date > '2025-06-30'").collect()}
+    assert found and set(found) == closed - busy
+    for name in names:
+        kept, moved = opened.table(name), opened.table(f"archived_{name}")
+        assert sorted(rows_of(kept) + rows_of(moved), key=repr) == before[name]
+        assert not {r.loan_id for r in kept.collect()} & set(found) and {r.loan_id for r in moved.collect()} <= set(found)
+    assert sum(r.ledger_rows for r in found.values()) == opened.table("archived_loan_transactions").select("txn_id").distinct().count()
+    archive = rows_of(opened.table("archived_loans"))
+    assert books.archive_closed_loans(opened, "2025-06-30").count() == 0
+    assert rows_of(opened.table("archived_loans")) == archive
+
+
 def test_views_equal_the_reports_and_follow_the_audit(spark, small_folder, scratch_dir):
     names = ["loans", "loan_schedule", "loan_transactions", "accruals_monthly", "audit_findings"]
     defined = views.define_views(spark, "ledger_views", f"{scratch_dir}/db", {n: f"{small_folder}/{n}.parquet" for n in names})
