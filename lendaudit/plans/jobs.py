@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from lendaudit.functions import canon, date_lit, month_start, timestamp_lit, wide_money
 from lendaudit.operators import (
-    accrual, cashflow, enforcement, findings, postings, quality, reports, rules, strict_posting,
+    accrual, cashflow, enforcement, findings, matching, postings, quality, reports, rules,
+    strict_posting,
 )
 from lendaudit.operators import companies as company_merge
 from lendaudit.operators.ledger import LEDGER_COLUMNS, distinct_ledger
@@ -405,6 +406,14 @@ def merge_companies(companies: DataFrame, loans: DataFrame, txns: DataFrame, out
     return company_merge.merge_report(merged, loans, txns)
 
 
+def match_entries(entries: DataFrame, txns: DataFrame, root: str) -> DataFrame:
+    """Match movements keyed by hand with the ledger, and write those that it lacks to a table of their own."""
+    matched = matching.match_manual_entries(entries, txns).checkpoint()
+    open_ids = matched.filter("ledger_txn_id is null").select("txn_id")
+    storage.write_snapshot(entries.join(open_ids, "txn_id", "left_semi").select(*entries.columns), root)
+    return matched
+
+
 def company_statements(txns: DataFrame, root: str) -> DataFrame:
     """Write all companies' statements as a table in which one company's rows lie together.
 

@@ -116,6 +116,11 @@ def archive_closed_loans(spark: SparkSession, folder: str) -> DataFrame:
     return books.archive_closed_loans(books.Books(spark, work_folder(spark, "archive_closed_loans"), extracts), D.ARCHIVE_CUT)
 
 
+def manual_entry_matching(spark: SparkSession, folder: str) -> DataFrame:
+    entries, txns = _t(spark, folder, "manual_entries", "loan_transactions")
+    return jobs.match_entries(entries, txns, work_folder(spark, "manual_entry_matching"))
+
+
 def company_statements(spark: SparkSession, folder: str) -> DataFrame:
     (txns,) = _t(spark, folder, "loan_transactions")
     return jobs.company_statements(txns, work_folder(spark, "company_statements"))

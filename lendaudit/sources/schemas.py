@@ -84,7 +84,10 @@ POSTINGS = T.StructType([
     T.StructField("notes", T.StringType()),
 ])
 
-# The six stored tables and the incoming posting feed, by file name.
+MANUAL_ENTRIES = T.StructType([LOAN_TRANSACTIONS[name] for name in (
+    "txn_id", "loan_id", "txn_date", "txn_type", "from_company_id", "to_company_id", "amount", "created_at")])
+
+# The stored tables, the incoming posting feed and the movements keyed by hand, by file name.
 TABLES: dict[str, T.StructType] = {
     "companies": COMPANIES,
     "loans": LOANS,
@@ -93,6 +96,7 @@ TABLES: dict[str, T.StructType] = {
     "accruals_monthly": ACCRUALS_MONTHLY,
     "audit_findings": AUDIT_FINDINGS,
     "postings": POSTINGS,
+    "manual_entries": MANUAL_ENTRIES,
 }
 
 STORED_TABLES = ["companies", "loans", "loan_schedule", "loan_transactions",

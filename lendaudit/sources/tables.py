@@ -31,6 +31,7 @@ class LedgerTables:
     accruals_monthly: DataFrame
     audit_findings: DataFrame
     postings: DataFrame
+    manual_entries: DataFrame
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {
@@ -41,6 +42,7 @@ class LedgerTables:
             "accruals_monthly": self.accruals_monthly,
             "audit_findings": self.audit_findings,
             "postings": self.postings,
+            "manual_entries": self.manual_entries,
         }
 
 
