@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from math import ceil, comb, log
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ from pyspark.sql import functions as F
 
 from lendaudit.llm.text import TextBlock, blocks, distinct_per_text, mix, random_words, shingles
 from lendaudit.operators.graph import connected_components
+from lendaudit.session import checkpoint_root
 
 COORDINATES = 24
 MISS = 1e-6
@@ -251,7 +253,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
                     F.coalesce(F.col("id") == component, F.lit(False)).alias("kept")))
 
 
-def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, its columns unchanged."""
-    gone = near_duplicates(docs, key, text, shingle_words, percent).where(f"NOT kept AND `{key}` IS NOT NULL").select(key).distinct()
-    return docs.join(gone, key, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+def drop_near_duplicates(docs: DataFrame, text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, its columns unchanged.
+
+    Rows are told apart by their place in a stored table, not by an id, so
+    repeated rows, rows without an id and different texts under one id are each judged by their text.
+    """
+    spark = docs.sparkSession
+    path = f"{checkpoint_root(spark)}/numbered-{uuid4().hex}"
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    found = near_duplicates(rows.select("row", F.col("doc").getField(text).alias("text")), "row", "text", shingle_words, percent)
+    return rows.join(found.where("NOT kept").select("row"), "row", "left_anti").select("doc.*")

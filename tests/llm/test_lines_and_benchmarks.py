@@ -86,3 +86,13 @@ def test_changed_passages_and_short_items_are_found(spark):
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
     found = find_passages(table(spark, texts), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(i + 1, i) for i in range(122)}
+
+
+def test_lines_that_are_alike_only_by_chance_stay(spark):
+    numbers = [" ".join(str(1000 * i + 7 * j) for j in range(5)) for i in range(6)]
+    long = [" ".join(str(9000 * i + 31 * j) for j in range(22)) for i in range(2)]
+    opening = one_line(11, 700)
+    texts = [f"{words(60, 710 + i)}\n{n}" for i, n in enumerate(numbers)] + [f"{words(60, 720 + i)}\n{n}" for i, n in enumerate(long)]
+    texts += [f"{words(60, 730 + i)}\n{opening} {one_line(9, 740 + i)}" for i in range(2)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(table(spark, texts)).collect()}
+    assert [got[i + 1] for i in range(len(texts))] == texts

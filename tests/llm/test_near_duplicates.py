@@ -66,3 +66,12 @@ def test_odd_tables(spark):
     rows = [(None, text), (5, text), (5, text), (7, text), (None, "alone")]
     got = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [(0, 0, False), (0, 5, False), (5, 5, True), (5, 5, True), (7, 5, False)]
+
+
+def test_copies_are_dropped_by_row(spark):
+    text, other = words(40, 1), words(40, 2)
+    rows = [(3, text), (5, text), (5, other), (None, other), (None, other), (7, None), (7, None), (8, ""), (None, "alone")]
+    docs = spark.createDataFrame(rows, "row long, text string").coalesce(1)
+    left = nd.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=repr) == sorted([rows[0], rows[2], *rows[5:]], key=repr)
