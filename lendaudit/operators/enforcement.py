@@ -13,31 +13,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendaudit.functions import canon
-from lendaudit.operators.quality import key_entries, row_problems
+from lendaudit.operators.quality import key_entries, missing_references, row_problems
 from lendaudit.sources.schemas import ENUM_COLUMNS, FOREIGN_KEYS, STORED_TABLES, TABLES, UNIQUE_KEYS, first_column
 
 
 def _with_missing(rows: DataFrame, table: str, accepted: dict[str, DataFrame]) -> DataFrame:
     """Add ``_missing``: whether one of the row's references matches no accepted row.
 
-    The distinct references of the table are gathered in one pass and compared
-    with the accepted keys.  Those without a match are few, as a rule, and
-    adaptive execution then broadcasts them rather than shuffle the rows.
+    The references without a match are few, as a rule, and adaptive execution
+    then broadcasts them rather than shuffle the rows.
     """
-    keys = [(column, parent, key) for child, column, parent, key in FOREIGN_KEYS if child == table]
+    keys = [(column, parent) for child, column, parent, _ in FOREIGN_KEYS if child == table]
     if not keys:
         return rows.withColumn("_missing", F.lit(False))
-    used = rows.select(F.explode(F.array(*[
-        F.struct(F.lit(parent).alias("parent"), F.col(column).cast("long").alias("id")) for column, parent, _ in keys])).alias("_k")
-    ).select("_k.*").filter("id is not null").distinct()
-    known = None
-    for parent, key in sorted({(parent, key) for _, parent, key in keys}):
-        part = accepted[parent].select(F.lit(parent).alias("parent"), F.col(key).cast("long").alias("id"))
-        known = part if known is None else known.unionByName(part)
-    missing = used.join(known, ["parent", "id"], "left_anti").checkpoint()
+    missing = missing_references(rows, table, accepted).checkpoint()
     absent: Column = F.lit(False)
-    for i, (column, parent, _) in enumerate(keys):
-        ids = missing.filter(F.col("parent") == parent).select(F.col("id").alias(column), F.lit(True).alias(f"_m{i}"))
+    for i, (column, parent) in enumerate(keys):
+        ids = missing.filter(F.col("parent") == parent).select(F.col("missing_id").alias(column), F.lit(True).alias(f"_m{i}"))
         rows = rows.join(ids, column, "left")
         absent = absent | F.col(f"_m{i}").isNotNull()
     return rows.withColumn("_missing", absent).drop(*[f"_m{i}" for i in range(len(keys))])

@@ -95,83 +95,85 @@ def key_entries(df: DataFrame, keys: list[list[str]]) -> Column:
         for columns in keys]))
 
 
-def _key_values(df: DataFrame, table: str, keys: list[list[str]]) -> DataFrame:
-    """``key_name, key_value`` of every key without a null part, one row per distinct row and key."""
-    return (df.distinct()
-            .select(F.explode(key_entries(df, keys)).alias("_k"))
-            .select(F.lit(table).alias("table_name"), "_k.key_name", "_k.key_value"))
+def _repeated(tables: dict[str, DataFrame], keys: dict[str, list[list[str]]]) -> DataFrame:
+    """``table_name, key_name, key_value, copies`` of key values that more than one distinct row holds.
 
-
-def _repeated(values: DataFrame) -> DataFrame:
-    return (values.groupBy("table_name", "key_name", "key_value")
-            .agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1))
+    Key values are counted over all rows first, which shuffles keys alone.
+    Only the few rows whose value occurs more than once are then compared in
+    full, as they may be copies of one row.
+    """
+    counted, out = None, None
+    for table, df in tables.items():
+        part = df.select(F.lit(table).alias("table_name"), F.explode(key_entries(df, keys[table])).alias("_k")).select("table_name", "_k.*")
+        counted = part if counted is None else counted.unionByName(part)
+    group = ["table_name", "key_name", "key_value"]
+    often = counted.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(*group).checkpoint()
+    for table, df in tables.items():
+        rows = df.select(F.lit(table).alias("table_name"), F.explode(key_entries(df, keys[table])).alias("_k"),
+                         F.struct(*df.columns).alias("_row")).select("table_name", "_k.*", "_row")
+        part = (rows.join(often, group, "left_semi").distinct()
+                .groupBy(*group).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def duplicate_key_values(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     """Values of one key held by two or more distinct rows of a table.
 
-    Exact copies are dropped first; a key with a null part never conflicts.
+    Exact copies count once; a key with a null part never conflicts.
     """
-    return _repeated(_key_values(df, table, [columns]))
+    return _repeated({table: df}, {table: [columns]})
 
 
 def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Values of primary and unique keys that more than one distinct row holds.
-
-    Each table is de-duplicated once and emits all its keys' values from that
-    pass; the values of all tables are then counted in one aggregation.
-    """
-    out = None
-    for table in STORED_TABLES:
-        part = _key_values(tables[table], table, UNIQUE_KEYS[table])
-        out = part if out is None else out.unionByName(part)
-    return _repeated(out)
+    """Values of primary and unique keys that more than one distinct row holds, of all tables."""
+    return _repeated({t: tables[t] for t in STORED_TABLES}, UNIQUE_KEYS)
 
 
-def unique_violation_rows(df: DataFrame, table: str) -> DataFrame:
-    """``row_id, key_name`` of rows of ``table`` whose value of that key two or more distinct rows hold.
-
-    All the table's keys are checked from one de-duplication: the repeated
-    values of every key are found together, and each row's key values are
-    then matched against them in one semi-join.
-    """
+def unique_violation_rows(df: DataFrame, table: str, repeated: DataFrame) -> DataFrame:
+    """``row_id, key_name`` of rows of ``table`` that hold one of the ``repeated`` values of ``check_unique_keys``."""
     keys = UNIQUE_KEYS[table]
-    dup = _repeated(_key_values(df, table, keys)).select("key_name", "key_value")
+    dup = repeated.filter(F.col("table_name") == table).select("key_name", "key_value")
     rid = first_column(table)
     rows = (df.select(F.col(rid).cast("bigint").alias("row_id"), F.explode(key_entries(df, keys)).alias("_k"))
             .select("row_id", "_k.key_name", "_k.key_value"))
     return rows.join(dup, ["key_name", "key_value"], "left_semi").select("row_id", "key_name").distinct()
 
 
-def reference_violations(child: DataFrame, child_table: str, column: str,
-                         parent: DataFrame, parent_key: str) -> DataFrame:
-    """Child rows whose non-null ``column`` matches no parent key.
+def references(table: str) -> Column:
+    """A row's references as an array of structs ``column_name, parent, missing_id``."""
+    return F.array(*[F.struct(F.lit(column).alias("column_name"), F.lit(parent).alias("parent"), F.col(column).cast("bigint").alias("missing_id"))
+                     for child, column, parent, _ in FOREIGN_KEYS if child == table])
+
 
-    Distinct child values are checked against distinct parent keys first, a
-    join of two key sets far smaller than the rows, and only the missing
-    values are joined back to the child rows.
+def missing_references(child: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """``parent, missing_id`` of each distinct reference of ``table`` that matches no row of its parent.
+
+    All of the table's references are gathered in one pass, and two sets of
+    keys are compared, both far smaller than the rows.
     """
-    rid = first_column(child_table)
-    values = child.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-    keys = parent.select(F.col(parent_key).alias("_v")).distinct()
-    missing = values.join(keys, "_v", "left_anti")
-    rows = child.select(F.col(rid).cast("bigint").alias("row_id"), F.col(column).alias("_v"))
-    # The missing values are usually few: adaptive execution measures them at
-    # run time and broadcasts them when small, so the child is not shuffled;
-    # beyond that size it is a sort-merge semi-join with skewed parts split.
-    return (rows.join(missing, "_v", "left_semi")
-            .select(F.lit(child_table).alias("table_name"), "row_id",
-                    F.lit(column).alias("column_name"), F.col("_v").cast("bigint").alias("missing_id"))
-            .distinct())
+    used = child.select(F.explode(references(table)).alias("_r")).select("_r.parent", "_r.missing_id").filter("missing_id is not null").distinct()
+    for parent, key in sorted({(parent, key) for name, _, parent, key in FOREIGN_KEYS if name == table}):
+        known = parents[parent].select(F.lit(parent).alias("parent"), F.col(key).cast("bigint").alias("missing_id"))
+        used = used.join(known, ["parent", "missing_id"], "left_anti")
+    return used
 
 
 def check_references(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows whose foreign keys name a loan or company that does not exist."""
+    """Rows whose foreign keys name a loan or company that does not exist.
+
+    Each table is read twice, whatever its number of references: once for the
+    distinct ones, and once for the rows that hold a missing one.  Those are
+    usually few, so adaptive execution broadcasts them.
+    """
     out = None
-    for child, column, parent, key in FOREIGN_KEYS:
-        part = reference_violations(tables[child], child, column, tables[parent], key)
+    for table in dict.fromkeys(child for child, *_ in FOREIGN_KEYS):
+        rows = (tables[table].select(F.col(first_column(table)).cast("bigint").alias("row_id"), F.explode(references(table)).alias("_r"))
+                .select(F.lit(table).alias("table_name"), "row_id", "_r.*"))
+        part = (rows.join(missing_references(tables[table], table, tables), ["parent", "missing_id"], "left_semi")
+                .select("table_name", "row_id", "column_name", "missing_id"))
         out = part if out is None else out.unionByName(part)
-    return out
+    return out.distinct()
 
 
 # ---- reference SQL (DuckDB), stated from the same declarations --------------

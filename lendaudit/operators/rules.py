@@ -52,6 +52,31 @@ def _finding(df: DataFrame, rule: str, severity: str, expected, actual, delta, d
     )
 
 
+#: Column of ``window_movements``: how many transactions a row stands for.
+TIMES = "times"
+
+
+def window_movements(txns: DataFrame, start: Day, end: Day, lookahead: int = 3) -> DataFrame:
+    """What the ledger rules need of a window, read once: transactions counted by loan, day, type and amount.
+
+    Penalties are covered up to ``lookahead`` days after the window.  The
+    rules take this in place of the ledger.
+    """
+    day = F.col("txn_date")
+    where = day.between(date_lit(start), F.date_add(date_lit(end), lookahead)) & (
+        (day <= date_lit(end)) | (F.col("txn_type") == "PENALTY"))
+    return (distinct_ledger(txns, where, ["DISBURSEMENT", "PASS_THROUGH", "REPAYMENT", "PENALTY"])
+            .groupBy("loan_id", "txn_date", "txn_type", "amount").agg(F.count(F.lit(1)).alias(TIMES)))
+
+
+def _movements(txns: DataFrame, where: Column | None, types: list[str]) -> DataFrame:
+    """Distinct transactions of a ledger, or the rows of ``window_movements``, each with ``TIMES``."""
+    if TIMES not in txns.columns:
+        return distinct_ledger(txns, where, types).withColumn(TIMES, F.lit(1))
+    rows = txns.filter(F.col("txn_type").isin(*types))
+    return rows if where is None else rows.filter(where)
+
+
 def daily_repayments(ledger: DataFrame, start: Day | None = None, end: Day | None = None) -> DataFrame:
     """Sum of REPAYMENT amounts per loan and day (``loan_id, txn_date, paid``).
 
@@ -59,8 +84,8 @@ def daily_repayments(ledger: DataFrame, start: Day | None = None, end: Day | Non
     loan's rows by the calendar, however many repayments it has.
     """
     where = F.col("txn_date").between(date_lit(start), date_lit(end)) if start is not None else None
-    rep = distinct_ledger(ledger, where, ["REPAYMENT"])
-    return rep.groupBy("loan_id", "txn_date").agg(F.sum("amount").alias("paid"))
+    rep = _movements(ledger, where, ["REPAYMENT"])
+    return rep.groupBy("loan_id", "txn_date").agg(F.sum(F.col("amount") * F.col(TIMES)).alias("paid"))
 
 
 def r001_pass_through_shortfall(txns: DataFrame, start: Day, end: Day, sources: bool = False) -> DataFrame:
@@ -70,11 +95,11 @@ def r001_pass_through_shortfall(txns: DataFrame, start: Day, end: Day, sources:
     for a loan with no disbursement, which drops it.  There is no tolerance,
     and a pass-through just after the window counts as missing.
     """
-    ledger = distinct_ledger(txns, F.col("txn_date").between(date_lit(start), date_lit(end)),
-                             ["DISBURSEMENT", "PASS_THROUGH"])
+    ledger = _movements(txns, F.col("txn_date").between(date_lit(start), date_lit(end)), ["DISBURSEMENT", "PASS_THROUGH"])
+    amount = F.col("amount") * F.col(TIMES)
     sums = ledger.groupBy("loan_id").agg(
-        F.sum(F.when(F.col("txn_type") == "DISBURSEMENT", F.col("amount"))).alias("disbursed"),
-        F.coalesce(F.sum(F.when(F.col("txn_type") == "PASS_THROUGH", F.col("amount"))),
+        F.sum(F.when(F.col("txn_type") == "DISBURSEMENT", amount)).alias("disbursed"),
+        F.coalesce(F.sum(F.when(F.col("txn_type") == "PASS_THROUGH", amount)),
                    zero_money()).alias("passed"))
     short = sums.filter(F.col("disbursed").isNotNull() & (F.col("passed") < F.col("disbursed")))
     return _finding(
@@ -192,8 +217,8 @@ def r003_late_without_penalty(schedule: DataFrame, txns: DataFrame, start: Day,
 
 def r004_duplicate_repayments(txns: DataFrame, start: Day, end: Day, sources: bool = False) -> DataFrame:
     """Repayments posted more than once for the same loan, day and amount in the window."""
-    rep = distinct_ledger(txns, F.col("txn_date").between(date_lit(start), date_lit(end)), ["REPAYMENT"])
-    groups = (rep.groupBy("loan_id", "txn_date", "amount").agg(F.count(F.lit(1)).alias("n"))
+    rep = _movements(txns, F.col("txn_date").between(date_lit(start), date_lit(end)), ["REPAYMENT"])
+    groups = (rep.groupBy("loan_id", "txn_date", "amount").agg(F.sum(TIMES).alias("n"))
               .filter(F.col("n") > 1))
     null = typed_null(MONEY)
     return _finding(
@@ -228,8 +253,10 @@ def r005_accrual_mismatch(accruals: DataFrame, loans: DataFrame, start: Day, end
 def ledger_rules(schedule: DataFrame, txns: DataFrame, start: Day, end: Day, sources: bool = False) -> DataFrame:
     """The union of the four rules on ledger rows, in rule order, for one window.
 
-    With ``sources``, ``SOURCE_COLUMNS`` say which ledger rows a finding rests on.
+    The ledger is read and de-duplicated once; all four work on its counted
+    movements, which are stored.  With ``sources``, ``SOURCE_COLUMNS`` say which ledger rows a finding rests on.
     """
+    txns = window_movements(txns, start, end).checkpoint()
     return (r001_pass_through_shortfall(txns, start, end, sources=sources)
             .unionByName(r002_repayment_shortfall(schedule, txns, start, end, sources=sources))
             .unionByName(r003_late_without_penalty(schedule, txns, start, end, sources=sources))

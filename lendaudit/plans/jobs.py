@@ -332,9 +332,10 @@ def violation_rows(tables: dict[str, DataFrame]) -> DataFrame:
     dom = quality.check_domains(tables)
     refs = quality.check_references(tables).select(
         "table_name", "row_id", "column_name", F.lit("REFERENCE").alias("problem"))
+    repeated = quality.check_unique_keys(tables).checkpoint()
     keys = None
     for table in STORED_TABLES:
-        rows = quality.unique_violation_rows(tables[table], table).select(
+        rows = quality.unique_violation_rows(tables[table], table, repeated).select(
             F.lit(table).alias("table_name"), "row_id", F.col("key_name").alias("column_name"),
             F.lit("UNIQUE").alias("problem"))
         keys = rows if keys is None else keys.unionByName(rows)
