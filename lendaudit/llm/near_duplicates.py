@@ -44,6 +44,8 @@ MISS = 1e-6
 #: Longer posting lists are split by keys of several minima, and then joined by differences from a pivot.
 SHORT_LIST = 32
 KEY_MINIMA = 5
+#: A member that differs from its pivot in more elements than this share of the pivot's is compared by its own elements.
+FAR = 1.0
 
 _U = np.uint64
 
@@ -185,15 +187,15 @@ def _by_difference(members: DataFrame, sets: DataFrame, percent: int) -> tuple[D
             .select("pivot", "id", F.size("set").alias("n"), F.size("core").alias("m"), "set",
                     F.concat(F.array_except("set", "core"), F.array_except("core", "set")).alias("d"))
             .withColumn("linked", F.size("d") <= F.lit(slack) * (F.col("n") + F.col("m")) + 1e-9)
-            .withColumn("set", F.when(F.size("d") > 0.5 * F.col("m"), F.col("set")))
+            .withColumn("set", F.when(F.size("d") > FAR * F.col("m"), F.col("set")))
             # A large group arrives in one place; its members are spread before their elements are listed.
             .repartition("id", "pivot").checkpoint())
     links = rows.where("linked AND id != pivot").select(F.col("id").alias("src"), F.col("pivot").alias("dst"))
     reach = F.lit((100 - percent) / percent) * F.greatest("n", "m")
-    near = rows.where(F.size("d") <= 0.5 * F.col("m") + reach + 1).select(
+    near = rows.where(F.size("d") <= FAR * F.col("m") + reach + 1).select(
         "pivot", F.lit(True).alias("near"), "id", "linked", "n", F.col("d").alias("e"),
         (F.size("d") - F.floor((F.size("d") + slack * (F.col("m") - F.col("n"))) / 2 - 1e-9)).alias("prefix"))
-    far = rows.where(F.size("d") > 0.5 * F.col("m")).select(
+    far = rows.where(F.size("d") > FAR * F.col("m")).select(
         "pivot", F.lit(False).alias("near"), "id", "linked", "n", F.col("set").alias("e"),
         (F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-9) + 1).alias("prefix"))
     every = near.unionByName(far).withColumn("size", F.size("e")).withColumn("e", F.explode("e"))
