@@ -16,7 +16,7 @@ from collections.abc import Sequence
 import numpy as np
 
 #: A worker's cache is emptied when it holds this many pieces.
-CACHED_PIECES = 1 << 20
+CACHED_PIECES = 1 << 18
 #: Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 1 << 20
 
