@@ -8,7 +8,7 @@ that its key hashes to, through a broadcast of the table, which has a fixed size
 
 Rows with equal keys share a shard; so do all with a null key.  Where single
 keys hold very many rows, give more key columns to spread them.  Input columns
-stay as they are, whatever their names.
+stay as they are; where one has the name of a new column, the new one gets ``_`` at its end.
 """
 
 from __future__ import annotations
@@ -43,6 +43,11 @@ def place(rows: DataFrame, keys: list[str], shards: list[str], slot: str = "slot
     """``rows`` with two more columns: the ``slot`` of their keys and the name of the ``shard`` that holds it."""
     table = rows.sparkSession.createDataFrame(
         [(i, shards[s]) for i, s in enumerate(lookup_table(shards, slots))], "s long, name string")
+    taken = {c.lower() for c in rows.columns}
+    while slot.lower() in taken:
+        slot += "_"
+    while shard.lower() in taken:
+        shard += "_"
     return (rows.select(F.struct("*").alias("row"), F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(slots)).alias("s"))
             .join(F.broadcast(table), "s")
             .select(*[F.col("row").getField(c).alias(c) for c in rows.columns], F.col("s").alias(slot), F.col("name").alias(shard)))

@@ -32,16 +32,18 @@ _loaded: dict[str, TokenIds] = {}
 
 
 class TokenIds:
-    """Encodes texts with the tokenizer of a JSON file; special strings in a text are ordinary text."""
+    """Encodes texts with the tokenizer of a JSON file; a special string in a text becomes its one id, as the tokenizer has it."""
 
     def __init__(self, content: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
         config = json.loads(content)
-        self.blanks = _role_of_blanks(config)
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        # Texts with these strings go to the tokenizer whole, as do all texts if it looks for changed forms of them.
+        self.special = [token.content for token in added]
+        self.blanks = "unknown" if any(token.normalized for token in added) else _role_of_blanks(config)
         self.marks = _word_marks(self.tokenizer.get_vocab(), self.blanks, config)
         self.endings = dict(zip(_ENDINGS, self._encode_whole(list(_ENDINGS))))
         self.inner: dict[str, bytes] = {}  # words after a space
@@ -69,7 +71,7 @@ class TokenIds:
         if len(self.inner) + len(self.first) > CACHED_PIECES:
             self.inner.clear()
             self.first.clear()
-        unusual = [any(blank in t for blank in _UNUSUAL_BLANKS) for t in texts]
+        unusual = [any(part in t for part in (*_UNUSUAL_BLANKS, *self.special)) for t in texts]
         usual = [t for t, other in zip(texts, unusual) if not other]
         done = iter(self._without_blanks(usual) if self.blanks == "dropped" else self._with_blanks(usual))
         rest = iter(self._encode_whole([t for t, other in zip(texts, unusual) if other]))

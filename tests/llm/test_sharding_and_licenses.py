@@ -73,3 +73,11 @@ def test_official_wordings_and_tags(spark):
     for i, (_, names) in enumerate(wanted):
         assert {r.license for r in found if r.doc_id == i + 1} == names
     assert {(r.license, r.first_word) for r in found if r.doc_id == len(wanted) + 1} == {("MIT", 2), ("ISC", 7)}
+
+
+def test_an_input_column_named_shard_stays(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, "mine"), (2, None)], "doc_id long, Shard string")
+    place(rows, ["doc_id"], ["a", "b"]).write.parquet(f"{scratch_dir}/placed")
+    got = spark.read.parquet(f"{scratch_dir}/placed")
+    assert got.columns == ["doc_id", "Shard", "slot", "shard_"]
+    assert {(r.doc_id, r.Shard) for r in got.collect()} == {(1, "mine"), (2, None)}

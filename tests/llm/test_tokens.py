@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pytest
 from hypothesis import given, settings, strategies as st
+from tokenizers import Tokenizer
 
 from lendaudit.llm import codes, packing
 from lendaudit.llm.tokens import read_tokenizer, tokenizer_of
@@ -12,7 +13,7 @@ from tests.llm.cases import ODD_TEXTS, table, words
 
 
 def plain(name, texts):
-    coder = tokenizer_of(read_tokenizer(name)).tokenizer
+    coder = Tokenizer.from_str(read_tokenizer(name))  # an untouched one
     return [np.array(coder.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for t in texts]
 
 
@@ -26,6 +27,8 @@ def test_pieces_give_the_ids_of_whole_texts(name):
         assert coder.encode(texts) == [x[:-1].tobytes() for x in plain(name, texts)]
 
     check()
+    special = ["<|endoftext|>", "it is<|endoftext|> so.", "x <|startoftext|> y", "<|endoftext| >", "plain words"]
+    assert coder.encode(special) == [x[:-1].tobytes() for x in plain(name, special)]
     assert coder.blanks != "unknown"
 
 
