@@ -119,12 +119,12 @@ class TextBlock:
         return starts[start_order], ends[end_order], text[start_order]
 
 
-def blocks(column: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of a text column that hold about ``BLOCK_BYTES`` each; a longer text stands alone."""
+def blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of a text column that hold about ``most`` bytes each; a longer text stands alone."""
     sizes = pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False)
     start, held = 0, 0
     for i, size in enumerate(sizes):
-        if held and held + size > BLOCK_BYTES:
+        if held and held + size > most:
             yield start, i
             start, held = i, 0
         held += int(size)
