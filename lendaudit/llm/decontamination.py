@@ -1,17 +1,20 @@
 """Benchmark decontamination: find passages of benchmark items in documents by SimHash windows.
 
-Texts are cut into windows about as long as the items.  A window's fingerprint
+Texts are cut into windows a good deal shorter than the items.  A window's fingerprint
 has one bit for each majority among its words' hash bits.  Fingerprints are
 split into three blocks; two fingerprints that differ in at most five bits
 differ in at most one bit of some block, so looking up each block with every
-single bit flipped finds all items within that radius.  A changed word can flip more bits than that, so
-the five-word shingles of every item are looked up too; a passage that is similar enough holds
-most of them.  The words around each hit are then compared with the item exactly, as weighted sets of these shingles.
-
-Windows start every few words of a document, and items hold a fingerprint for every
-place at which such a window can fall, so a passage is found wherever it
-starts.  Items of fewer than ``MIN_ITEM_WORDS`` words are found where they stand word for word.
-Null and empty texts match nothing.  Repeated rows are judged one by one.
+single bit flipped finds all items within that radius.  The words around each hit are then
+compared with the item exactly, as weighted sets of five-word shingles.
+
+A changed word can flip more bits than the radius allows.  But a passage that is similar enough has
+few changes, and so an unchanged stretch between them, of a length that follows from the item's.
+Windows are short enough to fall into that stretch: they start every few words of a document, and items hold a
+fingerprint for every place at which a window can start.
+
+Items of fewer than ``MIN_ITEM_WORDS`` words have at most three shingles.  One change leaves them less
+similar than asked for, so they are looked up whole.
+Null and empty texts match nothing.  Repeated rows are judged one by one; other columns are never read.
 """
 
 from __future__ import annotations
@@ -29,7 +32,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from lendaudit.llm.text import TextBlock, blocks, shingles
 
 MIN_ITEM_WORDS = 8
-MAX_WINDOW = 128
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 RADIUS = 5
@@ -41,12 +43,23 @@ _STEP = 8192
 _U = np.uint64
 
 
-def window_sizes(longest: int) -> list[tuple[int, int]]:
-    """Window sizes in words and the steps between windows, growing by about a third."""
-    sizes = [6]
-    while sizes[-1] * 4 // 3 <= min(longest, MAX_WINDOW):
-        sizes.append(max(sizes[-1] * 4 // 3, sizes[-1] + 1))
-    return [(w, max(w // 4, 1)) for w in sizes]
+def clean_stretch(words: int) -> int:
+    """Words in a row that stay unchanged in any passage similar enough to an item of this many words.
+
+    At a similarity of 0.8, a ninth of the shingles may be lost at the item's edges, or one changed, added
+    or missing word may stand in every 40 shingles.
+    """
+    shingle_count = words - SHINGLE_WORDS + 1
+    changes = shingle_count // 40
+    return min(words - shingle_count // 9, (words - changes) // (changes + 1))
+
+
+def window_size(words: int) -> tuple[int, int]:
+    """Size of the windows for an item of this many words, and the step between them; sizes grow by about a third."""
+    size = 6
+    while (longer := size * 4 // 3) + longer // 4 - 1 <= clean_stretch(words):
+        size = longer
+    return size, size // 4
 
 
 def fingerprints(words: np.ndarray, size: int, starts: np.ndarray, sums: np.ndarray | None = None, base: int = 0) -> np.ndarray:
@@ -94,7 +107,6 @@ class BenchmarkIndex:
         self.ids, self.windows = [], {}
         self.shingles: list[Counter] = []
         self.lengths: list[int] = []
-        sizes = window_sizes(int(np.diff(at).max(initial=0)))
         short: dict[int, list] = {}
         for i, item in enumerate(ids):
             own = words[at[i]:at[i + 1]]
@@ -106,22 +118,13 @@ class BenchmarkIndex:
             self.ids.append(item)
             self.lengths.append(len(own))
             self.shingles.append(_count(own))
-            size, step = [s for s in sizes if s[0] + s[1] - 1 <= len(own)][-1]
-            starts = np.arange(min(len(own) - size + 1, 4 * step))
+            size, step = window_size(len(own))
+            starts = np.arange(len(own) - size + 1)
             self.windows.setdefault((size, step), []).append((number, starts, fingerprints(own, size, starts)))
         known = Counter(s for c in self.shingles for s in c)
         self.weight = {s: float(np.log1p(len(self.ids) / n)) for s, n in known.items()}
         self.most = float(np.log1p(max(len(self.ids), 1)))
         self.total = np.array([self._weigh(c) for c in self.shingles])
-        # Every item's distinct shingles, each with the first place where it stands.
-        places = []
-        for i, item in enumerate(ids):
-            own = words[at[i]:at[i + 1]]
-            if len(own) >= MIN_ITEM_WORDS:
-                places.append(np.unique(_runs(own, SHINGLE_WORDS), return_index=True))
-        number = np.repeat(np.arange(len(places)), [len(v) for v, _ in places])
-        value, place = (np.concatenate([p[i] for p in places] or [np.zeros(0, t)]) for i, t in ((0, _U), (1, np.int64)))
-        self.exact = Lookup(value, number, place)
         self.short = {}
         for size, found in short.items():
             self.short[size] = Lookup(np.array([v for _, v in found], _U), len(self.ids) + np.arange(len(found)), np.zeros(len(found), np.int64))
@@ -152,9 +155,6 @@ class BenchmarkIndex:
         """(text number, item number, first word, similarity) of every passage that is similar enough."""
         seen = set()
         yield from self._phrases(words, at)
-        for key in self._aligned(words, at):
-            seen.add(key)
-            yield from self._compared(words, at, key)
         longest = max((t[0] for t in self.tables), default=0)
         for base in range(0, len(words), _STEP):
             sums = _bit_sums(words[base:base + _STEP + longest])
@@ -197,19 +197,6 @@ class BenchmarkIndex:
             for i in first.tolist():
                 yield int(text[i]), int(known.item[entry[i]]), int(run[i] - offsets[text[i]]), 1.0
 
-    def _aligned(self, words: np.ndarray, at: np.ndarray) -> list[tuple[int, int, int]]:
-        """Texts, items and possible starts, where the text holds enough of the item's shingles to be similar."""
-        values, offsets = shingles(words, at, SHINGLE_WORDS)
-        run, entry = self.exact.find(values)
-        if not len(run):
-            return []
-        text, item = np.searchsorted(offsets, run, "right") - 1, self.exact.item[entry]
-        weight = np.array([self.weight[s] for s in values[run].tolist()])
-        _, pair = np.unique(text * len(self.ids) + item, return_inverse=True)
-        enough = np.bincount(pair, weight)[pair] >= MIN_SIMILARITY * self.total[item] - 1e-9
-        start = run - offsets[text] + at[text] - self.exact.place[entry]
-        return [tuple(row) for row in np.unique(np.stack([text, item, start], 1)[enough], axis=0).tolist()]
-
     def similarity(self, words: np.ndarray, item: int) -> float:
         """Weighted Jaccard similarity of shingle counts; shingles that few items share weigh more."""
         a, b = _count(words), self.shingles[item]

@@ -1,5 +1,9 @@
 """Recurring lines and benchmark passages that the tests plant among clean documents."""
 
+from collections import Counter
+from math import log
+from random import Random
+
 from lendaudit.llm.decontamination import drop_contaminated, find_passages
 from lendaudit.llm.line_templates import drop_recurring_lines
 from tests.llm.cases import ODD_TEXTS, table, words
@@ -88,6 +92,46 @@ def test_changed_passages_and_short_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i + 1, i) for i in range(122)}
 
 
+def similar_pairs(texts, items):
+    """All (document, item) pairs with a similar passage, comparing each item with every place of each text."""
+    def grams(own):
+        return Counter(tuple(own[i:i + 5]) for i in range(len(own) - 4))
+
+    known = [grams(item.lower().split()) for item in items]
+    spread = Counter(g for one in known for g in one)
+    def weigh(found):
+        return sum(n * log(1 + len(items) / spread.get(g, 1)) for g, n in found.items())
+
+    out = set()
+    for d, text in enumerate(texts):
+        own = text.lower().split()
+        here = grams(own)
+        for i, item in enumerate(known):
+            if here.keys() & item.keys():
+                size = len(items[i].split())
+                best = max(weigh(a & item) / weigh(a | item) for a in (grams(own[s:s + size]) for s in range(max(len(own) - size, 0) + 1)))
+                if best >= 0.8:
+                    out.add((d + 1, i))
+    return out
+
+
+def test_edited_passages_are_found_as_by_comparing_everything(spark):
+    rng = Random(4)
+    items = [words(rng.randint(8, 150), 5000 + n) for n in range(250)]
+    texts = []
+    for i, item in enumerate(items):
+        own = item.split()
+        for _ in range(rng.randint(0, 1 + len(own) // 45)):
+            at = rng.randrange(len(own))
+            own[at:at + rng.randint(0, 1)] = rng.choice([["edited"], ["edited"], []])
+        texts.append(f"{words(rng.randint(1, 60), i)} {' '.join(own)} {words(30, 300 + i)}")
+    wanted = similar_pairs(texts, items)
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_passages(table(spark, texts), benchmark).collect()}
+    assert 120 < len(wanted) < 250
+    assert found <= wanted and len(found) >= 0.97 * len(wanted)
+
+
 def test_lines_that_are_alike_only_by_chance_stay(spark):
     numbers = [" ".join(str(1000 * i + 7 * j) for j in range(5)) for i in range(6)]
     long = [" ".join(str(9000 * i + 31 * j) for j in range(22)) for i in range(2)]
