@@ -1,11 +1,13 @@
-"""License scans: find known license notices in documents with MinHash bands over text windows.
+"""License scans: find license texts and notices in documents with MinHash bands over text windows.
 
+The templates are full texts of short licenses and the notices by which texts declare longer ones.
 Texts are cut into overlapping windows as long as a notice.  A window and a notice
 are compared when they agree in one of ``BANDS`` minima of hashed three-word
 shingles.  A window starts within an eighth of a notice's length of it, so the two share at
 least 60 percent of their shingles and agree in some band with a probability
 above 0.999.  The match counts if the text around the window holds at
-least ``MIN_CONTAINED`` of the notice's shingles.
+least ``MIN_CONTAINED`` of the notice's shingles.  Of several matches that begin at the same word, as a
+license and its opening sentence do, the one with the most shingles counts.
 
 A window can only agree with a notice in a band if it holds the shingle that is
 the notice's minimum there, so texts that hold none of these few shingles are never cut into
@@ -19,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendaudit.llm.license_texts import FULL_TEXTS
+
 SHINGLE_WORDS = 3
 BANDS = 8
 MIN_CONTAINED = 0.9
@@ -71,6 +75,8 @@ NOTICES += [(f"CC-{short}-{version[:3]}", f"licensed under {article} Creative Co
                                 ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
             for version in ["4.0 International", "3.0 Unported"] for article in ["a", "the"]]
 
+TEMPLATES = NOTICES + list(FULL_TEXTS.items())
+
 _TAG = r"(?i)\bSPDX-License-Identifier:"
 _EXPRESSION = r"^[ \t]*(\(*[A-Za-z0-9.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9.+-]+\)*)*)"
 
@@ -97,10 +103,23 @@ def _windows(size: int) -> Column:
     step = max(size // 4, 1)
     starts = F.sequence(F.lit(1), F.greatest(F.size("all"), F.lit(1)), F.lit(step))
     return F.transform(starts, lambda i: F.struct(
-        i.alias("at"), F.slice("all", i, size).alias("window"),
+        F.greatest(i - step, F.lit(1)).alias("at"), F.slice("all", i, size).alias("window"),
         F.slice("all", F.greatest(i - step, F.lit(1)), size + 2 * step).alias("near")))
 
 
+def _start() -> Column:
+    """Where in ``near`` the notice ``own`` starts: the earliest place on which a fifth of its shingles agree.
+
+    A word added or left out near the notice's start moves that place by one.
+    """
+    starts = F.filter(F.transform("near", lambda s, i: F.when(F.array_contains("own", s), i - F.array_position("own", s) + 1)), lambda x: x.isNotNull())
+
+    def earliest(found: Column) -> Column:
+        return F.array_min(F.filter(F.array_distinct(found), lambda x: F.size(F.filter(found, lambda y: y == x)) * 5 >= F.size("own")))
+
+    return F.get(F.transform(F.array(starts), earliest), F.lit(0))
+
+
 def _tags(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Every license of every license tag, with the place of the tag's first word."""
     def n_words(part: Column, i: Column) -> Column:
@@ -115,7 +134,7 @@ def _tags(docs: DataFrame, key: str, text: str) -> DataFrame:
             .withColumn("license", F.regexp_replace("license", r"\.+$", "")).where("license != ''"))
 
 
-def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, key: str = "doc_id", text: str = "text") -> DataFrame:
+def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = TEMPLATES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document and license: ``key``, ``license``, the ``first_word`` of its best notice and how much is ``contained``."""
     spark = docs.sparkSession
     known = (spark.createDataFrame(notices, "license string, notice string").withColumn("own", _shingles(F.trim(F.regexp_replace("notice", r"[^A-Za-z0-9]+$", ""))))
@@ -139,7 +158,9 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, key
     contained = F.size(F.array_intersect("own", "near")) / F.size(F.array_distinct("own"))
     return (windows.select("size", "id", "at", "near", F.posexplode(_minima(F.col("window"))).alias("band", "low"))
             .join(F.broadcast(bands), ["size", "band", "low"]).withColumn("contained", contained)
-            .where(F.col("contained") >= MIN_CONTAINED).select("id", "license", "at", "contained")
+            .where(F.col("contained") >= MIN_CONTAINED).withColumn("at", F.col("at") + F.coalesce(_start(), F.lit(0)))
+            .groupBy("id", "at").agg(F.max(F.struct(F.round(F.col("contained") * F.size("own")), "contained", "license")).alias("most"))
+            .select("id", "most.license", "at", "most.contained")
             .unionByName(_tags(docs, key, text).withColumn("contained", F.lit(1.0)))
             .groupBy("id", "license").agg(F.max(F.struct("contained", (-F.col("at")).alias("at"))).alias("best"))
             .select(F.col("id").alias(key), "license", (-F.col("best.at") - 1).alias("first_word"), F.col("best.contained").alias("contained")))

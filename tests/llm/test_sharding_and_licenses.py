@@ -1,9 +1,11 @@
 """Shard placement and license notices, on rows that the tests build."""
 
+import re
 from collections import Counter
 
 import pytest
 
+from lendaudit.llm.license_texts import FULL_TEXTS
 from lendaudit.llm.licenses import NOTICES, find_licenses
 from lendaudit.llm.queries import shard_placement
 from lendaudit.llm.sharding import lookup_table, place
@@ -75,6 +77,27 @@ def test_official_wordings_and_tags(spark):
     assert {(r.license, r.first_word) for r in found if r.doc_id == len(wanted) + 1} == {("MIT", 2), ("ISC", 7)}
 
 
+def test_full_texts_with_small_changes_are_found_where_they_start(spark):
+    texts, wanted = [], set()
+    for i, (name, text) in enumerate(FULL_TEXTS.items()):
+        for version in range(3):
+            own = text.split()
+            for at in [3, len(own) // 2][:version]:
+                own[at] = "changed"
+            texts.append(f"{words(50 + 13 * i + version, i)} {' '.join(own)} {words(40, 90 + i)}")
+            wanted.add((len(texts), name, 50 + 13 * i + version))
+
+    def shingles(text):
+        split = [w for w in re.split("[^a-z0-9]+", text.lower()) if w]
+        return {tuple(split[i:i + 3]) for i in range(len(split) - 2)}
+
+    # Every text holds enough of its own license by direct comparison, and the texts without one hold little of any.
+    assert all(len(shingles(FULL_TEXTS[name]) & shingles(texts[d - 1])) >= 0.9 * len(shingles(FULL_TEXTS[name])) for d, name, _ in wanted)
+    half = [f"{words(30, i)} {text[:len(text) // 2].split(' ', 25)[-1]}" for i, text in enumerate(FULL_TEXTS.values())]
+    found = {(r.doc_id, r.license, r.first_word) for r in find_licenses(table(spark, texts + half), list(FULL_TEXTS.items())).collect()}
+    assert found == wanted
+
+
 def test_an_input_column_named_shard_stays(spark, scratch_dir):
     rows = spark.createDataFrame([(1, "mine"), (2, None)], "doc_id long, Shard string")
     place(rows, ["doc_id"], ["a", "b"]).write.parquet(f"{scratch_dir}/placed")
