@@ -16,66 +16,59 @@ from pyspark.sql import types as T
 
 from lendaudit.functions import canon, date_lit, month_start, wide_money, zero_money
 from lendaudit.operators.ledger import DISTINCT_LEDGER_SQL, distinct_ledger
-from lendaudit.operators.rules import LATE_PAIRS_SQL, daily_repayments, late_repayment_pairs
+from lendaudit.operators.rules import LATE_PAIRS_SQL, late_repayment_pairs
+from lendaudit.operators.skew import tasks_for
 
 Day = str | dt.date
 
 BUCKETS = ["CURRENT", "1-30", "31-60", "61-90", "90+"]
 
 
-def cumulative_schedule(loans: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Schedule rows of known loans with ``cumulative_due`` (principal plus interest, running)
-    and ``next_due``, the due date of the loan's next instalment."""
-    order = Window.partitionBy("loan_id").orderBy("due_date", "schedule_id")
-    rows = schedule.join(loans.select("loan_id"), "loan_id", "left_semi")
-    return (rows.withColumn("cumulative_due", wide_money(
-        F.sum(F.col("expected_principal_due") + F.col("expected_interest_due"))
-        .over(order.rowsBetween(Window.unboundedPreceding, 0)), 25))
-        .withColumn("next_due", F.lead("due_date").over(order)))
-
-
-def cumulative_repayments(txns: DataFrame) -> DataFrame:
-    """Per loan and repayment day: ``cum_paid``, the loan's repayments dated on or before it,
-    and ``next_day``, the loan's next repayment day."""
-    daily = daily_repayments(txns)
-    order = Window.partitionBy("loan_id").orderBy("txn_date")
-    return (daily.withColumn("cum_paid", F.sum("paid").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("next_day", F.lead("txn_date").over(order)).drop("paid"))
-
-
-def _loan_events(sched: DataFrame, cum: DataFrame) -> DataFrame:
-    """A loan's instalments (``_kind`` 1) and repayment days (``_kind`` 0) in one table, with
-    ``settled_date`` on the instalments: the first repayment day whose ``cum_paid`` reaches
-    their ``cumulative_due``.
-
-    The rows of a loan are sorted by amount, largest first, a repayment day
-    ahead of an instalment of the same amount; the earliest repayment day met
-    so far is then the settlement date.  This is one sorted pass per loan over
-    at most one row per instalment and calendar day, instead of pairing every
-    instalment with every repayment day.
+# What a row of a loan's time line stands for.
+_LOAN, _REPAID, _INSTALMENT = 0, 1, 2
+
+
+def _loan_events(loans: DataFrame, schedule: DataFrame, txns: DataFrame) -> DataFrame:
+    """The instalments and repayment days of known loans in one table.
+
+    Columns: ``loan_id``, ``_kind``, ``schedule_id`` (of instalments), ``day`` (due or paid),
+    ``total`` (the loan's running amount due, or repaid), ``next_day`` (of the loan's next row
+    of the kind) and, on instalments, ``settled_date``: the first repayment day whose total
+    reaches theirs.
+
+    A loan's rows are sorted by date for the totals, then by total, largest
+    first, a repayment day ahead of an instalment of the same total; the
+    earliest repayment day met so far is then the settlement date.  These are
+    two sorted passes per loan over at most one row per instalment and
+    calendar day, instead of pairing every instalment with every repayment
+    day.  All rows are shuffled by loan once, over as many tasks as they need.
     """
-    amount = T.DecimalType(38, 2)
-    due_type = sched.schema["cumulative_due"].dataType
-    paid_type = cum.schema["cum_paid"].dataType
-    inst = sched.select("loan_id", "schedule_id", "due_date", "cumulative_due", "next_due",
-                        F.lit(None).cast("date").alias("txn_date"), F.lit(None).cast(paid_type).alias("cum_paid"),
-                        F.lit(None).cast("date").alias("next_day"),
-                        F.col("cumulative_due").cast(amount).alias("_v"), F.lit(1).alias("_kind"))
-    days = cum.select("loan_id", F.lit(None).cast("bigint").alias("schedule_id"),
-                      F.lit(None).cast("date").alias("due_date"), F.lit(None).cast(due_type).alias("cumulative_due"),
-                      F.lit(None).cast("date").alias("next_due"), "txn_date", "cum_paid", "next_day",
-                      F.col("cum_paid").cast(amount).alias("_v"), F.lit(0).alias("_kind"))
-    w = (Window.partitionBy("loan_id").orderBy(F.col("_v").desc_nulls_last(), "_kind")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    return inst.unionByName(days).withColumn("settled_date", F.min("txn_date").over(w))
+    tasks = tasks_for(schedule, txns)
+    amount = T.DecimalType(28, 2)
+    repaid = (distinct_ledger(txns, types=["REPAYMENT"], by=["loan_id", "txn_date"], tasks=tasks)
+              .groupBy("loan_id", "txn_date").agg(F.sum("amount").alias("paid")))
+    rows = (schedule.select("loan_id", F.lit(_INSTALMENT).alias("_kind"), "schedule_id", F.col("due_date").alias("day"),
+                            (F.col("expected_principal_due") + F.col("expected_interest_due")).cast(amount).alias("_amount"))
+            .unionByName(repaid.select("loan_id", F.lit(_REPAID).alias("_kind"), F.col("txn_date").alias("day"),
+                                       F.col("paid").cast(amount).alias("_amount")), allowMissingColumns=True)
+            .unionByName(loans.select("loan_id", F.lit(_LOAN).alias("_kind")), allowMissingColumns=True)
+            .repartition(tasks, "loan_id"))
+    first = Window.partitionBy("loan_id").orderBy("_kind", "day", "schedule_id").rowsBetween(Window.unboundedPreceding, 0)
+    order = Window.partitionBy("loan_id", "_kind").orderBy("day", "schedule_id")
+    largest = (Window.partitionBy("loan_id").orderBy(F.col("total").desc_nulls_last(), "_kind")
+               .rowsBetween(Window.unboundedPreceding, 0))
+    return (rows.withColumn("_known", F.first("_kind").over(first) == _LOAN)
+            .withColumn("total", F.sum("_amount").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("next_day", F.lead("day").over(order))
+            .filter(F.col("_known") & (F.col("_kind") != _LOAN)).drop("_known", "_amount")
+            .withColumn("settled_date", F.min(F.when(F.col("_kind") == _REPAID, F.col("day"))).over(largest)))
 
 
 def instalment_settlement(loans: DataFrame, schedule: DataFrame, txns: DataFrame) -> DataFrame:
     """Each instalment's settlement date and days late (negative when early, null if never)."""
-    events = _loan_events(cumulative_schedule(loans, schedule), cumulative_repayments(txns))
-    return events.filter(F.col("_kind") == 1).select(
-        "schedule_id", "loan_id", "due_date", "cumulative_due", "settled_date",
-        F.datediff("settled_date", "due_date").cast("int").alias("days_late"))
+    return _loan_events(loans, schedule, txns).filter(F.col("_kind") == _INSTALMENT).select(
+        "schedule_id", "loan_id", F.col("day").alias("due_date"), wide_money("total", 25).alias("cumulative_due"),
+        "settled_date", F.datediff("settled_date", "day").cast("int").alias("days_late"))
 
 
 def _bucket(days):
@@ -102,23 +95,20 @@ def aging_at(loans: DataFrame, schedule: DataFrame, txns: DataFrame, as_of_dates
     no rows of a loan are paired with each other.
     """
     dates = F.array(*[date_lit(d) for d in sorted(set(as_of_dates))])
-    events = _loan_events(cumulative_schedule(loans, schedule), cumulative_repayments(txns))
-    due_type = events.schema["cumulative_due"].dataType
-    paid_type = events.schema["cum_paid"].dataType
+    events = _loan_events(loans, schedule, txns)
 
     def entry(as_of, due_to_date, unsettled, paid_to_date):
-        return F.struct(as_of.alias("as_of"), due_to_date.cast(due_type).alias("due_to_date"),
-                        unsettled.cast("date").alias("unsettled"), paid_to_date.cast(paid_type).alias("paid_to_date"))
+        return F.struct(as_of.alias("as_of"), wide_money(due_to_date, 25).alias("due_to_date"),
+                        unsettled.cast("date").alias("unsettled"), wide_money(paid_to_date, 25).alias("paid_to_date"))
 
     none = F.lit(None)
+    latest = _dates_within(dates, F.col("day"), F.col("next_day"))
     instalment = F.concat(
-        F.transform(_dates_within(dates, F.col("due_date"), F.col("next_due")),
-                    lambda d: entry(d, F.col("cumulative_due"), none, none)),
-        F.transform(_dates_within(dates, F.col("due_date"), F.col("settled_date")),
-                    lambda d: entry(d, none, F.col("due_date"), none)))
-    repayment = F.transform(_dates_within(dates, F.col("txn_date"), F.col("next_day")),
-                            lambda d: entry(d, none, none, F.col("cum_paid")))
-    entries = events.select("loan_id", F.explode(F.when(F.col("_kind") == 1, instalment).otherwise(repayment))
+        F.transform(latest, lambda d: entry(d, F.col("total"), none, none)),
+        F.transform(_dates_within(dates, F.col("day"), F.col("settled_date")),
+                    lambda d: entry(d, none, F.col("day"), none)))
+    repayment = F.transform(latest, lambda d: entry(d, none, none, F.col("total")))
+    entries = events.select("loan_id", F.explode(F.when(F.col("_kind") == _INSTALMENT, instalment).otherwise(repayment))
                             .alias("_e"))
     agg = (entries.groupBy("loan_id", F.col("_e.as_of").alias("as_of"))
            .agg(F.max("_e.due_to_date").alias("due_to_date"), F.count("_e.due_to_date").alias("_present"),

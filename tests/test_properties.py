@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from lendaudit.operators import accrual, reports
+from lendaudit.operators import accrual, reports, skew
 from lendaudit.operators.ids import assign_ids
 from lendaudit.operators.skew import hot_keys
+from lendaudit.plans import queries
 from lendaudit.sources import read_table
 from tests.conftest import data_root
 from tests.helpers import rows_of
@@ -86,3 +89,14 @@ def test_negative_scheduled_principal_follows_the_recurrence(spark):
     rows = accrual.accrue_range(t["loans"], t["loan_schedule"], t["accruals_monthly"], "2026-01-01", "2026-04-01")
     closing = [str(r.closing_principal) for r in rows.filter("loan_id = 1").orderBy("accrual_month").collect()]
     assert closing == ["15000.00", "0.00", "7500.00", "6500.00"]
+
+
+@pytest.mark.parametrize("query", [queries.roll_rate_matrix, queries.instalment_settlement,
+                                   queries.delinquency_aging, queries.approx_days_late_quantiles])
+def test_settlement_spreads_over_more_tasks_as_tables_grow(spark, small_folder, monkeypatch, query):
+    want = rows_of(query(spark, small_folder))
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    plan = query(spark, small_folder)
+    rows = sum(read_table(spark, small_folder, t).count() for t in ("loan_schedule", "loan_transactions"))
+    assert f"hashpartitioning(loan_id#, {-(-rows // 100)})" in re.sub(r"#\d+L?", "#", plan._jdf.queryExecution().executedPlan().toString())
+    assert rows_of(plan) == want
