@@ -20,7 +20,7 @@ from lendaudit.functions import canon, date_lit, utc_date
 from lendaudit.operators.cashflow import DIRECTIONS
 from lendaudit.operators.ledger import distinct_ledger
 from lendaudit.operators.settlement import instalment_settlement
-from lendaudit.operators.skew import balanced_join, hot_keys
+from lendaudit.operators.skew import balanced_join, hot_keys, tasks_for
 
 RISK_FEATURES = ["log_principal", "rate", "term", "paid_ratio", "n_repayments", "n_penalties",
                  "short_instalments", "days_since_last_repayment", "pass_ratio", "late_instalments"]
@@ -132,14 +132,17 @@ def delay_features(loans: DataFrame, schedule: DataFrame, txns: DataFrame, as_of
     date, and one from which on its outcome is known.  A sorted pass per loan
     then reads the history off at every due date.
     """
-    s = instalment_settlement(loans, schedule, txns)
+    tasks = tasks_for(schedule)
+    s = instalment_settlement(loans, schedule, txns).repartition(tasks, "schedule_id")
     known = F.when(F.col("settled_date") <= date_lit(as_of), F.col("days_late").cast("double"))
     w = Window.partitionBy("loan_id").orderBy("due_date", "schedule_id")
     before = Window.partitionBy("loan_id").orderBy("_day", "_told", "schedule_id").rowsBetween(Window.unboundedPreceding, -1)
     due = F.struct(F.col("due_date").alias("_day"), F.lit(False).alias("_told"), F.lit(None).cast("double").alias("_past"))
     told = F.struct(F.greatest("due_date", "settled_date").alias("_day"), F.lit(True).alias("_told"), F.col("_known").alias("_past"))
-    rows = (s.join(schedule.select("schedule_id", "grace_days"), "schedule_id")
-            .join(loans.select("loan_id", "principal_amount", "interest_rate_annual", "term_months"), "loan_id")
+    rows = (s.join(schedule.select("schedule_id", "grace_days").repartition(tasks, "schedule_id"), "schedule_id")
+            .repartition(tasks, "loan_id")
+            .join(loans.select("loan_id", "principal_amount", "interest_rate_annual", "term_months")
+                  .repartition(tasks, "loan_id"), "loan_id")
             .withColumn("_known", known)
             .withColumn("instalment_no", F.row_number().over(w).cast("double"))
             .select("*", F.inline(F.when(F.col("_known").isNull(), F.array(due)).otherwise(F.array(due, told))))

@@ -9,10 +9,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lendaudit.operators import accrual, reports, skew
+from lendaudit.operators import accrual, reports, scoring, skew
 from lendaudit.operators.ids import assign_ids
 from lendaudit.operators.skew import hot_keys
-from lendaudit.plans import queries
+from lendaudit.plans import defaults as D, queries
 from lendaudit.sources import read_table
 from tests.conftest import data_root
 from tests.helpers import rows_of
@@ -97,6 +97,17 @@ def test_settlement_spreads_over_more_tasks_as_tables_grow(spark, small_folder,
     want = rows_of(query(spark, small_folder))
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
     plan = query(spark, small_folder)
-    rows = sum(read_table(spark, small_folder, t).count() for t in ("loan_schedule", "loan_transactions"))
-    assert f"hashpartitioning(loan_id#, {-(-rows // 100)})" in re.sub(r"#\d+L?", "#", plan._jdf.queryExecution().executedPlan().toString())
+    assert _spread_by(plan, "loan_id#", sum(read_table(spark, small_folder, t).count() for t in ("loan_schedule", "loan_transactions")))
     assert rows_of(plan) == want
+
+
+def _spread_by(plan, keys: str, rows: int) -> bool:
+    """Whether rows are shuffled by ``keys`` over one task per 100 rows."""
+    text = re.sub(r"#\d+L?", "#", plan._jdf.queryExecution().executedPlan().toString())
+    return f"hashpartitioning({keys}, {-(-rows // 100)})" in text
+
+
+def test_delay_features_spread_over_more_tasks_as_tables_grow(spark, small_folder, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    loans, sched, txns = (read_table(spark, small_folder, t) for t in ("loans", "loan_schedule", "loan_transactions"))
+    assert _spread_by(scoring.delay_features(loans, sched, txns, D.AS_OF), "loan_id#", sched.count())
