@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lendaudit.functions import canon, wide_money, zero_money
 from lendaudit.operators.rules import LATE_PAIRS_SQL, late_pairs, penalty_cover_days
+from lendaudit.operators.skew import tasks_for
 from lendaudit.sources.schemas import LOAN_TRANSACTIONS
 from lendaudit.streaming import changelog
 
@@ -69,7 +70,7 @@ INTERMEDIARY_DAILY_INFLOW = RunningFigure(
 
 def new_rows(batch: DataFrame, epoch_id: int, sink: str) -> DataFrame:
     """The rows of ``batch``, once each, whose ``txn_id`` no earlier batch has committed to ``sink``."""
-    rows = batch.dropDuplicates(["txn_id"])
+    rows = batch.repartition(tasks_for(batch), "txn_id").dropDuplicates(["txn_id"])
     log = changelog.read_batches(batch.sparkSession, sink)
     if log is None:
         return rows

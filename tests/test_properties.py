@@ -14,6 +14,7 @@ from lendaudit.operators.ids import assign_ids
 from lendaudit.operators.skew import hot_keys
 from lendaudit.plans import defaults as D, queries
 from lendaudit.sources import read_table
+from lendaudit.streaming import ledger_streams
 from tests.conftest import data_root
 from tests.helpers import rows_of
 
@@ -107,6 +108,14 @@ def _spread_by(plan, keys: str, rows: int) -> bool:
     return f"hashpartitioning({keys}, {-(-rows // 100)})" in text
 
 
+def test_stream_batch_spreads_over_more_tasks_as_it_grows(spark, small_folder, scratch_dir, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    batch = read_table(spark, small_folder, "loan_transactions")
+    rows = ledger_streams.new_rows(batch, 0, f"{scratch_dir}/changelog")
+    assert _spread_by(rows, "txn_id#", batch.count())
+    assert rows.count() == batch.select("txn_id").distinct().count()
+
+
 def test_delay_features_spread_over_more_tasks_as_tables_grow(spark, small_folder, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
     loans, sched, txns = (read_table(spark, small_folder, t) for t in ("loans", "loan_schedule", "loan_transactions"))
