@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lendaudit.functions import CENT, canon, date_lit, month_start, utc_date, wide_money, zero_money
 from lendaudit.operators.ledger import DISTINCT_LEDGER_SQL, active_loans, distinct_ledger
 from lendaudit.operators.reports import SCHEDULE_VS_PAID_SQL, loan_cash_totals, schedule_vs_paid
-from lendaudit.operators.skew import balanced_join, hot_keys
+from lendaudit.operators.skew import balanced_join, hot_keys, tasks_for
 
 Day = str | dt.date
 
@@ -234,7 +234,7 @@ def vintage_repayment_curves(loans: DataFrame, schedule: DataFrame, txns: DataFr
     """How the loans of each starting month pay back as they age, beside what their schedules asked for.
 
     One row per starting month and age in months, up to ``last_month``, with
-    totals to date.  Movements are summed per loan and month before they meet
+    totals to date.  Repayments are summed per loan and day before they meet
     the loans; what is carried from age to age is one row per month of each group.
     """
     last = month_start(date_lit(last_month))
@@ -245,12 +245,15 @@ def vintage_repayment_curves(loans: DataFrame, schedule: DataFrame, txns: DataFr
         return ((F.year(until) - F.year(since)) * 12 + F.month(until) - F.month(since)).cast("int")
 
     ages = groups.select("*", F.explode(F.sequence(F.lit(0), months(F.col("start_month"), last))).alias("age_months"))
-    due = (schedule.groupBy("loan_id", month_start("due_date").alias("month"))
-           .agg(F.sum(F.col("expected_principal_due") + F.col("expected_interest_due")).cast("decimal(25,2)").alias("due")))
-    repaid = (distinct_ledger(txns, types=["REPAYMENT"]).groupBy("loan_id", month_start("txn_date").alias("month"))
-              .agg(F.sum("amount").cast("decimal(24,2)").alias("repaid")))
+    tasks = tasks_for(schedule, txns)
+    due = schedule.select("loan_id", month_start("due_date").alias("month"),
+                          (F.col("expected_principal_due") + F.col("expected_interest_due")).alias("due"))
+    repaid = (distinct_ledger(txns, types=["REPAYMENT"], by=["loan_id", "txn_date"], tasks=tasks)
+              .groupBy("loan_id", "txn_date").agg(F.sum("amount").cast("decimal(24,2)").alias("repaid"))
+              .select("loan_id", month_start("txn_date").alias("month"), "repaid"))
     moved = due.unionByName(repaid, allowMissingColumns=True).filter(F.col("month") <= last)
-    by_age = (moved.join(started.select("loan_id", "start_month"), "loan_id")
+    by_age = (moved.repartition(tasks, "loan_id")
+              .join(started.select("loan_id", "start_month").repartition(tasks, "loan_id"), "loan_id")
               .groupBy("start_month", F.greatest(months(F.col("start_month"), F.col("month")), F.lit(0)).alias("age_months"))
               .agg(F.sum("due").alias("due"), F.sum("repaid").alias("repaid")))
     to_date = Window.partitionBy("start_month").orderBy("age_months").rowsBetween(Window.unboundedPreceding, 0)

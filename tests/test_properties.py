@@ -108,6 +108,17 @@ def _spread_by(plan, keys: str, rows: int) -> bool:
     return f"hashpartitioning({keys}, {-(-rows // 100)})" in text
 
 
+@pytest.mark.parametrize("query, tables", [
+    (queries.vintage_repayment_curves, ["loan_schedule", "loan_transactions"]),
+])
+def test_loan_histories_spread_over_more_tasks_as_tables_grow(spark, small_folder, monkeypatch, query, tables):
+    want = rows_of(query(spark, small_folder))
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    plan = query(spark, small_folder)
+    assert _spread_by(plan, "loan_id#", sum(read_table(spark, small_folder, t).count() for t in tables))
+    assert rows_of(plan) == want
+
+
 def test_stream_batch_spreads_over_more_tasks_as_it_grows(spark, small_folder, scratch_dir, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
     batch = read_table(spark, small_folder, "loan_transactions")
