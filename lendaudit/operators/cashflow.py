@@ -30,14 +30,15 @@ def loan_cash_timeline(txns: DataFrame) -> DataFrame:
     Rows are first summed per loan and day, so the running-total window per
     loan holds at most one row per calendar day.
     """
-    daily = distinct_ledger(txns).groupBy("loan_id", "txn_date").agg(
+    tasks = tasks_for(txns)
+    daily = distinct_ledger(txns, by=["loan_id", "txn_date"], tasks=tasks).groupBy("loan_id", "txn_date").agg(
         *[F.sum(F.when(F.col("txn_type") == t, F.col("amount"))).alias(n)
           for t, n in [("DISBURSEMENT", "disbursed"), ("PASS_THROUGH", "passed"),
                        ("REPAYMENT", "repaid"), ("PENALTY", "penalties")]])
     daily = daily.select("loan_id", "txn_date", *[_zero_if_null(c).alias(c) for c in
                                                   ["disbursed", "passed", "repaid", "penalties"]])
     w = Window.partitionBy("loan_id").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.withColumn("repaid_to_date", wide_money(F.sum("repaid").over(w)))
+    return daily.repartition(tasks, "loan_id").withColumn("repaid_to_date", wide_money(F.sum("repaid").over(w)))
 
 
 def monthly_cashflow_by_type(txns: DataFrame) -> DataFrame:

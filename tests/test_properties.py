@@ -109,6 +109,7 @@ def _spread_by(plan, keys: str, rows: int) -> bool:
 
 
 @pytest.mark.parametrize("query, tables", [
+    (queries.loan_cash_timeline, ["loan_transactions"]),
     (queries.loan_realized_return, ["loan_transactions"]),
     (queries.vintage_repayment_curves, ["loan_schedule", "loan_transactions"]),
 ])
