@@ -94,11 +94,12 @@ def _search(rows: pa.Table, anchors: pa.Table, count: int, least: int, most: int
     """The best rows of one block for some anchors: positives, or negatives for anchors that have positives."""
     if not rows.num_rows or not anchors.num_rows:
         return _table([])
-    width = max(t.column("vector").combine_chunks().value_lengths().to_numpy().max() for t in (rows, anchors))
-    vectors, wanted = _vectors(rows.column("vector"), width), _vectors(anchors.column("vector"), width)
+    both = rows.column("vector"), anchors.column("anchor_vector")
+    width = max(c.combine_chunks().value_lengths().to_numpy().max() for c in both)
+    vectors, wanted = (_vectors(c, width) for c in both)
     ids, labels = rows.column("vec_id").to_numpy(), rows.column("label").to_numpy()
-    anchor_ids, anchor_labels = anchors.column("vec_id").to_numpy(), anchors.column("label").to_numpy()
-    positives = anchors.column("positives").to_pylist() if "positives" in anchors.column_names else None
+    anchor_ids, anchor_labels = anchors.column("anchor_vec_id").to_numpy(), anchors.column("anchor_label").to_numpy()
+    positives = anchors.column("anchor_positives").to_pylist() if "anchor_positives" in anchors.column_names else None
     parts = []
     if positives is None:
         for label in np.unique(anchor_labels):
@@ -132,9 +133,11 @@ def _against_all(rows: DataFrame, anchors: DataFrame, blocks: int, chunks: int,
         return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
 
     left = rows.withColumn("_block", part(blocks)).withColumn("_chunk", numbers(chunks))
-    right = anchors.withColumn("_chunk", part(chunks)).withColumn("_block", numbers(blocks))
+    # Anchors are rows too; without names of their own, Spark would confuse the two sides' columns.
+    right = (anchors.select(part(chunks).alias("_part"), *[F.col(c).alias(f"anchor_{c}") for c in anchors.columns])
+             .withColumn("_piece", numbers(blocks)))
     search = partial(_search, count=count, least=least, most=most)
-    return left.groupBy("_block", "_chunk").cogroup(right.groupBy("_block", "_chunk")).applyInArrow(
+    return left.groupBy("_block", "_chunk").cogroup(right.groupBy("_piece", "_part")).applyInArrow(
         lambda a, b: search(a, b), _FOUND)
 
 

@@ -54,6 +54,12 @@ def test_odd_rows(spark):
     assert mined(spark, [], [1]) == []
 
 
+def test_rows_can_be_counted_without_reading_their_columns(spark):
+    rows = [(1, [1.0, 0.0], 0, ""), (2, [1.0, 0.0], 0, ""), (3, [0.5, 9.0], 1, "")]
+    table = hard_negatives.to_integers(spark.createDataFrame(rows, SCHEMA))
+    assert hard_negatives.mine(table, F.col("vec_id") == 1).count() == 1
+
+
 def test_stops_before_the_end_of_the_lists():
     vectors = np.array([[float(i), 0.0] for i in range(100_000)])
     lists = hard_negatives.SortedLists(np.arange(100_000), vectors)
