@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from lendaudit.operators import quality
+from lendaudit.operators import enforcement, quality
 from lendaudit.plans import jobs, storage
 from lendaudit.sources import read_table
 from lendaudit.sources.schemas import STORED_TABLES
@@ -58,3 +59,28 @@ def test_written_tables_hold_no_violation(spark, scratch_dir):
         assert quality.check_references(kept).count() == 0
         for t in STORED_TABLES:
             assert kept[t].count() + refused.filter(f"table_name = '{t}'").count() == raw[t].distinct().count()
+
+
+@pytest.fixture()
+def no_guessed_broadcasts(spark):
+    """Joins as Spark plans them for large tables: only what the code marks as small is broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, usual)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_whole_rows_are_not_shuffled_to_be_judged(spark, small_folder, no_guessed_broadcasts):
+    plans = []
+
+    def store(table, accepted, refused):
+        plans.extend([plan_of(accepted), plan_of(refused)])
+        return accepted
+
+    enforcement.enforce({t: read_table(spark, small_folder, t) for t in STORED_TABLES}, store)
+    assert len(plans) == 12 and not any("Exchange hashpartitioning" in plan for plan in plans)
