@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendaudit.functions import canon, date_text
+from lendaudit.operators.skew import stored_keys
 from lendaudit.sources.schemas import (
     ENUM_COLUMNS, FOREIGN_KEYS, LENGTH_LIMITS, NULLABLE, STORED_TABLES, TABLES, UNIQUE_KEYS,
     first_column,
@@ -107,7 +108,7 @@ def _repeated(tables: dict[str, DataFrame], keys: dict[str, list[list[str]]]) ->
         part = df.select(F.lit(table).alias("table_name"), F.explode(key_entries(df, keys[table])).alias("_k")).select("table_name", "_k.*")
         counted = part if counted is None else counted.unionByName(part)
     group = ["table_name", "key_name", "key_value"]
-    often = counted.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(*group).checkpoint()
+    often = stored_keys(counted.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(*group))
     for table, df in tables.items():
         rows = df.select(F.lit(table).alias("table_name"), F.explode(key_entries(df, keys[table])).alias("_k"),
                          F.struct(*df.columns).alias("_row")).select("table_name", "_k.*", "_row")
@@ -163,14 +164,13 @@ def check_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows whose foreign keys name a loan or company that does not exist.
 
     Each table is read twice, whatever its number of references: once for the
-    distinct ones, and once for the rows that hold a missing one.  Those are
-    usually few, so adaptive execution broadcasts them.
+    distinct ones, and once for the rows that hold a missing one.
     """
     out = None
     for table in dict.fromkeys(child for child, *_ in FOREIGN_KEYS):
         rows = (tables[table].select(F.col(first_column(table)).cast("bigint").alias("row_id"), F.explode(references(table)).alias("_r"))
                 .select(F.lit(table).alias("table_name"), "row_id", "_r.*"))
-        part = (rows.join(missing_references(tables[table], table, tables), ["parent", "missing_id"], "left_semi")
+        part = (rows.join(stored_keys(missing_references(tables[table], table, tables)), ["parent", "missing_id"], "left_semi")
                 .select("table_name", "row_id", "column_name", "missing_id"))
         out = part if out is None else out.unionByName(part)
     return out.distinct()

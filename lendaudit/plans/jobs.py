@@ -21,7 +21,7 @@ from lendaudit.operators import (
 )
 from lendaudit.operators import companies as company_merge
 from lendaudit.operators.ledger import LEDGER_COLUMNS, distinct_ledger
-from lendaudit.operators.skew import balanced_join
+from lendaudit.operators.skew import balanced_join, stored_keys
 from lendaudit.plans import storage
 from lendaudit.sources.schemas import (
     ENUM_COLUMNS, STORED_TABLES, TABLES, first_column,
@@ -332,7 +332,7 @@ def violation_rows(tables: dict[str, DataFrame]) -> DataFrame:
     dom = quality.check_domains(tables)
     refs = quality.check_references(tables).select(
         "table_name", "row_id", "column_name", F.lit("REFERENCE").alias("problem"))
-    repeated = quality.check_unique_keys(tables).checkpoint()
+    repeated = stored_keys(quality.check_unique_keys(tables))
     keys = None
     for table in STORED_TABLES:
         rows = quality.unique_violation_rows(tables[table], table, repeated).select(

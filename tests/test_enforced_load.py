@@ -84,3 +84,8 @@ def test_whole_rows_are_not_shuffled_to_be_judged(spark, small_folder, no_guesse
 
     enforcement.enforce({t: read_table(spark, small_folder, t) for t in STORED_TABLES}, store)
     assert len(plans) == 12 and not any("Exchange hashpartitioning" in plan for plan in plans)
+
+
+def test_violations_are_found_without_shuffling_all_rows(spark, small_folder, no_guessed_broadcasts):
+    plan = plan_of(jobs.violation_rows({t: read_table(spark, small_folder, t) for t in STORED_TABLES}))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
