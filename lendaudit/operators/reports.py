@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from lendaudit.functions import canon, wide_money, zero_money
 from lendaudit.operators.ledger import DISTINCT_LEDGER_SQL, distinct_ledger
+from lendaudit.operators.loan_ranges import RANGE, LoanRanges
 from lendaudit.operators.rules import daily_repayments
-from lendaudit.operators.skew import balanced_join, hot_keys
+from lendaudit.operators.skew import balanced_join, hot_keys, plain_join
 
 CASH_KINDS = [("DISBURSEMENT", "total_disbursed"), ("PASS_THROUGH", "total_passed_through"),
               ("REPAYMENT", "total_repaid"), ("PENALTY", "total_penalties")]
@@ -21,65 +22,78 @@ def _typed_sum(txn_type: str) -> Column:
     return F.sum(F.when(F.col("txn_type") == txn_type, F.col("amount")))
 
 
-def loan_cash_totals(txns: DataFrame, types: list[str] | None = None) -> DataFrame:
+def loan_cash_totals(txns: DataFrame, types: list[str] | None = None, ranges: LoanRanges | None = None) -> DataFrame:
     """Per loan of the ledger: the totals by type (null when a type has no rows), of all four or of ``types``.
 
     One aggregation with conditional sums; it combines map-side, so a loan
-    with many rows costs one row per task in the shuffle.
+    with many rows costs one row per task in the shuffle.  With ``ranges``, a
+    loan's rows lie together, and almost every loan costs one row in all.
     """
     kinds = [(t, name) for t, name in CASH_KINDS if types is None or t in types]
-    ledger = distinct_ledger(txns, types=[t for t, _ in kinds])
+    wanted = [t for t, _ in kinds]
+    ledger = ranges.ledger(txns, wanted) if ranges else distinct_ledger(txns, types=wanted)
     return ledger.groupBy("loan_id").agg(*[_typed_sum(t).alias(name) for t, name in kinds])
 
 
-def cashflow_summary(loans: DataFrame, txns: DataFrame) -> DataFrame:
+def cashflow_summary(loans: DataFrame, txns: DataFrame, ranges: LoanRanges | None = None) -> DataFrame:
     """Four cash totals for every loan in ``loans``; 0.00 where there are none.
 
     The ledger is aggregated before the join, so the join is one row per loan
     on both sides.  ADJUSTMENT rows and rows of unknown loans count nowhere.
     """
-    totals = loan_cash_totals(txns)
+    totals = loan_cash_totals(txns, ranges=ranges)
     joined = loans.select("loan_id", "external_ref").join(totals, "loan_id", "left")
     return joined.select(
         "loan_id", "external_ref",
         *[wide_money(F.coalesce(F.col(name), zero_money())).alias(name) for _, name in CASH_KINDS])
 
 
-def schedule_vs_paid(schedule: DataFrame, loans: DataFrame, txns: DataFrame) -> DataFrame:
+def schedule_vs_paid(schedule: DataFrame, loans: DataFrame, txns: DataFrame, ranges: LoanRanges | None = None) -> DataFrame:
     """Each instalment's amount due against repayments dated exactly on its due date.
 
     One row per distinct ``(loan_id, external_ref, due_date, expected_due)``.
     Repayments are summed per day before the join, and each schedule row in a
     group adds that day's sum once, so two identical schedule rows double it.
+    With ``ranges``, the rows lie in the ranges of their loan and due date.
     """
-    paid = daily_repayments(txns).withColumnRenamed("txn_date", "due_date")
-    rows = (schedule.join(loans.select("loan_id", "external_ref"), "loan_id")
-            .withColumn("expected_due", F.col("expected_principal_due") + F.col("expected_interest_due"))
-            .join(paid, ["loan_id", "due_date"], "left"))
-    return (rows.groupBy("loan_id", "external_ref", "due_date", "expected_due")
-            .agg(wide_money(F.coalesce(F.sum("paid"), zero_money())).alias("actual_paid")))
+    due = schedule.select("loan_id", "due_date", (F.col("expected_principal_due") + F.col("expected_interest_due")).alias("expected_due"))
+    refs, keys = loans.select("loan_id", "external_ref"), ["loan_id"]
+    if ranges:
+        due, refs, keys = ranges.deal(due, "due_date"), ranges.deal_from(refs), [RANGE, "loan_id"]
+        paid = ranges.ledger(txns, ["REPAYMENT"]).groupBy(*keys, "txn_date").agg(F.sum("amount").alias("paid"))
+    else:
+        paid = daily_repayments(txns)
+    rows = due.join(refs, keys).join(paid.withColumnRenamed("txn_date", "due_date"), [*keys, "due_date"], "left")
+    return (rows.groupBy(*keys, "external_ref", "due_date", "expected_due")
+            .agg(wide_money(F.coalesce(F.sum("paid"), zero_money())).alias("actual_paid")).drop(RANGE))
 
 
 def late_repayments(txns: DataFrame, loans: DataFrame, schedule: DataFrame,
-                    target_tasks: int | None = None) -> DataFrame:
+                    target_tasks: int | None = None, ranges: LoanRanges | None = None) -> DataFrame:
     """Every pairing of a repayment with an earlier instalment whose grace it missed.
 
     A repayment pairs with every such instalment of its loan, with no limit on
     age and no penalty test.  The schedule is joined to ``loans`` first (one
     small row per instalment), and the repayments are joined to it with
     ``balanced_join`` so that a loan holding many repayments is spread over
-    several tasks rather than one.
+    several tasks rather than one.  With ``ranges``, these spread it instead,
+    and the pairs lie in the ranges of their loan and repayment date.
     """
-    rep = distinct_ledger(txns, types=["REPAYMENT"]).select("txn_id", "loan_id", "txn_date", "amount")
-    sched = (schedule.select("loan_id", "due_date", "grace_days")
-             .join(loans.select("loan_id", "external_ref"), "loan_id"))
-    # Hot loans are counted on the raw rows, which needs no de-duplication shuffle.
-    hot = hot_keys(txns.filter(canon("txn_type") == "REPAYMENT").select("loan_id"), ["loan_id"], target_tasks)
-    pairs = balanced_join(
-        rep, sched, ["loan_id"], hot=hot,
-        condition=lambda l, r: (r("due_date") <= l("txn_date"))
-        & (l("txn_date") > F.date_add(r("due_date"), r("grace_days"))),
-        spread=F.xxhash64("txn_id"), target_tasks=target_tasks)
+    due, refs = schedule.select("loan_id", "due_date", "grace_days"), loans.select("loan_id", "external_ref")
+
+    def late(left, right) -> Column:
+        return (right("due_date") <= left("txn_date")) & (left("txn_date") > F.date_add(right("due_date"), right("grace_days")))
+
+    if ranges:
+        keys = [RANGE, "loan_id"]
+        due = ranges.deal_from(due, "due_date").join(ranges.deal_from(refs), keys)
+        pairs = plain_join(ranges.ledger(txns, ["REPAYMENT"]), due, keys, "inner", late)
+    else:
+        rep = distinct_ledger(txns, types=["REPAYMENT"]).select("txn_id", "loan_id", "txn_date", "amount")
+        # Hot loans are counted on the raw rows, which needs no de-duplication shuffle.
+        hot = hot_keys(txns.filter(canon("txn_type") == "REPAYMENT").select("loan_id"), ["loan_id"], target_tasks)
+        pairs = balanced_join(rep, due.join(refs, "loan_id"), ["loan_id"], hot=hot, condition=late,
+                              spread=F.xxhash64("txn_id"), target_tasks=target_tasks)
     return pairs.select(
         "loan_id", "external_ref", "due_date", "grace_days",
         F.col("txn_date").alias("repayment_date"),

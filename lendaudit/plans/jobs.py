@@ -21,6 +21,7 @@ from lendaudit.operators import (
 )
 from lendaudit.operators import companies as company_merge
 from lendaudit.operators.ledger import LEDGER_COLUMNS, distinct_ledger
+from lendaudit.operators.loan_ranges import LoanRanges
 from lendaudit.operators.skew import balanced_join, stored_keys
 from lendaudit.plans import storage
 from lendaudit.sources.schemas import (
@@ -101,15 +102,20 @@ def audit_export_reports(spark: SparkSession, loans: DataFrame, schedule: DataFr
 
 
 def write_reports(findings_table: DataFrame, loans: DataFrame, schedule: DataFrame, txns: DataFrame, run_dir: str) -> DataFrame:
-    """Write the four reports as CSV folders below ``run_dir`` and return their row counts."""
+    """Write the four reports as CSV folders below ``run_dir`` and return their row counts.
+
+    The two long reports are put in order by dealing their tables to ranges of
+    loans, so that only the tables' rows are shuffled and not the reports'.
+    """
     spark = findings_table.sparkSession
+    ranges = LoanRanges((txns, "txn_date"), (schedule, "due_date"))
     views = {
         "audit_findings": reports.findings_report(findings_table, loans),
-        "cashflow_summary": reports.cashflow_summary(loans, txns).orderBy("loan_id"),
-        "schedule_vs_paid": reports.schedule_vs_paid(schedule, loans, txns)
-        .orderBy("loan_id", "due_date", "expected_due"),
-        "late_repayments": reports.late_repayments(txns, loans, schedule)
-        .orderBy("loan_id", "repayment_date", "due_date", "amount"),
+        "cashflow_summary": reports.cashflow_summary(loans, txns, ranges).orderBy("loan_id"),
+        "schedule_vs_paid": reports.schedule_vs_paid(schedule, loans, txns, ranges)
+        .sortWithinPartitions("loan_id", "due_date", "expected_due"),
+        "late_repayments": reports.late_repayments(txns, loans, schedule, ranges=ranges)
+        .sortWithinPartitions("loan_id", "repayment_date", "due_date", "amount"),
     }
     counts = []
     for name in REPORT_ORDER:
