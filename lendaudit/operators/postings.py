@@ -141,11 +141,12 @@ def posting_rejections_summary(postings: DataFrame, loans: DataFrame, companies:
 
 
 def accepted_ledger_rows(checked: DataFrame, start_id: int | Column, run_ts: str,
-                         keep: list[str] | None = None) -> DataFrame:
+                         keep: list[str] | None = None, stored: bool = False) -> DataFrame:
     """Ledger rows for the accepted postings, with new ids increasing with ``seq``.
 
     The rows keep ``seq`` beside the ledger columns.  Ids run from
-    ``start_id + 1`` in ``seq`` order.
+    ``start_id + 1`` in ``seq`` order.  ``stored`` says that ``checked`` is a
+    stored table, which can be read more than once at little cost.
     """
     ok = checked.filter(F.col("reason").isNull())
     extra = keep or []
@@ -153,7 +154,7 @@ def accepted_ledger_rows(checked: DataFrame, start_id: int | Column, run_ts: str
         "seq", *extra, "loan_id", "txn_date", F.col("_type").alias("txn_type"),
         "from_company_id", "to_company_id", F.col("amount_2dp").cast(MONEY).alias("amount"),
         "external_ref", "notes", timestamp_lit(run_ts).alias("created_at"))
-    numbered = assign_ids(rows, "txn_id", start_id, order_by=["seq"])
+    numbered = assign_ids(rows, "txn_id", start_id, order_by=["seq"], materialize=not stored)
     return numbered.select("seq", *extra, *[f.name for f in LOAN_TRANSACTIONS.fields])
 
 

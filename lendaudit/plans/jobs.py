@@ -231,7 +231,8 @@ def post_batch(spark: SparkSession, feed: DataFrame, loans: DataFrame, companies
     if log is not None:
         feed = feed.join(log.select("seq").distinct(), "seq", "left_anti")
     ledger = ledger_table(spark, extract_ledger, state_root)
-    checked = postings.check_postings(feed, loans, companies, ledger)
+    # The accepted and the rejected postings are both taken from the stored rows, so the checks run once.
+    checked = postings.check_postings(feed, loans, companies, ledger).checkpoint()
     start_id = ledger.agg(F.coalesce(F.max("txn_id"), F.lit(0))).scalar()
     accepted = accepted_entries(checked, start_id, run_ts)
     rejected = refused_entries(checked.filter(F.col("reason").isNotNull()), "REJECTED")
@@ -246,8 +247,8 @@ def _with_given(checked: DataFrame) -> DataFrame:
 
 
 def accepted_entries(checked: DataFrame, start_id: int, run_ts: str) -> DataFrame:
-    """Posting-log entries of the postings without a reason: their new ledger rows."""
-    rows = postings.accepted_ledger_rows(_with_given(checked), start_id, run_ts, keep=_GIVEN)
+    """Posting-log entries of the postings without a reason: their new ledger rows.  ``checked`` is a stored table."""
+    rows = postings.accepted_ledger_rows(_with_given(checked), start_id, run_ts, keep=_GIVEN, stored=True)
     return rows.select("seq", F.lit("ACCEPTED").alias("outcome"), F.lit(None).cast("string").alias("reason"),
                        *_GIVEN, *LEDGER_COLUMNS)
 
@@ -309,7 +310,7 @@ def strict_load(spark: SparkSession, feed: DataFrame, loans: DataFrame, companie
     log = posting_log(spark, state_root)
     fresh = feed if log is None else feed.join(log.select("seq").distinct(), "seq", "left_anti")
     ledger = ledger_table(spark, extract_ledger, state_root)
-    judged = strict_posting.judge_batches(fresh, loans, companies, ledger)
+    judged = strict_posting.judge_batches(fresh, loans, companies, ledger).checkpoint()
     start_id = ledger.agg(F.coalesce(F.max("txn_id"), F.lit(0))).scalar()
     entries = accepted_entries(judged.filter("posted"), start_id, run_ts).unionByName(
         refused_entries(judged.filter("not posted"), "REFUSED"))

@@ -134,3 +134,13 @@ def test_ids_of_a_large_table_are_distinct_and_in_order(spark):
     want = F.row_number().over(Window.orderBy("k", "id")) + 500
     assert got.withColumn("want", want).filter("want != new_id").count() == 0
     assert got.count() == 120_000
+
+
+def test_postings_are_checked_once_for_both_outcomes(spark, small_folder, scratch_dir, monkeypatch):
+    loans, _, txns, _, _ = _tables(spark, small_folder)
+    feed, companies = read_table(spark, small_folder, "postings"), read_table(spark, small_folder, "companies")
+    written = []
+    monkeypatch.setattr(jobs, "commit_entries", lambda entries, *_: written.append(entries))
+    jobs.post_batch(spark, feed, loans, companies, txns, scratch_dir, D.POSTING_RUN_TS, "one")
+    assert written[0].inputFiles() == []  # both parts come from stored rows, not from the tables again
+    assert {r.outcome for r in written[0].select("outcome").distinct().collect()} == {"ACCEPTED", "REJECTED"}
