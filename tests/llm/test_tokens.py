@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
-from lendaudit.llm import codes, packing
+from lendaudit.llm import codes, packing, tokens
 from lendaudit.llm.tokens import read_tokenizer, tokenizer_of
 from tests.llm.cases import ODD_TEXTS, table, words
 
@@ -32,6 +32,17 @@ def test_pieces_give_the_ids_of_whole_texts(name):
     assert coder.blanks != "unknown"
 
 
+def test_words_in_steady_use_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_PIECES", 60)
+    coder, sent = tokens.TokenIds(read_tokenizer("byte_bpe_50k.json")), []
+    whole = coder._encode_whole
+    monkeypatch.setattr(coder, "_encode_whole", lambda texts: sent.extend(texts) or whole(texts))
+    texts = [f"steady {words(20, i)}\nsteady, steady" for i in range(30)]
+    assert [coder.encode([t])[0] for t in texts] == [x[:-1].tobytes() for x in plain("byte_bpe_50k.json", texts)]
+    assert sum(t.count(" steady") for t in sent) == 1 and sum(t.count("\nsteady") for t in sent) == 1
+    assert len(coder.known) + len(coder.older) < 150
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300), max_size=1500))
 def test_codes_give_every_id_back(ids):
